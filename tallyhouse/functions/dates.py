@@ -11,21 +11,27 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
 
-# Spark's cast alone would also take "2024", "2024-1-5" and a day followed by any text.
-_ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-
-def try_parse_date(text: ColumnOrName) -> Column:
-    """The day written as ``yyyy-MM-dd``; null for any other text."""
-    text = as_column(text)
-    return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
-
-
-def parse_date(text: ColumnOrName) -> Column:
-    """The day written as ``yyyy-MM-dd``. Null stays null; any other text fails the job."""
-    text = as_column(text)
-    failure = F.raise_error(F.concat(F.lit("Not a day written yyyy-MM-dd: "), text))
-    return F.when(text.isNotNull(), F.coalesce(try_parse_date(text), failure))
+def try_parse_date(name: str) -> Column:
+    """The day that a column writes as ``yyyy-MM-dd``; null for any other text.
+
+    Spark's cast alone would also take ``2024``, ``2024-1-5`` or a day with any text after it. Of
+    all that it takes, only the full form has this shape, which is faster to test than a pattern.
+    """
+    return F.expr(
+        f"""
+        CASE WHEN octet_length(`{name}`) = 10 AND `{name}` >= '0001'
+              AND substr(`{name}`, 5, 1) = '-' AND substr(`{name}`, 8, 1) = '-'
+              AND substr(`{name}`, 10) >= '0' AND substr(`{name}`, 10) <= '9'
+        THEN try_cast(`{name}` AS DATE) END
+        """
+    )
+
+
+def parse_date(name: str) -> Column:
+    """The day that a column writes as ``yyyy-MM-dd``. Null stays null; other text fails the job."""
+    failure = F.raise_error(F.concat(F.lit("Not a day written yyyy-MM-dd: "), name))
+    return F.when(F.isnotnull(name), F.coalesce(try_parse_date(name), failure))
 
 
 def date_text(day: ColumnOrName) -> Column:

@@ -7,7 +7,6 @@ is the same however the rows are split and whichever task is retried.
 from __future__ import annotations
 
 import datetime
-import itertools
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -39,10 +38,33 @@ def random_date(draw: Column, start: datetime.date, end: datetime.date) -> Colum
 
 
 def weighted_choice(draw: Column, weights: Mapping[str | int, float]) -> Column:
-    """Turn a uniform draw into a key of ``weights``, with chances in proportion to the values."""
+    """Turn a uniform draw into a key of ``weights``, with chances in proportion to the values.
+
+    This is Walker's alias method, so a row costs the same however many keys there are. Without
+    any key the result is null.
+    """
+    if not weights:
+        return F.lit(None).cast("string")
     if any(weight < 0 for weight in weights.values()) or not any(weights.values()):
         raise ValueError("Weights must not be negative, and one must be positive")
-    total = sum(weights.values())
-    upper_edges = [running / total for running in itertools.accumulate(weights.values())]
-    passed = F.filter(F.lit(upper_edges[:-1]).cast("array<double>"), lambda edge: edge <= draw)
-    return F.get(F.lit(list(weights)), F.size(passed))
+    own_shares, aliases = _alias_table(list(weights.values()))
+    position = draw * len(weights)
+    slot = position.cast("int")
+    is_own = position - slot < F.get(F.lit(own_shares), slot)
+    return F.get(F.lit(list(weights)), F.when(is_own, slot).otherwise(F.get(F.lit(aliases), slot)))
+
+
+def _alias_table(weights: list[float]) -> tuple[list[float], list[int]]:
+    """Deal the weights into equal slots: each slot's share for its own key, and the other key."""
+    slot_size = sum(weights) / len(weights)
+    shares = [weight / slot_size for weight in weights]
+    aliases = list(range(len(weights)))
+    short = [slot for slot, share in enumerate(shares) if share < 1]
+    spare = [slot for slot, share in enumerate(shares) if share >= 1]
+    while short and spare:
+        slot, donor = short.pop(), spare[-1]
+        aliases[slot] = donor
+        shares[donor] -= 1 - shares[slot]
+        if shares[donor] < 1:
+            short.append(spare.pop())
+    return shares, aliases

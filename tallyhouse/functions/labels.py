@@ -42,7 +42,9 @@ def growth_label(percent: ColumnOrName) -> Column:
 
 def padded_id(prefix: str, number: ColumnOrName, width: int) -> Column:
     """An id like ``ORD-000042``. A number wider than ``width`` keeps all its digits."""
-    return F.format_string(f"%s-%0{width}d", F.lit(prefix), number)
+    digits = as_column(number).cast("string")
+    padding = F.repeat(F.lit("0"), width - F.length(digits))
+    return F.concat(F.lit(f"{prefix}-"), padding, digits)
 
 
 def plain_decimal(value: ColumnOrName) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between
-from tallyhouse.operators.lifecycle import purchase_days
+from tallyhouse.operators.lifecycle import customer_sales, purchase_days
 from tallyhouse.operators.summaries import latest_day
-from tallyhouse.workspace import materialize, materialize_and_measure
+from tallyhouse.workspace import materialize_and_measure
 
 _YEAR = 365
 _RECENT_SPANS = (30, 90, 180, _YEAR)
@@ -22,10 +22,10 @@ def predict_churn(sales: DataFrame, days: int = 90) -> DataFrame:
     """Score all customers as of ``days`` before the last sale, beside what then happened.
 
     A logistic regression learns from earlier snapshots whose outcome was known by that cutoff, so
-    nothing after the cutoff reaches the model. ``churned`` is there to judge it by.
+    nothing after the cutoff reaches the model. ``churned`` is there to score it by.
     """
-    visits = materialize(purchase_days(sales))
-    visits = visits.withColumn("days_ago", days_between("date", latest_day(visits)))
+    days_ago = days_between("date", latest_day(customer_sales(sales))).alias("days_ago")
+    visits = purchase_days(sales).select("customer_id", days_ago)
     # The latest snapshot with a known outcome, and the latest one from the same time of year.
     training = sorted({2 * days, days + _YEAR * math.ceil(days / _YEAR)})
     is_training = F.col("snapshot") != days
@@ -52,7 +52,8 @@ def customer_snapshots(visits: DataFrame, snapshots: list[int], days: int) -> Da
     before = F.col("days_ago") - F.col("snapshot")
     known = F.when(before >= 0, before)
     return (
-        visits.withColumn("snapshot", F.explode(F.lit(snapshots)))
+        visits.repartition("customer_id")
+        .withColumn("snapshot", F.explode(F.lit(snapshots)))
         .groupBy("customer_id", "snapshot")
         .agg(
             F.min(known).alias("recency_days"),

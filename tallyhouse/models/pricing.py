@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_text, parse_date
 from tallyhouse.operators.columns import all_present, nan_to_null
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.operators.order_statistics import medians, value_counts
+from tallyhouse.operators.order_statistics import ValueCounts
 from tallyhouse.schema import PRODUCT_KEY
 from tallyhouse.session import run_together
-from tallyhouse.workspace import materialize, materialize_and_measure
+from tallyhouse.workspace import materialize_and_measure
 
 
 def estimate_price_bands(raw: DataFrame, deviations: float = 3.0) -> DataFrame:
@@ -27,7 +27,7 @@ def estimate_price_bands(raw: DataFrame, deviations: float = 3.0) -> DataFrame:
     if deviations < 1:
         raise ValueError("Under one standard deviation, all of a product's prices could go")
     priced = nan_to_null(raw).where(all_present(*PRODUCT_KEY, "unit_price"))
-    prices = materialize(value_counts(priced, PRODUCT_KEY, "unit_price"))
+    prices = ValueCounts.of(priced, PRODUCT_KEY, "unit_price").table
     unsettled = prices.groupBy(*PRODUCT_KEY).agg(
         F.sum("weight").alias("priced_rows"),
         F.min("value").alias("low_price"),
@@ -97,15 +97,15 @@ def predict_recent_prices(raw: DataFrame, days: int = 90) -> DataFrame:
     (cutoff,) = rows.agg(date_text(F.date_sub(F.max(parse_date("date")), days))).first()
     rows = rows.withColumn("plain_name", F.lower(F.trim("product_name")))
     training = rows.where((F.col("date") <= cutoff) & all_present("unit_price"))
-    prices = materialize(value_counts(training, [*PRODUCT_KEY, "plain_name"], "unit_price"))
+    prices = ValueCounts.of(training, [*PRODUCT_KEY, "plain_name"], "unit_price")
 
     def learn(name: str, keys: tuple[str, ...]) -> Lookup:
-        return Lookup(medians(prices, keys, name), keys)
+        return Lookup(prices.medians(keys, name), keys)
 
     overall, *groups = run_together(
         raw.sparkSession,
         [
-            lambda: medians(prices, [], "price").first(),
+            lambda: prices.medians([], "price").first(),
             lambda: learn("by_product", PRODUCT_KEY),
             lambda: learn("by_name", ("plain_name",)),
             lambda: learn("by_category", ("product_category",)),

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between
 from tallyhouse.models.newton import maximize
+from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.order_statistics import ValueCounts
 from tallyhouse.operators.summaries import customers_to_date
-from tallyhouse.workspace import materialize
 
 
 class Parameters(NamedTuple):
@@ -56,10 +57,11 @@ def fit(histories: DataFrame) -> Parameters | None:
     Customers with the same history are counted together. Each step of the search is then one
     aggregate over these patterns, which returns a number for each set of parameters tried.
     """
-    patterns = materialize(histories.groupBy("repeat_days", "tenure_days", "age_days").count())
+    patterns = ValueCounts.of(histories, ["repeat_days", "tenure_days"], "age_days").table
+    patterns = patterns.withColumnRenamed("value", "age_days")
     # One row per number of purchases, which the days of the calendar bound.
     by_repeats = patterns.groupBy("repeat_days").agg(
-        F.sum("count"), F.sum(F.col("count") * F.col("age_days"))
+        F.sum("weight"), F.sum(F.col("weight") * F.col("age_days"))
     )
     repeats, customers, days_known = np.array(by_repeats.collect(), np.int64).reshape(-1, 3).T
     if not repeats.any():
@@ -80,11 +82,21 @@ def predict(histories: DataFrame, parameters: Parameters | None, days: int = 90)
     """Add ``p_alive`` and the ``expected_purchases`` in the next ``days``."""
     if parameters is None:
         return histories.withColumns({"p_alive": F.lit(1.0), "expected_purchases": F.lit(0.0)})
+    constants = {name: F.lit(value) for name, value in parameters._asdict().items()}
+    # The series is summed once per combination, of which the calendar allows only so many.
+    keys = ["repeat_days", "age_days"]
+    outlooks = (
+        histories.select(*keys)
+        .distinct()
+        .withColumns(constants)
+        .select(*keys, _purchases_if_alive(days).alias("if_alive"))
+    )
     return (
-        histories.withColumns({name: F.lit(value) for name, value in parameters._asdict().items()})
+        Lookup(outlooks, keys)
+        .attach(histories.withColumns(constants))
         .withColumn("p_alive", 1 / (1 + F.exp(_log_odds_gone())))
-        .withColumn("expected_purchases", F.col("p_alive") * _purchases_if_alive(days))
-        .drop(*Parameters._fields)
+        .withColumn("expected_purchases", F.col("p_alive") * F.col("if_alive"))
+        .drop("if_alive", *constants)
     )
 
 
@@ -111,7 +123,7 @@ def _timing_terms(patterns: DataFrame, candidates: list[Parameters]) -> np.ndarr
         patterns.select("*", F.inline(grid))
         .withColumn("gone", _log_odds_gone())
         .groupBy("index")
-        .agg(F.sum(F.col("count") * term))
+        .agg(F.sum(F.col("weight") * term))
     )
     return np.array([total for _, total in sorted(sums.collect())])
 

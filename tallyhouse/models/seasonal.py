@@ -78,7 +78,8 @@ def forecast_seasonal_ar(
     if horizon > SEASON:
         raise ValueError(f"The horizon must be at most {SEASON} months")
     months, ar, step = F.col("history_months"), F.col("ar"), F.col("step")
-    degrees = months - 1 - sum((months >= n).cast("int") for n in (_MONTHS_FOR_AR, _MONTHS_FOR_SEASON))
+    coefficients = sum((months >= n).cast("int") for n in (_MONTHS_FOR_AR, _MONTHS_FOR_SEASON))
+    degrees = months - 1 - coefficients
     fitted = (
         _lagged_moments(monthly, keys)
         .withColumn("fit", _least_squares_fit())
@@ -134,7 +135,8 @@ def _lagged_moments(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _least_squares_fit() -> Column:
     """Try each seasonal coefficient in steps of 0.01; for each, the best ``ar`` has a formula."""
-    months, limit = F.col("history_months"), _MAX_COEFFICIENT_PCT / 100
+    months = F.col("history_months")
+    limit = F.when(months >= _MONTHS_FOR_AR, _MAX_COEFFICIENT_PCT / 100).otherwise(0)
 
     def moment(first: int, second: int) -> Column:
         return F.col(f"sum_{min(first, second)}_{max(first, second)}")
@@ -149,8 +151,7 @@ def _least_squares_fit() -> Column:
             return moment(first, second) - seasonal * (mixed - seasonal * last_year)
 
         free = F.zeroifnull(F.try_divide(adjusted(0, 1), adjusted(1, 1)))
-        ar = F.when(months >= _MONTHS_FOR_AR, F.least(F.greatest(free, F.lit(-limit)), F.lit(limit)))
-        ar = ar.otherwise(0.0)
+        ar = F.least(F.greatest(free, -limit), limit)
         error = adjusted(0, 0) - ar * (2 * adjusted(0, 1) - ar * adjusted(1, 1))
         return F.struct(
             error.alias("squared_error"),

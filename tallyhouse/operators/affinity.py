@@ -2,7 +2,7 @@
 
 The counts are exact, yet no order is joined to itself and no pair is shuffled per order:
 
-- Products in too few orders to reach the threshold are removed first.
+- Products with too few rows to reach the threshold are removed first.
 - A reported pair is in at least ``min_orders`` orders, so it is also in one outside the two
   largest. Those two are never expanded; each product only carries a bit for being in them.
 - Any other large order is cut into tiles of bounded size, which go to different tasks.
@@ -11,7 +11,7 @@ The counts are exact, yet no order is joined to itself and no pair is shuffled p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import all_present
@@ -30,80 +30,77 @@ def product_affinity(sales: DataFrame, min_orders: int = 3, block_size: int = 12
     """
     if min_orders < 1:
         raise ValueError("A pair must be in at least one order")
-    items = materialize(
-        sales.where(all_present("order_id", *_PRODUCT)).select("order_id", *_PRODUCT).distinct()
+    lines = sales.where(all_present("order_id", *_PRODUCT)).select("order_id", *_PRODUCT)
+    orders, measured = materialize_and_measure(
+        lines.groupBy("order_id").agg(F.count("*").alias("lines")), orders=F.count("*")
     )
-    sizes, all_orders = materialize_and_measure(
-        items.groupBy("order_id").agg(F.count("*").alias("size")), count=F.count("*")
-    )
-    largest = sizes.orderBy(F.desc("size"), "order_id").take(min(_PROBED_ORDERS, min_orders - 1))
+    largest = orders.orderBy(F.desc("lines"), "order_id").take(min(_PROBED_ORDERS, min_orders - 1))
     probed = [order.order_id for order in largest]
+    products = Lookup(_frequent_products(lines, min_orders, probed), _PRODUCT)
 
-    products = Lookup(_frequent_products(items, min_orders, probed), _PRODUCT)
-    expanded = products.attach(items.where(~F.col("order_id").isin(probed)), "inner")
-    pairs = _count_pairs(expanded.select("order_id", "product"), sizes, block_size)
-    return _describe_pairs(pairs, products.table, min_orders, len(probed), all_orders["count"])
+    most_products = F.least("lines", F.lit(products.table.count()))
+    blocks = orders.select("order_id", F.ceil(most_products / block_size).alias("blocks"))
+    items = products.attach(lines.where(~F.col("order_id").isin(probed)), "inner")
+    items = Lookup(blocks.where("blocks > 1"), ["order_id"]).attach(items).fillna({"blocks": 1})
+    pairs = _count_pairs(items).where(F.col("count") + len(probed) >= min_orders)
+    return _describe_pairs(materialize(pairs), products.table, min_orders, measured["orders"])
 
 
-def _frequent_products(items: DataFrame, min_orders: int, probed: list[str]) -> DataFrame:
-    """Each product's id, its orders, and a mask of the probed orders that hold it."""
+def _frequent_products(lines: DataFrame, min_orders: int, probed: list[str]) -> DataFrame:
+    """Each product's integer id, and a mask of the probed orders that hold it."""
     bits = ((F.col("order_id") == order).cast("int") * 2**bit for bit, order in enumerate(probed))
     return (
-        items.groupBy(*_PRODUCT)
-        .agg(F.count("*").alias("orders"), F.bit_or(sum(bits, F.lit(0))).alias("probed"))
-        .where(F.col("orders") >= min_orders)
-        .withColumn("product", F.monotonically_increasing_id())
+        lines.groupBy(*_PRODUCT)
+        .agg(F.count("*").alias("lines"), F.bit_or(sum(bits, F.lit(0))).alias("probed"))
+        .where(F.col("lines") >= min_orders)
+        .select(*_PRODUCT, "probed", F.monotonically_increasing_id().alias("product"))
     )
 
 
-def _count_pairs(items: DataFrame, sizes: DataFrame, block_size: int) -> DataFrame:
-    """The number of orders for each pair of product ids ``low`` and ``high``.
+def _count_pairs(items: DataFrame) -> DataFrame:
+    """The orders of each pair of ids ``low`` and ``high``; of one product where the two are equal.
 
     An order's products are dealt into blocks, and a tile holds two of them. A pair belongs to the
     one tile that is made of its products' blocks. A small order is one block and one tile.
     """
-    large = sizes.where(F.col("size") > block_size).select(
-        "order_id", F.ceil(F.col("size") / block_size).alias("blocks")
-    )
-    blocks = F.coalesce("blocks", F.lit(1))
+
+    def block_at(side: str) -> Column:
+        return F.collect_set(F.when(F.col("block") == F.col(side), F.col("product")))
+
     tiles = (
-        Lookup(large, ["order_id"])
-        .attach(items)
-        .withColumn("block", F.pmod(F.xxhash64("product"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        items.withColumn("block", F.pmod(F.xxhash64("product"), "blocks"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"row": F.least("block", "partner"), "column": F.greatest("block", "partner")})
         .groupBy("order_id", "row", "column")
-        .agg(
-            *(
-                F.collect_list(F.when(F.col("block") == F.col(side), F.col("product"))).alias(name)
-                for side, name in (("row", "lefts"), ("column", "rights"))
-            )
-        )
+        .agg(block_at("row").alias("lefts"), block_at("column").alias("rights"))
     )
     return (
         tiles.select("row", "column", "rights", F.explode("lefts").alias("left"))
         .select("row", "column", "left", F.explode("rights").alias("right"))
-        .where((F.col("row") != F.col("column")) | (F.col("left") < F.col("right")))
+        .where((F.col("row") != F.col("column")) | (F.col("left") <= F.col("right")))
         .groupBy(F.least("left", "right").alias("low"), F.greatest("left", "right").alias("high"))
         .count()
     )
 
 
 def _describe_pairs(
-    pairs: DataFrame, products: DataFrame, min_orders: int, probed_orders: int, all_orders: int
+    pairs: DataFrame, products: DataFrame, min_orders: int, all_orders: int
 ) -> DataFrame:
     """Add the probed orders to the counts, apply the threshold and put the names back."""
-    pairs = pairs.where(F.col("count") + probed_orders >= min_orders)
-    details = F.struct(*_PRODUCT, "orders", "probed")
-    for side in ("low", "high"):
-        named = products.select(F.col("product").alias(side), details.alias(f"{side}_product"))
-        pairs = pairs.join(named, side)
-    shared = F.col("low_product.probed").bitwiseAND(F.col("high_product.probed"))
+    singles = pairs.where("low = high").select(F.col("low").alias("product"), "count")
+    orders = (F.col("count") + F.bit_count("probed")).alias("orders")
+    details = products.join(singles, "product").select(
+        "product", F.struct(*_PRODUCT, orders, "probed")
+    )
+    shared = F.col("one.probed").bitwiseAND(F.col("other.probed"))
     expected = F.col("a.orders").cast("double") * F.col("b.orders")
     return (
-        pairs.select(
-            F.least("low_product", "high_product").alias("a"),
-            F.greatest("low_product", "high_product").alias("b"),
+        pairs.where("low != high")
+        .join(details.toDF("low", "one"), "low")
+        .join(details.toDF("high", "other"), "high")
+        .select(
+            F.least("one", "other").alias("a"),
+            F.greatest("one", "other").alias("b"),
             (F.col("count") + F.bit_count(shared)).alias("pair_orders"),
         )
         .where(F.col("pair_orders") >= min_orders)

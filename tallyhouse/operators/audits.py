@@ -67,23 +67,37 @@ def monthly_quality(raw: DataFrame, limit_pct: float = FAULT_LIMIT_PCT) -> DataF
 
 
 def order_conflicts(raw: DataFrame) -> DataFrame:
-    """The orders whose lines repeat, or disagree on date, customer, region or salesperson."""
+    """The orders whose lines repeat, or disagree on date, customer, region or salesperson.
+
+    Four distinct counts would shuffle five copies of every line. So the few such orders are found
+    first, by comparing least and greatest values, and only their lines are counted.
+    """
     counted = {
         "date_count": "date",
         "customer_count": "customer_id",
         "region_count": "region",
         "salesperson_count": "salesperson",
     }
-    orders = (
-        _distinct_rows(raw.where(all_present("order_id")))
+    lines = raw.where(all_present("order_id"))
+    disagrees = F.greatest(*(F.min(column) != F.max(column) for column in counted.values()))
+    disagreeing = lines.groupBy("order_id").agg(disagrees.alias("disagrees")).where("disagrees")
+    conflicts = (
+        _distinct_rows(lines)
+        .where("copies > 1")
+        .unionByName(disagreeing, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(sum_or_zero(F.col("copies") - 1).alias("repeated_lines"))
+    )
+    return (
+        Lookup(conflicts, ["order_id"])
+        .attach(lines, "inner")
         .groupBy("order_id")
         .agg(
-            F.sum("copies").alias("line_count"),
-            F.sum(F.col("copies") - 1).alias("repeated_lines"),
+            F.count("*").alias("line_count"),
+            F.max("repeated_lines").alias("repeated_lines"),
             *(F.count_distinct(column).alias(name) for name, column in counted.items()),
         )
     )
-    return orders.where((F.col("repeated_lines") > 0) | (F.greatest(*counted) > 1))
 
 
 def imputation_statistics(raw: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ from tallyhouse.functions.dates import month_key, parse_date
 from tallyhouse.functions.money import round_half_even
 from tallyhouse.operators.columns import all_present, nan_to_null
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.operators.order_statistics import medians, value_counts
+from tallyhouse.operators.order_statistics import ValueCounts
 from tallyhouse.schema import SALES_COLUMNS, require_columns
-from tallyhouse.workspace import materialize
+from tallyhouse.session import run_together
 
 _CATEGORY = "product_category"
 
@@ -44,29 +44,33 @@ class FillValues:
         self._history = checked_sales(history)
 
     @cached_property
-    def _price_counts(self) -> DataFrame:
-        return materialize(value_counts(self._history, [_CATEGORY], "unit_price"))
+    def _price_counts(self) -> ValueCounts:
+        return ValueCounts.of(self._history, [_CATEGORY], "unit_price")
 
     @cached_property
     def category_prices(self) -> Lookup:
         """The exact ``median_price`` of each category that has a price."""
-        return Lookup(medians(self._price_counts, [_CATEGORY], "median_price"), [_CATEGORY])
+        return Lookup(self._price_counts.medians([_CATEGORY], "median_price"), [_CATEGORY])
 
     @cached_property
     def overall_price(self) -> float | None:
         """The exact median of all prices after the categories have filled theirs."""
-        filled = self.category_prices.attach(self._price_counts).withColumn(
-            "value", F.coalesce("value", "median_price")
+        filled = self._price_counts.changed(
+            lambda counts: _fill_from(self.category_prices, "median_price", counts, "value")
         )
-        overall = medians(filled, [], "price").first()
+        overall = filled.medians([], "price").first()
         return overall.price if overall else None
 
     @cached_property
     def category_names(self) -> Lookup:
         """The most frequent name of each category as ``fill_name``; ties go to the smallest."""
-        named = self._history.where(all_present(_CATEGORY, "product_name"))
-        commonest = F.min_by("value", F.struct(-F.col("weight"), "value")).alias("fill_name")
-        names = value_counts(named, [_CATEGORY], "product_name").groupBy(_CATEGORY).agg(commonest)
+        names = (
+            self._history.where(all_present(_CATEGORY, "product_name"))
+            .groupBy(_CATEGORY, "product_name")
+            .count()
+            .groupBy(_CATEGORY)
+            .agg(F.expr("min_by(product_name, struct(-count, product_name)) AS fill_name"))
+        )
         return Lookup(names, [_CATEGORY])
 
 
@@ -90,8 +94,8 @@ def fill_product_names(sales: DataFrame, fills: FillValues) -> DataFrame:
     return _fill_from(fills.category_names, "fill_name", sales, "product_name")
 
 
-def _fill_from(lookup: Lookup, source: str, sales: DataFrame, target: str) -> DataFrame:
-    return lookup.attach(sales).withColumn(target, F.coalesce(target, source)).drop(source)
+def _fill_from(lookup: Lookup, source: str, rows: DataFrame, target: str) -> DataFrame:
+    return lookup.attach(rows).withColumn(target, F.coalesce(target, source)).drop(source)
 
 
 def derive_revenue(sales: DataFrame) -> DataFrame:
@@ -116,12 +120,12 @@ def repair_amounts(sales: DataFrame, fills: FillValues) -> DataFrame:
 
 
 def add_calendar(sales: DataFrame) -> DataFrame:
-    """Parse ``date`` if it is text, and add its month as both ``month`` and ``year_month``."""
-    is_parsed = isinstance(sales.schema["date"].dataType, DateType)
-    day = F.col("date") if is_parsed else parse_date("date")
-    # Going through the day makes bad text fail even in a query that only uses the month.
-    month = F.when(day.isNotNull(), month_key("date"))
-    return sales.withColumns({"date": day, "month": month, "year_month": month})
+    """Keep the dated rows, parse ``date`` if it is text, and add ``month`` and ``year_month``."""
+    if not isinstance(sales.schema["date"].dataType, DateType):
+        # As a filter the check runs once per row, whichever of the three columns a query uses.
+        sales = sales.where(F.isnotnull(parse_date("date")))
+    month = month_key("date")
+    return sales.withColumns({"date": F.try_to_date("date"), "month": month, "year_month": month})
 
 
 def drop_missing_keys(sales: DataFrame) -> DataFrame:
@@ -143,6 +147,7 @@ def priced_sales(raw: DataFrame, fills: FillValues | None = None) -> DataFrame:
 def clean_sales(raw: DataFrame, fills: FillValues | None = None) -> DataFrame:
     """Repair ``raw``, with fill values from ``raw`` itself unless others are given."""
     fills = fills or FillValues(raw)
+    run_together(raw.sparkSession, [lambda: fills.overall_price, lambda: fills.category_names])
     return fill_product_names(_all_but_names(raw, fills), fills)
 
 

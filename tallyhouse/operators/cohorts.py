@@ -161,7 +161,7 @@ def cohort_age_effects(sales: DataFrame) -> DataFrame:
     The fit keeps the total of every cohort and of every age. Scaling to these totals in turn
     only approaches it, but as each cohort is seen up to some age the limit has a closed form,
     that of the chain ladder method. An age takes its ``share`` of all activity up to that age,
-    judged by the cohorts that have reached it. Each cohort's total is dealt out by these shares
+    among the cohorts that have reached it. Each cohort's total is dealt out by these shares
     from its greatest age downward.
     """
     cohort = Window.partitionBy("cohort_month")

@@ -53,13 +53,3 @@ def sanitize_column_names(table: DataFrame) -> DataFrame:
 def stored_form(table: DataFrame) -> DataFrame:
     """The form in which readers get a table: text dates, no null numbers, no spaces in names."""
     return fill_numeric_nulls(dates_to_text(sanitize_column_names(table)))
-
-
-def evaluate_once(table: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is computed once per row.
-
-    Spark copies the expression of an ordinary column into every later filter that mentions it.
-    It does not look through a generator, so the columns are emitted by a one-row ``inline``.
-    """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return table.select("*", F.inline(F.array(values)))

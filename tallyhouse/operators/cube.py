@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-import itertools
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import from_cents, sum_cents, sum_or_zero
 from tallyhouse.operators.columns import all_present
 
-# Each dimension with the letter that stands for it in ``grouped_by``.
-_DIMENSIONS = {"year_month": "M", "region": "R", "product_category": "C"}
-_CELL = ("grouped_by", *_DIMENSIONS)
+# The letters that stand for the dimensions in ``grouped_by``.
+_DIMENSIONS = {"M": "year_month", "R": "region", "C": "product_category"}
+
+# Each of the eight groupings is the beginning of one of these sort orders.
+_SORT_ORDERS = ("MRC", "RC", "CM")
 
 
 def sales_cube(sales: DataFrame) -> DataFrame:
@@ -21,38 +21,61 @@ def sales_cube(sales: DataFrame) -> DataFrame:
     ``grouped_by`` names the grouping, like ``M-C``, and an unused dimension holds ``ALL``. A row
     with a null in a dimension is left out of only those groupings that use it.
 
-    A plain ``cube`` with two distinct counts would shuffle up to 24 copies of each row. Here rows
-    are copied to their cells only after the shuffle, in the task that holds all rows of their id.
+    A plain ``cube`` with two distinct counts would shuffle up to 24 copies of each row. Here each
+    id is counted on just one of its rows per cell, which makes distinct counts add up like sums.
+    Only the summary at the finest grain is then copied to the coarser ones.
     """
-    totals = sales.groupBy(*_DIMENSIONS).agg(
+    totals = sales.groupBy(*_DIMENSIONS.values()).agg(
         sum_cents("revenue").alias("cents"), F.sum("quantity").alias("units")
     )
+    coordinates = {
+        name: F.when(F.col("grouped_by").contains(letter), F.col(name)).otherwise("ALL")
+        for letter, name in _DIMENSIONS.items()
+    }
     return (
-        _copy_to_cells(totals)
-        .unionByName(_distinct_per_cell(sales, "order_id"), allowMissingColumns=True)
-        .unionByName(_distinct_per_cell(sales, "customer_id"), allowMissingColumns=True)
-        .groupBy(*_CELL)
+        totals.withColumn("grouped_by", F.explode(F.lit(list(_groupings()))))
+        .unionByName(_first_sightings(sales, "order_id", "orders"), allowMissingColumns=True)
+        .unionByName(_first_sightings(sales, "customer_id", "customers"), allowMissingColumns=True)
+        .withColumns(coordinates)
+        .where(all_present(*coordinates))
+        .groupBy("grouped_by", *coordinates)
         .agg(
             from_cents(F.sum("cents")).alias("total_revenue"),
             sum_or_zero("units").alias("total_units"),
-            F.count("order_id").alias("order_count"),
-            F.count("customer_id").alias("unique_customers"),
+            sum_or_zero("orders").alias("order_count"),
+            sum_or_zero("customers").alias("unique_customers"),
         )
     )
 
 
-def _distinct_per_cell(sales: DataFrame, name: str) -> DataFrame:
-    """One row for each cell and each value of ``name`` in it."""
-    # The first distinct leaves even the most frequent id with at most one row per finest cell.
-    finest = sales.where(all_present(name)).select(name, *_DIMENSIONS).distinct()
-    return _copy_to_cells(finest.repartition(name)).distinct()
+def _groupings() -> dict[str, str]:
+    """Each grouping's name, with a sort order that keeps the rows of its cells together."""
+    return {
+        "".join(letter if letter in order[:length] else "-" for letter in _DIMENSIONS): order
+        for order in _SORT_ORDERS
+        for length in range(len(order) + 1)
+    }
 
 
-def _copy_to_cells(rows: DataFrame) -> DataFrame:
-    choices = itertools.product(*((letter, "-") for letter in _DIMENSIONS.values()))
-    copies = rows.withColumn("grouped_by", F.explode(F.lit(["".join(c) for c in choices])))
-    coordinates = {
-        name: F.when(F.col("grouped_by").contains(letter), F.col(name)).otherwise("ALL")
-        for name, letter in _DIMENSIONS.items()
-    }
-    return copies.withColumns(coordinates).where(all_present(*_DIMENSIONS))
+def _first_sightings(sales: DataFrame, column: str, name: str) -> DataFrame:
+    """Per finest cell and grouping, the ids whose first row in that grouping's cell lies there."""
+    # The distinct leaves even the most frequent id with at most one row per finest cell.
+    rows = sales.where(all_present(column)).select(column, *_DIMENSIONS.values()).distinct()
+    for order in _SORT_ORDERS:
+        names = [_DIMENSIONS[letter] for letter in order]
+        window = Window.partitionBy(column).orderBy(*names)
+        rows = rows.withColumn(f"before_{order}", F.lag(F.struct(*names)).over(window))
+    return (
+        rows.groupBy(*_DIMENSIONS.values())
+        .agg(*(F.count_if(_opens_cell(*item)).alias(item[0]) for item in _groupings().items()))
+        .unpivot(list(_DIMENSIONS.values()), list(_groupings()), "grouped_by", name)
+    )
+
+
+def _opens_cell(grouping: str, order: str) -> Column:
+    """True if the id's row before this one, if there is one, lies in another cell."""
+    opens = F.isnull(f"before_{order}")
+    for letter in grouping.replace("-", ""):
+        name = _DIMENSIONS[letter]
+        opens |= ~F.col(name).eqNullSafe(F.col(f"before_{order}.{name}"))
+    return opens

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_key
 from tallyhouse.functions.money import from_cents, sum_cents, to_cents
-from tallyhouse.operators.order_statistics import percentiles
+from tallyhouse.operators.order_statistics import ValueCounts
 from tallyhouse.operators.trends import fill_gaps
-from tallyhouse.workspace import materialize, materialize_and_measure
+from tallyhouse.workspace import materialize_and_measure
 
 DEFAULT_BINS = 40
 
@@ -86,7 +86,7 @@ def order_value_percentiles(sales: DataFrame) -> DataFrame:
 
     An order belongs to the month of its earliest row.
     """
-    counts = materialize(
+    counts = ValueCounts.from_counts(
         sales.groupBy("order_id")
         .agg(
             month_key(F.min("date")).alias("year_month"),
@@ -97,14 +97,14 @@ def order_value_percentiles(sales: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"), F.sum("lines").alias("lines"))
     )
     orders = F.sum("weight")
-    totals = counts.groupBy("year_month").agg(
+    totals = counts.table.groupBy("year_month").agg(
         orders.alias("order_count"),
         (F.sum("lines") / orders).alias("avg_lines"),
         (from_cents(F.sum(F.col("value") * F.col("weight"))) / orders).alias("mean_value"),
         F.max("value").alias("max_value"),
     )
     fractions = {"p50_value": 0.5, "p90_value": 0.9, "p99_value": 0.99}
-    return totals.join(percentiles(counts, ["year_month"], fractions), "year_month").select(
+    return totals.join(counts.percentiles(["year_month"], fractions), "year_month").select(
         "year_month",
         "order_count",
         "avg_lines",

@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tallyhouse.operators.columns import columns_of_type
+from tallyhouse.settings import BROADCAST_BYTES, SINGLE_TASK_ROWS
 from tallyhouse.workspace import materialize, materialize_and_measure
 
-BROADCAST_BYTES_SETTING = "spark.tallyhouse.lookup.broadcastBytes"
-SLICE_ROWS_SETTING = "spark.tallyhouse.lookup.sliceRows"
-
-_DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-_DEFAULT_SLICE_ROWS = 250_000
-
 # A key that is not among this many most frequent ones has under 0.01% of the rows.
 _HOT_KEYS = 10_000
 
@@ -30,12 +25,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
-        settings = table.sparkSession.conf
-        limit = int(settings.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        self._slice_rows = int(settings.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
         self._keys = list(keys)
         self.table, size = materialize_and_measure(table, bytes=F.sum(_row_bytes(table)))
-        self._small = (size["bytes"] or 0) <= limit
+        self._small = (size["bytes"] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts`` to the table, keeping the fact columns first and in their order.
@@ -53,7 +45,7 @@ class Lookup:
         key_hash = F.xxhash64(*self._keys).alias("_key_hash")
         hot_keys = materialize(
             facts.groupBy(key_hash)
-            .agg(F.ceil(F.count("*") / self._slice_rows).alias("_slices"))
+            .agg(F.ceil(F.count("*") / SINGLE_TASK_ROWS.of(facts.sparkSession)).alias("_slices"))
             .where(F.col("_slices") > 1)
             .orderBy(F.desc("_slices"))
             .limit(_HOT_KEYS)

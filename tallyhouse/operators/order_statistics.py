@@ -1,91 +1,102 @@
 """Exact medians and percentiles of groups of any size.
 
-Spark's ``median`` and ``percentile`` hold all distinct values of a group in the memory of one
-task. Here equal values are first counted together, and the counts are added up on a coarse
-logarithmic grid. The grid has a bounded number of cells and shows which of them holds a wanted
-rank. Only the values of that cell are then put in order.
+Equal values are first counted together, which for prices usually leaves few rows. Spark's own
+``percentile`` then serves. But it holds all distinct values of a group in the memory of one task,
+so a larger table of counts is added up on a coarse logarithmic grid instead. The grid has a
+bounded number of cells and shows which of them holds a wanted rank, and only the values of that
+cell are put in order.
 """
 
 from __future__ import annotations
 
-import functools
-import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import ColumnOrName, as_column
+from tallyhouse.operators.columns import all_present
+from tallyhouse.settings import SINGLE_TASK_ROWS
+from tallyhouse.workspace import materialize_and_measure
 
 # A cell spans 0.4% of its values. Prices from a cent to a million fill at most 3,600 cells.
 _CELLS_PER_E_FOLD = 256
 
 
-def value_counts(table: DataFrame, keys: Sequence[str], value: ColumnOrName) -> DataFrame:
-    """One row per group and distinct ``value``, with its number of rows as ``weight``.
+@dataclass(frozen=True)
+class ValueCounts:
+    """A materialized ``table`` of group keys, a ``value`` and its number of rows as ``weight``.
 
-    The functions below read their counts twice, so counts of a large table are best materialized.
+    Statistics can be taken by any subset of the keys. They skip null values, and null keys form
+    no group.
     """
-    return table.groupBy(*keys, as_column(value).alias("value")).agg(F.count("*").alias("weight"))
 
+    table: DataFrame
+    small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], value: str) -> ValueCounts:
+        """Count the values of a column within each group."""
+        groups = rows.groupBy(*keys, F.col(value).alias("value"))
+        return cls.from_counts(groups.agg(F.count("*").alias("weight")))
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame) -> ValueCounts:
+        """Take rows that are already counted. Few of them are read unsplit, to save shuffles."""
+        table, size = materialize_and_measure(counts, rows=F.count("*"))
+        small = size["rows"] <= SINGLE_TASK_ROWS.of(counts.sparkSession)
+        return cls(table.coalesce(1) if small else table, small)
+
+    def changed(self, change: Callable[[DataFrame], DataFrame]) -> ValueCounts:
+        """The counts after a change that adds no rows."""
+        return replace(self, table=change(self.table))
+
+    def medians(self, keys: Sequence[str], name: str) -> DataFrame:
+        """Each group's median as column ``name``: of an even count, the mean of the middle two."""
+        return self.percentiles(keys, {name: 0.5})
+
+    def percentiles(self, keys: Sequence[str], fractions: Mapping[str, float]) -> DataFrame:
+        """Each group's named percentiles, interpolated linearly between neighbouring values."""
+        if self.small:
+            weight = F.col("weight")
+            direct = (F.percentile("value", p, weight).alias(name) for name, p in fractions.items())
+            return self._present(keys).groupBy(*keys).agg(*direct).dropna()
+        ranks, results = {}, []
+        for name, fraction in fractions.items():
+            position, low, high = f"((total - 1) * {fraction!r}D)", f"{name}_low", f"{name}_high"
+            ranks |= {low: f"floor({position})", high: f"ceil({position})"}
+            between = f"{low} * (1 - {position} % 1) + {high} * ({position} % 1)"
+            results.append(f"if({low} = {high}, {low}, {between}) AS {name}")
+        return self.values_at_ranks(keys, ranks).selectExpr(*keys, *results)
+
+    def values_at_ranks(self, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+        """Each group's number of values as ``total``, and its value at each named rank.
+
+        Ranks count from 0 in ascending order and are SQL expressions over ``total``.
+        """
+        cell = f"floor(signum(value) * log1p(abs(value)) * {_CELLS_PER_E_FOLD}) AS cell"
+        on_grid = self._present(keys).selectExpr(*keys, "value", "weight", cell)
+
+        by_cell = Window.partitionBy(*keys).orderBy("cell")
+        whole = by_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        wanted_cells = (
+            on_grid.groupBy(*keys, "cell")
+            .agg(F.sum("weight").alias("size"))
+            .withColumns({"up_to": F.sum("size").over(by_cell), "total": F.sum("size").over(whole)})
+            .where(" OR ".join(f"{r} BETWEEN up_to - size AND up_to - 1" for r in ranks.values()))
+        )
 
-def values_at_ranks(
-    counts: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]
-) -> DataFrame:
-    """For each group, its number of values as ``total`` and the value at each named rank.
-
-    Ranks count from 0 in ascending order and are expressions over ``total``. Null values are
-    skipped, and null keys form no group.
-    """
-    value = F.col("value")
-    cell = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _CELLS_PER_E_FOLD)
-    on_grid = counts.where(value.isNotNull()).select(*keys, "value", "weight", cell.alias("cell"))
-
-    by_cell = Window.partitionBy(*keys).orderBy("cell")
-    all_cells = by_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first, last = F.col("first_rank"), F.col("first_rank") + F.col("size") - 1
-    wanted_cells = (
-        on_grid.groupBy(*keys, "cell")
-        .agg(F.sum("weight").alias("size"))
-        .withColumns(
-            {
-                "first_rank": F.sum("size").over(by_cell) - F.col("size"),
-                "total": F.sum("size").over(all_cells),
-            }
+        by_value = Window.partitionBy(*keys, "cell").orderBy("value")
+        picks = (
+            F.expr(f"min(value) FILTER (WHERE up_to - size + in_cell > {rank}) AS {name}")
+            for name, rank in ranks.items()
         )
-        .where(functools.reduce(operator.or_, (r.between(first, last) for r in ranks.values())))
-    )
-
-    by_value = Window.partitionBy(*keys, "cell").orderBy("value")
-    return (
-        on_grid.join(wanted_cells, [*keys, "cell"])
-        .withColumn("next_rank", first + F.sum("weight").over(by_value))
-        .groupBy(*keys, "total")
-        .agg(
-            *(
-                F.min(F.when(F.col("next_rank") > rank, value)).alias(name)
-                for name, rank in ranks.items()
-            )
+        return (
+            on_grid.join(wanted_cells.hint("shuffle_hash"), [*keys, "cell"])
+            .withColumn("in_cell", F.sum("weight").over(by_value))
+            .groupBy(*keys, "total")
+            .agg(*picks)
         )
-    )
-
-
-def percentiles(
-    counts: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
-) -> DataFrame:
-    """For each group, the named percentiles, interpolated linearly between neighbouring values."""
-    positions = {name: (F.col("total") - 1) * fraction for name, fraction in fractions.items()}
-    ranks = {f"{name}_below": F.floor(position) for name, position in positions.items()}
-    ranks |= {f"{name}_above": F.ceil(position) for name, position in positions.items()}
-
-    def interpolated(name: str) -> Column:
-        below, above, share = F.col(f"{name}_below"), F.col(f"{name}_above"), positions[name] % 1
-        return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
-
-    neighbours = values_at_ranks(counts, keys, ranks)
-    return neighbours.select(*keys, *(interpolated(name).alias(name) for name in fractions))
-
 
-def medians(counts: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """For each group, its median as column ``name``: of an even count, the middle two's mean."""
-    return percentiles(counts, keys, {name: 0.5})
+    def _present(self, keys: Sequence[str]) -> DataFrame:
+        return self.table.where(all_present(*keys, "value"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import days_between, month_key
 from tallyhouse.functions.draws import DEFAULT_SEED, uniform
 from tallyhouse.functions.money import from_cents, to_cents
-from tallyhouse.operators.order_statistics import value_counts, values_at_ranks
+from tallyhouse.operators.order_statistics import ValueCounts
 from tallyhouse.operators.ranking import running_totals, top_rows_per_group
 from tallyhouse.operators.summaries import customers_to_date
 from tallyhouse.workspace import materialize
@@ -39,11 +39,8 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
         "m_score": F.col("monetary"),
     }
     values = customers.withColumns(merits).unpivot([], list(merits), "score", "merit")
-    ranks = {
-        f"cut_{fifths}": F.ceil(F.col("total") * fifths / _SCORES) - 1
-        for fifths in range(1, _SCORES)
-    }
-    cuts = values_at_ranks(value_counts(values, ["score"], "merit"), ["score"], ranks)
+    ranks = {f"cut_{k}": f"ceil(total * {k} / {_SCORES}) - 1" for k in range(1, _SCORES)}
+    cuts = ValueCounts.of(values, ["score"], "merit").values_at_ranks(["score"], ranks)
     cuts_by_score = dict(cuts.select("score", F.array(*ranks)).collect())
 
     def score(name: str) -> Column:

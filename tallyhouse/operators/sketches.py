@@ -84,7 +84,7 @@ def approx_heavy_customers(raw: DataFrame, share: float = 0.004) -> DataFrame:
     """The accounts with about ``share`` or more of the rows that name a customer.
 
     One pass fills a frequent-items sketch; nothing is shuffled by customer. An account that is
-    more than 0.04 percentage points above or below ``share`` is always judged correctly.
+    more than 0.04 percentage points above or below ``share`` always falls on the right side.
     """
     if not 0.001 <= share <= 1:
         raise ValueError("The share must lie between 0.001 and 1")

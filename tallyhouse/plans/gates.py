@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +32,8 @@ def gate_months(
     def write(name: str, how: str) -> None:
         store.write(name, passing.attach(rows, how).select(*raw.columns))
 
-    run_together(
-        store.spark,
-        [lambda: write("sales_staged", "left_semi"), lambda: write("sales_quarantine", "left_anti")],
-    )
+    sides = {"sales_staged": "left_semi", "sales_quarantine": "left_anti"}
+    run_together(store.spark, [functools.partial(write, *side) for side in sides.items()])
     return months
 
 
@@ -47,7 +47,7 @@ def gate_csv_files(
     ``csv_held_back``. All rejected lines go to ``csv_quarantine``. Returns one row per file.
     """
     parsed = materialize(csv_lines.parse_lines(lines))
-    files = materialize(_judge_files(lines, parsed, limit_pct))
+    files = materialize(_file_verdicts(lines, parsed, limit_pct))
     passing = Lookup(files.where("passed").select("file_name"), ["file_name"])
     sound_rows = passing.attach(csv_lines.accepted_rows(parsed), "left_semi")
     cleaned, *_ = run_together(
@@ -68,7 +68,7 @@ def gate_csv_files(
     return files.join(published, "file_name", "left").fillna(0)
 
 
-def _judge_files(lines: DataFrame, parsed: DataFrame, limit_pct: float) -> DataFrame:
+def _file_verdicts(lines: DataFrame, parsed: DataFrame, limit_pct: float) -> DataFrame:
     complete = (F.array_min("places") > 0).alias("complete")
     headers = csv_lines.file_layouts(lines).select("file_name", complete)
     counts = parsed.groupBy("file_name").agg(

@@ -22,6 +22,14 @@ LOG_TABLE = "load_log"
 _HISTORY = "0000-00"
 
 
+def update_fact_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> list[str]:
+    """The whole job: start the table from ``raw`` if there is none, then `load_feed`."""
+    fills = FillValues(raw)
+    if not store.exists(FACT_TABLE):
+        start_fact_table(clean_sales(raw, fills), store)
+    return load_feed(feed, fills, store)
+
+
 def start_fact_table(sales: DataFrame, store: TableStore) -> None:
     """Write the cleaned history as the first part of the fact table."""
     origin = {

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import summaries
+from tallyhouse.operators.cleaning import FillValues, priced_sales
+from tallyhouse.operators.feed import quarterly_batches
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.store import TableStore
@@ -27,10 +29,27 @@ def customer_table(store: TableStore) -> KeyedTable:
 
 
 def month_table(store: TableStore) -> KeyedTable:
-    """The monthly summary that merges keep current, with ``revenue_before`` and ``merge_status``."""
+    """The monthly summary that merges keep current, with ``revenue_before`` and a status."""
     return KeyedTable(store, "monthly_revenue_current", "year_month")
 
 
+def update_customer_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> None:
+    """The whole job: start the table from ``raw`` if there is none, then merge in each quarter."""
+    fills = _ensure_ledger(raw, store)
+    if not customer_table(store).exists():
+        start_customer_table(store)
+    for batch in quarterly_batches(feed):
+        merge_customers(priced_sales(batch, fills), store)
+
+
+def update_month_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> None:
+    """The whole job: start the table from ``raw`` if there is none, then merge in the feed."""
+    fills = _ensure_ledger(raw, store)
+    if not month_table(store).exists():
+        start_month_table(store)
+    merge_months(priced_sales(feed, fills), store)
+
+
 def start_ledger(sales: DataFrame, store: TableStore) -> None:
     """Enter the cleaned history in the ledger."""
     history = sales.withColumn("record_id", F.lit(None).cast("long")).select(*_LEDGER_COLUMNS)
@@ -38,14 +57,14 @@ def start_ledger(sales: DataFrame, store: TableStore) -> None:
 
 
 def start_customer_table(store: TableStore) -> None:
-    """Write the lifetime values of the ledger, with every customer ``unchanged``."""
-    customers = summaries.customer_lifetime_value(store.read(LEDGER))
+    """Write the lifetime values of the ledger's history, with every customer ``unchanged``."""
+    customers = summaries.customer_lifetime_value(_history(store))
     customer_table(store).create(customers.withColumn("merge_status", F.lit("unchanged")))
 
 
 def start_month_table(store: TableStore) -> None:
-    """Write the monthly summary of the ledger, with every month ``unchanged``."""
-    months = summaries.monthly_revenue(store.read(LEDGER))
+    """Write the monthly summary of the ledger's history, with every month ``unchanged``."""
+    months = summaries.monthly_revenue(_history(store))
     closed = months.select(
         "year_month",
         F.col("total_revenue").alias("revenue_before"),
@@ -90,6 +109,18 @@ def merge_months(records: DataFrame, store: TableStore) -> None:
     table.upsert(months.where(is_touched | growth_changed).select(*stored.columns))
 
 
+def _ensure_ledger(raw: DataFrame, store: TableStore) -> FillValues:
+    """Start the ledger if there is none. Returns the history's fill values."""
+    fills = FillValues(raw)
+    if not store.exists(LEDGER):
+        start_ledger(priced_sales(raw, fills), store)
+    return fills
+
+
+def _history(store: TableStore) -> DataFrame:
+    return store.read(LEDGER).where(F.isnull("record_id"))
+
+
 def _enter_in_ledger(records: DataFrame, store: TableStore) -> tuple[DataFrame, list[str]]:
     """Append the records that are new. Returns all the distinct records and their months."""
     batch, seen = materialize_and_measure(

@@ -16,7 +16,7 @@ from tallyhouse.functions.labels import cents_label, count_label, dollars_label,
 from tallyhouse.models import forecasting
 from tallyhouse.operators import cohorts
 from tallyhouse.operators.ranking import by_revenue, numbered, top_rows
-from tallyhouse.operators.summaries import headline_figures
+from tallyhouse.operators.summaries import headline_figures, revenue_by_month
 from tallyhouse.operators.trends import add_revenue_share
 from tallyhouse.schema import PRODUCT_KEY
 from tallyhouse.sources.store import TableStore
@@ -62,7 +62,8 @@ def overview_report(store: TableStore) -> DataFrame:
         ("month", "year_month", numbered(store.read("monthly_revenue"), ["year_month"])),
     )
     labelled = (
-        rows.withColumns({"panel": F.lit(panel), "label": F.col(key)}) for panel, key, rows in panels
+        rows.withColumns({"panel": F.lit(panel), "label": F.col(key)})
+        for panel, key, rows in panels
     )
     stack = functools.partial(DataFrame.unionByName, allowMissingColumns=True)
     return (
@@ -98,6 +99,11 @@ def forecast_report(
     )
 
 
+def regional_trend_report(store: TableStore) -> DataFrame:
+    """Each region's monthly revenue, from the fact table."""
+    return revenue_by_month(store.read("orders_clean"), ["region"]).orderBy("region", "year_month")
+
+
 def retention_report(store: TableStore) -> DataFrame:
     """The cells of the retention heatmap: every stored rate with its cohort's size and its age."""
     rates = cohorts.matrix_cells(store.read("retention_rate"), "retention_rate", "double")

@@ -18,5 +18,6 @@ steps AS (
     GROUP BY cohort_year, wait_days
 )
 SELECT *,
-       product(1 - returned / at_risk) OVER (PARTITION BY cohort_year ORDER BY wait_days) AS survival
+       product(1 - returned / at_risk) OVER (PARTITION BY cohort_year ORDER BY wait_days)
+           AS survival
 FROM steps

@@ -1,6 +1,8 @@
 WITH items AS (
     SELECT *, count(*) OVER (PARTITION BY category, name) AS orders
-    FROM (SELECT DISTINCT order_id, product_category AS category, product_name AS name FROM sales_raw)
+    FROM (
+        SELECT DISTINCT order_id, product_category AS category, product_name AS name FROM sales_raw
+    )
     WHERE order_id IS NOT NULL AND category IS NOT NULL AND name IS NOT NULL
 )
 SELECT a.category AS category_a,

@@ -4,7 +4,8 @@ WITH ranks AS (
            salesperson,
            sum(amount)::DOUBLE AS total_revenue,
            count(DISTINCT order_id) AS order_count,
-           row_number() OVER (PARTITION BY year_month ORDER BY sum(amount) DESC, salesperson) AS rank
+           row_number() OVER (PARTITION BY year_month ORDER BY sum(amount) DESC, salesperson)
+               AS rank
     FROM sales
     WHERE salesperson IS NOT NULL
     GROUP BY year_month, salesperson

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.cleaning import FillValues, clean_sales, priced_sales
-from tallyhouse.operators.feed import quarterly_batches
+from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.plans import history, loading, merges, refresh, star_schema
 from tallyhouse.queries.summaries import product_performance
 from tallyhouse.sources.inputs import read_input, read_sales
@@ -40,31 +39,22 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned history and append the feed month by month; returns the log of the runs."""
-    raw, store = read_sales(spark, data_dir), TableStore.temporary(spark)
-    fills = FillValues(raw)
-    loading.start_fact_table(clean_sales(raw, fills), store)
-    loading.load_feed(read_input(spark, data_dir, "sales_feed"), fills, store)
+    feed, store = read_input(spark, data_dir, "sales_feed"), TableStore.temporary(spark)
+    loading.update_fact_table(read_sales(spark, data_dir), feed, store)
     return loading.load_log(store)
 
 
 def clv_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lifetime value table after the feed has been merged in, quarter by quarter."""
-    raw, store = read_sales(spark, data_dir), TableStore.temporary(spark)
-    fills = FillValues(raw)
-    merges.start_ledger(priced_sales(raw, fills), store)
-    merges.start_customer_table(store)
-    for batch in quarterly_batches(read_input(spark, data_dir, "sales_feed")):
-        merges.merge_customers(priced_sales(batch, fills), store)
+    feed, store = read_input(spark, data_dir, "sales_feed"), TableStore.temporary(spark)
+    merges.update_customer_table(read_sales(spark, data_dir), feed, store)
     return merges.customer_table(store).read()
 
 
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly summary after the feed has been merged in, with the earlier totals."""
-    raw, store = read_sales(spark, data_dir), TableStore.temporary(spark)
-    fills = FillValues(raw)
-    merges.start_ledger(priced_sales(raw, fills), store)
-    merges.start_month_table(store)
-    merges.merge_months(priced_sales(read_input(spark, data_dir, "sales_feed"), fills), store)
+    feed, store = read_input(spark, data_dir, "sales_feed"), TableStore.temporary(spark)
+    merges.update_month_table(read_sales(spark, data_dir), feed, store)
     return merges.month_table(store).read()
 
 

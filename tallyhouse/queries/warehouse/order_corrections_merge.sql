@@ -2,7 +2,9 @@ WITH latest AS (
     SELECT *
     FROM order_corrections
     WHERE kind IN ('replace', 'cancel')
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY issued_at DESC, correction_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY issued_at DESC, correction_id DESC
+    ) = 1
 ),
 merged AS (
     SELECT *, NULL::BIGINT AS correction_id FROM sales_raw ANTI JOIN latest USING (order_id)

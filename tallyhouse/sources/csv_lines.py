@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.columns import evaluate_once
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.schema import SALES_COLUMNS
 from tallyhouse.sources.csv_fields import convert_fields, header_layouts, split_fields
@@ -50,7 +49,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty line after a header, with its typed columns and any ``reason`` against it."""
     data = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
     laid_out = Lookup(file_layouts(lines), ["file_name"]).attach(data)
-    return convert_fields(evaluate_once(laid_out, fields=split_fields("line_text")))
+    return convert_fields(laid_out.withColumn("fields", split_fields("line_text")))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
