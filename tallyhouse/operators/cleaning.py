@@ -43,6 +43,11 @@ class FillValues:
     def __init__(self, history: DataFrame) -> None:
         self._history = checked_sales(history)
 
+    def compute_all(self) -> None:
+        """Compute the prices and the names now, side by side."""
+        parts = [lambda: self.overall_price, lambda: self.category_names]
+        run_together(self._history.sparkSession, parts)
+
     @cached_property
     def _price_counts(self) -> ValueCounts:
         return ValueCounts.of(self._history, [_CATEGORY], "unit_price")
@@ -147,7 +152,7 @@ def priced_sales(raw: DataFrame, fills: FillValues | None = None) -> DataFrame:
 def clean_sales(raw: DataFrame, fills: FillValues | None = None) -> DataFrame:
     """Repair ``raw``, with fill values from ``raw`` itself unless others are given."""
     fills = fills or FillValues(raw)
-    run_together(raw.sparkSession, [lambda: fills.overall_price, lambda: fills.category_names])
+    fills.compute_all()
     return fill_product_names(_all_but_names(raw, fills), fills)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.cleaning import FillValues, clean_sales
-from tallyhouse.operators.feed import received_from, received_months
+from tallyhouse.operators.feed import deliveries_by, received_from
 from tallyhouse.sources.store import TableStore
 
 FACT_TABLE = "sales_facts"
@@ -45,7 +45,7 @@ def load_feed(feed: DataFrame, fills: FillValues, store: TableStore) -> list[str
     mark = None
     if store.exists(LOG_TABLE):
         mark = store.read(LOG_TABLE).orderBy(F.desc("run_month")).first()
-    deliveries = received_months(feed.where(received_from(mark.run_month)) if mark else feed)
+    deliveries = deliveries_by(feed.where(received_from(mark.run_month)) if mark else feed, "month")
     if mark and deliveries.get(mark.run_month) == mark.delivered_rows:
         del deliveries[mark.run_month]
     for month in deliveries:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import summaries
 from tallyhouse.operators.cleaning import FillValues, priced_sales
-from tallyhouse.operators.feed import quarterly_batches
+from tallyhouse.operators.feed import deliveries_by, received_from
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.store import TableStore
@@ -33,21 +33,31 @@ def month_table(store: TableStore) -> KeyedTable:
     return KeyedTable(store, "monthly_revenue_current", "year_month")
 
 
-def update_customer_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> None:
-    """The whole job: start the table from ``raw`` if there is none, then merge in each quarter."""
-    fills = _ensure_ledger(raw, store)
-    if not customer_table(store).exists():
+def update_customer_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> list[str]:
+    """The whole job: start the table from ``raw`` if need be, then merge each quarter with news.
+
+    Returns those quarters, by their first months.
+    """
+    fills, table = _ensure_ledger(raw, store), customer_table(store)
+    if not table.exists():
         start_customer_table(store)
-    for batch in quarterly_batches(feed):
-        merge_customers(priced_sales(batch, fills), store)
+    quarters = _unmerged_quarters(feed, table)
+    for quarter, deliveries in quarters.items():
+        merge_customers(priced_sales(feed.where(received_from(quarter, months=3)), fills), store)
+        store.set_marks(table.name, {quarter: deliveries})
+    return list(quarters)
 
 
-def update_month_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> None:
-    """The whole job: start the table from ``raw`` if there is none, then merge in the feed."""
-    fills = _ensure_ledger(raw, store)
-    if not month_table(store).exists():
+def update_month_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> list[str]:
+    """Like `update_customer_table`, but all quarters with news are merged as one batch."""
+    fills, table = _ensure_ledger(raw, store), month_table(store)
+    if not table.exists():
         start_month_table(store)
-    merge_months(priced_sales(feed, fills), store)
+    quarters = _unmerged_quarters(feed, table)
+    if quarters:
+        merge_months(priced_sales(feed.where(received_from(min(quarters))), fills), store)
+        store.set_marks(table.name, quarters)
+    return list(quarters)
 
 
 def start_ledger(sales: DataFrame, store: TableStore) -> None:
@@ -117,6 +127,13 @@ def _ensure_ledger(raw: DataFrame, store: TableStore) -> FillValues:
     return fills
 
 
+def _unmerged_quarters(feed: DataFrame, table: KeyedTable) -> dict[str, int]:
+    """The quarters of receipt that are new or have grown since they were merged into the table."""
+    merged = table.store.marks(table.name)
+    deliveries = deliveries_by(feed, "quarter")
+    return {quarter: rows for quarter, rows in deliveries.items() if merged.get(quarter) != rows}
+
+
 def _history(store: TableStore) -> DataFrame:
     return store.read(LEDGER).where(F.isnull("record_id"))
 

@@ -51,11 +51,11 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         """Whether the table has been written completely."""
-        return bool(self._schema_note(name).read_text())
+        return bool(self._note(name, "schema").read_text())
 
     def schema(self, name: str) -> StructType:
         """The schema that the table was written with, column metadata included."""
-        note = self._schema_note(name).read_text()
+        note = self._note(name, "schema").read_text()
         if not note:
             raise MissingTableError(f"No table {name} in {self.root}. Run the refresh first.")
         return StructType.fromJson(json.loads(note))
@@ -67,7 +67,7 @@ class TableStore:
     def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the table, whatever rows, columns and partitions it had."""
         _writer(table, partition_by, "static").parquet(self.path(name))
-        self._schema_note(name).write_text(table.schema.json())
+        self._note(name, "schema").write_text(table.schema.json())
 
     def publish(self, name: str, table: DataFrame) -> int:
         """`write` the table in the `stored_form` that reports read. Returns its number of rows."""
@@ -87,7 +87,7 @@ class TableStore:
         _writer(rows, partition_by, "static").parquet(f"{self.path(name)}/{_PART}={part}")
         if not self.exists(name):
             schema = StructType([*rows.schema, StructField(_PART, StringType())])
-            self._schema_note(name).write_text(schema.json())
+            self._note(name, "schema").write_text(schema.json())
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows as a new part, so that leftovers of a stopped write are never taken in."""
@@ -109,7 +109,7 @@ class TableStore:
         staged = rows.observe(filled, F.collect_set(column).alias("values"))
         staged.write.mode("overwrite").parquet(self._staging_path(name))
         emptied = sorted(set(values) - set(filled.get["values"]))
-        self._pending_note(name).write_text(json.dumps({"column": column, "emptied": emptied}))
+        self._note(name, "pending").write_text(json.dumps({"column": column, "emptied": emptied}))
         self._finish_replacement(name)
 
     def read_for_update(self, name: str) -> DataFrame:
@@ -117,8 +117,16 @@ class TableStore:
         self._finish_replacement(name)
         return self.read(name)
 
+    def marks(self, name: str) -> dict[str, int]:
+        """What the table's writer has noted about its progress. A `write` clears it."""
+        return json.loads(self._note(name, "marks").read_text() or "{}")
+
+    def set_marks(self, name: str, marks: Mapping[str, int]) -> None:
+        """Add to the table's `marks`."""
+        self._note(name, "marks").write_text(json.dumps({**self.marks(name), **marks}))
+
     def _finish_replacement(self, name: str) -> None:
-        note = self._pending_note(name).read_text()
+        note = self._note(name, "pending").read_text()
         if not note:
             return
         pending, path = json.loads(note), self.path(name)
@@ -127,18 +135,15 @@ class TableStore:
         _writer(staged, [column], "dynamic").parquet(path)
         for value in pending["emptied"]:
             staged.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
-        self._pending_note(name).write_text("")
+        self._note(name, "pending").write_text("")
 
     def _scan(self, name: str) -> DataFrame:
         schema = self.schema(name)
         table = self.spark.read.schema(schema).parquet(self.path(name))
         return table if table.columns == schema.names else table.select(*schema.names)
 
-    def _schema_note(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path(name)}/_schema.json")
-
-    def _pending_note(self, name: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path(name)}/_pending.json")
+    def _note(self, name: str, kind: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path(name)}/_{kind}.json")
 
     def _staging_path(self, name: str) -> str:
         return f"{self.path(name)}.staged"

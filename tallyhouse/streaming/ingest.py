@@ -13,7 +13,6 @@ from tallyhouse.operators.lookup import Lookup
 from tallyhouse.schema import PRODUCT_KEY
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.runner import StreamJob, first_arrivals
-from tallyhouse.workspace import materialize
 
 CLEAN_TABLE = "feed_clean"
 QUARANTINE_TABLE = "feed_quarantine"
@@ -22,9 +21,9 @@ ALERT_TABLE = "price_alerts"
 
 def clean_ingest(feed: DataFrame, fills: FillValues, store: TableStore) -> StreamJob:
     """Append each record once: cleaned, or to the quarantine if it has no order or no date."""
+    fills.compute_all()
 
-    def write_batch(batch: DataFrame, number: int) -> None:
-        records = materialize(batch)
+    def write_batch(records: DataFrame, number: int) -> None:
         store.write_part(QUARANTINE_TABLE, number, records.where(~all_present("order_id", "date")))
         store.write_part(CLEAN_TABLE, number, clean_records(records, fills))
 
@@ -38,8 +37,8 @@ def price_alerts(feed: DataFrame, catalog: DataFrame, store: TableStore) -> Stre
         feed.select("record_id", "order_id", *PRODUCT_KEY, "unit_price"), ["record_id"]
     )
 
-    def write_batch(batch: DataFrame, number: int) -> None:
-        alerts = check_prices(materialize(batch), bands).where(F.isnotnull("alert"))
+    def write_batch(records: DataFrame, number: int) -> None:
+        alerts = check_prices(records, bands).where(F.isnotnull("alert"))
         store.write_part(ALERT_TABLE, number, alerts)
 
     return StreamJob(ALERT_TABLE, store, prices, "append", write_batch)

@@ -9,7 +9,6 @@ from tallyhouse.filesystem import SharedPath
 from tallyhouse.sources import csv_lines
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.runner import DEFAULT_FILES_PER_BATCH, StreamJob
-from tallyhouse.workspace import materialize
 
 ACCEPTED_TABLE = "landed_sales"
 QUARANTINE_TABLE = "landed_quarantine"
@@ -26,12 +25,14 @@ def csv_ingest(
     text = reader.text(folder, recursiveFileLookup=True)
     lines = csv_lines.locate_lines(text, _path_within(store.spark, folder))
 
-    def write_batch(batch: DataFrame, number: int) -> None:
-        parsed = materialize(csv_lines.parse_lines(csv_lines.number_lines(batch)))
+    def parse(batch: DataFrame) -> DataFrame:
+        return csv_lines.parse_lines(csv_lines.number_lines(batch))
+
+    def write_batch(parsed: DataFrame, number: int) -> None:
         store.write_part(QUARANTINE_TABLE, number, csv_lines.rejected_lines(parsed))
         store.write_part(ACCEPTED_TABLE, number, csv_lines.accepted_rows(parsed))
 
-    return StreamJob(ACCEPTED_TABLE, store, lines, "append", write_batch)
+    return StreamJob(ACCEPTED_TABLE, store, lines, "append", write_batch, prepare=parse)
 
 
 def landed_files(store: TableStore) -> DataFrame:

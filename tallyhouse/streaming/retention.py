@@ -11,7 +11,6 @@ from tallyhouse.operators.lifecycle import customer_sales
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.runner import StreamJob, first_arrivals
-from tallyhouse.workspace import materialize
 
 RETENTION_TABLE = "live_retention"
 _VISITS_TABLE = "live_retention_visits"
@@ -26,8 +25,7 @@ def cohort_retention(feed: DataFrame, store: TableStore) -> StreamJob:
     whole if their cohort has changed. The table is the sum of the changes of all batches.
     """
 
-    def write_batch(batch: DataFrame, number: int) -> None:
-        new = materialize(batch)
+    def write_batch(new: DataFrame, number: int) -> None:
         store.write_part(_VISITS_TABLE, number, new)
         customers = Lookup(new.select("customer_id").distinct(), ["customer_id"])
         earlier = customers.attach(store.read_other_parts(_VISITS_TABLE, number), "left_semi")

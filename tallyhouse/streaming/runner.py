@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schema import SALES_FEED
 from tallyhouse.sources.store import TableStore
+from tallyhouse.workspace import materialize, scratch_scope
 
 DEFAULT_FILES_PER_BATCH = 1000
 
@@ -37,6 +38,7 @@ class StreamJob:
 
     After a stop, Spark replays the unfinished batch with the same rows and number. Every
     ``write_batch`` gives the same tables when it is repeated, so no record is lost or doubled.
+    ``prepare`` does first what a stream cannot do but a batch can, such as ranking.
     """
 
     name: str
@@ -44,6 +46,7 @@ class StreamJob:
     stream: DataFrame
     output_mode: str
     write_batch: Callable[[DataFrame, int], None]
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the job's checkpoint.
@@ -54,7 +57,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.store.path(self.name)}.checkpoint")
             .trigger(**trigger)
         )
@@ -65,7 +68,13 @@ class StreamJob:
         """Process the input that is there now. If none has ever come, write empty tables."""
         self.start().awaitTermination()
         if not self.store.exists(self.name):
-            self.write_batch(self.store.spark.createDataFrame([], self.stream.schema), 0)
+            self._process(self.store.spark.createDataFrame([], self.stream.schema), 0)
+
+    def _process(self, batch: DataFrame, number: int) -> None:
+        # Reading the batch twice would update the state twice, and the stream's own session runs
+        # without adaptive execution. So the writer gets a copy in the store's session.
+        with scratch_scope(self.store.spark):
+            self.write_batch(materialize(self.prepare(batch), reader=self.store.spark), number)
 
 
 @contextlib.contextmanager

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ def leaderboard(feed: DataFrame, store: TableStore) -> StreamJob:
     people = totals_by(feed, "salesperson", _ORDERS_AND_CUSTOMERS).select(
         "salesperson", "total_revenue", *_ORDERS_AND_CUSTOMERS
     )
-    return _replacing_job(LEADERBOARD_TABLE, store, people, finish=rank_salespeople)
+    return replace(_replacing_job(LEADERBOARD_TABLE, store, people), prepare=rank_salespeople)
 
 
 def customer_table(store: TableStore) -> KeyedTable:
@@ -112,11 +113,6 @@ def quality_monitor(
     return _replacing_job(QUALITY_TABLE, store, days.withColumn("alert", ~sound))
 
 
-def _replacing_job(
-    name: str,
-    store: TableStore,
-    totals: DataFrame,
-    finish: Callable[[DataFrame], DataFrame] = lambda table: table,
-) -> StreamJob:
+def _replacing_job(name: str, store: TableStore, totals: DataFrame) -> StreamJob:
     """A job for a table of days, months or staff, which is small enough to write whole."""
-    return StreamJob(name, store, totals, "complete", lambda t, _: store.write(name, finish(t)))
+    return StreamJob(name, store, totals, "complete", lambda table, _: store.write(name, table))

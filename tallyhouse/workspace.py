@@ -8,19 +8,23 @@ which goes away when the application ends.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallyhouse.filesystem import SharedPath
+from tallyhouse.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[str, str] = {}
-_own_folders_lock = threading.Lock()
+_application_folders: dict[str, TemporaryFolder] = {}
+_application_folders_lock = threading.Lock()
+_scope_folder: ContextVar[TemporaryFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,19 +38,40 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's scratch folder."""
+    """An unused path in the scratch folder."""
+    folder = _scope_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     parent = shared_folder(spark)
-    with _own_folders_lock:
-        if parent not in _own_folders:
-            folder = f"{parent}/tallyhouse-{uuid.uuid4().hex}"
-            SharedPath(spark, folder).make_temporary_folder()
-            _own_folders[parent] = folder
-    return f"{_own_folders[parent]}/{label}-{uuid.uuid4().hex}"
+    with _application_folders_lock:
+        if parent not in _application_folders:
+            _application_folders[parent] = TemporaryFolder(spark, parent)
+        return _application_folders[parent]
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that this thread makes in the block as soon as the block ends.
+
+    This keeps a long-running application, such as a stream, from filling the shared folder.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
+
 
+def materialize(table: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``table`` now and return a copy that is read from the scratch folder.
 
-def materialize(table: DataFrame) -> DataFrame:
-    """Compute ``table`` now and return a copy that is read from the scratch folder."""
-    spark = table.sparkSession
+    The copy belongs to the session ``reader``, by default the table's own.
+    """
+    spark = reader or table.sparkSession
     path = scratch_path(spark, "table")
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)

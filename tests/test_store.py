@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -76,6 +77,17 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     assert files and all(file.startswith(tmp_path.as_uri()) for file in files)
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    def scratch_file():
+        return Path(urlparse(workspace.materialize(spark.range(3)).inputFiles()[0]).path)
+
+    before = scratch_file()
+    with workspace.scratch_scope(spark):
+        inside = scratch_file()
+        assert inside.exists()
+    assert before.exists() and not inside.exists() and scratch_file().exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
