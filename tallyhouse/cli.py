@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.command(SparkSession.getActiveSession() or start_session(args.master), args)
-    except (SchemaError, BadRecordError, MissingTableError) as error:
+    except (SchemaError, BadRecordError, MissingTableError, FileExistsError) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

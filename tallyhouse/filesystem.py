@@ -6,13 +6,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# What a finished or stopped write leaves in its folder: data, partitions, markers and checksums.
+_OUTPUT_FILES = "{part-*,*=*,_*,.spark-staging-*,.*.crc}"
+
 
 class SharedPath:
     """A path, handled through the Hadoop file system that the session has for it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         context = spark.sparkContext
-        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._system = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -23,6 +27,18 @@ class SharedPath:
         """The number of names in the absolute path."""
         return self._system.makeQualified(self._path).depth()
 
+    def require_replaceable(self) -> None:
+        """Raise `FileExistsError` if anything but an earlier output of Spark is at the path.
+
+        Spark's overwrite mode takes whatever it finds, so a mistyped path must not get that far.
+        """
+        everything, output = (
+            len(self._system.globStatus(self._new_path(self._path, pattern)) or ())
+            for pattern in ("*", _OUTPUT_FILES)
+        )
+        if everything != output or self._system.isFile(self._path):
+            raise FileExistsError(f"{self._path} is not an earlier output, so it is not replaced")
+
     def read_text(self) -> str:
         """The content of a small file, or empty text if there is no such file."""
         if not self.exists():

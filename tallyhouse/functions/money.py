@@ -1,7 +1,7 @@
 """Money arithmetic.
 
 Amounts are doubles with two decimals. They are added up as whole cents, so a total is exact
-and does not depend on how the rows are ordered or split.
+and does not depend on how the rows are ordered or split. The 64-bit cents reach 9e16 dollars.
 """
 
 from __future__ import annotations

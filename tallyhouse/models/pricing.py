@@ -95,9 +95,8 @@ def predict_recent_prices(raw: DataFrame, days: int = 90) -> DataFrame:
     rows = nan_to_null(raw).where(all_present("date"))
     # Days written as ISO text sort like dates, so the split is a filter that reaches the scan.
     (cutoff,) = rows.agg(date_text(F.date_sub(F.max(parse_date("date")), days))).first()
-    rows = rows.withColumn("plain_name", F.lower(F.trim("product_name")))
     training = rows.where((F.col("date") <= cutoff) & all_present("unit_price"))
-    prices = ValueCounts.of(training, [*PRODUCT_KEY, "plain_name"], "unit_price")
+    prices = ValueCounts.of(training, PRODUCT_KEY, "unit_price").changed(_add_plain_name)
 
     def learn(name: str, keys: tuple[str, ...]) -> Lookup:
         return Lookup(prices.medians(keys, name), keys)
@@ -111,7 +110,7 @@ def predict_recent_prices(raw: DataFrame, days: int = 90) -> DataFrame:
             lambda: learn("by_category", ("product_category",)),
         ],
     )
-    recent = rows.where(F.col("date") > cutoff)
+    recent = _add_plain_name(rows.where(F.col("date") > cutoff))
     for group in groups:
         recent = group.attach(recent)
     baseline = F.coalesce("by_category", F.lit(overall.price if overall else None))
@@ -124,3 +123,7 @@ def predict_recent_prices(raw: DataFrame, days: int = 90) -> DataFrame:
         baseline.alias("baseline_price"),
         F.coalesce("by_product", "by_name", baseline).alias("predicted_price"),
     )
+
+
+def _add_plain_name(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("plain_name", F.lower(F.trim("product_name")))

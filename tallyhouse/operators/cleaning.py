@@ -26,7 +26,7 @@ from pyspark.sql.types import DateType
 from tallyhouse.functions.dates import month_key, parse_date
 from tallyhouse.functions.money import round_half_even
 from tallyhouse.operators.columns import all_present, nan_to_null
-from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.lookup import ValueLookup
 from tallyhouse.operators.order_statistics import ValueCounts
 from tallyhouse.schema import SALES_COLUMNS, require_columns
 from tallyhouse.session import run_together
@@ -53,9 +53,9 @@ class FillValues:
         return ValueCounts.of(self._history, [_CATEGORY], "unit_price")
 
     @cached_property
-    def category_prices(self) -> Lookup:
+    def category_prices(self) -> ValueLookup:
         """The exact ``median_price`` of each category that has a price."""
-        return Lookup(self._price_counts.medians([_CATEGORY], "median_price"), [_CATEGORY])
+        return ValueLookup(self._price_counts.medians([_CATEGORY], "median_price"))
 
     @cached_property
     def overall_price(self) -> float | None:
@@ -67,7 +67,7 @@ class FillValues:
         return overall.price if overall else None
 
     @cached_property
-    def category_names(self) -> Lookup:
+    def category_names(self) -> ValueLookup:
         """The most frequent name of each category as ``fill_name``; ties go to the smallest."""
         names = (
             self._history.where(all_present(_CATEGORY, "product_name"))
@@ -76,7 +76,7 @@ class FillValues:
             .groupBy(_CATEGORY)
             .agg(F.expr("min_by(product_name, struct(-count, product_name)) AS fill_name"))
         )
-        return Lookup(names, [_CATEGORY])
+        return ValueLookup(names)
 
 
 def checked_sales(raw: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def fill_product_names(sales: DataFrame, fills: FillValues) -> DataFrame:
     return _fill_from(fills.category_names, "fill_name", sales, "product_name")
 
 
-def _fill_from(lookup: Lookup, source: str, rows: DataFrame, target: str) -> DataFrame:
+def _fill_from(lookup: ValueLookup, source: str, rows: DataFrame, target: str) -> DataFrame:
     return lookup.attach(rows).withColumn(target, F.coalesce(target, source)).drop(source)
 
 

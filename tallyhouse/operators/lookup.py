@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tallyhouse.operators.columns import columns_of_type
-from tallyhouse.settings import BROADCAST_BYTES, SINGLE_TASK_ROWS
+from tallyhouse.settings import BROADCAST_BYTES, LITERAL_ENTRIES, SINGLE_TASK_ROWS
 from tallyhouse.workspace import materialize, materialize_and_measure
 
 # A key that is not among this many most frequent ones has under 0.01% of the rows.
@@ -36,6 +36,9 @@ class Lookup:
         """
         if self._small:
             joined = facts.join(F.broadcast(self.table), self._keys, how)
+        elif facts.isStreaming:
+            # A stream's frequent keys cannot be counted ahead; its batch size bounds them instead.
+            joined = facts.join(self.table.hint("merge"), self._keys, how)
         else:
             joined = self._salted_join(facts, how)
         own = facts.columns
@@ -62,6 +65,29 @@ class Lookup:
         return spread.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
 
+class ValueLookup:
+    """A table of one key and one value, to be attached like a `Lookup`.
+
+    A handful of entries become a map literal. That needs no join at all, and costs nothing for a
+    row or a query that does not use the value. A longer table is handed to a `Lookup`.
+    """
+
+    def __init__(self, table: DataFrame) -> None:
+        (key, key_type), (self._name, value_type) = table.dtypes
+        most = LITERAL_ENTRIES.of(table.sparkSession)
+        entries = dict(table.take(most + 1))
+        self._lookup = Lookup(table, [key]) if len(entries) > most else None
+        if not self._lookup:
+            literal = F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
+            self._value = F.try_element_at(literal.cast(f"map<{key_type}, {value_type}>"), key)
+
+    def attach(self, facts: DataFrame) -> DataFrame:
+        """Add the value column, null where the key is null or unknown."""
+        if self._lookup:
+            return self._lookup.attach(facts)
+        return facts.withColumn(self._name, self._value)
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """About how much memory a row takes: a word for each column, plus text and nested values."""
     texts = columns_of_type(table, StringType)

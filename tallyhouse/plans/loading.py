@@ -7,18 +7,18 @@ point is completed by the next one, which finds the rows that did arrive and add
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.cleaning import FillValues, clean_sales
 from tallyhouse.operators.feed import deliveries_by, received_from
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import PART, TableStore
 
 FACT_TABLE = "sales_facts"
 LOG_TABLE = "load_log"
 
-# The run month of the rows that the table starts with. It sorts before every real month.
+# Each part of the fact table is named after its run's month. The history sorts before them all.
 _HISTORY = "0000-00"
 
 
@@ -32,12 +32,11 @@ def update_fact_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> lis
 
 def start_fact_table(sales: DataFrame, store: TableStore) -> None:
     """Write the cleaned history as the first part of the fact table."""
-    origin = {
+    no_origin = {
         "record_id": F.lit(None).cast("long"),
         "received_at": F.lit(None).cast("timestamp_ntz"),
-        "run_month": F.lit(_HISTORY),
     }
-    store.write_part(FACT_TABLE, "history", sales.withColumns(origin))
+    store.write_part(FACT_TABLE, _HISTORY, sales.withColumns(no_origin))
 
 
 def load_feed(feed: DataFrame, fills: FillValues, store: TableStore) -> list[str]:
@@ -57,34 +56,39 @@ def load_month(feed: DataFrame, month: str, fills: FillValues, store: TableStore
     """One run: append the records received in ``month``, however early their date, and log it."""
     delivered = feed.where(received_from(month, months=1))
     # Copies of a record share their time of receipt, so no other month can hold one of these.
-    stored = store.read(FACT_TABLE).where(F.col("run_month") == month)
+    stored = store.read(FACT_TABLE, parts=_run_month() == month)
     new = delivered.distinct().join(stored, "record_id", "left_anti")
-    store.append(FACT_TABLE, clean_sales(new, fills).withColumn("run_month", F.lit(month)))
-    store.write_part(LOG_TABLE, month, _log_entry(delivered, month, store.read(FACT_TABLE)))
+    store.append(FACT_TABLE, clean_sales(new, fills), label=month)
+    store.write_part(LOG_TABLE, month, _log_entry(delivered, month, store))
 
 
 def load_log(store: TableStore) -> DataFrame:
     """One row per finished run."""
     if store.exists(LOG_TABLE):
         return store.read(LOG_TABLE)
-    facts = store.read(FACT_TABLE)
-    return _log_entry(facts, _HISTORY, facts).limit(0)
+    return _log_entry(store.read(FACT_TABLE), _HISTORY, store).limit(0)
 
 
-def _log_entry(delivered: DataFrame, month: str, facts: DataFrame) -> DataFrame:
+def _run_month() -> Column:
+    return F.substring(PART, 1, len(_HISTORY))
+
+
+def _log_entry(delivered: DataFrame, month: str, store: TableStore) -> DataFrame:
     """A run's figures, measured on the stored table, so a repeated run gives the same ones."""
-    intake = F.struct(
-        F.count("*").alias("delivered_rows"), F.count_distinct("record_id").alias("new_records")
-    )
-    table_rows = facts.where(F.col("run_month") <= month).agg(F.count("*"))
-    loaded = facts.where(F.col("run_month") == month).agg(
-        F.count("*").alias("loaded_rows"),
-        F.count_if(F.col("year_month") < month).alias("late_rows"),
-        money_sum("revenue").alias("loaded_revenue"),
-    )
-    return loaded.withColumn("intake", delivered.agg(intake).scalar()).select(
-        F.lit(month).alias("run_month"),
-        "intake.*",
-        *loaded.columns,
-        table_rows.scalar().alias("table_rows"),
+    loaded = store.read(FACT_TABLE, parts=_run_month() == month).select("year_month", "revenue")
+    # No column of the earlier parts is read; their rows are counted from the Parquet footers.
+    so_far = store.read(FACT_TABLE, parts=_run_month() <= month).select(F.lit(1).alias("stored"))
+    return (
+        delivered.select("record_id")
+        .unionByName(loaded, allowMissingColumns=True)
+        .unionByName(so_far, allowMissingColumns=True)
+        .agg(
+            F.lit(month).alias("run_month"),
+            F.count("record_id").alias("delivered_rows"),
+            F.count_distinct("record_id").alias("new_records"),
+            F.count("year_month").alias("loaded_rows"),
+            F.count_if(F.col("year_month") < month).alias("late_rows"),
+            money_sum("revenue").alias("loaded_revenue"),
+            F.count("stored").alias("table_rows"),
+        )
     )

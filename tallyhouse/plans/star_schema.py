@@ -14,7 +14,7 @@ from tallyhouse.operators.lookup import Lookup
 from tallyhouse.schema import PRODUCT_KEY
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import TableStore
-from tallyhouse.workspace import materialize, materialize_and_measure
+from tallyhouse.workspace import materialize_and_measure
 
 
 class Dimension(NamedTuple):
@@ -44,9 +44,9 @@ def build_star_schema(sales: DataFrame, store: TableStore) -> DataFrame:
     """Replace the six tables and return `check_star_schema` of them.
 
     Keys are unique within one build but not consecutive, which lets every task number its own
-    members. A fact row has a null key where it has no member.
+    members. A fact row has a null key where it has no member. Each dimension takes a pass over its
+    own columns of ``sales``.
     """
-    sales = materialize(sales)
 
     def write_dimension(dimension: Dimension) -> Lookup:
         members = sales.where(all_present(*dimension.columns)).select(*dimension.columns).distinct()

@@ -19,7 +19,10 @@ class Limit(NamedTuple):
 
 
 # The largest lookup table that is sent to every executor.
-BROADCAST_BYTES = Limit("spark.tallyhouse.broadcastBytes", 32 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.tallyhouse.broadcastBytes", 64 * 1024 * 1024)
+
+# The most entries of a lookup table that are written into the query itself.
+LITERAL_ENTRIES = Limit("spark.tallyhouse.literalEntries", 500)
 
 # The most narrow rows that are left to one task: a table of counts, or one key's part of a join.
 SINGLE_TASK_ROWS = Limit("spark.tallyhouse.singleTaskRows", 250_000)

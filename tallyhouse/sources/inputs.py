@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import TimestampType
 
 from tallyhouse import schema
+from tallyhouse.operators.columns import columns_of_type
 
 INPUT_TABLES = {
     "sales_raw": schema.SALES,
@@ -23,10 +25,17 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of an input table. A missing or mistyped one fails at once."""
-    declared = INPUT_TABLES[name]
-    # Imposing the schema on the reader would silently turn a missing column into nulls.
-    table = spark.read.parquet(input_path(data_dir, name))
-    return schema.require_schema(table, declared).select(*declared.fieldNames())
+    declared, path = INPUT_TABLES[name], input_path(data_dir, name)
+    # Imposing the schema on the reader at once would silently turn a missing column into nulls.
+    table = spark.read.parquet(path)
+    if table.schema == declared:
+        return table
+    # Whether a stored time reads as zoneless depends on the session, so either kind is accepted.
+    times = columns_of_type(table, TimestampType)
+    schema.require_schema(
+        table.withColumns({time: table[time].cast("timestamp_ntz") for time in times}), declared
+    )
+    return spark.read.schema(declared).parquet(path).select(*declared.names)
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:

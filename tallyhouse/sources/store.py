@@ -14,7 +14,7 @@ import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -24,7 +24,7 @@ from tallyhouse.session import run_together
 from tallyhouse.workspace import scratch_path
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
-_PART = "part"
+PART = "part"
 
 
 class MissingTableError(LookupError):
@@ -60,12 +60,20 @@ class TableStore:
             raise MissingTableError(f"No table {name} in {self.root}. Run the refresh first.")
         return StructType.fromJson(json.loads(note))
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Raises `MissingTableError` if it is not there."""
-        return self._scan(name).drop(_PART)
+    def read(self, name: str, parts: Column | None = None) -> DataFrame:
+        """The table as it is now. Raises `MissingTableError` if it is not there.
+
+        For a table that grows in parts, ``parts`` is a condition on their label, the column `PART`.
+        """
+        schema = self.schema(name)
+        table = self.spark.read.schema(schema).parquet(self.path(name))
+        if table.columns != schema.names:
+            table = table.select(*schema.names)
+        return (table if parts is None else table.where(parts)).drop(PART)
 
     def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the table, whatever rows, columns and partitions it had."""
+        SharedPath(self.spark, self.path(name)).require_replaceable()
         _writer(table, partition_by, "static").parquet(self.path(name))
         self._note(name, "schema").write_text(table.schema.json())
 
@@ -84,18 +92,16 @@ class TableStore:
         self, name: str, part: str | int, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> None:
         """Add rows to a table that grows in parts. Writing a part again replaces only that part."""
-        _writer(rows, partition_by, "static").parquet(f"{self.path(name)}/{_PART}={part}")
+        _writer(rows, partition_by, "static").parquet(f"{self.path(name)}/{PART}={part}")
         if not self.exists(name):
-            schema = StructType([*rows.schema, StructField(_PART, StringType())])
+            schema = StructType([*rows.schema, StructField(PART, StringType())])
             self._note(name, "schema").write_text(schema.json())
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "added"
+    ) -> None:
         """Add rows as a new part, so that leftovers of a stopped write are never taken in."""
-        self.write_part(name, uuid.uuid4().hex, rows, partition_by)
-
-    def read_other_parts(self, name: str, part: str | int) -> DataFrame:
-        """The table without one part, as it was before that part was first written."""
-        return self._scan(name).where(F.col(_PART) != str(part)).drop(_PART)
+        self.write_part(name, f"{label}-{uuid.uuid4().hex}", rows, partition_by)
 
     def replace_partitions(
         self, name: str, column: str, values: Collection[str | int], rows: DataFrame
@@ -137,11 +143,6 @@ class TableStore:
             staged.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
         self._note(name, "pending").write_text("")
 
-    def _scan(self, name: str) -> DataFrame:
-        schema = self.schema(name)
-        table = self.spark.read.schema(schema).parquet(self.path(name))
-        return table if table.columns == schema.names else table.select(*schema.names)
-
     def _note(self, name: str, kind: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path(name)}/_{kind}.json")
 

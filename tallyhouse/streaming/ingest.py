@@ -32,13 +32,12 @@ def clean_ingest(feed: DataFrame, fills: FillValues, store: TableStore) -> Strea
 
 def price_alerts(feed: DataFrame, catalog: DataFrame, store: TableStore) -> StreamJob:
     """Append one alert for each record that is priced outside its band or is not in the catalog."""
-    bands = Lookup(catalog, PRODUCT_KEY)
-    prices = first_arrivals(
-        feed.select("record_id", "order_id", *PRODUCT_KEY, "unit_price"), ["record_id"]
-    )
+    prices = feed.select("record_id", "order_id", *PRODUCT_KEY, "unit_price")
+    # Checking comes first, so that only the few records with an alert have to be remembered.
+    alerts = check_prices(prices, Lookup(catalog, PRODUCT_KEY)).where(F.isnotnull("alert"))
 
-    def write_batch(records: DataFrame, number: int) -> None:
-        alerts = check_prices(records, bands).where(F.isnotnull("alert"))
-        store.write_part(ALERT_TABLE, number, alerts)
+    def write_batch(new_alerts: DataFrame, number: int) -> None:
+        store.write_part(ALERT_TABLE, number, new_alerts)
 
-    return StreamJob(ALERT_TABLE, store, prices, "append", write_batch)
+    stream = first_arrivals(alerts, ["record_id"])
+    return StreamJob(ALERT_TABLE, store, stream, "append", write_batch)

@@ -9,7 +9,7 @@ from tallyhouse.operators.cleaning import dated_sales
 from tallyhouse.operators.cohorts import add_retention, cohort_activity
 from tallyhouse.operators.lifecycle import customer_sales
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import PART, TableStore
 from tallyhouse.streaming.runner import StreamJob, first_arrivals
 
 RETENTION_TABLE = "live_retention"
@@ -28,7 +28,8 @@ def cohort_retention(feed: DataFrame, store: TableStore) -> StreamJob:
     def write_batch(new: DataFrame, number: int) -> None:
         store.write_part(_VISITS_TABLE, number, new)
         customers = Lookup(new.select("customer_id").distinct(), ["customer_id"])
-        earlier = customers.attach(store.read_other_parts(_VISITS_TABLE, number), "left_semi")
+        known = store.read(_VISITS_TABLE, parts=F.col(PART) != str(number))
+        earlier = customers.attach(known, "left_semi")
         store.write_part(_CHANGES_TABLE, number, _cell_changes(earlier, new))
         store.write(RETENTION_TABLE, add_retention(_net(store.read(_CHANGES_TABLE))))
 

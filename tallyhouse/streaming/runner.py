@@ -8,7 +8,7 @@ checkpointed in the store. A batch only touches the state of its own keys.
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schema import SALES_FEED
+from tallyhouse.session import is_local
 from tallyhouse.sources.store import TableStore
 from tallyhouse.workspace import materialize, scratch_scope
 
@@ -61,7 +62,7 @@ class StreamJob:
             .option("checkpointLocation", f"{self.store.path(self.name)}.checkpoint")
             .trigger(**trigger)
         )
-        with _default_settings(self.stream.sparkSession, _STATE_SETTINGS):
+        with _state_settings(self.stream.sparkSession):
             return writer.start()
 
     def catch_up(self) -> None:
@@ -78,8 +79,12 @@ class StreamJob:
 
 
 @contextlib.contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Lend the session the settings it has no value for. A stream copies them as it starts."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and the default 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     lent = [key for key in settings if spark.conf.get(key, None) is None]
     for key in lent:
         spark.conf.set(key, settings[key])

@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.session import start_session
-from tallyhouse.settings import BROADCAST_BYTES, SINGLE_TASK_ROWS
+from tallyhouse.settings import BROADCAST_BYTES, LITERAL_ENTRIES, SINGLE_TASK_ROWS
 from tallyhouse.sources.store import TableStore
 from tallyhouse.workspace import materialize
 from tests import samples
@@ -33,6 +33,7 @@ def strained(spark):
     """
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES.key, "0")
+    session.conf.set(LITERAL_ENTRIES.key, "1")
     session.conf.set(SINGLE_TASK_ROWS.key, "2")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")

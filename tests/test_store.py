@@ -7,12 +7,14 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import workspace
 from tallyhouse.schema import SchemaError
+from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.inputs import input_path, read_sales
 from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.sources.store import MissingTableError, TableStore
+from tallyhouse.sources.store import PART, MissingTableError, TableStore
 from tests.comparison import assert_rows
 from tests.samples import table
 from tests.stops import stop_at
@@ -39,11 +41,23 @@ def test_a_write_replaces_everything_and_keeps_order_and_types(either_session, t
         assert_rows(store.read("pairs"), rows)
 
 
+def test_files_that_are_not_an_earlier_output_are_never_replaced(spark, store):
+    notes = Path(store.path("retention"), "notes.txt")
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        store.write("retention", spark.range(1))
+    for path in (notes, notes.parent):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 def test_writing_a_part_again_replaces_only_that_part(spark, store):
     for part, row in ((0, ("a", 1)), (1, ("b", 2)), (1, ("b", 3))):
         store.write_part("pairs", part, table(spark, [row], PAIRS))
     assert_rows(store.read("pairs"), [("a", 1), ("b", 3)])
-    assert_rows(store.read_other_parts("pairs", 1), [("a", 1)])
+    assert_rows(store.read("pairs", parts=F.col(PART) == "0"), [("a", 1)])
 
 
 def test_a_stopped_replacement_is_finished_from_its_staged_copy(spark, store):
