@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import all_present, nan_to_null
+from tallyhouse.operators.lookup import Lookup
 from tallyhouse.operators.ranking import top_rows
 from tallyhouse.schema import LABEL_COLUMNS
+from tallyhouse.workspace import materialize
 
 
 def null_profile(table: DataFrame) -> DataFrame:
@@ -56,6 +58,16 @@ def label_variants(table: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) ->
     )
 
 
+def harmonize_labels(table: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """Replace each of the `label_variants` with its preferred label. Run it before cleaning."""
+    variants = materialize(label_variants(table, columns).where("label != preferred_label"))
+    for name in columns:
+        own = variants.where(F.col("column_name") == name).select("label", "preferred_label")
+        preferred = Lookup(own.toDF(name, "_preferred"), [name]).attach(table)
+        table = preferred.withColumn(name, F.coalesce("_preferred", name)).drop("_preferred")
+    return table
+
+
 def _folded(name: str) -> Column:
     """Spark has no Unicode normalization, so Python does it, once per distinct label."""
 

@@ -83,6 +83,36 @@ def year_over_year(sales: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def price_volume_mix(sales: DataFrame) -> DataFrame:
+    """Split each category's like-for-like change in revenue into three effects that add up to it.
+
+    Like for like means the products with net units sold in both this calendar month and the one
+    before. The volume effect values the change in units at last month's average price, the mix
+    effect is the shift between cheaper and dearer products, and the price effect is the rest.
+    """
+    month_before = (
+        Window.partitionBy(*PRODUCT_KEY).orderBy(month_index("year_month")).rangeBetween(-1, -1)
+    )
+    earlier = {"units_before": "total_units", "revenue_before": "total_revenue"}
+    products = (
+        summarize(sales, [*PRODUCT_KEY, "year_month"], list(earlier.values()))
+        .where(F.col("total_units") > 0)
+        .withColumns({name: F.max(now).over(month_before) for name, now in earlier.items()})
+        .where(all_present("units_before"))
+    )
+    before, now = money_sum("revenue_before"), money_sum("total_revenue")
+    at_old_average = before * F.sum("total_units") / F.sum("units_before")
+    at_old_prices = F.sum(F.col("revenue_before") * F.col("total_units") / F.col("units_before"))
+    return products.groupBy("product_category", "year_month").agg(
+        F.count("*").alias("products"),
+        before.alias("revenue_before"),
+        now.alias("total_revenue"),
+        (at_old_average - before).alias("volume_effect"),
+        (at_old_prices - at_old_average).alias("mix_effect"),
+        (now - at_old_prices).alias("price_effect"),
+    )
+
+
 def rolling_kpis(sales: DataFrame, days: int = 30) -> DataFrame:
     """For every calendar day, revenue and exact distinct orders and customers of the last ``days``.
 

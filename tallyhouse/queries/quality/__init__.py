@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators import audits, profiling
-from tallyhouse.operators.cleaning import clean_sales
+from tallyhouse.operators import audits, leakage, profiling
+from tallyhouse.operators.cleaning import checked_sales, clean_sales
 from tallyhouse.plans import gates, refresh
 from tallyhouse.sources.inputs import read_input, read_sales
 from tallyhouse.sources.store import TableStore
@@ -31,6 +31,11 @@ def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.label_variants(read_sales(spark, data_dir))
 
 
+def harmonized_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sales with every label in its preferred spelling, so summaries no longer split."""
+    return profiling.harmonize_labels(checked_sales(read_sales(spark, data_dir)))
+
+
 def order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that summaries count twice, because their lines repeat or disagree."""
     return audits.order_conflicts(read_sales(spark, data_dir))
@@ -48,6 +53,16 @@ def territory_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.territory_audit(read_sales(spark, data_dir), roster)
 
 
+def discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of their list value each salesperson gives away."""
+    return leakage.discount_audit(read_sales(spark, data_dir))
+
+
+def matched_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every return with the purchase that it undoes, or the finding that there is none."""
+    return leakage.match_returns(clean_sales(read_sales(spark, data_dir)))
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the sound months and quarantine the others; returns each month's faults and verdict."""
     return gates.gate_months(read_sales(spark, data_dir), TableStore.temporary(spark))

@@ -84,6 +84,11 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.year_over_year(_priced(spark, data_dir), ["product_category"])
 
 
+def price_volume_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each category's monthly change came from units, product mix or prices."""
+    return trends.price_volume_mix(clean_sales(read_sales(spark, data_dir)))
+
+
 def rolling_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, orders and customers of the trailing thirty days, for every day."""
     return trends.rolling_kpis(_priced(spark, data_dir))
