@@ -6,6 +6,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.draws import DEFAULT_SEED
@@ -15,10 +16,9 @@ from tallyhouse.operators.cleaning import FillValues
 from tallyhouse.operators.ranking import by_revenue
 from tallyhouse.plans import history, loading, merges, refresh, reports
 from tallyhouse.queries.catalog import all_queries
-from tallyhouse.schema import SchemaError
 from tallyhouse.session import start_session
 from tallyhouse.sources import synthetic
-from tallyhouse.sources.csv_files import BadRecordError, export_csv
+from tallyhouse.sources.csv_files import export_csv
 from tallyhouse.sources.inputs import input_path, read_input, read_sales
 from tallyhouse.sources.store import MissingTableError, TableStore
 from tallyhouse.streaming import ingest, landing, retention, totals
@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.command(SparkSession.getActiveSession() or start_session(args.master), args)
-    except (SchemaError, BadRecordError, MissingTableError, FileExistsError) as error:
+    except (ValueError, MissingTableError, FileExistsError, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0
@@ -79,7 +79,7 @@ def _generate(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Clean the sales in CSV files and replace the ten tables of a store."""
-    report = refresh.refresh_from_csv(spark, args.csv, args.store)
+    report = refresh.refresh_from_csv(spark, args.csv, args.store, args.by_month)
     print(f"read {report.rows_read} rows")
     for name, rows in report.rows_written.items():
         print(f"wrote {rows} rows to {name}")
@@ -90,6 +90,13 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _print(_REPORTS[args.name](TableStore(spark, args.store), args), args)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL statement over the ten tables of a refreshed store."""
+    for name, table in refresh.stored_tables(TableStore(spark, args.store)).items():
+        table.createOrReplaceTempView(name)
+    _print(spark.sql(args.statement), args)
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Append the feed's new records to the store's fact table."""
     store, feed = TableStore(spark, args.store), read_input(spark, args.data_dir, "sales_feed")
@@ -145,21 +152,24 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--show", type=int, default=100, help="the most rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable, *paths: str, names: Sequence[str] = ()) -> ArgumentParser:
+    def add(command: Callable, *operands: str, names: Sequence[str] = ()) -> ArgumentParser:
         about = command.__doc__
         own = commands.add_parser(command.__name__.lstrip("_"), help=about, description=about)
         own.set_defaults(command=command)
         if names:
             own.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-        for path in paths:
-            own.add_argument(path)
+        for operand in operands:
+            own.add_argument(operand)
         return own
 
     generate = add(_generate, "csv")
     generate.add_argument("--rows", type=int, default=12_000)
     generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
 
-    add(_refresh, "csv", "store")
+    add(_refresh, "csv", "store").add_argument(
+        "--by-month", action="store_true", help="partition the two tables with a row per sale"
+    )
+    add(_sql, "store", "statement")
 
     report = add(_report, "store", names=list(_REPORTS))
     report.add_argument("--top", type=int, choices=reports.TOP_PRODUCT_COUNTS, default=15)

@@ -48,8 +48,8 @@ def cluster_customers(
     start = _best_start(cells[:, :-1], cells[:, -1], clusters, np.random.default_rng(seed))
     centres, values = _refine(points, start, clusters)
     best_first = sorted(values, key=lambda index: (-values[index], index))
-    cluster_id = F.array_position(F.lit(best_first), _nearest(centres)["index"])
-    return points.select(*customers.columns, cluster_id.alias("cluster_id"))
+    cluster_id = F.array_position(F.lit(best_first), F.col("cluster")).alias("cluster_id")
+    return _assign(points, centres).select(*customers.columns, cluster_id)
 
 
 def _add_axes(customers: DataFrame) -> DataFrame:
@@ -104,14 +104,12 @@ def _refine(
     groups = _group(points, centres, centres)
     for _ in range(_MAX_PASSES):
         means = np.array([group.mean for group in groups])
-        outlier = max(group.farthest for group in groups)
-        if len(means) < clusters and outlier.distance > _SAME_POINT:
-            means = np.vstack([means, outlier.point])
         regrouped = _group(points, means, centres)
-        moved, size = (sum(group[name] for group in regrouped) for name in ("moved", "size"))
-        spread = max(group.farthest.distance for group in regrouped)
-        complete = len(groups) == clusters or (spread <= _SAME_POINT and not moved)
-        if complete and moved <= _MOVING_SHARE * size:
+        if len(groups) < clusters and max(group.radius for group in regrouped) > _SAME_POINT:
+            farthest = _assign(points, means).orderBy(F.desc("distance"), *_AXES).first()
+            means = np.vstack([means, [farthest[axis] for axis in _AXES]])
+            regrouped = _group(points, means, centres)
+        elif sum(g.moved for g in regrouped) <= _MOVING_SHARE * sum(g.size for g in regrouped):
             break
         centres, groups = means, regrouped
     return centres, {group.cluster: group.value for group in groups}
@@ -119,25 +117,30 @@ def _refine(
 
 def _group(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> list[Row]:
     """One pass: a row for each centre that is nearest to anyone."""
-    farthest = F.struct(F.col("nearest.distance"), F.array(*_AXES).alias("point"))
+    earlier = _assign(points, previous).withColumnRenamed("cluster", "before")
     groups = (
-        points.withColumns({"nearest": _nearest(centres), "before": _nearest(previous)["index"]})
-        .groupBy(F.col("nearest.index").alias("cluster"))
+        _assign(earlier, centres)
+        .groupBy("cluster")
         .agg(
             F.array(*(F.avg(axis) for axis in _AXES)).alias("mean"),
-            F.max(farthest).alias("farthest"),
+            F.max("distance").alias("radius"),
             F.count("*").alias("size"),
-            F.count_if(F.col("before") != F.col("nearest.index")).alias("moved"),
+            F.count_if(F.col("before") != F.col("cluster")).alias("moved"),
             money_mean("monetary").alias("value"),
         )
     )
     return sorted(groups.collect())
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    """The squared ``distance`` to the row's nearest centre, and that centre's ``index``."""
-    candidates = []
-    for index, centre in enumerate(centres.tolist()):
-        squares = " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(_AXES, centre))
-        candidates.append(F.expr(f"struct({squares} AS distance, {index} AS index)"))
-    return F.array_min(F.array(*candidates))
+def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the number of the nearest centre as ``cluster``, and the squared ``distance`` to it."""
+
+    def squared_distance(centre: list[float]) -> Column:
+        gaps = (f"({axis} - ({at!r}D))" for axis, at in zip(_AXES, centre))
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    return (
+        points.withColumn("distances", F.array(*map(squared_distance, centres.tolist())))
+        .withColumn("distance", F.array_min("distances"))
+        .withColumn("cluster", F.array_position("distances", F.col("distance")))
+    )

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import days_between
 from tallyhouse.models.newton import maximize
 from tallyhouse.operators.lookup import Lookup
-from tallyhouse.operators.order_statistics import ValueCounts
 from tallyhouse.operators.summaries import customers_to_date
+from tallyhouse.workspace import materialize
 
 
 class Parameters(NamedTuple):
@@ -57,8 +57,11 @@ def fit(histories: DataFrame) -> Parameters | None:
     Customers with the same history are counted together. Each step of the search is then one
     aggregate over these patterns, which returns a number for each set of parameters tried.
     """
-    patterns = ValueCounts.of(histories, ["repeat_days", "tenure_days"], "age_days").table
-    patterns = patterns.withColumnRenamed("value", "age_days")
+    pattern = ["repeat_days", "tenure_days", "age_days"]
+    counted = histories.groupBy(*pattern).agg(F.count("*").alias("weight"))
+    # The patterns take few bytes but much arithmetic, so they are spread over all cores.
+    cores = histories.sparkSession.sparkContext.defaultParallelism
+    patterns = materialize(counted.repartition(cores, *pattern))
     # One row per number of purchases, which the days of the calendar bound.
     by_repeats = patterns.groupBy("repeat_days").agg(
         F.sum("weight"), F.sum(F.col("weight") * F.col("age_days"))

@@ -141,24 +141,32 @@ def _least_squares_fit() -> Column:
     def moment(first: int, second: int) -> Column:
         return F.col(f"sum_{min(first, second)}_{max(first, second)}")
 
-    def trial(percent: Column) -> Column:
+    def without_season(percent: Column) -> Column:
+        """The moments of the series after that seasonal term has been taken out."""
         seasonal = percent / 100
 
         def adjusted(first: int, second: int) -> Column:
-            """The moment of the series after the seasonal term has been taken out."""
             mixed = moment(first + SEASON, second) + moment(first, second + SEASON)
             last_year = moment(first + SEASON, second + SEASON)
             return moment(first, second) - seasonal * (mixed - seasonal * last_year)
 
-        free = F.zeroifnull(F.try_divide(adjusted(0, 1), adjusted(1, 1)))
-        ar = F.least(F.greatest(free, -limit), limit)
-        error = adjusted(0, 0) - ar * (2 * adjusted(0, 1) - ar * adjusted(1, 1))
         return F.struct(
-            error.alias("squared_error"),
-            F.abs(seasonal).alias("strength"),
             seasonal.alias("seasonal_ar"),
+            adjusted(0, 0).alias("now"),
+            adjusted(0, 1).alias("both"),
+            adjusted(1, 1).alias("before"),
+        )
+
+    def with_best_ar(sums: Column) -> Column:
+        free = F.zeroifnull(F.try_divide(sums["both"], sums["before"]))
+        ar = F.least(F.greatest(free, -limit), limit)
+        return F.struct(
+            (sums["now"] - ar * (2 * sums["both"] - ar * sums["before"])).alias("squared_error"),
+            F.abs(sums["seasonal_ar"]).alias("strength"),
+            sums["seasonal_ar"].alias("seasonal_ar"),
             ar.alias("ar"),
         )
 
     reach = F.when(months >= _MONTHS_FOR_SEASON, _MAX_COEFFICIENT_PCT).otherwise(0)
-    return F.array_min(F.transform(F.sequence(-reach, reach), trial))
+    trials = F.transform(F.sequence(-reach, reach), without_season)
+    return F.array_min(F.transform(trials, with_best_ar))

@@ -77,15 +77,21 @@ class TableStore:
         _writer(table, partition_by, "static").parquet(self.path(name))
         self._note(name, "schema").write_text(table.schema.json())
 
-    def publish(self, name: str, table: DataFrame) -> int:
+    def publish(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """`write` the table in the `stored_form` that reports read. Returns its number of rows."""
         written = Observation()
-        self.write(name, stored_form(table).observe(written, F.count("*").alias("rows")))
+        counted = stored_form(table).observe(written, F.count("*").alias("rows"))
+        self.write(name, counted, partition_by)
         return written.get["rows"]
 
-    def publish_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """`publish` several tables side by side."""
-        jobs = [functools.partial(self.publish, name, table) for name, table in tables.items()]
+    def publish_all(
+        self, tables: Mapping[str, DataFrame], partitions: Mapping[str, Sequence[str]] | None = None
+    ) -> dict[str, int]:
+        """`publish` several tables side by side; ``partitions`` has columns for some of them."""
+        jobs = [
+            functools.partial(self.publish, name, table, (partitions or {}).get(name, ()))
+            for name, table in tables.items()
+        ]
         return dict(zip(tables, run_together(self.spark, jobs)))
 
     def write_part(
