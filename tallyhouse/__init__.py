@@ -1,3 +1,3 @@
-"""Sales analytics on Apache Spark: cleaning, summaries, cohorts, forecasts and their upkeep."""
+"""Order analytics on Apache Spark: cleaning, summaries, cohorts, forecasts and their upkeep."""
 
 __version__ = "0.1.0"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import inspect
+import itertools
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -133,6 +135,14 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     job.start(args.every).awaitTermination()
 
 
+def _queries(spark: SparkSession, args: Namespace) -> None:
+    """List the ready-made queries by topic, with what each returns."""
+    for module, queries in itertools.groupby(all_queries().values(), inspect.getmodule):
+        print(f"\n{module.__name__}: {module.__doc__}")
+        for query in queries:
+            print(f"  {query.__name__}: {query.__doc__}")
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder."""
     result = all_queries()[args.name](spark, args.data_dir)
@@ -185,6 +195,7 @@ def _parser() -> ArgumentParser:
     for own in (stream, add(_watch, "folder", "store")):
         own.add_argument("--every", help='keep running, with a batch every "5 minutes" or so')
 
+    add(_queries)
     query = add(_query, "data_dir", names=sorted(all_queries()))
     query.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -27,16 +28,17 @@ class SharedPath:
         """The number of names in the absolute path."""
         return self._system.makeQualified(self._path).depth()
 
+    def names(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern, in order."""
+        return sorted(entry.getPath().getName() for entry in self._matches(pattern))
+
     def require_replaceable(self) -> None:
         """Raise `FileExistsError` if anything but an earlier output of Spark is at the path.
 
         Spark's overwrite mode takes whatever it finds, so a mistyped path must not get that far.
         """
-        everything, output = (
-            len(self._system.globStatus(self._new_path(self._path, pattern)) or ())
-            for pattern in ("*", _OUTPUT_FILES)
-        )
-        if everything != output or self._system.isFile(self._path):
+        has_other_files = len(self._matches("*")) > len(self._matches(_OUTPUT_FILES))
+        if has_other_files or self._system.isFile(self._path):
             raise FileExistsError(f"{self._path} is not an earlier output, so it is not replaced")
 
     def read_text(self) -> str:
@@ -57,6 +59,9 @@ class SharedPath:
         finally:
             stream.close()
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._new_path(self._path, pattern)) or ()
+
 
 class TemporaryFolder(SharedPath):
     """A new folder with a name of its own, which goes away at the latest with the application."""

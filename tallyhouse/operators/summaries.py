@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import ColumnOrName
 from tallyhouse.functions.dates import date_text, days_between
 from tallyhouse.functions.money import growth_pct, money_mean, money_sum, sum_or_zero
 from tallyhouse.operators.columns import all_present
@@ -27,6 +28,7 @@ MEASURES: dict[str, Callable[[], Column]] = {
     "total_units": lambda: sum_or_zero("quantity"),
     "avg_order_value": lambda: money_mean("revenue"),
     "avg_unit_price": lambda: money_mean("unit_price"),
+    "revenue_rows": lambda: F.count("revenue"),
     "order_count": lambda: F.count_distinct("order_id"),
     "unique_customers": lambda: F.count_distinct("customer_id"),
     "unique_products": lambda: F.count_distinct("product_name"),
@@ -48,8 +50,8 @@ def customer_lifetime_value(sales: DataFrame) -> DataFrame:
     return lifetime_value_columns(summarize(sales, ["customer_id"], measures))
 
 
-def lifetime_value_columns(totals: DataFrame) -> DataFrame:
-    """Lay out per-customer measures as the lifetime value table."""
+def lifetime_value_columns(totals: DataFrame, *extra: ColumnOrName) -> DataFrame:
+    """Lay out per-customer measures as the lifetime value table, then any ``extra`` columns."""
     return totals.select(
         "customer_id",
         F.col("total_revenue").alias("customer_lifetime_value"),
@@ -58,6 +60,7 @@ def lifetime_value_columns(totals: DataFrame) -> DataFrame:
         date_text("last_day").alias("last_purchase"),
         "avg_order_value",
         days_between("first_day", "last_day").alias("customer_tenure_days"),
+        *extra,
     )
 
 

@@ -77,7 +77,7 @@ def _log_entry(delivered: DataFrame, month: str, store: TableStore) -> DataFrame
     """A run's figures, measured on the stored table, so a repeated run gives the same ones."""
     loaded = store.read(FACT_TABLE, parts=_run_month() == month).select("year_month", "revenue")
     # No column of the earlier parts is read; their rows are counted from the Parquet footers.
-    so_far = store.read(FACT_TABLE, parts=_run_month() <= month).select(F.lit(1).alias("stored"))
+    so_far = store.read(FACT_TABLE, parts=_run_month() <= month).groupBy().count()
     return (
         delivered.select("record_id")
         .unionByName(loaded, allowMissingColumns=True)
@@ -89,6 +89,6 @@ def _log_entry(delivered: DataFrame, month: str, store: TableStore) -> DataFrame
             F.count("year_month").alias("loaded_rows"),
             F.count_if(F.col("year_month") < month).alias("late_rows"),
             money_sum("revenue").alias("loaded_revenue"),
-            F.count("stored").alias("table_rows"),
+            F.max("count").alias("table_rows"),
         )
     )

@@ -1,9 +1,9 @@
 """Keeping stored summaries current without a full refresh.
 
-Distinct counts cannot be added to, so the store keeps a narrow ledger of all sales, partitioned by
-month. A merge adds the records that the ledger lacks, recounts only the customers or months that
-the batch touches, and upserts them. Every step gives the same result when it is repeated, so
-batches may be merged twice, in any order, or again after a stop.
+Distinct counts cannot simply be added to, so the store keeps a narrow ledger of all sales. A merge
+first appends the records that the ledger lacks, as a new part. The customer table then adds the
+parts that it has not taken in yet, and the month table recounts the months that were touched.
+Batches may therefore be merged twice, in any order, or again after a stop.
 """
 
 from __future__ import annotations
@@ -11,26 +11,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import from_cents, to_cents
 from tallyhouse.operators import summaries
 from tallyhouse.operators.cleaning import FillValues, priced_sales
 from tallyhouse.operators.feed import deliveries_by, received_from
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.store import PART, TableStore
 from tallyhouse.workspace import materialize_and_measure
 
 LEDGER = "sales_ledger"
 _LEDGER_COLUMNS = ("record_id", "order_id", "date", "customer_id", "revenue", "year_month")
+_HISTORY = "history"
 
+# What the customer table keeps of each customer. All of it can be combined with newer figures.
+_CUSTOMER_MEASURES = ("total_revenue", "revenue_rows", "order_count", "first_day", "last_day")
 
-def customer_table(store: TableStore) -> KeyedTable:
-    """The lifetime value table that merges keep current, with each customer's ``merge_status``."""
-    return KeyedTable(store, "clv_current", "customer_id")
 
+def current_customers(store: TableStore) -> DataFrame:
+    """The lifetime value table, with each customer's ``merge_status`` since it was started."""
+    return _customer_table(store).read().drop("revenue_rows")
 
-def month_table(store: TableStore) -> KeyedTable:
-    """The monthly summary that merges keep current, with ``revenue_before`` and a status."""
-    return KeyedTable(store, "monthly_revenue_current", "year_month")
+
+def current_months(store: TableStore) -> DataFrame:
+    """The monthly summary, with each month's starting ``revenue_before`` and ``merge_status``."""
+    return _month_table(store).read()
 
 
 def update_customer_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> list[str]:
@@ -38,7 +43,7 @@ def update_customer_table(raw: DataFrame, feed: DataFrame, store: TableStore) ->
 
     Returns those quarters, by their first months.
     """
-    fills, table = _ensure_ledger(raw, store), customer_table(store)
+    fills, table = _ensure_ledger(raw, store), _customer_table(store)
     if not table.exists():
         start_customer_table(store)
     quarters = _unmerged_quarters(feed, table)
@@ -50,7 +55,7 @@ def update_customer_table(raw: DataFrame, feed: DataFrame, store: TableStore) ->
 
 def update_month_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> list[str]:
     """Like `update_customer_table`, but all quarters with news are merged as one batch."""
-    fills, table = _ensure_ledger(raw, store), month_table(store)
+    fills, table = _ensure_ledger(raw, store), _month_table(store)
     if not table.exists():
         start_month_table(store)
     quarters = _unmerged_quarters(feed, table)
@@ -63,36 +68,55 @@ def update_month_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> li
 def start_ledger(sales: DataFrame, store: TableStore) -> None:
     """Enter the cleaned history in the ledger."""
     history = sales.withColumn("record_id", F.lit(None).cast("long")).select(*_LEDGER_COLUMNS)
-    store.write_part(LEDGER, "history", history, ["year_month"])
+    store.write_part(LEDGER, _HISTORY, history, ["year_month"])
 
 
 def start_customer_table(store: TableStore) -> None:
     """Write the lifetime values of the ledger's history, with every customer ``unchanged``."""
-    customers = summaries.customer_lifetime_value(_history(store))
-    customer_table(store).create(customers.withColumn("merge_status", F.lit("unchanged")))
+    totals = summaries.summarize(_ledger(store, [_HISTORY]), ["customer_id"], _CUSTOMER_MEASURES)
+    _customer_table(store).create(_customer_rows(totals, F.lit("unchanged")))
 
 
 def start_month_table(store: TableStore) -> None:
     """Write the monthly summary of the ledger's history, with every month ``unchanged``."""
-    months = summaries.monthly_revenue(_history(store))
+    months = summaries.monthly_revenue(_ledger(store, [_HISTORY]))
     closed = months.select(
         "year_month",
         F.col("total_revenue").alias("revenue_before"),
         *months.columns[1:],
         F.lit("unchanged").alias("merge_status"),
     )
-    month_table(store).create(closed, buckets=1)
+    _month_table(store).create(closed, buckets=1)
 
 
 def merge_customers(records: DataFrame, store: TableStore) -> None:
-    """Merge cleaned feed records into the customer table."""
-    batch, _ = _enter_in_ledger(records, store)
-    touched = Lookup(batch.select("customer_id").distinct(), ["customer_id"])
-    recounted = summaries.customer_lifetime_value(touched.attach(store.read(LEDGER), "left_semi"))
+    """Merge cleaned feed records into the customer table.
 
-    table = customer_table(store)
-    known = table.read_for_update().select("customer_id", "merge_status")
-    table.upsert(recounted.join(known, "customer_id", "left").withColumn("merge_status", _status()))
+    The new figures are added to the stored ones. The upsert notes the ledger parts that they came
+    from in the same step, so none is ever added twice.
+    """
+    _enter_in_ledger(records, store)
+    table = _customer_table(store)
+    stored = table.read_for_update()
+    all_parts = store.parts(LEDGER)
+    merged_parts = store.marks(table.name).get(LEDGER, [_HISTORY])
+    new = _ledger(store, [part for part in all_parts if part not in merged_parts])
+    added = _added_totals(new, earlier=_ledger(store, merged_parts))
+
+    def combined(name: str) -> Column:
+        return (added[name] + F.zeroifnull(stored[name])).alias(name)
+
+    cents = to_cents("total_revenue") + F.zeroifnull(to_cents("customer_lifetime_value"))
+    totals = added.join(stored, "customer_id", "left").select(
+        "customer_id",
+        "merge_status",
+        from_cents(cents).alias("total_revenue"),
+        combined("revenue_rows"),
+        combined("order_count"),
+        F.least("first_day", F.to_date("first_purchase")).alias("first_day"),
+        F.greatest("last_day", F.to_date("last_purchase")).alias("last_day"),
+    )
+    table.upsert(_customer_rows(totals, _status()), marks={LEDGER: all_parts})
 
 
 def merge_months(records: DataFrame, store: TableStore) -> None:
@@ -100,9 +124,8 @@ def merge_months(records: DataFrame, store: TableStore) -> None:
 
     A month after a restated one is upserted too, since its growth changes.
     """
-    _, touched = _enter_in_ledger(records, store)
-    is_touched = F.col("year_month").isin(touched)
-    table = month_table(store)
+    is_touched = F.col("year_month").isin(_enter_in_ledger(records, store))
+    table = _month_table(store)
     stored = table.read_for_update()
     recounted = (
         summaries.monthly_revenue(store.read(LEDGER).where(is_touched))
@@ -119,6 +142,18 @@ def merge_months(records: DataFrame, store: TableStore) -> None:
     table.upsert(months.where(is_touched | growth_changed).select(*stored.columns))
 
 
+def _customer_table(store: TableStore) -> KeyedTable:
+    return KeyedTable(store, "clv_current", "customer_id")
+
+
+def _month_table(store: TableStore) -> KeyedTable:
+    return KeyedTable(store, "monthly_revenue_current", "year_month")
+
+
+def _ledger(store: TableStore, parts: list[str]) -> DataFrame:
+    return store.read(LEDGER, parts=F.col(PART).isin(parts))
+
+
 def _ensure_ledger(raw: DataFrame, store: TableStore) -> FillValues:
     """Start the ledger if there is none. Returns the history's fill values."""
     fills = FillValues(raw)
@@ -134,19 +169,37 @@ def _unmerged_quarters(feed: DataFrame, table: KeyedTable) -> dict[str, int]:
     return {quarter: rows for quarter, rows in deliveries.items() if merged.get(quarter) != rows}
 
 
-def _history(store: TableStore) -> DataFrame:
-    return store.read(LEDGER).where(F.isnull("record_id"))
-
-
-def _enter_in_ledger(records: DataFrame, store: TableStore) -> tuple[DataFrame, list[str]]:
-    """Append the records that are new. Returns all the distinct records and their months."""
+def _enter_in_ledger(records: DataFrame, store: TableStore) -> list[str]:
+    """Append the records that are new. Returns the months of all the records, new or not."""
     batch, seen = materialize_and_measure(
         records.select(*_LEDGER_COLUMNS).distinct(), months=F.collect_set("year_month")
     )
     months = list(seen["months"])
-    entered = store.read(LEDGER).where(F.col("year_month").isin(months))
-    store.append(LEDGER, batch.join(entered, "record_id", "left_anti"), ["year_month"])
-    return batch, months
+    entered = store.read(LEDGER, parts=F.col(PART) != _HISTORY)
+    new = batch.join(entered.where(F.col("year_month").isin(months)), "record_id", "left_anti")
+    store.append(LEDGER, new, ["year_month"])
+    return months
+
+
+def _added_totals(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What ``new`` adds to each customer. An order that has ``earlier`` lines is not counted."""
+    order = ["customer_id", "order_id"]
+    orders = Lookup(new.select(*order).distinct(), order)
+    # Where order ids grow with time, this range lets the reader skip nearly all earlier sales.
+    lowest, highest = orders.table.agg(F.min("order_id"), F.max("order_id")).first()
+    candidates = earlier.where(F.col("order_id").between(lowest, highest))
+    known = orders.attach(candidates, "left_semi").groupBy("customer_id")
+    return (
+        summaries.summarize(new, ["customer_id"], _CUSTOMER_MEASURES)
+        .join(known.agg(F.count_distinct("order_id").alias("known")), "customer_id", "left")
+        .withColumn("order_count", F.col("order_count") - F.zeroifnull("known"))
+    )
+
+
+def _customer_rows(totals: DataFrame, status: Column) -> DataFrame:
+    """Stored rows: the lifetime value columns, the count behind their mean, and the status."""
+    averaged = totals.withColumn("avg_order_value", F.try_divide("total_revenue", "revenue_rows"))
+    return summaries.lifetime_value_columns(averaged, "revenue_rows", status.alias("merge_status"))
 
 
 def _status() -> Column:

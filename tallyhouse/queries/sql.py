@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+_TOPICS = Path(__file__).parent
 _USES = "-- uses:"
 
 
@@ -18,16 +19,18 @@ def equivalent_sql(query: Callable) -> str | None:
     if not path.exists():
         return None
     statement = path.read_text(encoding="utf-8")
-    used = [f"{name} AS (\n{text})" for name, text in dict(_used_by(statement)).items()]
+    used = [f"{name} AS (\n{text})" for name, text in dict(_used_by(path)).items()]
     return "WITH " + ",\n".join(used) + f"\nSELECT * FROM (\n{statement})" if used else statement
 
 
-def _used_by(statement: str) -> Iterator[tuple[str, str]]:
-    """The names and texts of the files that a statement builds on, each after its own sources."""
-    for line in statement.splitlines():
+def _used_by(path: Path) -> Iterator[tuple[str, str]]:
+    """The names and texts of the files that a statement builds on, each after its own sources.
+
+    A name is looked for beside the statement first, and then in every topic.
+    """
+    for line in path.read_text(encoding="utf-8").splitlines():
         if line.startswith(_USES):
             for name in line.removeprefix(_USES).replace(",", " ").split():
-                (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
-                text = path.read_text(encoding="utf-8")
-                yield from _used_by(text)
-                yield name, text
+                used, *_ = *path.parent.glob(f"{name}.sql"), *_TOPICS.glob(f"*/{name}.sql")
+                yield from _used_by(used)
+                yield name, used.read_text(encoding="utf-8")

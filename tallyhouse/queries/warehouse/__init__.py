@@ -48,14 +48,14 @@ def clv_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lifetime value table after the feed has been merged in, quarter by quarter."""
     feed, store = read_input(spark, data_dir, "sales_feed"), TableStore.temporary(spark)
     merges.update_customer_table(read_sales(spark, data_dir), feed, store)
-    return merges.customer_table(store).read()
+    return merges.current_customers(store)
 
 
 def monthly_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly summary after the feed has been merged in, with the earlier totals."""
     feed, store = read_input(spark, data_dir, "sales_feed"), TableStore.temporary(spark)
     merges.update_month_table(read_sales(spark, data_dir), feed, store)
-    return merges.month_table(store).read()
+    return merges.current_months(store)
 
 
 def order_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:

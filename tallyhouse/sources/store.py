@@ -13,6 +13,7 @@ import json
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,15 @@ from tallyhouse.operators.columns import stored_form
 from tallyhouse.session import run_together
 from tallyhouse.workspace import scratch_path
 
-_TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+Marks = Mapping[str, Any]
+
 PART = "part"
 
+_TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
+
+# A stop in mid-write leaves a note empty, so the marks are kept twice.
+_MARK_NOTES = ("marks", "marks_copy")
+
 
 class MissingTableError(LookupError):
     """A table was asked for before a job wrote it."""
@@ -71,18 +78,18 @@ class TableStore:
             table = table.select(*schema.names)
         return (table if parts is None else table.where(parts)).drop(PART)
 
-    def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace the table, whatever rows, columns and partitions it had."""
+    def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Replace the table, whatever rows, columns and partitions it had. Returns its rows."""
         SharedPath(self.spark, self.path(name)).require_replaceable()
-        _writer(table, partition_by, "static").parquet(self.path(name))
+        written = Observation()
+        rows = gathered(table, partition_by).observe(written, F.count("*").alias("rows"))
+        _writer(rows, partition_by).parquet(self.path(name))
         self._note(name, "schema").write_text(table.schema.json())
+        return written.get["rows"]
 
     def publish(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """`write` the table in the `stored_form` that reports read. Returns its number of rows."""
-        written = Observation()
-        counted = stored_form(table).observe(written, F.count("*").alias("rows"))
-        self.write(name, counted, partition_by)
-        return written.get["rows"]
+        """`write` the table in the `stored_form` that reports read."""
+        return self.write(name, stored_form(table), partition_by)
 
     def publish_all(
         self, tables: Mapping[str, DataFrame], partitions: Mapping[str, Sequence[str]] | None = None
@@ -98,7 +105,8 @@ class TableStore:
         self, name: str, part: str | int, rows: DataFrame, partition_by: Sequence[str] = ()
     ) -> None:
         """Add rows to a table that grows in parts. Writing a part again replaces only that part."""
-        _writer(rows, partition_by, "static").parquet(f"{self.path(name)}/{PART}={part}")
+        folder = f"{self.path(name)}/{PART}={part}"
+        _writer(gathered(rows, partition_by), partition_by).parquet(folder)
         if not self.exists(name):
             schema = StructType([*rows.schema, StructField(PART, StringType())])
             self._note(name, "schema").write_text(schema.json())
@@ -109,19 +117,31 @@ class TableStore:
         """Add rows as a new part, so that leftovers of a stopped write are never taken in."""
         self.write_part(name, f"{label}-{uuid.uuid4().hex}", rows, partition_by)
 
+    def parts(self, name: str) -> list[str]:
+        """The labels of a table's parts."""
+        folders = SharedPath(self.spark, self.path(name)).names(f"{PART}=*")
+        return [folder.removeprefix(f"{PART}=") for folder in folders]
+
     def replace_partitions(
-        self, name: str, column: str, values: Collection[str | int], rows: DataFrame
+        self,
+        name: str,
+        column: str,
+        values: Collection[str | int],
+        rows: DataFrame,
+        marks: Marks | None = None,
     ) -> None:
         """Make ``rows`` the whole content of the partitions with these ``values``.
 
-        The rows may be derived from `read_for_update`. They are staged in full before the table
-        is touched, so a replacement that is stopped halfway can be finished from the staged copy.
+        The rows may be derived from `read_for_update`, and are written as they are split. They are
+        staged in full before the table is touched, so a replacement that is stopped halfway can be
+        finished from the staged copy. The ``marks`` take effect if and only if the rows do.
         """
         filled = Observation()
         staged = rows.observe(filled, F.collect_set(column).alias("values"))
-        staged.write.mode("overwrite").parquet(self._staging_path(name))
+        _writer(staged, [column]).parquet(self._staging_path(name))
         emptied = sorted(set(values) - set(filled.get["values"]))
-        self._note(name, "pending").write_text(json.dumps({"column": column, "emptied": emptied}))
+        pending = {"column": column, "emptied": emptied, "marks": marks or {}}
+        self._note(name, "pending").write_text(json.dumps(pending))
         self._finish_replacement(name)
 
     def read_for_update(self, name: str) -> DataFrame:
@@ -129,13 +149,16 @@ class TableStore:
         self._finish_replacement(name)
         return self.read(name)
 
-    def marks(self, name: str) -> dict[str, int]:
+    def marks(self, name: str) -> Marks:
         """What the table's writer has noted about its progress. A `write` clears it."""
-        return json.loads(self._note(name, "marks").read_text() or "{}")
+        notes = (self._note(name, copy).read_text() for copy in _MARK_NOTES)
+        return json.loads(next(filter(None, notes), "{}"))
 
-    def set_marks(self, name: str, marks: Mapping[str, int]) -> None:
+    def set_marks(self, name: str, marks: Marks) -> None:
         """Add to the table's `marks`."""
-        self._note(name, "marks").write_text(json.dumps({**self.marks(name), **marks}))
+        text = json.dumps({**self.marks(name), **marks})
+        for copy in _MARK_NOTES:
+            self._note(name, copy).write_text(text)
 
     def _finish_replacement(self, name: str) -> None:
         note = self._note(name, "pending").read_text()
@@ -144,9 +167,10 @@ class TableStore:
         pending, path = json.loads(note), self.path(name)
         column = pending["column"]
         staged = self.spark.read.schema(self.schema(name)).parquet(self._staging_path(name))
-        _writer(staged, [column], "dynamic").parquet(path)
+        _writer(staged, [column], overwrite="dynamic").parquet(path)
         for value in pending["emptied"]:
-            staged.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+            _writer(staged.drop(column).limit(0)).parquet(f"{path}/{column}={value}")
+        self.set_marks(name, pending["marks"])
         self._note(name, "pending").write_text("")
 
     def _note(self, name: str, kind: str) -> SharedPath:
@@ -156,9 +180,13 @@ class TableStore:
         return f"{self.path(name)}.staged"
 
 
-def _writer(table: DataFrame, partition_by: Sequence[str], overwrite: str) -> DataFrameWriter:
-    if partition_by:
-        # Gathers each partition into files of a good size, and splits a large one over tasks.
-        table = table.hint("rebalance", *partition_by)
-    writer = table.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Arrange rows so that each partition gets files of a good size, however large it is."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
+def _writer(
+    rows: DataFrame, partition_by: Sequence[str] = (), overwrite: str = "static"
+) -> DataFrameWriter:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
     return writer.partitionBy(*partition_by)

@@ -76,8 +76,15 @@ def customer_table(store: TableStore) -> KeyedTable:
 def customer_value(feed: DataFrame, store: TableStore) -> StreamJob:
     """Keep every customer's lifetime value. A batch upserts only the customers that it changed."""
     table = customer_table(store)
-    changed = lifetime_value_columns(totals_by(feed, "customer_id", _ORDERS))
-    return StreamJob(table.name, store, changed, "update", lambda batch, _: table.upsert(batch))
+
+    def write_batch(changed: DataFrame, number: int) -> None:
+        if number == 0:
+            table.create(changed)
+        else:
+            table.upsert(changed)
+
+    customers = lifetime_value_columns(totals_by(feed, "customer_id", _ORDERS))
+    return StreamJob(table.name, store, customers, "update", write_batch)
 
 
 def quality_monitor(
