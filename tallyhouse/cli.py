@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.models import forecasting
 from tallyhouse.operators import distributions, profiling
-from tallyhouse.operators.cleaning import FillValues
 from tallyhouse.operators.ranking import by_revenue
 from tallyhouse.plans import history, loading, merges, refresh, reports
+from tallyhouse.plans.fill_values import StoredFillValues
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.session import start_session
 from tallyhouse.sources import synthetic
@@ -47,7 +47,7 @@ _REPORTS: dict[str, Callable[[TableStore, Namespace], DataFrame]] = {
 
 _FEED_STREAMS: dict[str, Callable[[DataFrame, TableStore, str], StreamJob]] = {
     "clean": lambda feed, store, data_dir: ingest.clean_ingest(
-        feed, FillValues(read_sales(store.spark, data_dir)), store
+        feed, StoredFillValues(read_sales(store.spark, data_dir), store), store
     ),
     "price-alerts": lambda feed, store, data_dir: ingest.price_alerts(
         feed, read_input(store.spark, data_dir, "product_catalog"), store

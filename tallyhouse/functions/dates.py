@@ -16,14 +16,19 @@ def try_parse_date(name: str) -> Column:
     """The day that a column writes as ``yyyy-MM-dd``; null for any other text.
 
     Spark's cast alone would also take ``2024``, ``2024-1-5`` or a day with any text after it. Of
-    all that it takes, only the full form has this shape, which is faster to test than a pattern.
+    all that it takes, only the full form has these bytes, which are faster to test than a pattern.
     """
+    text = f"`{name}`"
+
+    def byte(place: int) -> str:
+        return f"substr(binary({text}), {place}, 1)"
+
     return F.expr(
         f"""
-        CASE WHEN octet_length(`{name}`) = 10 AND `{name}` >= '0001'
-              AND substr(`{name}`, 5, 1) = '-' AND substr(`{name}`, 8, 1) = '-'
-              AND substr(`{name}`, 10) >= '0' AND substr(`{name}`, 10) <= '9'
-        THEN try_cast(`{name}` AS DATE) END
+        CASE WHEN octet_length({text}) = 10 AND {text} >= '0001'
+              AND {byte(5)} = binary('-') AND {byte(8)} = binary('-')
+              AND {byte(10)} >= binary('0') AND {byte(10)} <= binary('9')
+        THEN try_cast({text} AS DATE) END
         """
     )
 

@@ -17,6 +17,7 @@ the data that only the other columns need.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -48,35 +49,47 @@ class FillValues:
         parts = [lambda: self.overall_price, lambda: self.category_names]
         run_together(self._history.sparkSession, parts)
 
-    @cached_property
-    def _price_counts(self) -> ValueCounts:
-        return ValueCounts.of(self._history, [_CATEGORY], "unit_price")
-
     @cached_property
     def category_prices(self) -> ValueLookup:
         """The exact ``median_price`` of each category that has a price."""
-        return ValueLookup(self._price_counts.medians([_CATEGORY], "median_price"))
+        return ValueLookup(self._learned("fill_prices", self._category_medians))
 
     @cached_property
     def overall_price(self) -> float | None:
         """The exact median of all prices after the categories have filled theirs."""
-        filled = self._price_counts.changed(
-            lambda counts: _fill_from(self.category_prices, "median_price", counts, "value")
-        )
-        overall = filled.medians([], "price").first()
+        overall = self._learned("fill_overall_price", self._overall_median).first()
         return overall.price if overall else None
 
     @cached_property
     def category_names(self) -> ValueLookup:
         """The most frequent name of each category as ``fill_name``; ties go to the smallest."""
-        names = (
+        return ValueLookup(self._learned("fill_names", self._commonest_names))
+
+    def _learned(self, name: str, learn: Callable[[], DataFrame]) -> DataFrame:
+        """The table that ``learn`` computes. A subclass may keep it under ``name``."""
+        return learn()
+
+    @cached_property
+    def _price_counts(self) -> ValueCounts:
+        return ValueCounts.of(self._history, [_CATEGORY], "unit_price")
+
+    def _category_medians(self) -> DataFrame:
+        return self._price_counts.medians([_CATEGORY], "median_price")
+
+    def _overall_median(self) -> DataFrame:
+        filled = self._price_counts.changed(
+            lambda counts: _fill_from(self.category_prices, "median_price", counts, "value")
+        )
+        return filled.medians([], "price")
+
+    def _commonest_names(self) -> DataFrame:
+        return (
             self._history.where(all_present(_CATEGORY, "product_name"))
             .groupBy(_CATEGORY, "product_name")
             .count()
             .groupBy(_CATEGORY)
             .agg(F.expr("min_by(product_name, struct(-count, product_name)) AS fill_name"))
         )
-        return ValueLookup(names)
 
 
 def checked_sales(raw: DataFrame) -> DataFrame:

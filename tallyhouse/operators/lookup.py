@@ -27,14 +27,14 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]) -> None:
         self._keys = list(keys)
         self.table, size = materialize_and_measure(table, bytes=F.sum(_row_bytes(table)))
-        self._small = (size["bytes"] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
+        self.is_broadcast = (size["bytes"] or 0) <= BROADCAST_BYTES.of(table.sparkSession)
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts`` to the table, keeping the fact columns first and in their order.
 
         ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. Null keys match nothing.
         """
-        if self._small:
+        if self.is_broadcast:
             joined = facts.join(F.broadcast(self.table), self._keys, how)
         elif facts.isStreaming:
             # A stream's frequent keys cannot be counted ahead; its batch size bounds them instead.

@@ -18,6 +18,10 @@ _QUANTILE_ACCURACY = 10_000
 # With this many counters, a count is off by less than 0.04% of all rows.
 _FREQUENT_ITEM_COUNTERS = 10_000
 
+# How many tasks may fill sketches. The minimum leaves room for a cluster that has yet to grow.
+_TASKS_PER_CORE = 4
+_MIN_TASKS = 2000
+
 
 def reach_sketches(sales: DataFrame) -> DataFrame:
     """Per region and month, the row count and HyperLogLog sketches of customers and orders."""
@@ -27,7 +31,8 @@ def reach_sketches(sales: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(all_present(name), F.xxhash64(name)), _HLL_REGISTER_BITS)
 
     return (
-        sales.where(all_present("region"))
+        _in_long_tasks(sales)
+        .where(all_present("region"))
         .groupBy("region", "year_month")
         .agg(
             F.count("*").alias("row_count"),
@@ -59,7 +64,7 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
 def approx_median_prices(raw: DataFrame) -> DataFrame:
     """Each category's estimated median price, in one pass whatever the number of prices."""
     return (
-        nan_to_null(raw)
+        _in_long_tasks(nan_to_null(raw))
         .where(all_present("product_category", "unit_price"))
         .groupBy("product_category")
         .agg(
@@ -95,8 +100,19 @@ def approx_heavy_customers(raw: DataFrame, share: float = 0.004) -> DataFrame:
         F.lit(_FREQUENT_ITEM_COUNTERS),
     )
     return (
-        raw.where(all_present("customer_id"))
+        _in_long_tasks(raw)
+        .where(all_present("customer_id"))
         .agg(most_frequent.alias("candidates"), F.count("*").alias("total_rows"))
         .select(F.inline("candidates").alias("customer_id", "approx_rows"), "total_rows")
         .where(F.col("approx_rows") >= F.col("total_rows") * share)
     )
+
+
+def _in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task read many input splits, without a shuffle.
+
+    Every task fills its own sketch, and one task merges those of a group. This way their number
+    follows the size of the cluster instead of the size of the data.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(_TASKS_PER_CORE * cores, _MIN_TASKS))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.cleaning import FillValues, clean_sales
 from tallyhouse.operators.feed import deliveries_by, received_from
+from tallyhouse.plans.fill_values import StoredFillValues
 from tallyhouse.sources.store import PART, TableStore
 
 FACT_TABLE = "sales_facts"
@@ -24,7 +25,7 @@ _HISTORY = "0000-00"
 
 def update_fact_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> list[str]:
     """The whole job: start the table from ``raw`` if there is none, then `load_feed`."""
-    fills = FillValues(raw)
+    fills = StoredFillValues(raw, store)
     if not store.exists(FACT_TABLE):
         start_fact_table(clean_sales(raw, fills), store)
     return load_feed(feed, fills, store)

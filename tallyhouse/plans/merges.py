@@ -16,6 +16,7 @@ from tallyhouse.operators import summaries
 from tallyhouse.operators.cleaning import FillValues, priced_sales
 from tallyhouse.operators.feed import deliveries_by, received_from
 from tallyhouse.operators.lookup import Lookup
+from tallyhouse.plans.fill_values import StoredFillValues
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.store import PART, TableStore
 from tallyhouse.workspace import materialize_and_measure
@@ -156,7 +157,7 @@ def _ledger(store: TableStore, parts: list[str]) -> DataFrame:
 
 def _ensure_ledger(raw: DataFrame, store: TableStore) -> FillValues:
     """Start the ledger if there is none. Returns the history's fill values."""
-    fills = FillValues(raw)
+    fills = StoredFillValues(raw, store)
     if not store.exists(LEDGER):
         start_ledger(priced_sales(raw, fills), store)
     return fills

@@ -48,7 +48,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty line after a header, with its typed columns and any ``reason`` against it."""
     data = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    laid_out = Lookup(file_layouts(lines), ["file_name"]).attach(data)
+    laid_out = Lookup(file_layouts(lines).hint("rebalance"), ["file_name"]).attach(data)
     return convert_fields(laid_out.withColumn("fields", split_fields("line_text")))
 
 

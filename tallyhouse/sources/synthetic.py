@@ -94,6 +94,7 @@ def generate_sales(
     rows: int,
     seed: int = DEFAULT_SEED,
     blank_rates: Mapping[str, float] = BLANK_RATES,
+    rows_per_task: int = 2_000_000,
 ) -> DataFrame:
     """``rows`` one-line orders. One seed gives the same rows however the work is split."""
     if rows < 0:
@@ -103,7 +104,9 @@ def generate_sales(
         return uniform(seed, purpose, "id")
 
     customer = integer_below(draw("customer"), math.ceil(rows / ROWS_PER_CUSTOMER)) + 1
-    orders = market.catalog.sparkSession.range(1, rows + 1).select(
+    spark = market.catalog.sparkSession
+    tasks = max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism)
+    orders = spark.range(1, rows + 1, numPartitions=tasks).select(
         "id",
         padded_id("ORD", "id", 6).alias("order_id"),
         date_text(random_date(draw("date"), *PERIOD)).alias("date"),
