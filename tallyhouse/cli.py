@@ -47,7 +47,7 @@ _REPORTS: dict[str, Callable[[TableStore, Namespace], DataFrame]] = {
 
 _FEED_STREAMS: dict[str, Callable[[DataFrame, TableStore, str], StreamJob]] = {
     "clean": lambda feed, store, data_dir: ingest.clean_ingest(
-        feed, StoredFillValues(read_sales(store.spark, data_dir), store), store
+        feed, StoredFillValues(read_sales(store.spark, data_dir), store, ingest.CLEAN_TABLE), store
     ),
     "price-alerts": lambda feed, store, data_dir: ingest.price_alerts(
         feed, read_input(store.spark, data_dir, "product_catalog"), store

@@ -18,7 +18,7 @@ def try_parse_date(name: str) -> Column:
     Spark's cast alone would also take ``2024``, ``2024-1-5`` or a day with any text after it. Of
     all that it takes, only the full form has these bytes, which are faster to test than a pattern.
     """
-    text = f"`{name}`"
+    text = f"string(`{name}`)"
 
     def byte(place: int) -> str:
         return f"substr(binary({text}), {place}, 1)"

@@ -1,7 +1,7 @@
 """Money arithmetic.
 
 Amounts are doubles with two decimals. They are added up as whole cents, so a total is exact
-and does not depend on how the rows are ordered or split. The 64-bit cents reach 9e16 dollars.
+and does not depend on how the rows are ordered or split.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, as_column
 
+# About the greatest amount or total whose cents fit in 64 bits.
+MAX_AMOUNT = 9e16
+
 
 def round_half_even(value: ColumnOrName, places: int = 2) -> Column:
     """Scale, round half to even and scale back, all in double arithmetic.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between
+from tallyhouse.models import repeat_buying
 from tallyhouse.operators.lifecycle import customer_sales, purchase_days
 from tallyhouse.operators.summaries import latest_day
 from tallyhouse.workspace import materialize_and_measure
@@ -17,33 +18,36 @@ from tallyhouse.workspace import materialize_and_measure
 _YEAR = 365
 _RECENT_SPANS = (30, 90, 180, _YEAR)
 
+# The regression needs this many examples of each outcome from customers known for a whole period.
+_MIN_EXAMPLES = 50
+
 
 def predict_churn(sales: DataFrame, days: int = 90) -> DataFrame:
     """Score all customers as of ``days`` before the last sale, beside what then happened.
 
     A logistic regression learns from earlier snapshots whose outcome was known by that cutoff, so
-    nothing after the cutoff reaches the model. ``churned`` is there to score it by.
+    nothing after the cutoff reaches the model. ``churned`` is there to score it by. A history
+    that is too short to give enough such examples is scored by the repeat buying model instead.
     """
     days_ago = days_between("date", latest_day(customer_sales(sales))).alias("days_ago")
     visits = purchase_days(sales).select("customer_id", days_ago)
     # The latest snapshot with a known outcome, and the latest one from the same time of year.
     training = sorted({2 * days, days + _YEAR * math.ceil(days / _YEAR)})
     is_training = F.col("snapshot") != days
-    snapshots, outcomes = materialize_and_measure(
+    is_seasoned = is_training & (F.col("age_days") >= days)
+    snapshots, examples = materialize_and_measure(
         customer_snapshots(visits, [days, *training], days),
-        churned=F.count_if(is_training & F.col("churned")),
-        stayed=F.count_if(is_training & ~F.col("churned")),
+        churned=F.count_if(is_seasoned & F.col("churned")),
+        stayed=F.count_if(is_seasoned & ~F.col("churned")),
     )
-    if outcomes["churned"] and outcomes["stayed"]:
+    customers = snapshots.where(~is_training)
+    if min(examples.values()) >= _MIN_EXAMPLES:
         probability = _fit(snapshots.where(is_training), _features(days))
+        scored = customers.withColumn("churn_probability", probability)
     else:
-        probability = F.lit((outcomes["churned"] + 1) / (sum(outcomes.values()) + 2))
-    return snapshots.where(~is_training).select(
-        "customer_id",
-        "recency_days",
-        "purchase_days",
-        "churned",
-        probability.alias("churn_probability"),
+        scored = _score_by_repeat_buying(customers, days)
+    return scored.select(
+        "customer_id", "recency_days", "purchase_days", "churned", "churn_probability"
     )
 
 
@@ -87,3 +91,14 @@ def _fit(examples: DataFrame, features: list[Column]) -> Column:
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def _score_by_repeat_buying(customers: DataFrame, days: int) -> DataFrame:
+    histories = customers.withColumns(
+        {
+            "repeat_days": F.col("purchase_days") - 1,
+            "tenure_days": F.col("age_days") - F.col("recency_days"),
+        }
+    )
+    predicted = repeat_buying.predict_return(histories, repeat_buying.fit(histories), days)
+    return predicted.withColumn("churn_probability", 1 - F.col("p_return"))

@@ -88,15 +88,15 @@ def predict_recent_prices(raw: DataFrame, days: int = 90) -> DataFrame:
     """Price the rows of the latest ``days`` from earlier rows only, in two ways.
 
     ``baseline_price`` is the category's median, as cleaning would fill it. ``predicted_price`` is
-    the median of the narrowest group that has been seen: the product, then its name in any case or
-    category, then the baseline. Medians are what minimizes absolute error, and the wild prices in
-    raw data do not move them.
+    the median of the narrowest group that has been seen: the product, then the product in any
+    spelling, then the baseline. Only a row without a known category borrows the price of its name
+    in others. Medians minimize absolute error, and the wild prices in raw data do not move them.
     """
     rows = nan_to_null(raw).where(all_present("date"))
     # Days written as ISO text sort like dates, so the split is a filter that reaches the scan.
     (cutoff,) = rows.agg(date_text(F.date_sub(F.max(parse_date("date")), days))).first()
     training = rows.where((F.col("date") <= cutoff) & all_present("unit_price"))
-    prices = ValueCounts.of(training, PRODUCT_KEY, "unit_price").changed(_add_plain_name)
+    prices = ValueCounts.of(training, PRODUCT_KEY, "unit_price").changed(_add_plain_labels)
 
     def learn(name: str, keys: tuple[str, ...]) -> Lookup:
         return Lookup(prices.medians(keys, name), keys)
@@ -106,14 +106,16 @@ def predict_recent_prices(raw: DataFrame, days: int = 90) -> DataFrame:
         [
             lambda: prices.medians([], "price").first(),
             lambda: learn("by_product", PRODUCT_KEY),
+            lambda: learn("by_spelling", ("plain_name", "plain_category")),
             lambda: learn("by_name", ("plain_name",)),
             lambda: learn("by_category", ("product_category",)),
         ],
     )
-    recent = _add_plain_name(rows.where(F.col("date") > cutoff))
+    recent = _add_plain_labels(rows.where(F.col("date") > cutoff))
     for group in groups:
         recent = group.attach(recent)
     baseline = F.coalesce("by_category", F.lit(overall.price if overall else None))
+    borrowed = F.when(F.isnull("by_category"), F.col("by_name"))
     return recent.select(
         "order_id",
         "date",
@@ -121,9 +123,10 @@ def predict_recent_prices(raw: DataFrame, days: int = 90) -> DataFrame:
         "product_name",
         "unit_price",
         baseline.alias("baseline_price"),
-        F.coalesce("by_product", "by_name", baseline).alias("predicted_price"),
+        F.coalesce("by_product", "by_spelling", borrowed, baseline).alias("predicted_price"),
     )
 
 
-def _add_plain_name(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("plain_name", F.lower(F.trim("product_name")))
+def _add_plain_labels(rows: DataFrame) -> DataFrame:
+    plain = {f"plain_{part}": F.lower(F.trim(f"product_{part}")) for part in ("name", "category")}
+    return rows.withColumns(plain)

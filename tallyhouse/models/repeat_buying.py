@@ -85,7 +85,7 @@ def predict(histories: DataFrame, parameters: Parameters | None, days: int = 90)
     """Add ``p_alive`` and the ``expected_purchases`` in the next ``days``."""
     if parameters is None:
         return histories.withColumns({"p_alive": F.lit(1.0), "expected_purchases": F.lit(0.0)})
-    constants = {name: F.lit(value) for name, value in parameters._asdict().items()}
+    constants = _as_columns(parameters)
     # The series is summed once per combination, of which the calendar allows only so many.
     keys = ["repeat_days", "age_days"]
     outlooks = (
@@ -97,12 +97,28 @@ def predict(histories: DataFrame, parameters: Parameters | None, days: int = 90)
     return (
         Lookup(outlooks, keys)
         .attach(histories.withColumns(constants))
-        .withColumn("p_alive", 1 / (1 + F.exp(_log_odds_gone())))
+        .withColumn("p_alive", _chance_alive())
         .withColumn("expected_purchases", F.col("p_alive") * F.col("if_alive"))
         .drop("if_alive", *constants)
     )
 
 
+def predict_return(histories: DataFrame, parameters: Parameters | None, days: int) -> DataFrame:
+    """Add ``p_return``, the chance of at least one purchase in the next ``days``."""
+    if parameters is None:
+        return histories.withColumn("p_return", F.lit(0.0))
+    any_occasion = F.expr(f"-expm1(-(r + repeat_days) * log1p({days} / (alpha + age_days)))")
+    return (
+        histories.withColumns(_as_columns(parameters))
+        .withColumn("p_return", _chance_alive() * any_occasion)
+        .drop(*Parameters._fields)
+    )
+
+
+def _as_columns(parameters: Parameters) -> dict[str, Column]:
+    return {name: F.lit(value) for name, value in parameters._asdict().items()}
+
+
 def _purchase_count_term(parameters: Parameters, with_more_than: np.ndarray) -> float:
     """The gamma and beta functions of the likelihood, which depend only on purchase counts."""
     r, _, a, b = parameters
@@ -131,6 +147,10 @@ def _timing_terms(patterns: DataFrame, candidates: list[Parameters]) -> np.ndarr
     return np.array([total for _, total in sorted(sums.collect())])
 
 
+def _chance_alive() -> Column:
+    return 1 / (1 + F.exp(_log_odds_gone()))
+
+
 def _log_odds_gone() -> Column:
     """The log odds that a customer left after their last purchase instead of just being quiet."""
     return F.expr(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import sys
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -232,16 +233,18 @@ def reconcile(facts: DataFrame, summaries: Mapping[str, Summary]) -> DataFrame:
             F.lit(name).alias("summary"),
             F.count("*").alias("summary_rows"),
             sum_cents(summary.revenue).alias("summary_revenue"),
+            # From some ten trillion on, a double no longer holds every cent of a total.
+            (sum_cents(F.abs(summary.revenue)) * 2 * sys.float_info.epsilon).alias("leeway"),
         )
 
     losses = F.array(*(unassigned(name, summary.keys) for name, summary in summaries.items()))
     lost = facts.agg(losses.alias("losses")).select(F.inline("losses"))
     held = functools.reduce(DataFrame.unionByName, (assigned(*item) for item in summaries.items()))
-    is_off = F.col("summary_revenue") + F.col("unassigned_revenue") != F.col("fact_revenue")
+    is_off = F.expr("abs(summary_revenue + unassigned_revenue - fact_revenue) > leeway")
     balance, found = materialize_and_measure(
         held.join(lost, "summary"), off=F.collect_list(F.when(is_off, F.col("summary")))
     )
     if found["off"]:
         raise ReconciliationError(f"Out of balance: {', '.join(sorted(found['off']))}")
     amounts = ("summary_revenue", "unassigned_revenue", "fact_revenue")
-    return balance.withColumns({name: from_cents(name) for name in amounts})
+    return balance.drop("leeway").withColumns({name: from_cents(name) for name in amounts})

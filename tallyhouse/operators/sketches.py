@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.columns import all_present, nan_to_null
+from tallyhouse.settings import SKETCH_TASKS
 
-# 2 ** 15 registers take 32 KiB and give a standard error of 0.6%.
-_HLL_REGISTER_BITS = 15
+# 2 ** 14 registers take 16 KiB and give a standard error of 0.8%.
+_HLL_REGISTER_BITS = 14
 
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
@@ -18,9 +19,8 @@ _QUANTILE_ACCURACY = 10_000
 # With this many counters, a count is off by less than 0.04% of all rows.
 _FREQUENT_ITEM_COUNTERS = 10_000
 
-# How many tasks may fill sketches. The minimum leaves room for a cluster that has yet to grow.
-_TASKS_PER_CORE = 4
-_MIN_TASKS = 2000
+# The sketches that the tasks fill for one region and month are first merged in this many lots.
+_MERGE_LOTS = 64
 
 
 def reach_sketches(sales: DataFrame) -> DataFrame:
@@ -31,14 +31,15 @@ def reach_sketches(sales: DataFrame) -> DataFrame:
         return F.hll_sketch_agg(F.when(all_present(name), F.xxhash64(name)), _HLL_REGISTER_BITS)
 
     return (
-        _in_long_tasks(sales)
-        .where(all_present("region"))
-        .groupBy("region", "year_month")
+        sales.where(all_present("region"))
+        .withColumn("lot", F.spark_partition_id() % _MERGE_LOTS)
+        .groupBy("region", "year_month", "lot")
         .agg(
             F.count("*").alias("row_count"),
             sketch("customer_id").alias("customers"),
             sketch("order_id").alias("orders"),
         )
+        .transform(_merge_reach, "year_month")
     )
 
 
@@ -48,16 +49,20 @@ def reach_by_period(sketches: DataFrame) -> DataFrame:
     Only the `reach_sketches` are read. Someone active in several months of a period counts once.
     """
     periods = F.array("year_month", F.substring("year_month", 1, 4), F.lit("all"))
-    return (
-        sketches.withColumn("period", F.explode(periods))
-        .groupBy("region", "period")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            *(
-                F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}")
-                for name in ("customers", "orders")
-            ),
-        )
+    return _merge_reach(sketches.withColumn("period", F.explode(periods)), "period").select(
+        "region",
+        "period",
+        "row_count",
+        F.hll_sketch_estimate("customers").alias("approx_customers"),
+        F.hll_sketch_estimate("orders").alias("approx_orders"),
+    )
+
+
+def _merge_reach(sketches: DataFrame, period: str) -> DataFrame:
+    return sketches.groupBy("region", period).agg(
+        F.sum("row_count").alias("row_count"),
+        F.hll_union_agg("customers").alias("customers"),
+        F.hll_union_agg("orders").alias("orders"),
     )
 
 
@@ -79,7 +84,8 @@ def approx_clv_quantiles(customers: DataFrame) -> DataFrame:
     fractions = [pct / 100 for pct in range(1, 100)]
     estimates = F.percentile_approx("customer_lifetime_value", fractions, _QUANTILE_ACCURACY)
     return (
-        customers.agg(F.count("*").alias("customers"), estimates.alias("estimates"))
+        _in_long_tasks(customers)
+        .agg(F.count("*").alias("customers"), estimates.alias("estimates"))
         .select("customers", F.posexplode("estimates").alias("index", "approx_value"))
         .select((F.col("index").cast("long") + 1).alias("pct"), "customers", "approx_value")
     )
@@ -112,7 +118,6 @@ def _in_long_tasks(rows: DataFrame) -> DataFrame:
     """Let each task read many input splits, without a shuffle.
 
     Every task fills its own sketch, and one task merges those of a group. This way their number
-    follows the size of the cluster instead of the size of the data.
+    does not grow with the data.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.coalesce(max(_TASKS_PER_CORE * cores, _MIN_TASKS))
+    return rows.coalesce(SKETCH_TASKS.of(rows.sparkSession))

@@ -1,7 +1,7 @@
 """Appending the feed to the stored fact table, in one run per month of receipt.
 
 A run appends the month's records that the table does not hold yet, and then enters its figures in
-``load_log``. The latest entry is the mark from which loading resumes. A run that stops at any
+``load_log``. The log is the mark of how far loading has come. A run that stops at any
 point is completed by the next one, which finds the rows that did arrive and adds the rest.
 """
 
@@ -25,7 +25,7 @@ _HISTORY = "0000-00"
 
 def update_fact_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> list[str]:
     """The whole job: start the table from ``raw`` if there is none, then `load_feed`."""
-    fills = StoredFillValues(raw, store)
+    fills = StoredFillValues(raw, store, FACT_TABLE)
     if not store.exists(FACT_TABLE):
         start_fact_table(clean_sales(raw, fills), store)
     return load_feed(feed, fills, store)
@@ -41,16 +41,14 @@ def start_fact_table(sales: DataFrame, store: TableStore) -> None:
 
 
 def load_feed(feed: DataFrame, fills: FillValues, store: TableStore) -> list[str]:
-    """Run every month after the mark, and the marked one if it has grown. Returns those months."""
-    mark = None
+    """Run, in order, every month that is new or has grown since its run. Returns those months."""
+    done = {}
     if store.exists(LOG_TABLE):
-        mark = store.read(LOG_TABLE).orderBy(F.desc("run_month")).first()
-    deliveries = deliveries_by(feed.where(received_from(mark.run_month)) if mark else feed, "month")
-    if mark and deliveries.get(mark.run_month) == mark.delivered_rows:
-        del deliveries[mark.run_month]
-    for month in deliveries:
+        done = dict(store.read(LOG_TABLE).select("run_month", "delivered_rows").collect())
+    due = [month for month, rows in deliveries_by(feed, "month").items() if done.get(month) != rows]
+    for month in due:
         load_month(feed, month, fills, store)
-    return list(deliveries)
+    return due
 
 
 def load_month(feed: DataFrame, month: str, fills: FillValues, store: TableStore) -> None:

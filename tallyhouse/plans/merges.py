@@ -157,7 +157,7 @@ def _ledger(store: TableStore, parts: list[str]) -> DataFrame:
 
 def _ensure_ledger(raw: DataFrame, store: TableStore) -> FillValues:
     """Start the ledger if there is none. Returns the history's fill values."""
-    fills = StoredFillValues(raw, store)
+    fills = StoredFillValues(raw, store, LEDGER)
     if not store.exists(LEDGER):
         start_ledger(priced_sales(raw, fills), store)
     return fills

@@ -2,7 +2,8 @@
 WITH dated AS (
     SELECT *,
            max(date::DATE) OVER () - date::DATE < 90 AS recent,
-           lower(trim(product_name, ' ')) AS plain_name
+           lower(trim(product_name, ' ')) AS plain_name,
+           lower(trim(product_category, ' ')) AS plain_category
     FROM raw_rows
 ),
 training AS (SELECT * FROM dated WHERE NOT recent)
@@ -12,14 +13,18 @@ SELECT order_id,
        product_name,
        unit_price,
        coalesce(by_category, (SELECT median(unit_price) FROM training)) AS baseline_price,
-       coalesce(by_product, by_name, by_category, (SELECT median(unit_price) FROM training))
-           AS predicted_price
+       coalesce(
+           by_product, by_spelling, by_category, by_name, (SELECT median(unit_price) FROM training)
+       ) AS predicted_price
 FROM dated
 LEFT JOIN (
     SELECT product_name, product_category, median(unit_price) AS by_product
     FROM training
     GROUP BY ALL
 ) USING (product_name, product_category)
+LEFT JOIN (
+    SELECT plain_name, plain_category, median(unit_price) AS by_spelling FROM training GROUP BY ALL
+) USING (plain_name, plain_category)
 LEFT JOIN (
     SELECT plain_name, median(unit_price) AS by_name FROM training GROUP BY ALL
 ) USING (plain_name)

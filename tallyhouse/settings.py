@@ -1,4 +1,4 @@
-"""The size limits at which operators change strategy. No result depends on them."""
+"""The size limits at which operators change strategy. No exact result depends on them."""
 
 from __future__ import annotations
 
@@ -26,3 +26,6 @@ LITERAL_ENTRIES = Limit("spark.tallyhouse.literalEntries", 500)
 
 # The most narrow rows that are left to one task: a table of counts, or one key's part of a join.
 SINGLE_TASK_ROWS = Limit("spark.tallyhouse.singleTaskRows", 250_000)
+
+# The most tasks that each fill a sketch which a single task then has to merge.
+SKETCH_TASKS = Limit("spark.tallyhouse.sketchTasks", 10_000)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.schema import SALES_COLUMNS
 from tallyhouse.sources.csv_fields import convert_fields, header_layouts, split_fields
+from tallyhouse.workspace import materialize
 
 
 def locate_lines(text: DataFrame, file_name: Column) -> DataFrame:
@@ -29,7 +30,8 @@ def number_lines(located: DataFrame) -> DataFrame:
     Within a split, row ids follow the lines. The splits before it say where it starts.
     """
     split = ["file_name", "split_start"]
-    lines = located.withColumn("row_id", F.monotonically_increasing_id())
+    # A second reading might split the files differently, so the ids are written down once.
+    lines = materialize(located.withColumn("row_id", F.monotonically_increasing_id()))
     through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     offsets = (
         lines.groupBy(*split)
@@ -48,6 +50,7 @@ def file_layouts(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty line after a header, with its typed columns and any ``reason`` against it."""
     data = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
+    # The headers are scattered over all the tasks, which would each write a tiny file.
     laid_out = Lookup(file_layouts(lines).hint("rebalance"), ["file_name"]).attach(data)
     return convert_fields(laid_out.withColumn("fields", split_fields("line_text")))
 

@@ -97,8 +97,8 @@ def generate_sales(
     rows_per_task: int = 2_000_000,
 ) -> DataFrame:
     """``rows`` one-line orders. One seed gives the same rows however the work is split."""
-    if rows < 0:
-        raise ValueError("The number of rows cannot be negative")
+    if rows < 0 or rows_per_task < 1:
+        raise ValueError("The rows cannot be negative, and a task must make at least one")
 
     def draw(purpose: str) -> Column:
         return uniform(seed, purpose, "id")

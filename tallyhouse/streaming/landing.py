@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.filesystem import SharedPath
 from tallyhouse.sources import csv_lines
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming.runner import DEFAULT_FILES_PER_BATCH, StreamJob
+from tallyhouse.streaming.runner import DEFAULT_FILES_PER_BATCH, StreamJob, file_reader
 
 ACCEPTED_TABLE = "landed_sales"
 QUARANTINE_TABLE = "landed_quarantine"
@@ -21,8 +21,7 @@ def csv_ingest(
 
     A file must be complete when it appears. Its ``file_name`` is its path within the folder.
     """
-    reader = store.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    text = reader.text(folder, recursiveFileLookup=True)
+    text = file_reader(store.spark, files_per_batch).text(folder, recursiveFileLookup=True)
     lines = csv_lines.locate_lines(text, _path_within(store.spark, folder))
 
     def parse(batch: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.schema import SALES_FEED
 from tallyhouse.session import is_local
@@ -95,13 +95,18 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those dated over a week back."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_feed(
     spark: SparkSession, path: str, files_per_batch: int = DEFAULT_FILES_PER_BATCH
 ) -> DataFrame:
     """The feed as a stream, from a folder of Parquet files or from a single file."""
     # The file source refuses the plain path of a single file, but takes a glob that matches it.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(SALES_FEED).option("maxFilesPerTrigger", files_per_batch)
+    reader = file_reader(spark, files_per_batch).schema(SALES_FEED)
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 

@@ -56,13 +56,19 @@ def test_price_model_backs_off_and_never_sees_recent_prices(spark):
 
     training = [("Tools", "Saw", 10.0), ("Tools", "Saw", 12.0), ("Tools", "Axe", 50.0)]
     training.append(("Toys", "Kite", 100.0))
-    recent = [("Tools", "Saw"), ("Toys", " AXE"), ("Tools", "New"), (None, None)]
+    recent = [("Tools", "Saw"), ("Tools", " AXE"), ("Toys", "Axe"), (None, "Kite"), (None, None)]
     rows = [sale("2024-01-01", *row) for row in training] + [sale(None, "Tools", "Saw", 1.0)]
     rows += [sale("2024-03-31", *row, 999.0) for row in recent]
     found = pricing.predict_recent_prices(table(spark, rows))
     assert_rows(
         found.select("product_name", "baseline_price", "predicted_price"),
-        [("Saw", 12.0, 11.0), (" AXE", 100.0, 50.0), ("New", 12.0, 12.0), (None, 31.0, 31.0)],
+        [
+            ("Saw", 12.0, 11.0),
+            (" AXE", 12.0, 50.0),
+            ("Axe", 100.0, 100.0),
+            ("Kite", 31.0, 100.0),
+            (None, 31.0, 31.0),
+        ],
     )
 
 
@@ -77,8 +83,10 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
 
 
-def test_churn_model_ranks_and_calibrates_on_held_out_days(spark, medium_data):
-    found = predictions.churn_prediction(spark, medium_data).toPandas()
+@pytest.mark.parametrize("first_day", ["2000-01-01", "2025-07-15"], ids=["long", "short"])
+def test_churn_model_ranks_and_calibrates_on_held_out_days(spark, medium_data, first_day):
+    sales = dated_sales(read_sales(spark, medium_data)).where(F.col("date") >= first_day)
+    found = churn.predict_churn(sales).toPandas()
     by_model = area_under_curve(found.churn_probability, found.churned)
     assert by_model >= area_under_curve(found.recency_days, found.churned) - 0.03
     assert found.churn_probability.mean() == pytest.approx(found.churned.mean(), abs=0.1)
@@ -97,7 +105,8 @@ def test_churn_labels_at_the_cutoff_with_too_little_to_learn_from(spark):
     visits = [("A", "2023-12-30"), ("A", "2024-01-01"), ("B", "2023-12-31"), ("B", "2024-01-02")]
     rows = [Sale(customer_id=who, date=day) for who, day in [*visits, ("C", "2024-03-31")] * 2]
     found = churn.predict_churn(dated_sales(table(spark, rows)))
-    assert_rows(found, [("A", 0, 2, True, 0.5), ("B", 1, 1, False, 0.5)])
+    assert_rows(found.drop("churn_probability"), [("A", 0, 2, True), ("B", 1, 1, False)])
+    assert found.where("churn_probability BETWEEN 0 AND 1").count() == 2
 
 
 def test_clusters_are_tight_stable_and_numbered_by_value(spark, small_data):

@@ -13,7 +13,7 @@ from tallyhouse import workspace
 from tallyhouse.schema import SchemaError
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.inputs import input_path, read_sales
-from tallyhouse.sources.keyed_table import KeyedTable
+from tallyhouse.sources.keyed_table import KeyedTable, StreamedTable
 from tallyhouse.sources.store import PART, MissingTableError, TableStore
 from tests.comparison import assert_rows
 from tests.samples import table
@@ -83,6 +83,17 @@ def test_an_upsert_rewrites_only_its_own_buckets(spark, store):
     assert len(files_before & set(keyed.read().inputFiles())) >= 6
 
 
+def test_small_batches_show_at_once_but_rewrite_nothing_until_they_add_up(spark, store):
+    streamed, rows, versions = StreamedTable(store, "pairs", "key"), {}, []
+    start, large = ({f"k{number}": size for number in range(size)} for size in (100, 8))
+    for number, changes in enumerate([start, {"k7": -1, "new": -1}, {"k7": -2}, large, {"k7": -3}]):
+        streamed.apply(table(spark, changes.items(), PAIRS), number)
+        rows |= changes
+        assert_rows(streamed.read(), rows.items())
+        versions.append(set(store.read("pairs").inputFiles()))
+    assert versions[0] == versions[1] == versions[2] != versions[3] == versions[4]
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
