@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import itertools
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -63,6 +64,9 @@ _FEED_STREAMS: dict[str, Callable[[DataFrame, TableStore, str], StreamJob]] = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
+    if args.verbose:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("tallyhouse").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or start_session(args.master), args)
     except (ValueError, MissingTableError, FileExistsError, AnalysisException) as error:
@@ -160,6 +164,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--show", type=int, default=100, help="the most rows to print")
+    parser.add_argument("--verbose", action="store_true", help="log every write to the store")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *operands: str, names: Sequence[str] = ()) -> ArgumentParser:

@@ -73,19 +73,19 @@ class ValueLookup:
     """
 
     def __init__(self, table: DataFrame) -> None:
-        (key, key_type), (self._name, value_type) = table.dtypes
+        (self._key, key_type), (self._name, value_type) = table.dtypes
+        self._map_type = f"map<{key_type}, {value_type}>"
         most = LITERAL_ENTRIES.of(table.sparkSession)
-        entries = dict(table.take(most + 1))
-        self._lookup = Lookup(table, [key]) if len(entries) > most else None
-        if not self._lookup:
-            literal = F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
-            self._value = F.try_element_at(literal.cast(f"map<{key_type}, {value_type}>"), key)
+        self._entries = dict(table.take(most + 1))
+        self._joined = Lookup(table, [self._key]) if len(self._entries) > most else None
 
     def attach(self, facts: DataFrame) -> DataFrame:
         """Add the value column, null where the key is null or unknown."""
-        if self._lookup:
-            return self._lookup.attach(facts)
-        return facts.withColumn(self._name, self._value)
+        if self._joined:
+            return self._joined.attach(facts)
+        keys, values = F.lit(list(self._entries)), F.lit(list(self._entries.values()))
+        literal = F.map_from_arrays(keys, values).cast(self._map_type)
+        return facts.withColumn(self._name, F.try_element_at(literal, self._key))
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -1,8 +1,8 @@
 """Appending the feed to the stored fact table, in one run per month of receipt.
 
 A run appends the month's records that the table does not hold yet, and then enters its figures in
-``load_log``. The log is the mark of how far loading has come. A run that stops at any
-point is completed by the next one, which finds the rows that did arrive and adds the rest.
+``load_log``. The log is the mark of how far loading has come. A run that stops at any point is
+completed by the next one, which finds the rows that did arrive and adds the rest.
 """
 
 from __future__ import annotations

@@ -31,6 +31,8 @@ def _used_by(path: Path) -> Iterator[tuple[str, str]]:
     for line in path.read_text(encoding="utf-8").splitlines():
         if line.startswith(_USES):
             for name in line.removeprefix(_USES).replace(",", " ").split():
-                used, *_ = *path.parent.glob(f"{name}.sql"), *_TOPICS.glob(f"*/{name}.sql")
+                used = path.with_name(f"{name}.sql")
+                if not used.exists():
+                    (used,) = _TOPICS.glob(f"*/{used.name}")
                 yield from _used_by(used)
                 yield name, used.read_text(encoding="utf-8")

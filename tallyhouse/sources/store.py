@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import json
+import logging
 import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
@@ -24,6 +25,8 @@ from tallyhouse.operators.columns import stored_form
 from tallyhouse.session import run_together
 from tallyhouse.workspace import scratch_path
 
+log = logging.getLogger(__name__)
+
 Marks = Mapping[str, Any]
 
 PART = "part"
@@ -85,6 +88,7 @@ class TableStore:
         rows = gathered(table, partition_by).observe(written, F.count("*").alias("rows"))
         _writer(rows, partition_by).parquet(self.path(name))
         self._note(name, "schema").write_text(table.schema.json())
+        log.info("Wrote %d rows to %s", written.get["rows"], self.path(name))
         return written.get["rows"]
 
     def publish(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> int:
@@ -110,6 +114,7 @@ class TableStore:
         if not self.exists(name):
             schema = StructType([*rows.schema, StructField(PART, StringType())])
             self._note(name, "schema").write_text(schema.json())
+        log.info("Wrote %s", folder)
 
     def append(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "added"
@@ -172,6 +177,7 @@ class TableStore:
             _writer(staged.drop(column).limit(0)).parquet(f"{path}/{column}={value}")
         self.set_marks(name, pending["marks"])
         self._note(name, "pending").write_text("")
+        log.info("Replaced the changed partitions of %s", path)
 
     def _note(self, name: str, kind: str) -> SharedPath:
         return SharedPath(self.spark, f"{self.path(name)}/_{kind}.json")
