@@ -61,6 +61,7 @@ def _first_sightings(sales: DataFrame, column: str, name: str) -> DataFrame:
     """Per finest cell and grouping, the ids whose first row in that grouping's cell lies there."""
     # The distinct leaves even the most frequent id with at most one row per finest cell.
     rows = sales.where(all_present(column)).select(column, *_DIMENSIONS.values()).distinct()
+    rows = rows.repartition(column)
     for order in _SORT_ORDERS:
         names = [_DIMENSIONS[letter] for letter in order]
         window = Window.partitionBy(column).orderBy(*names)
