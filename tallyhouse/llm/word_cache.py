@@ -37,7 +37,8 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 
 def binary_contents(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts or binary values in a row, and the offsets of each in them."""
-    _, offsets, data = values.cast(pa.large_binary()).buffers()
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
