@@ -41,6 +41,9 @@ _FURNITURE_WORDS = frozenset(
     "related replies search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
 
+# A numeric character reference can have more digits than Python will convert. Eight say it all.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -84,7 +87,7 @@ class Page:
 def read_page(html: str) -> Page:
     """Parse any text as HTML. Unclosed elements end with their parent, and stray end tags are void."""
     reader = _PageReader()
-    reader.feed(html)
+    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.page
 
@@ -133,6 +136,10 @@ class _PageReader(HTMLParser):
             self._texts.append(data)
             self._link_chars += len(data) if self._in_link else 0
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip ``<![...>`` as browsers do. The inherited method fails on unknown keywords."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         while len(self._open) > 1:
