@@ -196,7 +196,8 @@ FORMATS = (
     Format(
         "phone",
         _alone(
-            r"(?P<country>\+1[ .-]?|1[.-]|)(?P<national>(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4})",
+            r"(?P<country>\+1[ .-]?|1[.-]|)"
+            r"(?P<national>\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})",
             "[.-]",
         ),
         _phone,

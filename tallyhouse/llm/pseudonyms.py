@@ -84,10 +84,13 @@ def _replacements(
     taken = bytearray(len(text))
     for line_start, line_end in _suspect_lines(text):
         for form in formats:
-            for match in form.pattern.finditer(text, line_start, line_end):
+            position = line_start
+            while match := form.pattern.search(text, position, line_end):
                 start, end = match.span()
+                # A match that is not taken may overlap a valid one that begins later.
+                position = start + 1
                 if not any(taken[start:end]) and (pseudonym := form.pseudonym(match, permutation)):
-                    taken[start:end] = b"\1" * (end - start)
+                    taken[start:end], position = b"\1" * (end - start), end
                     yield start, end, form.kind, pseudonym
 
 
