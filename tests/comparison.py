@@ -10,10 +10,10 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.queries.sql import equivalent_sql
-from tallyhouse.sources.inputs import INPUT_TABLES, input_path
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
+    "INTEGER": "int",
     "BIGINT": "bigint",
     "DOUBLE": "double",
     "BOOLEAN": "boolean",
@@ -53,10 +53,9 @@ def assert_rows(
 def run_sql(statement: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types as Spark names them, and the rows of a DuckDB statement."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(input_path(data_dir, name))
+        for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(statement)
         types = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in result.types]
         return list(zip(result.columns, types)), result.fetchall()
