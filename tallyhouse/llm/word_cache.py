@@ -54,9 +54,7 @@ class WordCache:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The packed token ids of each text. None of the texts may be null."""
         data, offsets = binary_contents(texts)
-        cuts = _sure_cuts(self._byte_kinds[data])
-        cuts[offsets] = True
-        starts = np.flatnonzero(cuts)
+        starts = np.flatnonzero(_sure_cuts(self._byte_kinds[data], offsets))
         words = pa.LargeStringArray.from_buffers(
             len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)
         ).dictionary_encode()
@@ -88,16 +86,17 @@ def _byte_kind(byte: int) -> int:
     return _MAYBE_SPACE if byte in _WIDE_SPACE_LEADS else _OTHER
 
 
-def _sure_cuts(kinds: np.ndarray) -> np.ndarray:
+def _sure_cuts(kinds: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """For the place before each byte and the end, whether `SPLIT_PATTERN` is sure to cut there.
 
-    It cuts before the last white space ahead of a word, after it too unless it is a blank, and
-    between a letter or digit and punctuation.
+    It cuts before the last white space ahead of a word of the same text, after it too unless it is
+    a blank, and between a letter or digit and punctuation.
     """
     cuts = np.zeros(len(kinds) + 1, bool)
+    cuts[text_offsets] = True
     current, following = kinds[:-1], kinds[1:]
-    word_follows = following > _MAYBE_SPACE
-    cuts[:-2] = (current <= _OTHER_SPACE) & word_follows
+    word_follows = (following > _MAYBE_SPACE) & ~cuts[1:-1]
+    cuts[:-2] |= (current <= _OTHER_SPACE) & word_follows
     cuts[1:-1] |= (current == _OTHER_SPACE) & word_follows
     cuts[1:-1] |= (current == _ALPHANUMERIC) & (following == _PUNCTUATION)
     return cuts
