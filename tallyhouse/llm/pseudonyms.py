@@ -81,22 +81,26 @@ def _rewritten(
 def _replacements(
     text: str, permutation: FeistelPermutation, formats: Sequence[Format]
 ) -> Iterator[tuple[int, int, str, str]]:
-    taken = bytearray(len(text))
-    for line_start, line_end in _suspect_lines(text):
-        for form in formats:
-            position = line_start
-            while match := form.pattern.search(text, position, line_end):
-                start, end = match.span()
-                # A match that is not taken may overlap a valid one that begins later.
-                position = start + 1
-                if not any(taken[start:end]) and (pseudonym := form.pseudonym(match, permutation)):
-                    taken[start:end], position = b"\1" * (end - start), end
-                    yield start, end, form.kind, pseudonym
-
-
-def _suspect_lines(text: str) -> Iterator[tuple[int, int]]:
-    start = 0
+    offset = 0
     for line in text.split("\n"):
-        if _TELLTALE.search(line):
-            yield start, start + len(line)
-        start += len(line) + 1
+        for form in formats if _TELLTALE.search(line) else ():
+            # Values are blanked out once they are found, so that no later format can overlap them.
+            blanked, copied = [], 0
+            for start, end, pseudonym in _valid_matches(line, form, permutation):
+                yield offset + start, offset + end, form.kind, pseudonym
+                blanked.append(line[copied:start].ljust(end - copied, "\0"))
+                copied = end
+            line = "".join([*blanked, line[copied:]])
+        offset += len(line) + 1
+
+
+def _valid_matches(
+    line: str, form: Format, permutation: FeistelPermutation
+) -> Iterator[tuple[int, int, str]]:
+    position = 0
+    while match := form.pattern.search(line, position):
+        # An invalid match may overlap a valid one that begins later.
+        position = match.start() + 1
+        if pseudonym := form.pseudonym(match, permutation):
+            position = match.end()
+            yield *match.span(), pseudonym
