@@ -36,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def smallest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of the nodes ``0 .. count - 1`` of a graph in memory, the smallest that it reaches."""
+    """For each node ``0 .. count - 1`` of a graph in memory, the smallest that it reaches."""
     labels = np.arange(count)
     while not np.array_equal(first := labels[left], second := labels[right]):
         np.minimum.at(labels, np.maximum(first, second), np.minimum(first, second))

@@ -34,7 +34,7 @@ class FeistelPermutation:
     def symbols(
         self, symbols: Sequence[Symbol], alphabets: Sequence[Sequence[Symbol]], purpose: str
     ) -> list[Symbol]:
-        """The image of a sequence among all that take each symbol from the alphabet of its place."""
+        """The image of a sequence among all that take each symbol from its place's alphabet."""
         value = 0
         for symbol, alphabet in zip(symbols, alphabets):
             value = value * len(alphabet) + alphabet.index(symbol)

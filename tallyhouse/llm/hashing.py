@@ -35,7 +35,7 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def binomial_floor(trials: int, chance: float, risk: float) -> int:
-    """How many hashes agree at least, but for a probability ``risk``, if each does by ``chance``."""
+    """The fewest hashes that agree, but for a probability ``risk``, if each does by ``chance``."""
     if chance >= 1:
         return trials
     below = 0.0

@@ -14,12 +14,14 @@ _UNSEEN_TAGS = frozenset(
 )
 
 # Elements that never have content.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 
 # Elements that do not interrupt a block of text.
 _INLINE_TAGS = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby "
-    "s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q rp rt "
+    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 
 # Elements whose end tag may be left out before a sibling of one of these kinds.
@@ -35,10 +37,11 @@ _ENDED_BY = {
 # The tags, ARIA roles, and words in a class or id by which a page marks what surrounds its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr "
-    "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo "
-    "related replies search share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb "
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer "
+    "gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup "
+    "promo related replies search share sharing sidebar social sponsor sponsored subscribe "
+    "widget".split()
 )
 
 # A numeric character reference can have more digits than Python will convert. Eight say it all.
@@ -85,7 +88,7 @@ class Page:
 
 
 def read_page(html: str) -> Page:
-    """Parse any text as HTML. Unclosed elements end with their parent, and stray end tags are void."""
+    """Parse any text as HTML. Unclosed elements end with their parent; stray end tags go."""
     reader = _PageReader()
     reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
@@ -182,7 +185,9 @@ class _PageReader(HTMLParser):
 
 
 def _is_ended_by(open_tag: str, new_tag: str) -> bool:
-    return new_tag not in _INLINE_TAGS if open_tag == "p" else new_tag in _ENDED_BY.get(open_tag, ())
+    if open_tag == "p":
+        return new_tag not in _INLINE_TAGS
+    return new_tag in _ENDED_BY.get(open_tag, ())
 
 
 def _interrupts_text(element: Element) -> bool:
@@ -196,7 +201,8 @@ def _element(tag: str, attrs: dict[str, str | None], in_article: bool) -> Elemen
         names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
         marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
         element.is_article |= attrs.get("role") == "main" or attrs.get("itemprop") == "articleBody"
-        element.is_unseen |= "hidden" in attrs or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+        if "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or ""):
+            element.is_unseen = True
     # An article's own header holds its title.
     element.is_furniture = bool(marks - {"header"} if in_article else marks)
     return element

@@ -97,7 +97,8 @@ class LicenseIndex:
             raise ValueError("min_coverage must be above 0 and at most 1")
         self._min_coverage = min_coverage
         self._alphabet = Alphabet("LMN")
-        self._spellings = self._alphabet.words("licence license licenced licensed")[0].reshape(-1, 2)
+        spellings, *_ = self._alphabet.words("licence license licenced licensed")
+        self._spellings = spellings.reshape(-1, 2)
         self._entries: list[_Entry] = []
         self._postings: dict[int, list[tuple[int, int]]] = {}
         self._filter = np.zeros(1 << _FILTER_BITS, bool)

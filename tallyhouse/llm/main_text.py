@@ -124,7 +124,8 @@ def _main_text(page: Page, sharing: np.ndarray, repeated_on: float, template_on:
         is_prose = np.array([tag in _PROSE_TAGS or tag == usual_tag for tag in tags[inside]])
         own = is_content[inside] & (is_prose | ~is_repeated[inside])
         keep[inside] = own & ~_standing_text(words[inside] * own, is_template[inside])
-    return " ".join(" ".join(page.tokens[start:end]) for start, end in zip(starts[keep], ends[keep]))
+    kept = (page.tokens[start:end] for start, end in zip(starts[keep], ends[keep]))
+    return " ".join(chain.from_iterable(kept))
 
 
 def _furniture(page: Page, words: np.ndarray, is_title: np.ndarray) -> np.ndarray:
@@ -161,7 +162,7 @@ def _heaviest(labels: tuple, weights: np.ndarray) -> object | None:
 
 
 def _standing_text(words: np.ndarray, is_template: np.ndarray) -> np.ndarray:
-    """The template blocks of an article, unless the host mostly consists of that article's copies."""
+    """The template blocks of an article, unless most pages of the host are its copies."""
     standing, total = words[is_template].sum(), words.sum()
     is_copy = standing == total or standing > max(total / 2, _LONGEST_STANDING_TEXT)
     return is_template & (not is_copy)

@@ -40,8 +40,8 @@ def test_the_banded_alignment_equals_the_whole_matrix_within_the_band(template,
     for row, word in enumerate(template):
         for column in range(max(row + low, 0), min(row + low + extra + 1, len(text))):
             gain = MATCH if word == text[column] else MISMATCH
-            after_gap = max(scores.get((row - 1, column), 0), scores.get((row, column - 1), 0)) + GAP
-            scores[row, column] = max(0, after_gap, scores.get((row - 1, column - 1), 0) + gain)
+            beside = max(scores.get((row - 1, column), 0), scores.get((row, column - 1), 0))
+            scores[row, column] = max(0, beside + GAP, scores.get((row - 1, column - 1), 0) + gain)
     found = align_in_band(np.array(template), np.array(text), low, low + extra)
     assert found.score == max(scores.values(), default=0)
     assert all(template[row] == text[column] for row, column in found.matched.items())
@@ -102,7 +102,8 @@ def test_odd_rows_a_long_text_and_tied_templates(spark):
     templates = [Template(name, "notice", notice) for name in ("Second", "First")]
     result = scan_licenses(docs, templates)
     assert result.columns == docs.columns
-    found = [[(match.license, match.start) for match in row.license_matches] for row in result.collect()]
+    by_row = [row.license_matches for row in result.collect()]
+    found = [[(match.license, match.start) for match in matches] for matches in by_row]
     assert found == [[], [], [], [("First", 0)], [("First", 0)], [("First", 1_400_000)]]
     assert scan_licenses(docs.limit(0), templates).collect() == []
 

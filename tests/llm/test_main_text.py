@@ -31,7 +31,7 @@ def sentences(rng, count, words=15):
 
 
 def unmarked_site(rng, articles):
-    """Pages of nothing but plain ``div`` elements, so that only repetition shows the boilerplate."""
+    """Pages of plain ``div`` elements, so that only repetition shows the boilerplate."""
     top, plea, bottom, *adverts = sentences(rng, 5, words=40)
     return [
         f"<div><div>{top} {number}</div><div>Menu</div></div>"
@@ -85,7 +85,7 @@ def test_republished_articles_and_quoted_passages_stay():
     ("source", "expected"),
     [
         ("plain  text\n&amp; &#x1F642;&nbsp;&lt;b&gt;", "plain text & 🙂 <b>"),
-        ("<p>un<b>brok</b>en<br>line<p>next</i></div><ul><li>a<li>b</ul>", "unbroken line next a b"),
+        ("<p>un<b>brok</b>en<br>line<p>next</i></div><ul><li>a<li>b", "unbroken line next a b"),
         ("<title>T</title><style>p{}</style><script>x='</p>'</script><!-- c --><p>seen", "seen"),
         ("<p>a<span hidden>x<span>y</span>z</span>b<button>Go</button></p>", "ab"),
         ("<nav>Home</nav><article><h1></h1></article><footer>Ours</footer>", ""),

@@ -27,7 +27,7 @@ def test_copies_a_crowd_and_a_chain_equal_brute_force(unbroadcast):
     rng = np.random.default_rng(1)
     centre, axes = rng.normal(size=16), np.eye(16)
     vectors = [centre] * 80 + [centre + 0.25 * rng.normal(size=16) for _ in range(200)]
-    vectors += [math.cos(turn) * axes[0] + math.sin(turn) * axes[1] for turn in np.arange(0, 5, 0.3)]
+    vectors += [np.cos(turn) * axes[0] + np.sin(turn) * axes[1] for turn in np.arange(0, 5, 0.3)]
     vectors += list(rng.normal(size=(200, 16)))
     ids = rng.permutation(len(vectors)).tolist()
     rows = [(vec_id, vector.tolist(), int(vec_id % 9 == 0)) for vec_id, vector in zip(ids, vectors)]
