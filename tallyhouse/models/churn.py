@@ -2,103 +2,43 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import days_between
 from tallyhouse.models import repeat_buying
 from tallyhouse.operators.lifecycle import customer_sales, purchase_days
 from tallyhouse.operators.summaries import latest_day
-from tallyhouse.workspace import materialize_and_measure
-
-_YEAR = 365
-_RECENT_SPANS = (30, 90, 180, _YEAR)
-
-# The regression needs this many examples of each outcome from customers known for a whole period.
-_MIN_EXAMPLES = 50
+from tallyhouse.workspace import materialize
 
 
 def predict_churn(sales: DataFrame, days: int = 90) -> DataFrame:
     """Score all customers as of ``days`` before the last sale, beside what then happened.
 
-    A logistic regression learns from earlier snapshots whose outcome was known by that cutoff, so
-    nothing after the cutoff reaches the model. ``churned`` is there to score it by. A history
-    that is too short to give enough such examples is scored by the repeat buying model instead.
+    The `repeat_buying` model is fitted to every purchase up to that cutoff and to nothing after
+    it; ``churned`` is there to score it by. It learns from the gaps between purchases rather than
+    from labelled periods, so the same model serves a history of weeks and one of years.
     """
-    days_ago = days_between("date", latest_day(customer_sales(sales))).alias("days_ago")
-    visits = purchase_days(sales).select("customer_id", days_ago)
-    # The latest snapshot with a known outcome, and the latest one from the same time of year.
-    training = sorted({2 * days, days + _YEAR * math.ceil(days / _YEAR)})
-    is_training = F.col("snapshot") != days
-    is_seasoned = is_training & (F.col("age_days") >= days)
-    snapshots, examples = materialize_and_measure(
-        customer_snapshots(visits, [days, *training], days),
-        churned=F.count_if(is_seasoned & F.col("churned")),
-        stayed=F.count_if(is_seasoned & ~F.col("churned")),
-    )
-    customers = snapshots.where(~is_training)
-    if min(examples.values()) >= _MIN_EXAMPLES:
-        probability = _fit(snapshots.where(is_training), _features(days))
-        scored = customers.withColumn("churn_probability", probability)
-    else:
-        scored = _score_by_repeat_buying(customers, days)
-    return scored.select(
-        "customer_id", "recency_days", "purchase_days", "churned", "churn_probability"
-    )
-
-
-def customer_snapshots(visits: DataFrame, snapshots: list[int], days: int) -> DataFrame:
-    """Each customer as known that many days ago, and whether they then stayed away for ``days``."""
-    before = F.col("days_ago") - F.col("snapshot")
-    known = F.when(before >= 0, before)
-    return (
-        visits.repartition("customer_id")
-        .withColumn("snapshot", F.explode(F.lit(snapshots)))
-        .groupBy("customer_id", "snapshot")
+    before_cutoff = days_between("date", latest_day(customer_sales(sales))) - days
+    visits = purchase_days(sales).select("customer_id", before_cutoff.alias("days_ago"))
+    is_known = F.col("days_ago") >= 0
+    known = F.when(is_known, F.col("days_ago"))
+    customers = materialize(
+        visits.groupBy("customer_id")
         .agg(
             F.min(known).alias("recency_days"),
-            F.max(known).alias("age_days"),
             F.count(known).alias("purchase_days"),
-            *(F.count_if(known < span).alias(f"purchases_{span}") for span in _RECENT_SPANS),
-            (~F.bool_or(before.between(-days, -1))).alias("churned"),
+            F.bool_and(is_known).alias("churned"),
+            (F.count(known) - 1).alias("repeat_days"),
+            (F.max(known) - F.min(known)).alias("tenure_days"),
+            F.max(known).alias("age_days"),
         )
         .where(F.col("purchase_days") > 0)
     )
-
-
-def _features(days: int) -> list[Column]:
-    counts = ["recency_days", "age_days", "purchase_days"]
-    counts += [f"purchases_{span}" for span in _RECENT_SPANS]
-    other_season = (F.col("snapshot") - days) % _YEAR != 0
-    return [
-        *(F.log1p(name) for name in counts),
-        (F.col("recency_days") + 1) / (F.col("age_days") + 1),
-        (F.col("purchase_days") == 1).cast("double"),
-        other_season.cast("double"),
-    ]
-
-
-def _fit(examples: DataFrame, features: list[Column]) -> Column:
-    """Train on ``examples`` and return the model as a plain expression."""
-    labelled = examples.select(
-        array_to_vector(F.array(*features)).alias("features"),
-        F.col("churned").cast("double").alias("label"),
-    )
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-
-
-def _score_by_repeat_buying(customers: DataFrame, days: int) -> DataFrame:
-    histories = customers.withColumns(
-        {
-            "repeat_days": F.col("purchase_days") - 1,
-            "tenure_days": F.col("age_days") - F.col("recency_days"),
-        }
+    return repeat_buying.predict_return(customers, repeat_buying.fit(customers), days).select(
+        "customer_id",
+        "recency_days",
+        "purchase_days",
+        "churned",
+        (1 - F.col("p_return")).alias("churn_probability"),
     )
-    predicted = repeat_buying.predict_return(histories, repeat_buying.fit(histories), days)
-    return predicted.withColumn("churn_probability", 1 - F.col("p_return"))

@@ -37,7 +37,7 @@ def cluster_customers(
     """Add ``cluster_id`` to `rfm_measures`, numbered from 1 by mean value, the highest first.
 
     Each measure enters as its standardized logarithm. There are fewer clusters only if there are
-    fewer distinct points.
+    fewer distinct points. Clusters that do not settle raise `ArithmeticError`.
     """
     if clusters < 1:
         raise ValueError("There must be at least one cluster")
@@ -110,9 +110,9 @@ def _refine(
             means = np.vstack([means, [farthest[axis] for axis in _AXES]])
             regrouped = _group(points, means, centres)
         elif sum(g.moved for g in regrouped) <= _MOVING_SHARE * sum(g.size for g in regrouped):
-            break
+            return centres, {group.cluster: group.value for group in groups}
         centres, groups = means, regrouped
-    return centres, {group.cluster: group.value for group in groups}
+    raise ArithmeticError(f"The clusters did not settle in {_MAX_PASSES} passes")
 
 
 def _group(points: DataFrame, centres: np.ndarray, previous: np.ndarray) -> list[Row]:

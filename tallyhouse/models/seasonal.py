@@ -1,28 +1,20 @@
-"""Monthly revenue forecasts that allow for a yearly season. These models go by the calendar."""
+"""A monthly revenue forecast from a trend and a yearly season. It goes by the calendar."""
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_at, month_index
-from tallyhouse.functions.student_t import t_quantile
 from tallyhouse.models.forecasting import DEFAULT_HORIZON, future_months
-from tallyhouse.operators.trends import fill_gaps
 
 SEASON = 12
 
-# The months that a series needs before it gets a monthly and a yearly coefficient.
-_MONTHS_FOR_AR = 6
+# The months that a series needs before its season can be told from its trend.
 _MONTHS_FOR_SEASON = 2 * SEASON
 
-# Coefficients stay within this many hundredths of zero, which keeps the model stationary.
-_MAX_COEFFICIENT_PCT = 95
-_LAGS = (0, 1, SEASON, SEASON + 1)
-
 
 def forecast_seasonal_trend(
     monthly: DataFrame, keys: Sequence[str] = (), horizon: int = DEFAULT_HORIZON
@@ -57,116 +49,3 @@ def forecast_seasonal_trend(
     return future_months(series.where("covered"), horizon).select(
         *keys, "step", "year_month", "monthly_trend", forecast.alias("forecast_revenue")
     )
-
-
-def forecast_seasonal_ar(
-    monthly: DataFrame,
-    keys: Sequence[str] = (),
-    horizon: int = DEFAULT_HORIZON,
-    level_pct: int = 95,
-) -> DataFrame:
-    """Forecast each series with a seasonal autoregression, SARIMA(1,0,0)(1,0,0) with period 12.
-
-    With z the deviation from the series' mean, a the coefficient ``ar`` and s ``seasonal_ar``:
-
-        z[t] = a z[t-1] + s (z[t-12] - a z[t-13]) + noise
-
-    A month without sales inside a series counts as zero. A series under two years gets no seasonal
-    term, and one under six months is forecast by its mean. The interval is null for a series of a
-    single month.
-    """
-    if horizon > SEASON:
-        raise ValueError(f"The horizon must be at most {SEASON} months")
-    months, ar, step = F.col("history_months"), F.col("ar"), F.col("step")
-    coefficients = sum((months >= n).cast("int") for n in (_MONTHS_FOR_AR, _MONTHS_FOR_SEASON))
-    degrees = months - 1 - coefficients
-    fitted = (
-        _lagged_moments(monthly, keys)
-        .withColumn("fit", _least_squares_fit())
-        .select("*", "fit.*")
-        .withColumn("noise", F.sqrt(F.try_divide(F.greatest("squared_error", F.lit(0)), degrees)))
-    )
-
-    def deviation(months_back: Column) -> Column:
-        return F.zeroifnull(F.get("deviations", (months - 1 - months_back).cast("int")))
-
-    seasonal = F.col("seasonal_ar")
-    surprise = deviation(F.lit(0)) - seasonal * deviation(F.lit(SEASON))
-    forecast = F.col("mean") + seasonal * deviation(SEASON - step) + ar**step * surprise
-    # The noise of each month ahead, as far as it carries over, plus the error of the mean.
-    variance = (1 - ar ** (2 * step)) / (1 - ar**2) + 1 / months
-    margin = t_quantile(0.5 + level_pct / 200, degrees) * F.col("noise") * F.sqrt(variance)
-    return future_months(fitted, horizon).select(
-        *keys,
-        "step",
-        "year_month",
-        "history_months",
-        "ar",
-        "seasonal_ar",
-        forecast.alias("forecast_revenue"),
-        (forecast - margin).alias(f"lower_{level_pct}"),
-        (forecast + margin).alias(f"upper_{level_pct}"),
-    )
-
-
-def _lagged_moments(monthly: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per series with its deviations and the summed products of their lags.
-
-    Months before the series began count as lying on the mean.
-    """
-    whole = Window.partitionBy(*keys)
-    indexed = monthly.withColumn("month", month_index("year_month"))
-    rows = (
-        fill_gaps(indexed, "month", ["total_revenue"], keys)
-        .withColumn("mean", F.avg("total_revenue").over(whole))
-        .withColumn("z", F.col("total_revenue") - F.col("mean"))
-        .withColumns({f"z{n}": F.lag("z", n, 0.0).over(whole.orderBy("month")) for n in _LAGS})
-    )
-    return rows.groupBy(*keys, "mean").agg(
-        F.count("*").alias("history_months"),
-        month_at(F.max("month")).alias("last_month"),
-        F.sort_array(F.collect_list(F.struct("month", "z")))["z"].alias("deviations"),
-        *(
-            F.sum(F.col(f"z{first}") * F.col(f"z{second}")).alias(f"sum_{first}_{second}")
-            for first, second in itertools.combinations_with_replacement(_LAGS, 2)
-        ),
-    )
-
-
-def _least_squares_fit() -> Column:
-    """Try each seasonal coefficient in steps of 0.01; for each, the best ``ar`` has a formula."""
-    months = F.col("history_months")
-    limit = F.when(months >= _MONTHS_FOR_AR, _MAX_COEFFICIENT_PCT / 100).otherwise(0)
-
-    def moment(first: int, second: int) -> Column:
-        return F.col(f"sum_{min(first, second)}_{max(first, second)}")
-
-    def without_season(percent: Column) -> Column:
-        """The moments of the series after that seasonal term has been taken out."""
-        seasonal = percent / 100
-
-        def adjusted(first: int, second: int) -> Column:
-            mixed = moment(first + SEASON, second) + moment(first, second + SEASON)
-            last_year = moment(first + SEASON, second + SEASON)
-            return moment(first, second) - seasonal * (mixed - seasonal * last_year)
-
-        return F.struct(
-            seasonal.alias("seasonal_ar"),
-            adjusted(0, 0).alias("now"),
-            adjusted(0, 1).alias("both"),
-            adjusted(1, 1).alias("before"),
-        )
-
-    def with_best_ar(sums: Column) -> Column:
-        free = F.zeroifnull(F.try_divide(sums["both"], sums["before"]))
-        ar = F.least(F.greatest(free, -limit), limit)
-        return F.struct(
-            (sums["now"] - ar * (2 * sums["both"] - ar * sums["before"])).alias("squared_error"),
-            F.abs(sums["seasonal_ar"]).alias("strength"),
-            sums["seasonal_ar"].alias("seasonal_ar"),
-            ar.alias("ar"),
-        )
-
-    reach = F.when(months >= _MONTHS_FOR_SEASON, _MAX_COEFFICIENT_PCT).otherwise(0)
-    trials = F.transform(F.sequence(-reach, reach), without_season)
-    return F.array_min(F.transform(trials, with_best_ar))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.dates import month_key
-from tallyhouse.models import forecasting, seasonal
+from tallyhouse.models import forecasting, seasonal, seasonal_ar
 from tallyhouse.operators.cleaning import clean_sales, dated_sales, priced_sales
 from tallyhouse.operators.summaries import revenue_by_month, summarize
 from tallyhouse.schema import PRODUCT_KEY
@@ -76,4 +76,5 @@ def seasonal_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three months of every product's revenue by seasonal autoregression, with 95% intervals."""
-    return seasonal.forecast_seasonal_ar(_monthly(spark, data_dir, PRODUCT_KEY), PRODUCT_KEY)
+    monthly = _monthly(spark, data_dir, PRODUCT_KEY)
+    return seasonal_ar.forecast_seasonal_ar(monthly, PRODUCT_KEY, group="product_category")

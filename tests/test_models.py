@@ -83,9 +83,17 @@ def area_under_curve(scores, outcomes):
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / positives / negatives
 
 
-@pytest.mark.parametrize("first_day", ["2000-01-01", "2025-07-15"], ids=["long", "short"])
-def test_churn_model_ranks_and_calibrates_on_held_out_days(spark, medium_data, first_day):
-    sales = dated_sales(read_sales(spark, medium_data)).where(F.col("date") >= first_day)
+QUARTER_END_DAYS = ("03-31", "06-30", "09-30", "12-31")
+QUARTER_ENDS = [f"{year}-{day}" for year in (2023, 2024, 2025) for day in QUARTER_END_DAYS][1:]
+
+
+@pytest.mark.parametrize(
+    ("first_day", "last_day"),
+    [("2025-07-15", "2025-12-31"), *(("2000-01-01", day) for day in [*QUARTER_ENDS, "2024-04-30"])],
+)
+def test_churn_model_ranks_and_calibrates_on_held_out_days(spark, medium_data, first_day, last_day):
+    sales = dated_sales(read_sales(spark, medium_data))
+    sales = sales.where(F.col("date").between(first_day, last_day))
     found = churn.predict_churn(sales).toPandas()
     by_model = area_under_curve(found.churn_probability, found.churned)
     assert by_model >= area_under_curve(found.recency_days, found.churned) - 0.03
@@ -249,3 +257,10 @@ def test_affinity_equals_counting_every_pair(spark, min_orders, block_size):
         if count >= min_orders
     ]
     assert_rows(product_affinity(table(spark, rows), min_orders, block_size), expected)
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, small_data, monkeypatch):
+    monkeypatch.setattr("tallyhouse.models.clustering._MAX_PASSES", 1)
+    monkeypatch.setattr("tallyhouse.models.clustering._MOVING_SHARE", -1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        predictions.customer_clusters(spark, small_data)
