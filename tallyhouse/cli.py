@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.draws import DEFAULT_SEED
 from tallyhouse.models import forecasting
-from tallyhouse.operators import distributions, profiling
+from tallyhouse.operators import distributions, exports, profiling
 from tallyhouse.operators.ranking import by_revenue
-from tallyhouse.plans import history, loading, merges, refresh, reports
+from tallyhouse.plans import corrected, loading, merges, refresh, reports, upkeep
 from tallyhouse.plans.fill_values import StoredFillValues
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.session import start_session
 from tallyhouse.sources import synthetic
-from tallyhouse.sources.csv_files import export_csv
+from tallyhouse.sources.csv_files import export_csv, read_sales_csv
+from tallyhouse.sources.deliveries import new_deliveries
 from tallyhouse.sources.inputs import input_path, read_input, read_sales
 from tallyhouse.sources.store import MissingTableError, TableStore
 from tallyhouse.streaming import ingest, landing, retention, totals
@@ -96,34 +97,58 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _print(_REPORTS[args.name](TableStore(spark, args.store), args), args)
 
 
+def _tables(spark: SparkSession, args: Namespace) -> None:
+    """List the tables of a store with their columns."""
+    store = TableStore(spark, args.store)
+    for name in store.names():
+        print(f"{name}: {', '.join(store.read(name).columns)}")
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a Spark SQL statement over the ten tables of a refreshed store."""
-    for name, table in refresh.stored_tables(TableStore(spark, args.store)).items():
-        table.createOrReplaceTempView(name)
-    _print(spark.sql(args.statement), args)
+    """Run a Spark SQL query over any tables of a store."""
+    _print(TableStore(spark, args.store).sql(args.statement), args)
+
+
+def _update(spark: SparkSession, args: Namespace) -> None:
+    """Carry new sales and corrections into the ten tables, and so into every report."""
+    store, raw = TableStore(spark, args.store), read_sales(spark, args.data_dir)
+    with (
+        new_deliveries(store, "update_feed", args.data_dir, "sales_feed") as feed,
+        new_deliveries(store, "update_corrections", args.data_dir, "order_corrections") as changes,
+    ):
+        for first_month in upkeep.quarterly_runs(raw, feed, changes, store):
+            print(f"took in the quarter from {first_month}")
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Append the feed's new records to the store's fact table."""
-    store, feed = TableStore(spark, args.store), read_input(spark, args.data_dir, "sales_feed")
-    loading.update_fact_table(read_sales(spark, args.data_dir), feed, store)
+    store = TableStore(spark, args.store)
+    with new_deliveries(store, "load", args.data_dir, "sales_feed") as feed:
+        loading.update_fact_table(read_sales(spark, args.data_dir), feed, store)
     _print(loading.load_log(store).orderBy("run_month"), args)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge the feed into the store's current customer and month tables."""
-    store, feed = TableStore(spark, args.store), read_input(spark, args.data_dir, "sales_feed")
-    raw = read_sales(spark, args.data_dir)
-    merges.update_customer_table(raw, feed, store)
-    merges.update_month_table(raw, feed, store)
+    store, raw = TableStore(spark, args.store), read_sales(spark, args.data_dir)
+    with new_deliveries(store, "merge", args.data_dir, "sales_feed") as feed:
+        merges.update_customer_table(raw, feed, store)
+        merges.update_month_table(raw, feed, store)
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
-    """Apply the order corrections to the store's sales history."""
-    store = TableStore(spark, args.store)
-    if not store.exists(history.HISTORY):
-        history.store_history(read_sales(spark, args.data_dir), store)
-    history.apply_corrections(read_input(spark, args.data_dir, "order_corrections"), store)
+    """Apply the order corrections to the store's sales history and its two summaries."""
+    store, raw = TableStore(spark, args.store), read_sales(spark, args.data_dir)
+    with new_deliveries(store, "correct", args.data_dir, "order_corrections") as corrections:
+        corrected.correct_summaries(raw, corrections, store)
+
+
+def _diff(spark: SparkSession, args: Namespace) -> None:
+    """Store the rows that differ between two full CSV exports as the table export_changes."""
+    older, newer = read_sales_csv(spark, args.older_csv), read_sales_csv(spark, args.newer_csv)
+    changes = exports.export_changes(older, newer)
+    rows = TableStore(spark, args.store).write("export_changes", changes)
+    print(f"wrote {rows} rows to export_changes")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -184,7 +209,9 @@ def _parser() -> ArgumentParser:
     add(_refresh, "csv", "store").add_argument(
         "--by-month", action="store_true", help="partition the two tables with a row per sale"
     )
+    add(_tables, "store")
     add(_sql, "store", "statement")
+    add(_diff, "older_csv", "newer_csv", "store")
 
     report = add(_report, "store", names=list(_REPORTS))
     report.add_argument("--top", type=int, choices=reports.TOP_PRODUCT_COUNTS, default=15)
@@ -193,7 +220,7 @@ def _parser() -> ArgumentParser:
     report.add_argument("--alpha", type=float, default=forecasting.DEFAULT_ALPHA)
     report.add_argument("--horizon", type=int, default=forecasting.DEFAULT_HORIZON)
 
-    for command in (_load, _merge, _correct):
+    for command in (_update, _load, _merge, _correct):
         add(command, "data_dir", "store")
 
     stream = add(_stream, "data_dir", "store", names=list(_FEED_STREAMS))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # What a finished or stopped write leaves in its folder: data, partitions, markers and checksums.
 _OUTPUT_FILES = "{part-*,*=*,_*,.spark-staging-*,.*.crc}"
 
+# How reading fails when a file and its checksum were not both written to the end.
+_TORN_FILE_ERRORS = ("ChecksumException", "EOFException")
+
 
 class SharedPath:
     """A path, handled through the Hadoop file system that the session has for it."""
@@ -28,9 +33,18 @@ class SharedPath:
         """The number of names in the absolute path."""
         return self._system.makeQualified(self._path).depth()
 
-    def names(self, pattern: str) -> list[str]:
-        """The names in this folder that match a glob pattern, in order."""
-        return sorted(entry.getPath().getName() for entry in self._matches(pattern))
+    def names(self) -> list[str]:
+        """The names in this folder, in order."""
+        return sorted(entry.getPath().getName() for entry in self._matches("*"))
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths within this folder, at any depth, whose last name matches a glob pattern."""
+        found, parents = [], ""
+        while self._matches(f"{parents}*"):
+            paths = (entry.getPath().toString() for entry in self._matches(parents + pattern))
+            found += ["/".join(path.split("/")[-1 - parents.count("/") :]) for path in paths]
+            parents += "*/"
+        return sorted(found)
 
     def require_replaceable(self) -> None:
         """Raise `FileExistsError` if anything but an earlier output of Spark is at the path.
@@ -63,6 +77,40 @@ class SharedPath:
         return self._system.globStatus(self._new_path(self._path, pattern)) or ()
 
 
+class Note:
+    """A small JSON object that can be replaced while it is read, and survives a stop in mid-write.
+
+    It is written to two files in turn. The one with the higher number counts, if it is whole.
+    """
+
+    def __init__(self, spark: SparkSession, stem: str) -> None:
+        self._files = [SharedPath(spark, f"{stem}_{turn}.json") for turn in range(2)]
+
+    def read(self) -> dict | None:
+        """What was written last; None if nothing was."""
+        return self._latest()["content"]
+
+    def write(self, content: dict) -> None:
+        """Replace the content."""
+        number = self._latest()["number"] + 1
+        self._files[number % 2].write_text(json.dumps({"number": number, "content": content}))
+
+    def _latest(self) -> dict:
+        copies = [{"number": -1, "content": None}, *filter(None, map(_whole_json, self._files))]
+        return max(copies, key=lambda copy: copy["number"])
+
+
+def _whole_json(file: SharedPath) -> dict | None:
+    try:
+        return json.loads(file.read_text())
+    except json.JSONDecodeError:
+        return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in _TORN_FILE_ERRORS:
+            return None
+        raise
+
+
 class TemporaryFolder(SharedPath):
     """A new folder with a name of its own, which goes away at the latest with the application."""
 

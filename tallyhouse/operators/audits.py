@@ -71,7 +71,7 @@ def order_conflicts(raw: DataFrame) -> DataFrame:
     """The orders whose lines repeat, or disagree on date, customer, region or salesperson.
 
     Four distinct counts would shuffle five copies of every line. So the few such orders are found
-    first, by comparing least and greatest values, and only their lines are counted.
+    first, from hashes alone, and only their lines are then compared and counted exactly.
     """
     counted = {
         "date_count": "date",
@@ -79,25 +79,27 @@ def order_conflicts(raw: DataFrame) -> DataFrame:
         "region_count": "region",
         "salesperson_count": "salesperson",
     }
-    lines = raw.where(all_present("order_id"))
-    disagrees = F.greatest(*(F.min(column) != F.max(column) for column in counted.values()))
-    disagreeing = lines.groupBy("order_id").agg(disagrees.alias("disagrees")).where("disagrees")
-    conflicts = (
-        _distinct_rows(lines)
-        .where("copies > 1")
-        .unionByName(disagreeing, allowMissingColumns=True)
+    lines = cleaning.checked_sales(raw).where(all_present("order_id"))
+    hashes = [F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in counted.values()]
+    is_suspect = F.greatest(
+        F.max("count") > 1, *(F.min(name) != F.max(name) for name in counted.values())
+    )
+    suspects = (
+        lines.groupBy("order_id", F.xxhash64(*SALES_COLUMNS), *hashes)
+        .count()
         .groupBy("order_id")
-        .agg(sum_or_zero(F.col("copies") - 1).alias("repeated_lines"))
+        .agg(is_suspect.alias("is_suspect"))
+        .where("is_suspect")
     )
     return (
-        Lookup(conflicts, ["order_id"])
-        .attach(lines, "inner")
+        _distinct_rows(Lookup(suspects, ["order_id"]).attach(lines, "left_semi"))
         .groupBy("order_id")
         .agg(
-            F.count("*").alias("line_count"),
-            F.max("repeated_lines").alias("repeated_lines"),
+            F.sum("copies").alias("line_count"),
+            F.sum(F.col("copies") - 1).alias("repeated_lines"),
             *(F.count_distinct(column).alias(name) for name, column in counted.items()),
         )
+        .where((F.col("repeated_lines") > 0) | (F.greatest(*counted) > 1))
     )
 
 
@@ -114,10 +116,10 @@ def imputation_statistics(raw: DataFrame) -> DataFrame:
             F.count_if(F.isnull("product_name")).alias("missing_names"),
         )
     )
-    priced = fills.category_prices.attach(needs).withColumn(
+    priced = fills.learn().attach(needs, "median_price").withColumn(
         "fill_price", F.coalesce("median_price", F.lit(fills.overall_price))
     )
-    return fills.category_names.attach(priced)
+    return fills.learn().attach(priced, "fill_name")
 
 
 def repair_audit(raw: DataFrame) -> DataFrame:

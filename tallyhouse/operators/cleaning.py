@@ -17,79 +17,84 @@ the data that only the other columns need.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tallyhouse.functions.dates import month_key, parse_date
 from tallyhouse.functions.money import round_half_even
 from tallyhouse.operators.columns import all_present, nan_to_null
-from tallyhouse.operators.lookup import ValueLookup
+from tallyhouse.operators.lookup import Lookup, ValueLookup
 from tallyhouse.operators.order_statistics import ValueCounts
 from tallyhouse.schema import SALES_COLUMNS, require_columns
-from tallyhouse.session import run_together
 
 _CATEGORY = "product_category"
 
 
 class FillValues:
-    """What a sales history suggests for missing values. Each part is computed on first use.
+    """What a sales history suggests for missing values, learned in one scan on first use.
 
-    The values can be applied to other rows than they were learned from, such as a feed.
+    The values can be applied to other rows than they were learned from, such as a feed. Without
+    ``names`` the scan skips the product names, and none is filled.
     """
 
-    def __init__(self, history: DataFrame) -> None:
-        self._history = checked_sales(history)
+    def __init__(self, history: DataFrame, names: bool = True) -> None:
+        self._history, self._names = checked_sales(history), names
+        self._learned: ValueLookup | None = None
 
-    def compute_all(self) -> None:
-        """Compute the prices and the names now, side by side."""
-        parts = [lambda: self.overall_price, lambda: self.category_names]
-        run_together(self._history.sparkSession, parts)
+    def learn(self) -> ValueLookup:
+        """Each category's exact ``median_price`` and its most frequent name as ``fill_name``.
 
-    @cached_property
-    def category_prices(self) -> ValueLookup:
-        """The exact ``median_price`` of each category that has a price."""
-        return ValueLookup(self._learned("fill_prices", self._category_medians))
+        Ties between names go to the smallest. Only the first call does any work.
+        """
+        self._learned = self._learned or ValueLookup(self._table())
+        return self._learned
 
-    @cached_property
+    @property
     def overall_price(self) -> float | None:
         """The exact median of all prices after the categories have filled theirs."""
-        overall = self._learned("fill_overall_price", self._overall_median).first()
-        return overall.price if overall else None
-
-    @cached_property
-    def category_names(self) -> ValueLookup:
-        """The most frequent name of each category as ``fill_name``; ties go to the smallest."""
-        return ValueLookup(self._learned("fill_names", self._commonest_names))
+        return self.learn().any_value("overall_price")
+
+    def _table(self) -> DataFrame:
+        counts = ValueCounts.from_counts(self._counts())
+        if counts.small:
+            return _fills_in_one_task(counts.table)
+        medians = Lookup(counts.medians([_CATEGORY], "median_price"), [_CATEGORY])
+        price = F.coalesce("value", "median_price")
+        filled = counts.changed(lambda rows: medians.attach(rows).withColumn("value", price))
+        names = counts.table.groupBy(_CATEGORY).agg(_commonest_name())
+        overall_price = filled.medians([], "price").scalar()
+        return medians.attach(names).withColumn("overall_price", overall_price)
+
+    def _counts(self) -> DataFrame:
+        """Per category, each price ``value``'s ``weight`` and each ``name``'s ``uses``."""
+        rows = self._history.select(
+            _CATEGORY, F.col("unit_price").alias("value"), F.col("product_name").alias("name")
+        )
+        if not self._names:
+            prices = rows.groupBy(_CATEGORY, "value").agg(F.count("*").alias("weight"))
+            return prices.withColumns({"name": F.lit(None).cast("string"), "uses": F.lit(0)})
+        sets = [[_CATEGORY, "value"], [_CATEGORY, "name"]]
+        return rows.groupingSets(sets, *rows.columns).agg(
+            (F.count("*") * F.grouping("name")).alias("weight"),
+            (F.count("name") * F.grouping("value")).alias("uses"),
+        )
 
-    def _learned(self, name: str, learn: Callable[[], DataFrame]) -> DataFrame:
-        """The table that ``learn`` computes. A subclass may keep it under ``name``."""
-        return learn()
 
-    @cached_property
-    def _price_counts(self) -> ValueCounts:
-        return ValueCounts.of(self._history, [_CATEGORY], "unit_price")
+def _commonest_name() -> Column:
+    return F.min_by("name", F.struct(-F.col("uses"), "name")).alias("fill_name")
 
-    def _category_medians(self) -> DataFrame:
-        return self._price_counts.medians([_CATEGORY], "median_price")
 
-    def _overall_median(self) -> DataFrame:
-        filled = self._price_counts.changed(
-            lambda counts: _fill_from(self.category_prices, "median_price", counts, "value")
-        )
-        return filled.medians([], "price")
-
-    def _commonest_names(self) -> DataFrame:
-        return (
-            self._history.where(all_present(_CATEGORY, "product_name"))
-            .groupBy(_CATEGORY, "product_name")
-            .count()
-            .groupBy(_CATEGORY)
-            .agg(F.expr("min_by(product_name, struct(-count, product_name)) AS fill_name"))
-        )
+def _fills_in_one_task(counts: DataFrame) -> DataFrame:
+    """The fill values from few counts, by one query in which nothing is shuffled."""
+    median = F.percentile("value", 0.5, F.col("weight")).over(Window.partitionBy(_CATEGORY))
+    overall = F.percentile(F.coalesce("value", "median_price"), 0.5, F.col("weight"))
+    return (
+        counts.withColumn("median_price", F.when(all_present(_CATEGORY), median))
+        .withColumn("overall_price", overall.over(Window.partitionBy()))
+        .groupBy(_CATEGORY, "median_price", "overall_price")
+        .agg(_commonest_name())
+    )
 
 
 def checked_sales(raw: DataFrame) -> DataFrame:
@@ -99,7 +104,7 @@ def checked_sales(raw: DataFrame) -> DataFrame:
 
 def fill_category_prices(sales: DataFrame, fills: FillValues) -> DataFrame:
     """Give each missing price the median of its category."""
-    return _fill_from(fills.category_prices, "median_price", sales, "unit_price")
+    return _fill_from(fills, "median_price", sales, "unit_price")
 
 
 def fill_remaining_prices(sales: DataFrame, fills: FillValues) -> DataFrame:
@@ -109,11 +114,12 @@ def fill_remaining_prices(sales: DataFrame, fills: FillValues) -> DataFrame:
 
 def fill_product_names(sales: DataFrame, fills: FillValues) -> DataFrame:
     """Give each missing product name the most frequent one of its category."""
-    return _fill_from(fills.category_names, "fill_name", sales, "product_name")
+    return _fill_from(fills, "fill_name", sales, "product_name")
 
 
-def _fill_from(lookup: ValueLookup, source: str, rows: DataFrame, target: str) -> DataFrame:
-    return lookup.attach(rows).withColumn(target, F.coalesce(target, source)).drop(source)
+def _fill_from(fills: FillValues, source: str, rows: DataFrame, target: str) -> DataFrame:
+    attached = fills.learn().attach(rows, source)
+    return attached.withColumn(target, F.coalesce(target, source)).drop(source)
 
 
 def derive_revenue(sales: DataFrame) -> DataFrame:
@@ -139,9 +145,16 @@ def repair_amounts(sales: DataFrame, fills: FillValues) -> DataFrame:
 
 def add_calendar(sales: DataFrame) -> DataFrame:
     """Keep the dated rows, parse ``date`` if it is text, and add ``month`` and ``year_month``."""
-    if not isinstance(sales.schema["date"].dataType, DateType):
-        # As a filter the check runs once per row, whichever of the three columns a query uses.
-        sales = sales.where(F.isnotnull(parse_date("date")))
+    return _with_calendar(sales.where(_is_dated(sales)))
+
+
+def _is_dated(sales: DataFrame) -> Column:
+    """As a filter the check runs once per row, whichever of the three columns a query uses."""
+    is_parsed = isinstance(sales.schema["date"].dataType, DateType)
+    return F.isnotnull("date" if is_parsed else parse_date("date"))
+
+
+def _with_calendar(sales: DataFrame) -> DataFrame:
     month = month_key("date")
     return sales.withColumns({"date": F.try_to_date("date"), "month": month, "year_month": month})
 
@@ -153,22 +166,27 @@ def drop_missing_keys(sales: DataFrame) -> DataFrame:
 
 def dated_sales(raw: DataFrame) -> DataFrame:
     """The rows of `clean_sales` without the three columns that need fill values."""
-    kept = drop_missing_keys(require_columns(raw, SALES_COLUMNS))
-    return add_calendar(kept).drop("product_name", "unit_price", "revenue")
+    kept = _keyed_and_dated(require_columns(raw, SALES_COLUMNS))
+    return kept.drop("product_name", "unit_price", "revenue")
 
 
 def priced_sales(raw: DataFrame, fills: FillValues | None = None) -> DataFrame:
     """The rows of `clean_sales` without ``product_name``."""
-    return _all_but_names(raw, fills or FillValues(raw)).drop("product_name")
+    return _all_but_names(raw, fills or FillValues(raw, names=False)).drop("product_name")
 
 
 def clean_sales(raw: DataFrame, fills: FillValues | None = None) -> DataFrame:
     """Repair ``raw``, with fill values from ``raw`` itself unless others are given."""
     fills = fills or FillValues(raw)
-    fills.compute_all()
     return fill_product_names(_all_but_names(raw, fills), fills)
 
 
 def _all_but_names(raw: DataFrame, fills: FillValues) -> DataFrame:
     # With the fill values fixed, each row is repaired by itself, so the filter can come first.
-    return add_calendar(repair_amounts(drop_missing_keys(checked_sales(raw)), fills))
+    return repair_amounts(_keyed_and_dated(checked_sales(raw)), fills)
+
+
+def _keyed_and_dated(sales: DataFrame) -> DataFrame:
+    """`add_calendar` and `drop_missing_keys`, so that a bad date fails even on a row that goes."""
+    # Spark would test two filters in either order, but it keeps to that of a conditional.
+    return _with_calendar(sales.where(F.when(_is_dated(sales), all_present("order_id"))))

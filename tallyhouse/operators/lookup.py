@@ -10,10 +10,10 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from tallyhouse.operators.columns import columns_of_type
 from tallyhouse.settings import BROADCAST_BYTES, LITERAL_ENTRIES, SINGLE_TASK_ROWS
-from tallyhouse.workspace import materialize, materialize_and_measure
+from tallyhouse.workspace import materialize_and_measure
 
-# A key that is not among this many most frequent ones has under 0.01% of the rows.
-_HOT_KEYS = 10_000
+# Where frequent keys cannot be told from others, every key is split over this many tasks.
+_LANES = 64
 
 
 class Lookup:
@@ -37,55 +37,72 @@ class Lookup:
         if self.is_broadcast:
             joined = facts.join(F.broadcast(self.table), self._keys, how)
         elif facts.isStreaming:
-            # A stream's frequent keys cannot be counted ahead; its batch size bounds them instead.
-            joined = facts.join(self.table.hint("merge"), self._keys, how)
+            # A stream's frequent keys cannot be counted ahead.
+            joined = self._join_in_lanes(facts, how)
         else:
             joined = self._salted_join(facts, how)
         own = facts.columns
         return joined.select(*own, *(name for name in joined.columns if name not in own))
 
     def _salted_join(self, facts: DataFrame, how: str) -> DataFrame:
+        """Split each key with more rows than one task should have, however many such keys exist."""
         key_hash = F.xxhash64(*self._keys).alias("_key_hash")
-        hot_keys = materialize(
+        hot_keys = Lookup(
             facts.groupBy(key_hash)
             .agg(F.ceil(F.count("*") / SINGLE_TASK_ROWS.of(facts.sparkSession)).alias("_slices"))
-            .where(F.col("_slices") > 1)
-            .orderBy(F.desc("_slices"))
-            .limit(_HOT_KEYS)
+            .where(F.col("_slices") > 1),
+            ["_key_hash"],
         )
-        slices = F.coalesce("_slices", F.lit(1))
 
-        def salted(table: DataFrame, salt: Column) -> DataFrame:
-            marked = table.select("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-            return marked.select(*table.columns, salt.alias("_salt"))
+        def marked(table: DataFrame) -> DataFrame:
+            hashed = table.select("*", key_hash)
+            if hot_keys.is_broadcast:
+                return hot_keys.attach(hashed).drop("_key_hash")
+            return hot_keys._join_in_lanes(hashed, "left").drop("_key_hash")
 
+        slices = F.coalesce("_slices", F.lit(1))
         # The input partition splits even identical rows, and it is the same when a task is retried.
-        spread = salted(facts, F.pmod(F.spark_partition_id(), slices))
-        copies = salted(self.table, F.explode(F.sequence(F.lit(0), slices - 1)))
+        spread = marked(facts.withColumn("_salt", F.spark_partition_id()))
+        spread = spread.withColumn("_salt", F.col("_salt") % slices).drop("_slices")
+        copies = marked(self.table).withColumn("_salt", _each_below(slices)).drop("_slices")
         return spread.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
 
+    def _join_in_lanes(self, facts: DataFrame, how: str) -> DataFrame:
+        spread = facts.withColumn("_lane", F.spark_partition_id() % _LANES)
+        copies = self.table.withColumn("_lane", _each_below(F.lit(_LANES)))
+        return spread.join(copies.hint("merge"), [*self._keys, "_lane"], how).drop("_lane")
+
 
 class ValueLookup:
-    """A table of one key and one value, to be attached like a `Lookup`.
+    """A table of one key and some values, each of which can be attached like a `Lookup`.
 
     A handful of entries become a map literal. That needs no join at all, and costs nothing for a
     row or a query that does not use the value. A longer table is handed to a `Lookup`.
     """
 
     def __init__(self, table: DataFrame) -> None:
-        (self._key, key_type), (self._name, value_type) = table.dtypes
-        self._map_type = f"map<{key_type}, {value_type}>"
+        self._key, self._types = table.columns[0], dict(table.dtypes)
         most = LITERAL_ENTRIES.of(table.sparkSession)
-        self._entries = dict(table.take(most + 1))
-        self._joined = Lookup(table, [self._key]) if len(self._entries) > most else None
+        self._rows = table.take(most + 1)
+        bundled = table.select(self._key, F.struct("*").alias("_values"))
+        self._joined = Lookup(bundled, [self._key]) if len(self._rows) > most else None
 
-    def attach(self, facts: DataFrame) -> DataFrame:
-        """Add the value column, null where the key is null or unknown."""
+    def any_value(self, name: str) -> object:
+        """The value of a column that is the same in every row; None if there is no row."""
+        return self._rows[0][name] if self._rows else None
+
+    def attach(self, facts: DataFrame, name: str) -> DataFrame:
+        """Add the value column ``name``, null where the key is null or unknown."""
         if self._joined:
-            return self._joined.attach(facts)
-        keys, values = F.lit(list(self._entries)), F.lit(list(self._entries.values()))
-        literal = F.map_from_arrays(keys, values).cast(self._map_type)
-        return facts.withColumn(self._name, F.try_element_at(literal, self._key))
+            return self._joined.attach(facts).select(*facts.columns, f"_values.{name}")
+        entries = {row[0]: row[name] for row in self._rows if None not in (row[0], row[name])}
+        literal = F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
+        literal = literal.cast(f"map<{self._types[self._key]}, {self._types[name]}>")
+        return facts.withColumn(name, F.try_element_at(literal, self._key))
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
 
 def _row_bytes(table: DataFrame) -> Column:

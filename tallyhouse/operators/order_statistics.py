@@ -3,8 +3,8 @@
 Equal values are first counted together, which for prices usually leaves few rows. Spark's own
 ``percentile`` then serves. But it holds all distinct values of a group in the memory of one task,
 so a larger table of counts is added up on a coarse logarithmic grid instead. The grid has a
-bounded number of cells and shows which of them holds a wanted rank, and only the values of that
-cell are put in order.
+bounded number of cells and shows which of them holds a wanted rank. That cell is divided further
+while it has too many distinct values for one task, and only then are they put in order.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from tallyhouse.workspace import materialize_and_measure
 # A cell spans 0.4% of its values. Prices from a cent to a million fill at most 3,600 cells.
 _CELLS_PER_E_FOLD = 256
 
+# A crowded cell is divided into this many of equal width.
+_SUBCELLS = 1024
+
 
 @dataclass(frozen=True)
 class ValueCounts:
@@ -74,29 +77,54 @@ class ValueCounts:
 
         Ranks count from 0 in ascending order and are SQL expressions over ``total``.
         """
-        cell = f"floor(signum(value) * log1p(abs(value)) * {_CELLS_PER_E_FOLD}) AS cell"
-        on_grid = self._present(keys).selectExpr(*keys, "value", "weight", cell)
-
-        by_cell = Window.partitionBy(*keys).orderBy("cell")
-        whole = by_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        wanted_cells = (
-            on_grid.groupBy(*keys, "cell")
-            .agg(F.sum("weight").alias("size"))
-            .withColumns({"up_to": F.sum("size").over(by_cell), "total": F.sum("size").over(whole)})
-            .where(" OR ".join(f"{r} BETWEEN up_to - size AND up_to - 1" for r in ranks.values()))
+        grid = f"floor(signum(value) * log1p(abs(value)) * {_CELLS_PER_E_FOLD}) AS cell"
+        rows = self._present(keys).selectExpr(
+            *keys, "value", "weight", grid, "0L AS below", "bigint(NULL) AS total"
         )
-
-        by_value = Window.partitionBy(*keys, "cell").orderBy("value")
+        place = [*keys, "below", "cell"]
+        while True:
+            cells, found = materialize_and_measure(
+                _wanted_cells(rows, keys, ranks), most=F.max("values")
+            )
+            rows = rows.drop("total").join(cells.hint("shuffle_hash"), place)
+            if (found["most"] or 0) <= SINGLE_TASK_ROWS.of(rows.sparkSession):
+                break
+            share = "coalesce(try_divide(value - lowest, highest - lowest), 0)"
+            finer = (f"floor({share} * {_SUBCELLS}) AS cell", "up_to - size AS below")
+            rows = rows.selectExpr(*keys, "value", "weight", *finer, "total")
+
+        by_value = Window.partitionBy(*place).orderBy("value")
         picks = (
             F.expr(f"min(value) FILTER (WHERE up_to - size + in_cell > {rank}) AS {name}")
             for name, rank in ranks.items()
         )
         return (
-            on_grid.join(wanted_cells.hint("shuffle_hash"), [*keys, "cell"])
-            .withColumn("in_cell", F.sum("weight").over(by_value))
+            rows.withColumn("in_cell", F.sum("weight").over(by_value))
             .groupBy(*keys, "total")
             .agg(*picks)
         )
 
     def _present(self, keys: Sequence[str]) -> DataFrame:
         return self.table.where(all_present(*keys, "value"))
+
+
+def _wanted_cells(rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """The cells that hold one of the ranks. ``below`` counts the values under the divided range."""
+    by_cell = Window.partitionBy(*keys, "below").orderBy("cell")
+    whole = by_cell.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        rows.groupBy(*keys, "below", "total", "cell")
+        .agg(
+            F.sum("weight").alias("size"),
+            F.when(F.min("value") < F.max("value"), F.count("*")).alias("values"),
+            F.min("value").alias("lowest"),
+            F.max("value").alias("highest"),
+        )
+        .withColumns(
+            {
+                "up_to": F.col("below") + F.sum("size").over(by_cell),
+                "total": F.coalesce("total", F.sum("size").over(whole)),
+            }
+        )
+        .where(" OR ".join(f"{rank} BETWEEN up_to - size AND up_to - 1" for rank in ranks.values()))
+    )

@@ -1,34 +1,40 @@
 """Appending the feed to the stored fact table, in one run per month of receipt.
 
 A run appends the month's records that the table does not hold yet, and then enters its figures in
-``load_log``. The log is the mark of how far loading has come. A run that stops at any point is
-completed by the next one, which finds the rows that did arrive and adds the rest.
+``load_log``, with a digest of its deliveries as the mark of how far loading has come. A run that
+stops at any point is completed by the next one, which finds the rows that did arrive and adds the
+rest. The feed may hold all deliveries ever made or only the latest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import money_sum
 from tallyhouse.operators.cleaning import FillValues, clean_sales
 from tallyhouse.operators.feed import deliveries_by, received_from
 from tallyhouse.plans.fill_values import StoredFillValues
-from tallyhouse.sources.store import PART, TableStore
+from tallyhouse.sources.store import TableStore
+from tallyhouse.workspace import scratch_scope
 
 FACT_TABLE = "sales_facts"
 LOG_TABLE = "load_log"
 
+# How often each file has delivered each record, by month of receipt.
+_RECEIPTS = "load_receipts"
+
 # Each part of the fact table is named after its run's month. The history sorts before them all.
 _HISTORY = "0000-00"
 
 
 def update_fact_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> list[str]:
     """The whole job: start the table from ``raw`` if there is none, then `load_feed`."""
-    fills = StoredFillValues(raw, store, FACT_TABLE)
-    if not store.exists(FACT_TABLE):
-        start_fact_table(clean_sales(raw, fills), store)
-    return load_feed(feed, fills, store)
+    with scratch_scope(store.spark):
+        fills = StoredFillValues(raw, store, FACT_TABLE)
+        if not store.exists(FACT_TABLE):
+            start_fact_table(clean_sales(raw, fills), store)
+        return load_feed(feed, fills, store)
 
 
 def start_fact_table(sales: DataFrame, store: TableStore) -> None:
@@ -41,49 +47,60 @@ def start_fact_table(sales: DataFrame, store: TableStore) -> None:
 
 
 def load_feed(feed: DataFrame, fills: FillValues, store: TableStore) -> list[str]:
-    """Run, in order, every month that is new or has grown since its run. Returns those months."""
-    done = {}
-    if store.exists(LOG_TABLE):
-        done = dict(store.read(LOG_TABLE).select("run_month", "delivered_rows").collect())
-    due = [month for month, rows in deliveries_by(feed, "month").items() if done.get(month) != rows]
-    for month in due:
+    """Run and return, in order, every month with other deliveries than at its last run."""
+    done = store.marks(LOG_TABLE)
+    due = sorted(deliveries_by(feed, "month").items() - done.items())
+    for month, digest in due:
         load_month(feed, month, fills, store)
-    return due
+        store.set_marks(LOG_TABLE, {month: digest})
+    return [month for month, _ in due]
 
 
 def load_month(feed: DataFrame, month: str, fills: FillValues, store: TableStore) -> None:
     """One run: append the records received in ``month``, however early their date, and log it."""
     delivered = feed.where(received_from(month, months=1))
     # Copies of a record share their time of receipt, so no other month can hold one of these.
-    stored = store.read(FACT_TABLE, parts=_run_month() == month)
-    new = delivered.distinct().join(stored, "record_id", "left_anti")
+    new = delivered.distinct().join(_facts(store, month, month), "record_id", "left_anti")
     store.append(FACT_TABLE, clean_sales(new, fills), label=month)
-    store.write_part(LOG_TABLE, month, _log_entry(delivered, month, store))
+    store.write_part(_RECEIPTS, month, _receipts(delivered, month, store))
+    store.write_part(LOG_TABLE, month, _log_entry(store.read(_RECEIPTS, [month]), month, store))
 
 
 def load_log(store: TableStore) -> DataFrame:
     """One row per finished run."""
     if store.exists(LOG_TABLE):
         return store.read(LOG_TABLE)
-    return _log_entry(store.read(FACT_TABLE), _HISTORY, store).limit(0)
+    no_receipts = store.spark.createDataFrame([], "record_id long, copies long")
+    return _log_entry(no_receipts, _HISTORY, store).limit(0)
+
+
+def _facts(store: TableStore, first: str, last: str) -> DataFrame:
+    """The rows that the runs of these months have appended."""
+    parts = [part for part in store.parts(FACT_TABLE) if first <= part[: len(_HISTORY)] <= last]
+    return store.read(FACT_TABLE, parts)
 
 
-def _run_month() -> Column:
-    return F.substring(PART, 1, len(_HISTORY))
+def _receipts(delivered: DataFrame, month: str, store: TableStore) -> DataFrame:
+    """All of a month's deliveries so far. A file that is read again adds nothing."""
+    key = ["file", "record_id"]
+    located = delivered.withColumn("file", F.input_file_name())
+    receipts = located.groupBy(*key).agg(F.count("*").alias("copies"))
+    if store.exists(_RECEIPTS):
+        receipts = receipts.union(store.read(_RECEIPTS, [month]))
+    return receipts.groupBy(*key).agg(F.max("copies").alias("copies"))
 
 
-def _log_entry(delivered: DataFrame, month: str, store: TableStore) -> DataFrame:
-    """A run's figures, measured on the stored table, so a repeated run gives the same ones."""
-    loaded = store.read(FACT_TABLE, parts=_run_month() == month).select("year_month", "revenue")
+def _log_entry(receipts: DataFrame, month: str, store: TableStore) -> DataFrame:
+    """A run's figures, measured on the stored tables, so a repeated run gives the same ones."""
+    loaded = _facts(store, month, month).select("year_month", "revenue")
     # No column of the earlier parts is read; their rows are counted from the Parquet footers.
-    so_far = store.read(FACT_TABLE, parts=_run_month() <= month).groupBy().count()
+    so_far = _facts(store, _HISTORY, month).groupBy().count()
     return (
-        delivered.select("record_id")
-        .unionByName(loaded, allowMissingColumns=True)
+        receipts.unionByName(loaded, allowMissingColumns=True)
         .unionByName(so_far, allowMissingColumns=True)
         .agg(
             F.lit(month).alias("run_month"),
-            F.count("record_id").alias("delivered_rows"),
+            F.sum("copies").alias("delivered_rows"),
             F.count_distinct("record_id").alias("new_records"),
             F.count("year_month").alias("loaded_rows"),
             F.count_if(F.col("year_month") < month).alias("late_rows"),

@@ -18,8 +18,8 @@ from tallyhouse.operators.feed import deliveries_by, received_from
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.plans.fill_values import StoredFillValues
 from tallyhouse.sources.keyed_table import KeyedTable
-from tallyhouse.sources.store import PART, TableStore
-from tallyhouse.workspace import materialize_and_measure
+from tallyhouse.sources.store import TableStore
+from tallyhouse.workspace import materialize_and_measure, scratch_scope
 
 LEDGER = "sales_ledger"
 _LEDGER_COLUMNS = ("record_id", "order_id", "date", "customer_id", "revenue", "year_month")
@@ -44,25 +44,27 @@ def update_customer_table(raw: DataFrame, feed: DataFrame, store: TableStore) ->
 
     Returns those quarters, by their first months.
     """
-    fills, table = _ensure_ledger(raw, store), _customer_table(store)
-    if not table.exists():
-        start_customer_table(store)
-    quarters = _unmerged_quarters(feed, table)
-    for quarter, deliveries in quarters.items():
-        merge_customers(priced_sales(feed.where(received_from(quarter, months=3)), fills), store)
-        store.set_marks(table.name, {quarter: deliveries})
+    with scratch_scope(store.spark):
+        fills, table = _ensure_ledger(raw, store), _customer_table(store)
+        if not table.exists():
+            start_customer_table(store)
+        quarters = _unmerged_quarters(feed, table)
+        for quarter, digest in quarters.items():
+            merge_customers(priced_sales(feed.where(received_from(quarter, 3)), fills), store)
+            store.set_marks(table.name, {quarter: digest})
     return list(quarters)
 
 
 def update_month_table(raw: DataFrame, feed: DataFrame, store: TableStore) -> list[str]:
     """Like `update_customer_table`, but all quarters with news are merged as one batch."""
-    fills, table = _ensure_ledger(raw, store), _month_table(store)
-    if not table.exists():
-        start_month_table(store)
-    quarters = _unmerged_quarters(feed, table)
-    if quarters:
-        merge_months(priced_sales(feed.where(received_from(min(quarters))), fills), store)
-        store.set_marks(table.name, quarters)
+    with scratch_scope(store.spark):
+        fills, table = _ensure_ledger(raw, store), _month_table(store)
+        if not table.exists():
+            start_month_table(store)
+        quarters = _unmerged_quarters(feed, table)
+        if quarters:
+            merge_months(priced_sales(feed.where(received_from(min(quarters))), fills), store)
+            store.set_marks(table.name, quarters)
     return list(quarters)
 
 
@@ -74,20 +76,21 @@ def start_ledger(sales: DataFrame, store: TableStore) -> None:
 
 def start_customer_table(store: TableStore) -> None:
     """Write the lifetime values of the ledger's history, with every customer ``unchanged``."""
-    totals = summaries.summarize(_ledger(store, [_HISTORY]), ["customer_id"], _CUSTOMER_MEASURES)
-    _customer_table(store).create(_customer_rows(totals, F.lit("unchanged")))
+    history = store.read(LEDGER, [_HISTORY])
+    totals = summaries.summarize(history, ["customer_id"], _CUSTOMER_MEASURES)
+    _customer_table(store).upsert(_customer_rows(totals, F.lit("unchanged")))
 
 
 def start_month_table(store: TableStore) -> None:
     """Write the monthly summary of the ledger's history, with every month ``unchanged``."""
-    months = summaries.monthly_revenue(_ledger(store, [_HISTORY]))
+    months = summaries.monthly_revenue(store.read(LEDGER, [_HISTORY]))
     closed = months.select(
         "year_month",
         F.col("total_revenue").alias("revenue_before"),
         *months.columns[1:],
         F.lit("unchanged").alias("merge_status"),
     )
-    _month_table(store).create(closed, buckets=1)
+    _month_table(store).upsert(closed)
 
 
 def merge_customers(records: DataFrame, store: TableStore) -> None:
@@ -98,11 +101,11 @@ def merge_customers(records: DataFrame, store: TableStore) -> None:
     """
     _enter_in_ledger(records, store)
     table = _customer_table(store)
-    stored = table.read_for_update()
+    stored = table.read()
     all_parts = store.parts(LEDGER)
     merged_parts = store.marks(table.name).get(LEDGER, [_HISTORY])
-    new = _ledger(store, [part for part in all_parts if part not in merged_parts])
-    added = _added_totals(new, earlier=_ledger(store, merged_parts))
+    new = store.read(LEDGER, [part for part in all_parts if part not in merged_parts])
+    added = _added_totals(new, earlier=store.read(LEDGER, merged_parts))
 
     def combined(name: str) -> Column:
         return (added[name] + F.zeroifnull(stored[name])).alias(name)
@@ -127,7 +130,7 @@ def merge_months(records: DataFrame, store: TableStore) -> None:
     """
     is_touched = F.col("year_month").isin(_enter_in_ledger(records, store))
     table = _month_table(store)
-    stored = table.read_for_update()
+    stored = table.read()
     recounted = (
         summaries.monthly_revenue(store.read(LEDGER).where(is_touched))
         .join(stored.select("year_month", "revenue_before", "merge_status"), "year_month", "left")
@@ -151,10 +154,6 @@ def _month_table(store: TableStore) -> KeyedTable:
     return KeyedTable(store, "monthly_revenue_current", "year_month")
 
 
-def _ledger(store: TableStore, parts: list[str]) -> DataFrame:
-    return store.read(LEDGER, parts=F.col(PART).isin(parts))
-
-
 def _ensure_ledger(raw: DataFrame, store: TableStore) -> FillValues:
     """Start the ledger if there is none. Returns the history's fill values."""
     fills = StoredFillValues(raw, store, LEDGER)
@@ -163,11 +162,11 @@ def _ensure_ledger(raw: DataFrame, store: TableStore) -> FillValues:
     return fills
 
 
-def _unmerged_quarters(feed: DataFrame, table: KeyedTable) -> dict[str, int]:
-    """The quarters of receipt that are new or have grown since they were merged into the table."""
+def _unmerged_quarters(feed: DataFrame, table: KeyedTable) -> dict[str, str]:
+    """The digests of the quarters that hold other deliveries than were last merged."""
     merged = table.store.marks(table.name)
-    deliveries = deliveries_by(feed, "quarter")
-    return {quarter: rows for quarter, rows in deliveries.items() if merged.get(quarter) != rows}
+    digests = deliveries_by(feed, "quarter")
+    return {quarter: digest for quarter, digest in digests.items() if merged.get(quarter) != digest}
 
 
 def _enter_in_ledger(records: DataFrame, store: TableStore) -> list[str]:
@@ -176,7 +175,7 @@ def _enter_in_ledger(records: DataFrame, store: TableStore) -> list[str]:
         records.select(*_LEDGER_COLUMNS).distinct(), months=F.collect_set("year_month")
     )
     months = list(seen["months"])
-    entered = store.read(LEDGER, parts=F.col(PART) != _HISTORY)
+    entered = store.read(LEDGER, set(store.parts(LEDGER)) - {_HISTORY})
     new = batch.join(entered.where(F.col("year_month").isin(months)), "record_id", "left_anti")
     store.append(LEDGER, new, ["year_month"])
     return months

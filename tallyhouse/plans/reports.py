@@ -7,7 +7,7 @@ sees 0 where a figure could not be computed.
 from __future__ import annotations
 
 import functools
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +18,24 @@ from tallyhouse.operators import cohorts
 from tallyhouse.operators.ranking import by_revenue, numbered, top_rows
 from tallyhouse.operators.summaries import headline_figures, revenue_by_month
 from tallyhouse.operators.trends import add_revenue_share
-from tallyhouse.schema import PRODUCT_KEY
+from tallyhouse.schema import PRODUCT_KEY, REVENUE_COLUMNS
 from tallyhouse.sources.store import TableStore
 
 TOP_PRODUCT_COUNTS = range(5, 31)
 
+_COVERAGE_SQL = """
+    SELECT coalesce(sum(row_count), 0) AS row_count,
+           count(own.customer_id) AS customer_count,
+           count(known.customer_id) AS known_customers,
+           coalesce(sum(revenue), 0) AS revenue_total
+    FROM (
+        SELECT customer_id, count(*) AS row_count, sum({revenue}) AS revenue
+        FROM {table} GROUP BY customer_id
+    ) AS own
+    LEFT JOIN (SELECT DISTINCT customer_id FROM {known}) AS known
+        ON own.customer_id = known.customer_id
+"""
+
 
 def top_categories(categories: DataFrame, count: int = 8) -> DataFrame:
     """The best rows of the category summary by revenue."""
@@ -118,6 +131,51 @@ def retention_report(store: TableStore) -> DataFrame:
     )
 
 
+def headline_panels(store: TableStore) -> DataFrame:
+    """The main figure of every row of the chief reports, in one long table.
+
+    Its columns are ``panel``, ``label``, ``detail``, ``position`` and ``value``. That makes it easy
+    to keep what readers saw after each update, and to compare.
+    """
+
+    def panel(
+        name: str, rows: DataFrame, label: str, value: str, detail="''", position="position"
+    ) -> DataFrame:
+        return rows.selectExpr(name, label, detail, f"bigint({position})", f"double({value})")
+
+    figures = headline_figures(store.read("orders_clean"))
+    kpis = figures.unpivot([], figures.columns, "figure", "value")
+    rates = cohorts.matrix_cells(store.read("retention_rate"), "rate", "double")
+    products = top_products(store.read("product_performance"))
+    customers, staff = top_customers(store.read("clv")), store.read("salesperson_perf")
+    panels = [
+        panel("panel", overview_report(store), "label", "total_revenue"),
+        panel("'product'", products, "product_name", "total_revenue", detail="product_category"),
+        panel("'customer'", customers, "customer_id", "customer_lifetime_value"),
+        panel("'salesperson'", staff, "salesperson", "total_revenue", position="rank"),
+        panel(
+            "'retention'", rates, "cohort_month", "rate", detail="activity_month", position="NULL"
+        ),
+        panel("'kpi'", kpis, "figure", "value", position="NULL"),
+    ]
+    stacked = functools.reduce(DataFrame.union, panels)
+    return stacked.toDF("panel", "label", "detail", "position", "value")
+
+
+def customer_coverage(store: TableStore, tables: Mapping[str, str], known_in: str) -> DataFrame:
+    """Each table's rows, customers and revenue, and how many of those customers ``known_in`` has.
+
+    ``tables`` has the name of a table for each job that the report is to call ``written_by``.
+    """
+
+    def measure(job: str, name: str) -> DataFrame:
+        revenue = next(column for column in store.read(name).columns if column in REVENUE_COLUMNS)
+        statement = _COVERAGE_SQL.format(table=name, revenue=revenue, known=known_in)
+        return store.sql(statement).select(F.lit(job).alias("written_by"), "*")
+
+    return functools.reduce(DataFrame.union, (measure(*table) for table in tables.items()))
+
+
 def leaderboard_report(store: TableStore) -> DataFrame:
     """The salespeople by rank, with money as dollar labels."""
     return (

@@ -8,13 +8,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import from_cents, money_sum, sum_cents, sum_or_zero
+from tallyhouse.functions.money import from_cents, sum_cents, sum_or_zero
 from tallyhouse.operators.columns import all_present
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.schema import PRODUCT_KEY
 from tallyhouse.session import run_together
 from tallyhouse.sources.store import TableStore
-from tallyhouse.workspace import materialize_and_measure
+from tallyhouse.workspace import materialize, materialize_and_measure
 
 
 class Dimension(NamedTuple):
@@ -44,12 +44,15 @@ def build_star_schema(sales: DataFrame, store: TableStore) -> DataFrame:
     """Replace the six tables and return `check_star_schema` of them.
 
     Keys are unique within one build but not consecutive, which lets every task number its own
-    members. A fact row has a null key where it has no member. Each dimension takes a pass over its
-    own columns of ``sales``.
+    members. A fact row has a null key where it has no member. One pass over ``sales`` finds the
+    members of all dimensions, and a second writes the facts.
     """
+    columns = [name for dimension in DIMENSIONS for name in dimension.columns]
+    sets = [dimension.columns for dimension in DIMENSIONS]
+    all_members = materialize(sales.groupingSets(sets, *columns).count())
 
     def write_dimension(dimension: Dimension) -> Lookup:
-        members = sales.where(all_present(*dimension.columns)).select(*dimension.columns).distinct()
+        members = all_members.where(all_present(*dimension.columns)).select(*dimension.columns)
         keyed = members.select(F.monotonically_increasing_id().alias(dimension.key), "*")
         lookup = Lookup(keyed, dimension.columns)
         store.write(dimension.table, lookup.table)
@@ -67,18 +70,30 @@ def build_star_schema(sales: DataFrame, store: TableStore) -> DataFrame:
 def check_star_schema(store: TableStore) -> DataFrame:
     """Each stored table's rows, and the fact rows and revenue that link to it.
 
-    Raises `BrokenLinkError` unless every non-null fact key finds exactly one member.
+    Raises `BrokenLinkError` unless every non-null fact key finds exactly one member. The fact
+    table is read once.
     """
-    facts = store.read(FACT_TABLE)
-    report = facts.agg(
-        F.lit(FACT_TABLE).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.count("*").alias("linked_rows"),
-        money_sum("revenue").alias("linked_revenue"),
-        F.lit(False).alias("broken"),
+    # The facts are summed per key first, so a very frequent member is one row in the join.
+    keys = ", ".join(f"'{dimension.table}', {dimension.key}" for dimension in DIMENSIONS)
+    usage = (
+        store.read(FACT_TABLE)
+        .selectExpr(f"explode(map('{FACT_TABLE}', 0L, {keys})) AS (table_name, key)", "revenue")
+        .groupBy("table_name", "key")
+        .agg(F.count("*").alias("rows"), sum_cents("revenue").alias("cents"))
+        .where(all_present("key"))
+    )
+    is_fact_table = F.col("table_name") == FACT_TABLE
+    matches = F.when(is_fact_table, 1).otherwise(F.zeroifnull("matches"))
+    report = (
+        usage.join(_members(store), ["table_name", "key"], "full")
+        .groupBy("table_name")
+        .agg(
+            F.when(is_fact_table, sum_or_zero("rows")).otherwise(F.sum(matches)).alias("row_count"),
+            sum_or_zero(F.when(matches > 0, F.col("rows"))).alias("linked_rows"),
+            from_cents(sum_or_zero(F.when(matches > 0, F.col("cents")))).alias("linked_revenue"),
+            F.bool_or(F.isnotnull("rows") & (matches != 1)).alias("broken"),
+        )
     )
-    for dimension in DIMENSIONS:
-        report = report.unionByName(_links(facts, store.read(dimension.table), dimension))
     report, found = materialize_and_measure(
         report, broken=F.collect_list(F.when(F.col("broken"), F.col("table_name")))
     )
@@ -87,19 +102,12 @@ def check_star_schema(store: TableStore) -> DataFrame:
     return report.drop("broken")
 
 
-def _links(facts: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    # The facts are summed per key first, so a very frequent member is one row in the join.
-    usage = (
-        facts.where(all_present(dimension.key))
-        .groupBy(dimension.key)
-        .agg(F.count("*").alias("rows"), sum_cents("revenue").alias("cents"))
-    )
-    matches = members.groupBy(dimension.key).agg(F.count("*").alias("matches"))
-    linked = F.isnotnull("matches")
-    return usage.join(matches, dimension.key, "full").agg(
-        F.lit(dimension.table).alias("table_name"),
-        sum_or_zero("matches").alias("row_count"),
-        sum_or_zero(F.when(linked, F.col("rows"))).alias("linked_rows"),
-        from_cents(sum_or_zero(F.when(linked, F.col("cents")))).alias("linked_revenue"),
-        F.bool_or(F.isnotnull("rows") & (F.zeroifnull("matches") != 1)).alias("broken"),
+def _members(store: TableStore) -> DataFrame:
+    """How many members each key has. Even an empty table has a row, without a key."""
+    names = [FACT_TABLE, *(dimension.table for dimension in DIMENSIONS)]
+    members = store.spark.range(1).select(
+        F.explode(F.lit(names)).alias("table_name"), F.lit(None).cast("long").alias("key")
     )
+    for table, key, _ in DIMENSIONS:
+        members = members.union(store.read(table).select(F.lit(table), key))
+    return members.groupBy("table_name", "key").agg(F.count("key").alias("matches"))

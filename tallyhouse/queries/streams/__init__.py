@@ -55,6 +55,4 @@ def stream_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's value, orders and tenure in the feed."""
-    store = TableStore.temporary(spark)
-    totals.customer_value(_feed(spark, data_dir), store).catch_up()
-    return totals.customer_table(store).read()
+    return _final_table(totals.customer_value(_feed(spark, data_dir), TableStore.temporary(spark)))

@@ -3,9 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import clean_sales
-from tallyhouse.plans import history, loading, merges, refresh, star_schema
+from tallyhouse.plans import (
+    corrected,
+    history,
+    loading,
+    merges,
+    refresh,
+    reports,
+    star_schema,
+    upkeep,
+)
 from tallyhouse.queries.summaries import product_performance
 from tallyhouse.sources.inputs import read_input, read_sales
 from tallyhouse.sources.store import TableStore
@@ -64,3 +74,26 @@ def order_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     history.store_history(read_sales(spark, data_dir), store)
     history.apply_corrections(read_input(spark, data_dir, "order_corrections"), store)
     return history.read_history(store)
+
+
+def corrected_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored customer and month summaries after all corrections, beside their first totals."""
+    raw, store = read_sales(spark, data_dir), TableStore.temporary(spark)
+    corrected.correct_summaries(raw, read_input(spark, data_dir, "order_corrections"), store)
+    return corrected.correction_report(store)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take sales and corrections into the ten tables by quarter; returns the reports after each."""
+    raw, store = read_sales(spark, data_dir), TableStore.temporary(spark)
+    feed = read_input(spark, data_dir, "sales_feed")
+    corrections = read_input(spark, data_dir, "order_corrections")
+
+    def snapshot(quarter: str) -> DataFrame:
+        return reports.headline_panels(store).select(F.lit(quarter).alias("run_quarter"), "*")
+
+    for first_month in upkeep.quarterly_runs(raw, feed, corrections, store):
+        year, month = first_month.split("-")
+        quarter = f"{year}-Q{int(month) // 3 + 1}"
+        store.write_part("report_log", quarter, snapshot(quarter))
+    return store.read("report_log") if store.exists("report_log") else snapshot("").limit(0)

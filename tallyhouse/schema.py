@@ -44,6 +44,9 @@ LABEL_COLUMNS = ("product_category", "product_name", "region", "salesperson")
 ORDER_COLUMNS = ("order_id", "date", "customer_id", "region", "salesperson")
 LINE_COLUMNS = ("product_category", "product_name", "quantity", "unit_price", "revenue")
 
+# What the tables call their revenue.
+REVENUE_COLUMNS = ("revenue", "total_revenue", "customer_lifetime_value")
+
 SALES_FEED = StructType([*_schema(record_id=LongType(), received_at=TimestampNTZType()), *SALES])
 
 ORDER_CORRECTIONS = StructType(

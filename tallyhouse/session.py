@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextvars
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -52,5 +53,6 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     """
     # Each wrapper carries its own copy of the caller's job group and scheduler pool.
     wrapped = [inheritable_thread_target(spark)(job) for job in jobs]
+    contexts = [contextvars.copy_context() for _ in wrapped]
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        return list(pool.map(lambda job: job(), wrapped))
+        return list(pool.map(contextvars.Context.run, contexts, wrapped))

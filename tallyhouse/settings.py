@@ -27,5 +27,8 @@ LITERAL_ENTRIES = Limit("spark.tallyhouse.literalEntries", 500)
 # The most narrow rows that are left to one task: a table of counts, or one key's part of a join.
 SINGLE_TASK_ROWS = Limit("spark.tallyhouse.singleTaskRows", 250_000)
 
+# The rows in one bucket of a table that takes updates, which is what changing one key rewrites.
+BUCKET_ROWS = Limit("spark.tallyhouse.bucketRows", 100_000)
+
 # The most tasks that each fill a sketch which a single task then has to merge.
 SKETCH_TASKS = Limit("spark.tallyhouse.sketchTasks", 10_000)

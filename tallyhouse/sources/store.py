@@ -1,26 +1,25 @@
-"""A folder of named Parquet tables.
+"""A folder of named Parquet tables that stay readable while they are written.
 
-Table ``name`` is the plain Parquet folder ``<root>/<name>``, which any Parquet reader can open.
-Its schema is noted beside the data, so that it keeps its column order and types even when it is
-partitioned or empty. Every way of writing can be repeated after a stop without any cleanup.
-One job at a time may write to a table.
+A table consists of one or more labelled *parts*, and each part has two folders, ``version=0`` and
+``version=1``. A write fills the folder that is not in use and then switches to it in the table's
+note. So a failed write leaves the table as it was, a reader never meets half of one, and every
+write can simply be repeated after a stop. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
 import functools
-import json
 import logging
 import re
 import uuid
-from collections.abc import Collection, Mapping, Sequence
-from typing import Any
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tallyhouse.filesystem import SharedPath
+from tallyhouse.filesystem import Note, SharedPath
 from tallyhouse.operators.columns import stored_form
 from tallyhouse.session import run_together
 from tallyhouse.workspace import scratch_path
@@ -30,19 +29,30 @@ log = logging.getLogger(__name__)
 Marks = Mapping[str, Any]
 
 PART = "part"
+_VERSION = "version"
+_WHOLE = "all"
 
 _TABLE_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_]*")
 
-# A stop in mid-write leaves a note empty, so the marks are kept twice.
-_MARK_NOTES = ("marks", "marks_copy")
-
 
 class MissingTableError(LookupError):
-    """A table was asked for before a job wrote it."""
+    """A table or a store was asked for before a job wrote it."""
+
+
+class _State(NamedTuple):
+    """What a table's note says. ``versions`` has the folder in use for each part."""
+
+    schema: dict | None
+    versions: dict[str, int]
+    marks: Marks
 
 
 class TableStore:
-    """Reads and writes tables by name. The folder is created by the first write."""
+    """Reads and writes tables by name. The folder is created by the first write.
+
+    Every write takes ``marks``, in which a job notes its progress. They take effect if and only if
+    the rows do.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
@@ -59,35 +69,67 @@ class TableStore:
             raise ValueError(f"Not a table name: {name!r}")
         return f"{self.root}/{name}"
 
+    def names(self) -> list[str]:
+        """All tables, whichever job wrote them. Raises `MissingTableError` if there is no store."""
+        root = SharedPath(self.spark, self.root)
+        if not root.exists():
+            raise MissingTableError(f"No store at {self.root}. Run the refresh first.")
+        return [name for name in root.names() if _TABLE_NAME.fullmatch(name) and self.exists(name)]
+
     def exists(self, name: str) -> bool:
         """Whether the table has been written completely."""
-        return bool(self._note(name, "schema").read_text())
+        return self._state(name).schema is not None
 
-    def schema(self, name: str) -> StructType:
-        """The schema that the table was written with, column metadata included."""
-        note = self._note(name, "schema").read_text()
-        if not note:
-            raise MissingTableError(f"No table {name} in {self.root}. Run the refresh first.")
-        return StructType.fromJson(json.loads(note))
+    def parts(self, name: str) -> list[str]:
+        """The labels of a table's parts."""
+        return sorted(self._state(name).versions)
+
+    def folders(self, name: str) -> list[str]:
+        """The plain Parquet folders that hold the table now, for readers other than `read`."""
+        return [self._folder(name, *part) for part in self._state(name).versions.items()]
+
+    def marks(self, name: str) -> Marks:
+        """What the table's writer has noted about its progress."""
+        return self._state(name).marks
 
-    def read(self, name: str, parts: Column | None = None) -> DataFrame:
-        """The table as it is now. Raises `MissingTableError` if it is not there.
+    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """The table, or those of these parts that it has. Raises `MissingTableError` without it.
 
-        For a table that grows in parts, ``parts`` is a condition on their label, the column `PART`.
+        The result stays valid through the next write to the table, but not the one after.
         """
-        schema = self.schema(name)
-        table = self.spark.read.schema(schema).parquet(self.path(name))
-        if table.columns != schema.names:
-            table = table.select(*schema.names)
-        return (table if parts is None else table.where(parts)).drop(PART)
-
-    def write(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> int:
-        """Replace the table, whatever rows, columns and partitions it had. Returns its rows."""
-        SharedPath(self.spark, self.path(name)).require_replaceable()
+        state = self._state(name)
+        if state.schema is None:
+            raise MissingTableError(f"No table {name} in {self.root}. Run the refresh first.")
+        schema = StructType.fromJson(state.schema)
+        wanted = state.versions.keys() if parts is None else state.versions.keys() & set(parts)
+        folders = [self._folder(name, part, state.versions[part]) for part in sorted(wanted)]
+        reader = self.spark.read.schema(schema).option("basePath", self.path(name))
+        return reader.parquet(*folders).select(*(f"`{column}`" for column in schema.names))
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run a Spark SQL query in which the store's tables go by their names."""
+        words = set(re.findall(r"\w+", statement.lower()))
+        used = [name for name in self.names() if name.lower() in words]
+        try:
+            for name in used:
+                self.read(name).createOrReplaceTempView(name)
+            return self.spark.sql(statement)
+        finally:
+            for name in used:
+                self.spark.catalog.dropTempView(name)
+
+    def write(
+        self,
+        name: str,
+        table: DataFrame,
+        partition_by: Sequence[str] = (),
+        marks: Marks | None = None,
+    ) -> int:
+        """Replace the table, whatever rows, columns, parts and marks it had. Returns its rows."""
         written = Observation()
-        rows = gathered(table, partition_by).observe(written, F.count("*").alias("rows"))
-        _writer(rows, partition_by).parquet(self.path(name))
-        self._note(name, "schema").write_text(table.schema.json())
+        rows = _gathered(table, partition_by).observe(written, F.count("*").alias("rows"))
+        versions = self._write_beside(name, _WHOLE, rows, partition_by)
+        self._switch(name, _State(table.schema.jsonValue(), versions, marks or {}))
         log.info("Wrote %d rows to %s", written.get["rows"], self.path(name))
         return written.get["rows"]
 
@@ -106,93 +148,87 @@ class TableStore:
         return dict(zip(tables, run_together(self.spark, jobs)))
 
     def write_part(
-        self, name: str, part: str | int, rows: DataFrame, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        part: str | int,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        marks: Marks | None = None,
     ) -> None:
-        """Add rows to a table that grows in parts. Writing a part again replaces only that part."""
-        folder = f"{self.path(name)}/{PART}={part}"
-        _writer(gathered(rows, partition_by), partition_by).parquet(folder)
-        if not self.exists(name):
-            schema = StructType([*rows.schema, StructField(PART, StringType())])
-            self._note(name, "schema").write_text(schema.json())
-        log.info("Wrote %s", folder)
+        """Add a part to a table. Writing a part again replaces only that part."""
+        versions = self._write_beside(name, str(part), _gathered(rows, partition_by), partition_by)
+        self._amend(name, rows.schema, versions, (), marks)
 
     def append(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "added"
     ) -> None:
-        """Add rows as a new part, so that leftovers of a stopped write are never taken in."""
+        """Add rows as a new part whose label begins with ``label``."""
         self.write_part(name, f"{label}-{uuid.uuid4().hex}", rows, partition_by)
 
-    def parts(self, name: str) -> list[str]:
-        """The labels of a table's parts."""
-        folders = SharedPath(self.spark, self.path(name)).names(f"{PART}=*")
-        return [folder.removeprefix(f"{PART}=") for folder in folders]
-
-    def replace_partitions(
-        self,
-        name: str,
-        column: str,
-        values: Collection[str | int],
-        rows: DataFrame,
-        marks: Marks | None = None,
+    def replace_parts(
+        self, name: str, old: Collection[str], rows: DataFrame, marks: Marks | None = None
     ) -> None:
-        """Make ``rows`` the whole content of the partitions with these ``values``.
+        """In one step, take out the ``old`` parts and write each of ``rows`` to its `PART`.
 
-        The rows may be derived from `read_for_update`, and are written as they are split. They are
-        staged in full before the table is touched, so a replacement that is stopped halfway can be
-        finished from the staged copy. The ``marks`` take effect if and only if the rows do.
+        The rows may be derived from the table itself. Labels must be fit for a folder's name.
         """
+        in_use = self._state(name).versions
+        version = F.col(PART).isin([part for part in in_use if in_use[part] == 0]).cast("int")
         filled = Observation()
-        staged = rows.observe(filled, F.collect_set(column).alias("values"))
-        _writer(staged, [column]).parquet(self._staging_path(name))
-        emptied = sorted(set(values) - set(filled.get["values"]))
-        pending = {"column": column, "emptied": emptied, "marks": marks or {}}
-        self._note(name, "pending").write_text(json.dumps(pending))
-        self._finish_replacement(name)
-
-    def read_for_update(self, name: str) -> DataFrame:
-        """`read` for the table's writer, after finishing any replacement that was stopped."""
-        self._finish_replacement(name)
-        return self.read(name)
-
-    def marks(self, name: str) -> Marks:
-        """What the table's writer has noted about its progress. A `write` clears it."""
-        notes = (self._note(name, copy).read_text() for copy in _MARK_NOTES)
-        return json.loads(next(filter(None, notes), "{}"))
+        placed = _gathered(rows, [PART]).observe(filled, F.collect_set(PART).alias("parts"))
+        self._require_own_folder(name)
+        writer = _writer(placed.withColumn(_VERSION, version), [PART, _VERSION], "dynamic")
+        writer.parquet(self.path(name))
+        versions = {part: int(in_use.get(part) == 0) for part in filled.get["parts"]}
+        self._amend(name, rows.drop(PART).schema, versions, old, marks)
 
     def set_marks(self, name: str, marks: Marks) -> None:
         """Add to the table's `marks`."""
-        text = json.dumps({**self.marks(name), **marks})
-        for copy in _MARK_NOTES:
-            self._note(name, copy).write_text(text)
-
-    def _finish_replacement(self, name: str) -> None:
-        note = self._note(name, "pending").read_text()
-        if not note:
-            return
-        pending, path = json.loads(note), self.path(name)
-        column = pending["column"]
-        staged = self.spark.read.schema(self.schema(name)).parquet(self._staging_path(name))
-        _writer(staged, [column], overwrite="dynamic").parquet(path)
-        for value in pending["emptied"]:
-            _writer(staged.drop(column).limit(0)).parquet(f"{path}/{column}={value}")
-        self.set_marks(name, pending["marks"])
-        self._note(name, "pending").write_text("")
-        log.info("Replaced the changed partitions of %s", path)
-
-    def _note(self, name: str, kind: str) -> SharedPath:
-        return SharedPath(self.spark, f"{self.path(name)}/_{kind}.json")
-
-    def _staging_path(self, name: str) -> str:
-        return f"{self.path(name)}.staged"
-
-
-def gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        state = self._state(name)
+        self._switch(name, state._replace(marks={**state.marks, **marks}))
+
+    def _write_beside(
+        self, name: str, part: str, rows: DataFrame, partition_by: Sequence[str]
+    ) -> dict[str, int]:
+        self._require_own_folder(name)
+        version = int(self._state(name).versions.get(part) == 0)
+        _writer(rows, partition_by, "static").parquet(self._folder(name, part, version))
+        return {part: version}
+
+    def _amend(
+        self,
+        name: str,
+        schema: StructType,
+        added: dict[str, int],
+        removed: Collection[str],
+        marks: Marks | None,
+    ) -> None:
+        state = self._state(name)
+        kept = {part: state.versions[part] for part in state.versions.keys() - set(removed)}
+        all_marks = {**state.marks, **(marks or {})}
+        self._switch(name, _State(schema.jsonValue(), kept | added, all_marks))
+        log.info("Wrote %d parts of %s", len(added), self.path(name))
+
+    def _require_own_folder(self, name: str) -> None:
+        if not self.exists(name):
+            SharedPath(self.spark, self.path(name)).require_replaceable()
+
+    def _state(self, name: str) -> _State:
+        noted = Note(self.spark, f"{self.path(name)}/_state").read()
+        return _State(**noted) if noted else _State(None, {}, {})
+
+    def _switch(self, name: str, state: _State) -> None:
+        Note(self.spark, f"{self.path(name)}/_state").write(state._asdict())
+
+    def _folder(self, name: str, part: str, version: int) -> str:
+        return f"{self.path(name)}/{PART}={part}/{_VERSION}={version}"
+
+
+def _gathered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Arrange rows so that each partition gets files of a good size, however large it is."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def _writer(
-    rows: DataFrame, partition_by: Sequence[str] = (), overwrite: str = "static"
-) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite: str) -> DataFrameWriter:
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
     return writer.partitionBy(*partition_by)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.audits import check_prices
@@ -20,14 +20,20 @@ ALERT_TABLE = "price_alerts"
 
 
 def clean_ingest(feed: DataFrame, fills: FillValues, store: TableStore) -> StreamJob:
-    """Append each record once: cleaned, or to the quarantine if it has no order or no date."""
-    fills.compute_all()
+    """Append each record once: cleaned, or to the quarantine if it has no order or no date.
+
+    The stream keeps no state. Copies of a record share their time of receipt, so a batch is
+    compared only with the stored records of its own days of receipt.
+    """
+    fills.learn()
 
     def write_batch(records: DataFrame, number: int) -> None:
-        store.write_part(QUARANTINE_TABLE, number, records.where(~all_present("order_id", "date")))
-        store.write_part(CLEAN_TABLE, number, clean_records(records, fills))
+        (days,) = records.agg(F.collect_set(_day_of_receipt())).first()
+        keyless = records.where(~all_present("order_id", "date"))
+        _append_unseen(keyless, days, store, QUARANTINE_TABLE, str(number))
+        _append_unseen(clean_records(records, fills), days, store, CLEAN_TABLE, str(number))
 
-    return StreamJob(CLEAN_TABLE, store, first_arrivals(feed, ["record_id"]), "append", write_batch)
+    return StreamJob(CLEAN_TABLE, store, feed, "append", write_batch, lambda rows: rows.distinct())
 
 
 def price_alerts(feed: DataFrame, catalog: DataFrame, store: TableStore) -> StreamJob:
@@ -41,3 +47,20 @@ def price_alerts(feed: DataFrame, catalog: DataFrame, store: TableStore) -> Stre
 
     stream = first_arrivals(alerts, ["record_id"])
     return StreamJob(ALERT_TABLE, store, stream, "append", write_batch)
+
+
+def _day_of_receipt() -> Column:
+    return F.unix_date(F.col("received_at").cast("date"))
+
+
+def _append_unseen(
+    rows: DataFrame, days: list[int], store: TableStore, name: str, part: str
+) -> None:
+    """Write the records that no other part has. The table's marks list each part's days."""
+    overlapping = [
+        other for other, own in store.marks(name).items() if other != part and set(own) & set(days)
+    ]
+    if overlapping:
+        stored = store.read(name, overlapping).where(_day_of_receipt().isin(days))
+        rows = rows.join(stored, "record_id", "left_anti")
+    store.write_part(name, part, rows, marks={part: days})

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,12 @@ from tallyhouse.streaming.runner import DEFAULT_FILES_PER_BATCH, StreamJob, file
 
 ACCEPTED_TABLE = "landed_sales"
 QUARANTINE_TABLE = "landed_quarantine"
+HIDDEN_TABLE = "landed_hidden"
+
+# The hidden names that writers of files leave as markers, checksums and work in progress.
+_BOOKKEEPING = re.compile(r"(^|/)(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc)(/|$)")
+
+log = logging.getLogger(__name__)
 
 
 def csv_ingest(
@@ -20,6 +29,8 @@ def csv_ingest(
     """Load each file under ``folder`` once, by its own header, and set its bad lines aside.
 
     A file must be complete when it appears. Its ``file_name`` is its path within the folder.
+    Spark cannot read a file or folder whose name begins with ``_`` or ``.``. Those are logged and
+    listed in `HIDDEN_TABLE` at the start and after each batch, and are loaded once renamed.
     """
     text = file_reader(store.spark, files_per_batch).text(folder, recursiveFileLookup=True)
     lines = csv_lines.locate_lines(text, _path_within(store.spark, folder))
@@ -30,17 +41,29 @@ def csv_ingest(
     def write_batch(parsed: DataFrame, number: int) -> None:
         store.write_part(QUARANTINE_TABLE, number, csv_lines.rejected_lines(parsed))
         store.write_part(ACCEPTED_TABLE, number, csv_lines.accepted_rows(parsed))
+        report_hidden()
 
-    return StreamJob(ACCEPTED_TABLE, store, lines, "append", write_batch, prepare=parse)
+    def report_hidden() -> None:
+        names = SharedPath(store.spark, folder).find("{_,.}*")
+        hidden = [name for name in names if not _BOOKKEEPING.search(name)]
+        if hidden:
+            log.warning("Not loaded from %s until renamed: %s", folder, ", ".join(hidden))
+        listed = F.explode(F.lit(hidden).cast("array<string>")).alias("file_name")
+        store.write(HIDDEN_TABLE, store.spark.range(1, numPartitions=1).select(listed))
 
+    return StreamJob(ACCEPTED_TABLE, store, lines, "append", write_batch, parse, report_hidden)
 
-def landed_files(store: TableStore) -> DataFrame:
-    """For each loaded file, its accepted and rejected lines, its orders and its range of dates."""
+
+def landed_files(store: TableStore, by: Column | str = "file_name") -> DataFrame:
+    """For each loaded file, its accepted and rejected lines, its orders and its range of dates.
+
+    ``by`` can be an expression of ``file_name``, to report on each branch's folder, for instance.
+    """
     rejected = store.read(QUARANTINE_TABLE).select("file_name", "reason")
     return (
         store.read(ACCEPTED_TABLE)
         .unionByName(rejected, allowMissingColumns=True)
-        .groupBy("file_name")
+        .groupBy(by)
         .agg(
             F.count_if(F.isnull("reason")).alias("accepted_lines"),
             F.count("reason").alias("rejected_lines"),

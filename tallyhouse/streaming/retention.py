@@ -6,46 +6,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import dated_sales
-from tallyhouse.operators.cohorts import add_retention, cohort_activity
+from tallyhouse.operators.cohorts import add_retention
 from tallyhouse.operators.lifecycle import customer_sales
-from tallyhouse.operators.lookup import Lookup
-from tallyhouse.sources.store import PART, TableStore
+from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.runner import StreamJob, first_arrivals
 
 RETENTION_TABLE = "live_retention"
-_VISITS_TABLE = "live_retention_visits"
-_CHANGES_TABLE = "live_retention_changes"
+_CELL = ("cohort_month", "activity_month")
 
 
 def cohort_retention(feed: DataFrame, store: TableStore) -> StreamJob:
     """Keep the active customers and retention rate of every cohort and month.
 
-    The stream passes on each month of a customer once. A batch takes the customers concerned out
-    of the cells they were in and puts them into the cells they belong in now, which moves them
-    whole if their cohort has changed. The table is the sum of the changes of all batches.
+    The stream's state has each customer's months. A batch brings, for its own customers only, all
+    their months and which of them are new. It takes those customers out of the cells they were in
+    and puts them into the cells they belong in now, which moves them whole if their cohort has
+    changed. The table notes the batch together with the sums, so none is added twice.
     """
 
-    def write_batch(new: DataFrame, number: int) -> None:
-        store.write_part(_VISITS_TABLE, number, new)
-        customers = Lookup(new.select("customer_id").distinct(), ["customer_id"])
-        known = store.read(_VISITS_TABLE, parts=F.col(PART) != str(number))
-        earlier = customers.attach(known, "left_semi")
-        store.write_part(_CHANGES_TABLE, number, _cell_changes(earlier, new))
-        store.write(RETENTION_TABLE, add_retention(_net(store.read(_CHANGES_TABLE))))
+    def write_batch(customers: DataFrame, number: int) -> None:
+        if store.marks(RETENTION_TABLE).get("batch") == number:
+            return
+        cells = _cell_changes(customers)
+        if number:
+            cells = cells.union(store.read(RETENTION_TABLE).select(*cells.columns))
+        summed = cells.groupBy(*_CELL).agg(F.sum("active_customers").alias("active_customers"))
+        table = add_retention(summed.where(F.col("active_customers") != 0))
+        # Batch 0 builds on nothing, so it needs no mark against being repeated.
+        store.write(RETENTION_TABLE, table, marks={"batch": number or None})
 
     visits = customer_sales(dated_sales(feed)).select("customer_id", "year_month")
-    stream = first_arrivals(visits, visits.columns)
-    return StreamJob(RETENTION_TABLE, store, stream, "append", write_batch)
+    all_months = visits.groupBy("customer_id").agg(F.collect_set("year_month").alias("months"))
+    new_months = first_arrivals(visits, visits.columns)
+    stream = all_months.unionByName(new_months, allowMissingColumns=True)
+    return StreamJob(RETENTION_TABLE, store, stream, "update", write_batch)
 
 
-def _cell_changes(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    left = cohort_activity(earlier).withColumn("active_customers", -F.col("active_customers"))
-    return _net(cohort_activity(earlier.unionByName(new)).unionByName(left))
-
-
-def _net(changes: DataFrame) -> DataFrame:
-    return (
-        changes.groupBy("cohort_month", "activity_month")
-        .agg(F.sum("active_customers").alias("active_customers"))
-        .where(F.col("active_customers") != 0)
+def _cell_changes(customers: DataFrame) -> DataFrame:
+    months = customers.groupBy("customer_id").agg(
+        F.flatten(F.collect_list("months")).alias("now"), F.collect_list("year_month").alias("new")
+    )
+    sides = months.selectExpr("stack(2, now, 1L, array_except(now, new), -1L) AS (months, sign)")
+    return sides.select(F.array_min("months"), F.explode("months"), "sign").toDF(
+        *_CELL, "active_customers"
     )

@@ -40,6 +40,7 @@ class StreamJob:
     After a stop, Spark replays the unfinished batch with the same rows and number. Every
     ``write_batch`` gives the same tables when it is repeated, so no record is lost or doubled.
     ``prepare`` does first what a stream cannot do but a batch can, such as ranking.
+    ``on_start`` runs each time the job is started, whether or not a batch follows.
     """
 
     name: str
@@ -48,6 +49,7 @@ class StreamJob:
     output_mode: str
     write_batch: Callable[[DataFrame, int], None]
     prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch
+    on_start: Callable[[], None] = lambda: None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Resume from the job's checkpoint.
@@ -55,6 +57,7 @@ class StreamJob:
         With an ``interval`` such as ``"1 minute"`` it keeps running. Without one it ends when the
         input that is there now has been processed.
         """
+        self.on_start()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.stream.writeStream.outputMode(self.output_mode)

@@ -13,11 +13,12 @@ from tallyhouse.operators.audits import FAULT_LIMIT_PCT, within_fault_limit
 from tallyhouse.operators.columns import all_present, nan_to_null
 from tallyhouse.operators.feed import billed_records
 from tallyhouse.operators.summaries import MEASURES, lifetime_value_columns, rank_salespeople
-from tallyhouse.sources.keyed_table import StreamedTable
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.runner import StreamJob, first_arrivals
 
 MONTHLY_TABLE = "live_monthly_revenue"
+CUSTOMER_TABLE = "live_customer_value"
 LEADERBOARD_TABLE = "live_leaderboard"
 QUALITY_TABLE = "feed_quality"
 
@@ -68,16 +69,11 @@ def leaderboard(feed: DataFrame, store: TableStore) -> StreamJob:
     return replace(_replacing_job(LEADERBOARD_TABLE, store, people), prepare=rank_salespeople)
 
 
-def customer_table(store: TableStore) -> StreamedTable:
-    """The table that `customer_value` keeps."""
-    return StreamedTable(store, "live_customer_value", "customer_id")
-
-
 def customer_value(feed: DataFrame, store: TableStore) -> StreamJob:
     """Keep every customer's lifetime value. A batch upserts only the customers that it changed."""
-    table = customer_table(store)
+    table = KeyedTable(store, CUSTOMER_TABLE, "customer_id")
     customers = lifetime_value_columns(totals_by(feed, "customer_id", _ORDERS))
-    return StreamJob(table.name, store, customers, "update", table.apply)
+    return StreamJob(table.name, store, customers, "update", lambda rows, _: table.upsert(rows))
 
 
 def quality_monitor(

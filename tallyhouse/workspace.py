@@ -54,7 +54,7 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
 
 @contextlib.contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables that this thread makes in the block as soon as the block ends.
+    """Free the scratch tables that are made in the block as soon as the block ends.
 
     This keeps a long-running application, such as a stream, from filling the shared folder.
     """

@@ -6,14 +6,18 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallyhouse import workspace
+from tallyhouse.filesystem import Note
 from tallyhouse.schema import SchemaError
+from tallyhouse.settings import BUCKET_ROWS
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.inputs import input_path, read_sales
-from tallyhouse.sources.keyed_table import KeyedTable, StreamedTable
+from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.store import PART, MissingTableError, TableStore
 from tests.comparison import assert_rows
 from tests.samples import table
@@ -57,41 +61,69 @@ def test_writing_a_part_again_replaces_only_that_part(spark, store):
     for part, row in ((0, ("a", 1)), (1, ("b", 2)), (1, ("b", 3))):
         store.write_part("pairs", part, table(spark, [row], PAIRS))
     assert_rows(store.read("pairs"), [("a", 1), ("b", 3)])
-    assert_rows(store.read("pairs", parts=F.col(PART) == "0"), [("a", 1)])
-
-
-def test_a_stopped_replacement_is_finished_from_its_staged_copy(spark, store):
-    store.write("pairs", table(spark, [("a", 1), ("b", 2), ("c", 3)], PAIRS), ["key"])
-    doubled = store.read_for_update("pairs").where("key = 'a'").selectExpr("key", "n * 2 AS n")
-    with stop_at(TableStore, "_finish_replacement"):
-        store.replace_partitions("pairs", "key", ["a", "b"], doubled)
-    # A stop in the middle of a commit can leave a partition without its files.
-    for file in Path(store.path("pairs"), "key=a").glob("*.parquet"):
-        file.unlink()
-    assert_rows(store.read_for_update("pairs"), [("a", 2), ("c", 3)])
-
-
-def test_an_upsert_rewrites_only_its_own_buckets(spark, store):
-    rows = {f"k{number}": number for number in range(100)}
-    keyed = KeyedTable(store, "pairs", "key")
-    keyed.create(table(spark, rows.items(), PAIRS), buckets=8)
-    files_before = set(keyed.read().inputFiles())
-    changes = {"k7": -1, "new": -2}
-    for batch in (changes, changes, {}):
-        keyed.upsert(table(spark, batch.items(), PAIRS))
-    assert_rows(keyed.read(), (rows | changes).items())
-    assert len(files_before & set(keyed.read().inputFiles())) >= 6
-
-
-def test_small_batches_show_at_once_but_rewrite_nothing_until_they_add_up(spark, store):
-    streamed, rows, versions = StreamedTable(store, "pairs", "key"), {}, []
-    start, large = ({f"k{number}": size for number in range(size)} for size in (100, 8))
-    for number, changes in enumerate([start, {"k7": -1, "new": -1}, {"k7": -2}, large, {"k7": -3}]):
-        streamed.apply(table(spark, changes.items(), PAIRS), number)
+    assert_rows(store.read("pairs", parts=["0"]), [("a", 1)])
+
+
+def test_a_failed_write_leaves_the_table_and_its_marks_as_they_were(spark, store):
+    store.write("pairs", table(spark, [("a", 1)], PAIRS), marks={"run": 1})
+    reader = store.read("pairs")
+    failing = reader.withColumn("n", F.raise_error("failed on purpose").cast("long"))
+    with pytest.raises(Exception, match="failed on purpose"):
+        store.write("pairs", failing, marks={"run": 2})
+    with stop_at(Note, "write"):
+        store.write("pairs", table(spark, [("b", 2)], PAIRS), marks={"run": 2})
+    assert (store.read("pairs").collect(), store.marks("pairs")) == ([("a", 1)], {"run": 1})
+
+    store.write("pairs", reader.withColumn("n", reader.n + 1))
+    assert (reader.collect(), store.read("pairs").collect()) == ([("a", 1)], [("a", 2)])
+    assert pq.read_table(*store.folders("pairs"), partitioning=None)["n"].to_pylist() == [2]
+
+
+def test_a_note_that_was_cut_off_does_not_count(spark, tmp_path):
+    note = Note(spark, str(tmp_path / "note"))
+    for run in range(3):
+        note.write({"run": run})
+    newest = tmp_path / "note_0.json"
+    newest.write_text(newest.read_text()[:-3])
+    assert note.read() == {"run": 1}
+    note.write({"run": 3})
+    assert note.read() == {"run": 3}
+
+
+def test_parts_are_replaced_and_emptied_in_one_step(spark, store):
+    rows = table(spark, [("a", 1), ("b", 2), ("c", 3)], PAIRS)
+    store.replace_parts("pairs", [], rows.withColumn(PART, F.col("key")))
+    for _ in range(3):
+        doubled = store.read("pairs", ["a"]).selectExpr("key", "n * 2 AS n", f"key AS {PART}")
+        with stop_at(Note, "write"):
+            store.replace_parts("pairs", ["a", "b"], doubled)
+        store.replace_parts("pairs", ["a", "b"], doubled)
+    assert_rows(store.read("pairs"), [("a", 8), ("c", 3)])
+
+
+def test_an_upsert_shows_at_once_and_rewrites_only_buckets_that_follow_the_size(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(BUCKET_ROWS.key, "20")
+    store, rows, files = TableStore(session, str(tmp_path)), {}, []
+    many = {f"k{number}": number for number in range(199)}
+    for changes in ({"k0": -1}, many, {"k7": -1}, {"k7": -1, "new": -2}, {}):
+        KeyedTable(store, "pairs", "key").upsert(table(session, changes.items(), PAIRS))
         rows |= changes
-        assert_rows(streamed.read(), rows.items())
-        versions.append(set(store.read("pairs").inputFiles()))
-    assert versions[0] == versions[1] == versions[2] != versions[3] == versions[4]
+        assert_rows(store.read("pairs"), rows.items())
+        files.append(set(store.read("pairs").inputFiles()))
+    assert [len(written) for written in (files[0], files[1], files[2] - files[1])] == [1, 10, 1]
+
+
+def test_sql_reads_any_table_by_name_and_names_what_is_missing(spark, store):
+    with pytest.raises(MissingTableError, match=store.root):
+        store.sql("SELECT 1")
+    store.write_part("appended", 0, table(spark, [("a", 1), ("b", 2)], PAIRS))
+    KeyedTable(store, "keyed", "key").upsert(table(spark, [("b", 5)], PAIRS))
+    assert store.names() == ["appended", "keyed"]
+    joined = store.sql("SELECT key, appended.n + keyed.n FROM appended JOIN keyed USING (key)")
+    assert joined.collect() == [("b", 7)]
+    with pytest.raises(AnalysisException, match="absent"):
+        store.sql("SELECT * FROM absent")
 
 
 def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
