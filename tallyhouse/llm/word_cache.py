@@ -20,9 +20,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Token ids are kept as unsigned little-endian integers of this size.
 ID_BYTES = 4
 
-# The cache takes about 170 bytes for a word of usual length.
-_CACHED_WORDS = 1_000_000
-_LONGEST_CACHED_WORD = 32
+# This holds about a million words with their ids.
+_CACHE_BYTES = 32 * 1024 * 1024
 
 # The bytes with which a white space character outside ASCII can begin in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -48,7 +47,7 @@ class WordCache:
 
     def __init__(self, tokenize: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
         self._tokenize = tokenize
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
         self._byte_kinds = np.array([_byte_kind(byte) for byte in range(256)], np.uint8)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -58,21 +57,24 @@ class WordCache:
         words = pa.LargeStringArray.from_buffers(
             len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data)
         ).dictionary_encode()
-        ids = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ids = self._ids_of(words.dictionary)
         by_text = pa.ListArray.from_arrays(starts.searchsorted(offsets), ids.take(words.indices))
         return pc.binary_join(by_text, b"")
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        packed = list(map(self._known.get, words))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(words, value_set=self._words)
+        new_words = words.filter(places.is_null())
+        tokenized = self._tokenize(new_words.to_numpy(zero_copy_only=False).tolist())
+        new_ids = pa.array(map(pack_ids, tokenized), pa.binary())
+        ids = pc.replace_with_mask(self._ids.take(places), places.is_null(), new_ids)
+
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
         # The words that were met first are the frequent ones, so the newest make room.
-        for _ in range(min(len(self._known), len(self._known) + len(unknown) - _CACHED_WORDS)):
-            self._known.popitem()
-        for place, ids in zip(unknown, self._tokenize([words[place] for place in unknown])):
-            packed[place] = pack_ids(ids)
-            if len(words[place]) <= _LONGEST_CACHED_WORD:
-                self._known[words[place]] = packed[place]
-        return pa.array(packed, pa.binary())
+        while self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
+            kept = len(self._words) * 3 // 4
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        return ids
 
 
 def _byte_kind(byte: int) -> int:

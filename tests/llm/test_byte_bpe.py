@@ -66,7 +66,7 @@ def test_cutting_into_words_changes_no_token(encode):
 
 
 def test_a_full_cache_still_answers_rightly(encode, monkeypatch):
-    monkeypatch.setattr("tallyhouse.llm.word_cache._CACHED_WORDS", 3)
+    monkeypatch.setattr("tallyhouse.llm.word_cache._CACHE_BYTES", 70)
     cache = WordCache(lambda words: map(encode, words))
     for text in ["one two three four", "four five one two", "", "one two six"]:
         assert cache.encode(pa.array([text])).to_pylist() == [pack_ids(encode(text))]
