@@ -20,6 +20,7 @@ TURN_END = "<|im_end|>\n"
 ASSISTANT = "assistant"
 
 _LAST_TURN = 2**63 - 1
+_PART = ("conv_id", "part")
 
 # A role ends at the first line break that is not escaped.
 _ROLE_PATTERN = r"(?s)^(?:[^\\\n]|\\.)*+"
@@ -33,8 +34,9 @@ def expand_replies(
 ) -> DataFrame:
     """Examples from ``(conv_id, turn, role, text)`` rows.
 
-    The result has ``conv_id``, the ``example`` number from 0 among ``n_examples``, its ``part``,
-    its ``text``, and the code points from ``loss_start`` up to ``loss_end`` that are trainable.
+    The result has ``conv_id``, the ``example`` number from 0 among ``n_examples``, the ``part``
+    among the conversation's ``n_parts``, its ``text``, and the code points from ``loss_start`` up
+    to ``loss_end`` that are trainable.
     Part p has the turns numbered from ``p * turns_per_part`` on, so an example is usually one row.
     A longer one is the texts of its parts in order; those before the reply have an empty range.
 
@@ -51,13 +53,13 @@ def expand_replies(
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
     part = F.call_function("div", number, F.lit(turns_per_part))
     turns = turns.select(
-        # Unlike a bare column, a struct with a null in it matches itself in a join.
-        F.struct("conv_id", part.alias("part")).alias("key"),
+        "conv_id",
+        part.alias("part"),
         number.alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    parts = _rendered_parts(turns).join(_outline(turns, keep_unanswered), "key")
+    parts = _rendered_parts(turns, _outline(turns, keep_unanswered))
     examples = parts.where("first_example < n_examples").withColumn(
         "example", F.explode(F.sequence("first_example", F.col("n_examples") - 1))
     )
@@ -71,10 +73,11 @@ def expand_replies(
     loss_end = F.length("text") - (len("\n") if train_turn_end else len(TURN_END))
     has_reply = F.col("reply").isNotNull()
     return examples.select(
-        "key.conv_id",
+        "conv_id",
         "example",
         "n_examples",
-        "key.part",
+        "part",
+        "n_parts",
         "text",
         F.when(has_reply, loss_start).otherwise(0).alias("loss_start"),
         F.when(has_reply, loss_end).otherwise(0).alias("loss_end"),
@@ -113,40 +116,42 @@ def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
-def _rendered_parts(turns: DataFrame) -> DataFrame:
-    """Each part's formatted ``turns``, and the positions from 1 of the ``replies`` among them."""
+def _rendered_parts(turns: DataFrame, outline: DataFrame) -> DataFrame:
+    """Each part's outline, its formatted ``turns``, and the positions from 1 of the ``replies``."""
 
     def render(turn: Column) -> Column:
         role = _replace(escape(turn["role"]), "\n", "\\\n")
         return F.concat(F.lit(TURN_START), role, F.lit("\n"), escape(turn["text"]), F.lit(TURN_END))
 
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
-    positions = F.transform("rows", lambda turn, index: F.when(turn["role"] == ASSISTANT, index + 1))
+    def reply_position(turn: Column, index: Column) -> Column:
+        return F.when(turn["role"] == ASSISTANT, index + 1)
+
+    rows = turns.select(*_PART, F.struct("turn", "role", "text").alias("row"))
+    figures = [F.max(name).alias(name) for name in outline.drop(*_PART).columns]
     return (
-        # Collecting before the shuffle would make no row smaller.
-        turns.repartition("key")
-        .groupBy("key")
-        .agg(in_order.alias("rows"))
-        .select(
-            "key",
-            F.transform("rows", render).alias("turns"),
-            F.array_compact(positions).alias("replies"),
-        )
+        # Unlike a join, grouping also brings together the rows of a null conversation.
+        rows.unionByName(outline, allowMissingColumns=True)
+        .repartition(*_PART)
+        .groupBy(*_PART)
+        .agg(F.sort_array(F.collect_list("row")).alias("rows"), *figures)
+        .withColumn("turns", F.transform("rows", render))
+        .withColumn("replies", F.array_compact(F.transform("rows", reply_position)))
     )
 
 
 def _outline(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
-    """For each part, the first example that it is in, and how many its conversation has."""
+    """For each part, the first example that it is in, and the size of its conversation."""
     is_reply = F.col("role") == ASSISTANT
-    parts = turns.groupBy("key").agg(
+    parts = turns.groupBy(*_PART).agg(
         F.count_if(is_reply).alias("replies"),
         F.max_by(~is_reply, F.struct("turn", "role")).alias("ends_unanswered"),
     )
-    in_order = Window.partitionBy("key.conv_id").orderBy("key.part")
+    in_order = Window.partitionBy("conv_id").orderBy("part")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     extra = (F.last("ends_unanswered").over(whole) & F.lit(keep_unanswered)).cast("int")
     return parts.select(
-        "key",
+        *_PART,
+        F.count("*").over(whole).alias("n_parts"),
         (F.sum("replies").over(in_order) - F.col("replies")).alias("first_example"),
         (F.sum("replies").over(whole) + extra).alias("n_examples"),
     )

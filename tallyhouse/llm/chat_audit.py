@@ -33,23 +33,43 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
 
     ``turns_sha256`` covers role, line break, text and line break of each turn of the last example.
     ``loss_sha256`` covers the trainable texts of all examples in order, and ``formatted_chars``
-    counts all examples. A digest cannot be computed in pieces, so the rows of a conversation are
-    streamed through it in order, without being held together.
+    counts all examples.
+
+    A conversation of one part is digested where it lies. A digest cannot be computed in pieces, so
+    the parts of a longer one are streamed through it in order, without being held together.
     """
+    parts = _read_back(examples)
+    whole = parts.where("n_parts = 1").select(
+        "conv_id",
+        "n_turns",
+        F.sha2("transcript", 256),
+        F.length("trainable"),
+        F.sha2("trainable", 256),
+        "formatted_chars",
+    )
+    longer = parts.where("n_parts > 1").repartition("conv_id")
+    streamed = longer.sortWithinPartitions("conv_id", "part").mapInArrow(
+        _digest_partition, from_arrow_schema(_DIGESTS)
+    )
+    return streamed.union(whole)
+
+
+def _read_back(examples: DataFrame) -> DataFrame:
+    """Each part's ``transcript`` as the last example has it, and its ``trainable`` texts joined."""
     is_last = F.col("example") == F.col("n_examples") - 1
     parsed = examples.withColumn("turns", parse_turns(F.when(is_last, F.col("text")).otherwise("")))
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    read_back = parsed.select(
-        F.col("conv_id").cast("long"),
-        "part",
-        "example",
-        F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("transcript"),
-        trainable_text().alias("trainable"),
-        F.length("text").alias("formatted_chars"),
+
+    def joined(text: Column) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("example", text.alias("text"))))
+        return F.array_join(in_order["text"], "")
+
+    return parsed.groupBy("conv_id", "part", "n_parts").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        joined(F.array_join(lines, "")).alias("transcript"),
+        joined(trainable_text()).alias("trainable"),
+        F.sum(F.length("text")).alias("formatted_chars"),
     )
-    in_order = read_back.repartition("conv_id").sortWithinPartitions("conv_id", "part", "example")
-    return in_order.mapInArrow(_digest_partition, from_arrow_schema(_DIGESTS))
 
 
 def _digest_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
