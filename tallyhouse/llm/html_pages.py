@@ -24,6 +24,9 @@ _INLINE_TAGS = frozenset(
     "ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 
+# Elements that group blocks within running text.
+_GROUPING_TAGS = frozenset("blockquote dl figure li ol ul".split())
+
 # Elements whose end tag may be left out before a sibling of one of these kinds.
 _ENDED_BY = {
     "li": {"li"},
@@ -53,14 +56,20 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element, what its markup says it is, and the blocks ``first`` up to ``end`` inside it."""
+    """An element, what its markup says it is, and the blocks ``first`` up to ``end`` inside it.
+
+    ``role`` is ``article``, ``main`` or empty. ``path`` stands for the tags and classes from the root
+    down to it, and ``container`` numbers the element whose paragraphs its children count as.
+    """
 
     tag: str
-    first: int
-    end: int = 0
-    is_unseen: bool = False
+    role: str = ""
     is_furniture: bool = False
-    is_article: bool = False
+    is_unseen: bool = False
+    path: int = 0
+    container: int = -1
+    first: int = 0
+    end: int = 0
 
     @property
     def blocks(self) -> slice:
@@ -74,7 +83,8 @@ class Block(NamedTuple):
     start: int
     end: int
     tag: str
-    parent: Element
+    path: int
+    container: int
     is_mostly_links: bool
 
 
@@ -99,12 +109,12 @@ class _PageReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.page = Page()
-        self._open = [Element("", first=0)]
+        self._open = [Element("")]
         self._open_tags: dict[str, int] = {}
         self._unseen_depth = self._article_depth = 0
         self._texts: list[str] = []
         self._link_chars = 0
-        self._in_link = False
+        self._in_link = self._has_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
@@ -112,6 +122,7 @@ class _PageReader(HTMLParser):
         if tag in _VOID_TAGS:
             if tag not in _INLINE_TAGS:
                 self.handle_data(" ")
+                self._has_break |= tag == "br"
             return
         element = _element(tag, dict(attrs), in_article=self._article_depth > 0)
         if not _interrupts_text(element):
@@ -151,10 +162,13 @@ class _PageReader(HTMLParser):
         self._open[0].end = len(self.page.blocks)
 
     def _push(self, element: Element) -> None:
+        parent, is_grouping = self._open[-1], element.tag in _GROUPING_TAGS
+        element.path = hash((parent.path, element.path))
+        element.container = parent.container if is_grouping else len(self.page.tokens)
         element.first = len(self.page.blocks)
         self._open.append(element)
         self._count(element, 1)
-        if (element.is_furniture or element.is_article) and not self._unseen_depth:
+        if (element.is_furniture or element.role) and not self._unseen_depth:
             self.page.marked.append(element)
 
     def _pop(self) -> Element:
@@ -169,7 +183,7 @@ class _PageReader(HTMLParser):
     def _count(self, element: Element, change: int) -> None:
         self._open_tags[element.tag] = self._open_tags.get(element.tag, 0) + change
         self._unseen_depth += change * element.is_unseen
-        self._article_depth += change * element.is_article
+        self._article_depth += change * bool(element.role)
 
     def _end_block(self) -> None:
         if not self._texts or self._unseen_depth:
@@ -178,10 +192,13 @@ class _PageReader(HTMLParser):
         if text:
             tokens, start = self.page.tokens, len(self.page.tokens)
             tokens += text.split()
-            parent, tag = self._open[-2:][0], self._open[-1].tag
-            is_mostly_links = 2 * self._link_chars > len(text)
-            self.page.blocks.append(Block(start, len(tokens), tag, parent, is_mostly_links))
-        self._texts, self._link_chars = [], 0
+            parent, own = self._open[-2:][0], self._open[-1]
+            # Text that shares an element with other blocks, or is set in lines, is its paragraphs.
+            is_divided = own.first < len(self.page.blocks) or self._has_break and own.tag != "p"
+            container = own.container if is_divided else parent.container
+            path, is_links = hash((own.path, is_divided)), 2 * self._link_chars > len(text)
+            self.page.blocks.append(Block(start, len(tokens), own.tag, path, container, is_links))
+        self._texts, self._link_chars, self._has_break = [], 0, False
 
 
 def _is_ended_by(open_tag: str, new_tag: str) -> bool:
@@ -195,12 +212,13 @@ def _interrupts_text(element: Element) -> bool:
 
 
 def _element(tag: str, attrs: dict[str, str | None], in_article: bool) -> Element:
-    element = Element(tag, 0, is_unseen=tag in _UNSEEN_TAGS, is_article=tag in ("article", "main"))
+    element = Element(tag, is_unseen=tag in _UNSEEN_TAGS, path=hash((tag, attrs.get("class"))))
+    role = "article" if attrs.get("itemprop") == "articleBody" else attrs.get("role") or tag
+    element.role = role if role in ("article", "main") else ""
     marks = {tag} & _FURNITURE_TAGS
     if attrs:
         names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
         marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-        element.is_article |= attrs.get("role") == "main" or attrs.get("itemprop") == "articleBody"
         if "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or ""):
             element.is_unseen = True
     # An article's own header holds its title.

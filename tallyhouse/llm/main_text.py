@@ -2,25 +2,21 @@
 
 The tags and words of a host's pages are joined into one stream, and its suffix array shows how
 many different pages share a long passage around each word. A block that such passages cover is
-boilerplate and goes; the unique runs stay.
-
-Repetition alone misjudges two things, which a check against the page's structure then corrects.
-Reader comments and rotating adverts are unique, so what the markup calls furniture, or puts
-outside the declared article, goes too. And articles get quoted and republished, so an article's
-own prose goes only if it is on most pages of the host, like a standing plea to subscribe.
+boilerplate and goes; the unique runs stay. `article_blocks` checks that verdict against the
+structure of the page.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.html_pages import Element, Page, read_page
+from tallyhouse.llm.article_blocks import ArticleFinder
+from tallyhouse.llm.html_pages import Page, read_page
 from tallyhouse.llm.suffix_array import sharing_streams
 from tallyhouse.operators.lookup import Lookup
 
@@ -29,21 +25,10 @@ _HOST_PATTERN = r"^\s*(?:[a-z][a-z\d+.-]*:)?(?://)?(?:[^/?#@]*@)?(\[[^]]*]|[^/?#
 # A block is covered if this share of its words lie in shared passages. The rest may be a date.
 _COVERED_SHARE = 0.8
 
-# A passage is repeated, or part of the host's template, on at least (so many, this share of) pages.
-_REPEATED = (2, 0.02)
+# A passage is shared, or part of the host's template, on at least (so many, this share of) pages.
+_SHARED = (2, 0.02)
 _TEMPLATE = (4, 2 / 3)
 
-# In the search for an undeclared article, a repeated word weighs this much of a unique one.
-_REPEATED_WEIGHT = 0.25
-
-# More template words than this, making up most of an article, are a republished article.
-_LONGEST_STANDING_TEXT = 100
-
-# The elements in which running text is written.
-_PROSE_TAGS = frozenset(
-    "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split()
-)
-
 
 def extract_main_text(
     pages: DataFrame,
@@ -90,79 +75,20 @@ def main_texts(pages: list[Page], passage_tokens: int) -> list[str]:
     tokens = pa.array(list(chain.from_iterable(page.tokens for page in pages)), pa.large_string())
     ends = np.cumsum([len(page.tokens) for page in pages])
     streams = np.split(tokens.dictionary_encode().indices.to_numpy(), ends[:-1])
-    levels = [max(fewest, share * len(pages)) for fewest, share in (_REPEATED, _TEMPLATE)]
+    levels = [max(fewest, share * len(pages)) for fewest, share in (_SHARED, _TEMPLATE)]
     return [
         _main_text(page, sharing, *levels) if page.blocks else ""
         for page, sharing in zip(pages, sharing_streams(streams, passage_tokens))
     ]
 
 
-def _main_text(page: Page, sharing: np.ndarray, repeated_on: float, template_on: float) -> str:
-    starts, ends, tags, parents, links = zip(*page.blocks)
-    starts, ends, is_links = np.array(starts), np.array(ends), np.array(links)
-    words = ends - starts
+def _main_text(page: Page, sharing: np.ndarray, shared_on: float, template_on: float) -> str:
+    starts, ends = np.array([block[:2] for block in page.blocks]).T
 
     def is_covered(fewest_pages: float) -> np.ndarray:
-        shared_before = np.concatenate([[0], np.cumsum(sharing >= fewest_pages)])
-        return shared_before[ends] - shared_before[starts] >= _COVERED_SHARE * words
-
-    is_repeated, is_template = is_covered(repeated_on), is_covered(template_on)
-    is_title = np.array([tag == "h1" for tag in tags])
-    is_content = ~_furniture(page, words * ~is_links, is_title)
-    weights = words * (is_content & ~is_links & ~is_template)
-    weights = weights * np.where(is_repeated, _REPEATED_WEIGHT, 1)
-
-    keep = is_content & ~is_repeated & ~is_links
-    article = _declared_article(page, weights, is_title & is_content)
-    if article:
-        keep &= is_title
-    else:
-        article = _heaviest(parents, weights)
-    if article and article.end > article.first:
-        inside = article.blocks
-        usual_tag = _heaviest(tags[inside], words[inside])
-        is_prose = np.array([tag in _PROSE_TAGS or tag == usual_tag for tag in tags[inside]])
-        own = is_content[inside] & (is_prose | ~is_repeated[inside])
-        keep[inside] = own & ~_standing_text(words[inside] * own, is_template[inside])
-    kept = (page.tokens[start:end] for start, end in zip(starts[keep], ends[keep]))
-    return " ".join(chain.from_iterable(kept))
+        covered_before = np.concatenate([[0], np.cumsum(sharing >= fewest_pages)])
+        return covered_before[ends] - covered_before[starts] >= _COVERED_SHARE * (ends - starts)
 
-
-def _furniture(page: Page, words: np.ndarray, is_title: np.ndarray) -> np.ndarray:
-    """Which blocks the markup sets apart as menus, adverts, comments and the like.
-
-    A marked element with the title and most of the words is only a wrapper, such as a form around
-    the whole page or a layout called "with-sidebar".
-    """
-    is_furniture, half = np.zeros(len(words), bool), words.sum() / 2
-    for element in page.marked:
-        inside = element.blocks
-        if element.is_furniture and not (is_title[inside].any() and words[inside].sum() > half):
-            is_furniture[inside] = True
-    return is_furniture
-
-
-def _declared_article(page: Page, weights: np.ndarray, is_title: np.ndarray) -> Element | None:
-    """The innermost element marked as the article that is more than a teaser for another."""
-    article, around = None, weights.sum()
-    for element in page.marked:
-        if element.is_article and (not article or element.end <= article.end):
-            weight = weights[element.blocks].sum()
-            if is_title[element.blocks].any() or 2 * weight >= around:
-                article, around = element, weight
-    return article
-
-
-def _heaviest(labels: tuple, weights: np.ndarray) -> object | None:
-    """The label whose blocks weigh most together; None if nothing has weight."""
-    totals = Counter()
-    for label, weight in zip(labels, weights.tolist()):
-        totals[label] += weight
-    return max(+totals, key=totals.get, default=None)
-
-
-def _standing_text(words: np.ndarray, is_template: np.ndarray) -> np.ndarray:
-    """The template blocks of an article, unless most pages of the host are its copies."""
-    standing, total = words[is_template].sum(), words.sum()
-    is_copy = standing == total or standing > max(total / 2, _LONGEST_STANDING_TEXT)
-    return is_template & (not is_copy)
+    is_kept = ArticleFinder(page, is_covered(shared_on), is_covered(template_on)).kept_blocks()
+    kept = (page.tokens[block.start : block.end] for block in compress(page.blocks, is_kept))
+    return " ".join(chain.from_iterable(kept))

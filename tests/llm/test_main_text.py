@@ -112,6 +112,38 @@ def test_a_single_page_is_read_by_its_markup(source, expected):
     assert extract([source]) == [expected]
 
 
+LAYOUTS = {
+    "columns": "<div class=a>{menu}</div><div class=b>{notice}</div><div class=c><div class=d>"
+    "<h1>{title}</h1><div class=e>{paragraphs}</div><div class=f>{comments}</div></div>"
+    "<div class=g><p>{advert}</p>{menu}</div></div>",
+    "flat": "<body>{menu}<div>{advert}</div><h1>{title}</h1>{paragraphs}<div>{comments}</div>"
+    "<p>{notice}</p></body>",
+    "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{lines}<td>{advert}<tr><td>{comments}"
+    "<tr><td>{notice}</table>",
+    "sections": "<div>{notice}</div><main><div><h1>{title}</h1></div>{sections}<div>{menu}</div>"
+    "<div>{comments}</div></main><div>{advert}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_unique_comments_links_and_adverts_go_without_any_telling_name(layout):
+    rng, pages, expected = random.Random(5), [], []
+    (notice,) = sentences(rng, 1, words=200)
+    for _ in range(10):
+        title, advert, *links = sentences(rng, 6, words=7)
+        texts = sentences(rng, rng.randrange(1, 5), words=40)
+        fields = {
+            "menu": "<ul>" + "".join(f"<li><a href=/>{link}</a>" for link in links) + "</ul>",
+            "comments": "".join(f"<div><b>Jo</b><p>{text}</div>" for text in sentences(rng, 9)),
+            "paragraphs": "".join(f"<p>{text}</p>" for text in texts),
+            "sections": "".join(f"<section><p>{text}</section>" for text in texts),
+            "lines": "<br>".join(texts),
+        }
+        pages.append(LAYOUTS[layout].format(title=title, advert=advert, notice=notice, **fields))
+        expected.append(" ".join([title, *texts]))
+    assert extract(pages) == expected
+
+
 def test_no_jumble_of_markup_raises_an_error():
     rng = random.Random(3)
     bits = "< > </ <! <![ <!-- --> <? &# &#x ; p a div nav article svg script h1 li x ' = hidden"
