@@ -26,6 +26,9 @@ _FEATURE_BITS = 15
 _FEATURES = 1 << _FEATURE_BITS
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 
+# A long text is counted in steps of this many characters.
+_STEP = 1 << 18
+
 # This many centroids take 128 MiB.
 _MOST_CENTROIDS = 1024
 
@@ -131,14 +134,23 @@ class NgramCounter:
         folded = self._letters_and_marks.fold(f"  {text} ")
         in_word = folded != SPACE
         characters = folded[1:][in_word[1:] | in_word[:-1]]
-        ngrams = [characters * _HASH_MULTIPLIER]
-        for last in range(1, _LONGEST_NGRAM):
-            ngrams.append((ngrams[-1][:-1] + characters[last:]) * _HASH_MULTIPLIER)
-        counts = np.bincount(np.concatenate(ngrams) >> np.uint32(32 - _FEATURE_BITS))
+        counts = _count_ngrams(characters)
+        for start in range(_STEP, len(characters), _STEP):
+            counts += _count_ngrams(characters[start:])
         features = np.flatnonzero(counts > 0)
         return features, counts[features]
 
 
+def _count_ngrams(characters: np.ndarray) -> np.ndarray:
+    """How often each feature begins within the first `_STEP` characters."""
+    characters = characters[: _STEP + _LONGEST_NGRAM - 1]
+    ngrams = [characters * _HASH_MULTIPLIER]
+    for last in range(1, _LONGEST_NGRAM):
+        ngrams.append((ngrams[-1][:-1] + characters[last:]) * _HASH_MULTIPLIER)
+    hashes = np.concatenate([of_one_length[:_STEP] for of_one_length in ngrams])
+    return np.bincount(hashes >> np.uint32(32 - _FEATURE_BITS), minlength=_FEATURES)
+
+
 def _unit_vector(counts: SparseVector, idf: np.ndarray) -> SparseVector:
     features, occurrences = counts
     weights = (1 + np.log(occurrences, dtype=np.float32)) * idf[features]
