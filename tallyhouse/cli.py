@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import inspect
 import itertools
 import logging
@@ -112,9 +113,10 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _update(spark: SparkSession, args: Namespace) -> None:
     """Carry new sales and corrections into the ten tables, and so into every report."""
     store, raw = TableStore(spark, args.store), read_sales(spark, args.data_dir)
+    arrivals = functools.partial(new_deliveries, store, anew=not upkeep.is_started(store))
     with (
-        new_deliveries(store, "update_feed", args.data_dir, "sales_feed") as feed,
-        new_deliveries(store, "update_corrections", args.data_dir, "order_corrections") as changes,
+        arrivals("update_feed", args.data_dir, "sales_feed") as feed,
+        arrivals("update_corrections", args.data_dir, "order_corrections") as changes,
     ):
         for first_month in upkeep.quarterly_runs(raw, feed, changes, store):
             print(f"took in the quarter from {first_month}")

@@ -41,7 +41,7 @@ def correct_summaries(raw: DataFrame, corrections: DataFrame, store: TableStore)
         originals = dated_sales(change.before.where(F.isnull("correction_id")))
         store.append(_WITHDRAWN, originals.select(*_KEYS).distinct())
         backlog.add(dated_sales(change.before.unionByName(change.after)).select(*_KEYS))
-        history.commit(change, store)
+        change.commit()
 
         sales = priced_sales(history.read_history(store), fills)
         customers = backlog.keys("customer_id")

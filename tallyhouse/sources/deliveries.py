@@ -15,16 +15,21 @@ _FILE = ["path", "length", "modificationTime"]
 
 
 @contextlib.contextmanager
-def new_deliveries(store: TableStore, job: str, data_dir: str, name: str) -> Iterator[DataFrame]:
+def new_deliveries(
+    store: TableStore, job: str, data_dir: str, name: str, anew: bool = False
+) -> Iterator[DataFrame]:
     """Yield the rows of the input's new or changed files, and note those files when the block ends.
 
     The note is the table ``<job>_files``. A block that fails gets the same files again, and old
-    files may be archived at any time. No row of a file that was taken in is read again.
+    files may be archived at any time. No row of a file that was taken in is read again, unless
+    the job starts ``anew``.
     """
     spark, taken = store.spark, f"{job}_files"
     schema = read_input(spark, data_dir, name).schema
     files = spark.read.format("binaryFile").load(input_path(data_dir, name)).select(*_FILE)
-    if store.exists(taken):
+    if anew:
+        store.write(taken, files.limit(0))
+    elif store.exists(taken):
         files = files.join(store.read(taken), _FILE, "left_anti")
     files = materialize(files)
     # Spark itself keeps a table's list of files in this process.

@@ -161,9 +161,11 @@ class TableStore:
 
     def append(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), label: str = "added"
-    ) -> None:
-        """Add rows as a new part whose label begins with ``label``."""
-        self.write_part(name, f"{label}-{uuid.uuid4().hex}", rows, partition_by)
+    ) -> str:
+        """Add rows as a new part. Returns its label, which begins with ``label``."""
+        part = f"{label}-{uuid.uuid4().hex}"
+        self.write_part(name, part, rows, partition_by)
+        return part
 
     def replace_parts(
         self, name: str, old: Collection[str], rows: DataFrame, marks: Marks | None = None
