@@ -26,8 +26,10 @@ from tallyhouse.llm.vectors import as_matrix, is_finite
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.workspace import materialize
 
-# With fewer bits to a table, the whole signature would be too short to rule out strangers.
-_FEWEST_BITS = 8
+_FEWEST_TABLE_BITS = 4
+
+# A signature goes on beyond its tables' bits until it is long enough to rule out strangers.
+_FEWEST_PLANES = 192
 
 # The share of the permitted misses that is left to the comparison of whole signatures.
 _SCREEN_RISK_SHARE = 0.01
@@ -94,10 +96,10 @@ class SignHasher:
             raise ValueError("min_cosine and risk must lie between 0 and 1")
         self.min_cosine, self._seed = min_cosine, seed
         same_side = 1 - math.acos(min_cosine) / math.pi
-        self.bits = max(_FEWEST_BITS, math.ceil(math.log2(buckets)))
+        self.bits = max(_FEWEST_TABLE_BITS, math.ceil(math.log2(buckets)))
         table_risk = risk * (1 - _SCREEN_RISK_SHARE)
         self.tables = math.ceil(math.log(table_risk) / math.log1p(-(same_side**self.bits)))
-        self._planes = self.tables * self.bits
+        self._planes = max(self.tables * self.bits, _FEWEST_PLANES)
         self._fewest_agreeing = binomial_floor(self._planes, same_side, risk - table_risk)
 
     def sketch(self, vectors: pa.Array) -> pa.Array:
@@ -130,7 +132,8 @@ class SignHasher:
         return left, right
 
     def _buckets(self, sides: np.ndarray) -> np.ndarray:
-        codes = sides.reshape(len(sides), self.tables, self.bits) @ (1 << np.arange(self.bits))
+        by_table = sides[:, : self.tables * self.bits].reshape(len(sides), self.tables, self.bits)
+        codes = by_table @ (1 << np.arange(self.bits))
         return np.arange(self.tables) << self.bits | codes
 
 
