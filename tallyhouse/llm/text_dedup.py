@@ -11,7 +11,7 @@ wanted, so a pair that is already connected is never examined, and no table of p
 3. Candidates that still lie in different groups are estimated bucket by bucket, in tiles. Where
    two may be linked, the documents concerned of their two homes meet to confirm it.
 
-So every candidate pair ends up connected or examined, and only candidates' texts are shuffled.
+So every candidate pair ends up connected or examined, and no task holds more than two homes.
 """
 
 from __future__ import annotations
@@ -116,16 +116,16 @@ def _homes_of_candidates(originals: DataFrame, block_documents: int) -> DataFram
     A neighbourhood is named after whichever document comes first, in a random order, in any of a
     member's buckets. Near duplicates share many buckets and so nearly always agree on it.
     """
-    document = [*_TEXT_KEY, "n_shingles", "signature"]
-    entries = originals.select(*document, F.explode("buckets").alias("bucket"))
+    entries = originals.select(*_TEXT_KEY, F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
         F.min(F.xxhash64("id")).alias("first"), F.count("*").alias("members")
     )
     shared = Lookup(buckets.where("members > 1").drop("members"), ["bucket"])
     candidates = materialize(
         shared.attach(entries, "inner")
-        .groupBy(*document)
+        .groupBy(*_TEXT_KEY)
         .agg(F.min("first").alias("neighbourhood"), F.collect_list("bucket").alias("buckets"))
+        .join(originals.select(*_TEXT_KEY, "n_shingles", "signature"), _TEXT_KEY)
     )
 
     places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
