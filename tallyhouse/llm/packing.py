@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import bisect
 import json
+import os
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from tallyhouse.llm.tasks import PerWorker, text_slices
+from tallyhouse.llm.tasks import PerWorker, small_batches, text_slices
 from tallyhouse.llm.word_cache import ID_BYTES, WordCache, pack_ids
 from tallyhouse.workspace import materialize
 
@@ -90,12 +91,13 @@ def pack_documents(
         return merged.append_column("sequence_id", rows["sequence_id"][: len(merged)])
 
     window_schema = from_arrow_schema(_WINDOWS)
-    windows = materialize(
-        docs.select(F.col("doc_id").cast("long"), "text")
-        .mapInArrow(pack_partition, window_schema)
-        .withColumn("sequence_id", F.monotonically_increasing_id())
-        .withColumn("merge_group", F.floor(F.spark_partition_id() / _MERGED_PARTITIONS))
-    )
+    with small_batches(docs.sparkSession):
+        windows = materialize(
+            docs.select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(pack_partition, window_schema)
+            .withColumn("sequence_id", F.monotonically_increasing_id())
+            .withColumn("merge_group", F.floor(F.spark_partition_id() / _MERGED_PARTITIONS))
+        )
     merged = (
         windows.where("is_open")
         .groupBy("merge_group")
@@ -211,6 +213,8 @@ def _from_row(row: dict, capacity: int) -> Window:
 
 def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     """A function from texts to their packed ids, for the content of a ``tokenizer.json``."""
+    # A task has one core. By default the library would start a thread for each of the machine's.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import pickle
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -23,6 +24,14 @@ MODEL_BYTES = 256 * 1024 * 1024
 # How much text is worked on at once, whatever the size of the batches that Spark hands over.
 SLICE_BYTES = 4 * 1024 * 1024
 
+# Spark's defaults suit narrow rows. With whole texts they make batches of tens of megabytes, of
+# which the JVM holds several copies.
+_WIDE_ROW_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": SLICE_BYTES,
+    "spark.sql.parquet.columnarReaderBatchSize": 128,
+    "parquet.block.size": SLICE_BYTES,
+}
+
 
 class PerWorker(Generic[Model]):
     """A model that each Python worker builds on first use and keeps from task to task."""
@@ -41,10 +50,24 @@ class PerWorker(Generic[Model]):
         return slot["model"]
 
 
+@contextlib.contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs of the block move rows in small batches, unless the session sets the sizes."""
+    lent = [key for key in _WIDE_ROW_SETTINGS if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, _WIDE_ROW_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
+
+
 def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of about `SLICE_BYTES` each, with null as empty text."""
     texts = texts.fill_null("")
-    slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
+    sizes = pc.binary_length(texts).to_numpy()
+    slice_numbers = (np.cumsum(sizes) - sizes) // SLICE_BYTES
     starts = np.flatnonzero(np.diff(slice_numbers)) + 1
     for start, end in pairwise([0, *starts, len(texts)]):
         yield texts[start:end]
