@@ -6,8 +6,8 @@ wanted, so a pair that is already connected is never examined, and no table of p
 
 1. Documents with equal shingle sets are reduced to one.
 2. Each candidate gets a *home*, a bounded block of documents with which it shares buckets, and
-   is compared within it. A few documents of a crowded neighbourhood visit all its homes. That
-   connects a group of any size in linear time.
+   is compared within it. A few documents of a crowded neighbourhood visit all its homes, and one
+   of each neighbourhood that they border on. That connects close copies in linear time.
 3. Candidates that still lie in different groups are estimated bucket by bucket, in tiles. Where
    two may be linked, the documents concerned of their two homes meet to confirm it.
 
@@ -16,8 +16,6 @@ So every candidate pair ends up connected or examined, and no task holds more th
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,6 +38,7 @@ _VISITORS = 8
 _SIGNATURES_PER_PLACE = 4
 
 _TEXT_KEY = ["id", "text_hash"]
+_COMPARED = ["id", "component", "signature", "text"]
 
 
 def near_duplicate_groups(
@@ -86,13 +85,11 @@ def drop_near_duplicates(docs: DataFrame, hasher: MinHasher | None = None) -> Da
     """
     verdicts = near_duplicate_groups(docs, hasher).groupBy("doc_id", "kept").count()
     exceptions = Lookup(verdicts.where("NOT kept OR count > 1").drop("count"), ["doc_id"])
-    marked = exceptions.attach(
-        docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
-    )
-    single = marked.where("kept IS NULL").select("row")
+    repeated_ids = Lookup(exceptions.table.where("kept"), ["doc_id"])
+    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     greatest = F.max_by("row", F.coalesce("row.text", F.lit(""))).alias("row")
-    repeated = marked.where("kept").groupBy("doc_id").agg(greatest).select("row")
-    return single.union(repeated).select("row.*")
+    repeated = repeated_ids.attach(rows, "left_semi").groupBy("doc_id").agg(greatest)
+    return exceptions.attach(rows, "left_anti").union(repeated).select("row.*")
 
 
 def _with_component(table: DataFrame, links: DataFrame) -> DataFrame:
@@ -124,7 +121,8 @@ def _homes_of_candidates(originals: DataFrame, block_documents: int) -> DataFram
     candidates = materialize(
         shared.attach(entries, "inner")
         .groupBy(*_TEXT_KEY)
-        .agg(F.min("first").alias("neighbourhood"), F.collect_list("bucket").alias("buckets"))
+        .agg(F.collect_set("first").alias("bordering"), F.collect_list("bucket").alias("buckets"))
+        .withColumn("neighbourhood", F.array_min("bordering"))
         .join(originals.select(*_TEXT_KEY, "n_shingles", "signature"), _TEXT_KEY)
     )
 
@@ -133,10 +131,12 @@ def _homes_of_candidates(originals: DataFrame, block_documents: int) -> DataFram
         F.ceil(places / block_documents).alias("blocks"), F.count("*").alias("members")
     )
     blocks = F.coalesce("blocks", F.lit(1))
-    home_number = partial(F.xxhash64, "neighbourhood")
-    home = home_number(block_of("text_hash", blocks))
+    home = _home("neighbourhood", block_of("text_hash", blocks))
     is_visitor = F.pmod("text_hash", F.col("members")) < _VISITORS
-    all_homes = F.transform(block_numbers(blocks), lambda block: home_number(block))
+    tour = F.array_union(
+        F.transform(block_numbers(blocks), lambda block: _home("neighbourhood", block)),
+        F.transform("bordering", lambda neighbourhood: _home(neighbourhood, F.lit(0))),
+    )
     return (
         Lookup(sizes.where("blocks > 1"), ["neighbourhood"])
         .attach(candidates)
@@ -145,14 +145,18 @@ def _homes_of_candidates(originals: DataFrame, block_documents: int) -> DataFram
             "signature",
             "buckets",
             home.alias("home"),
-            F.when(is_visitor, all_homes).otherwise(F.array(home)).alias("visits"),
+            F.when(is_visitor, tour).otherwise(F.array(home)).alias("visits"),
         )
     )
 
 
+def _home(neighbourhood: Column | str, block: Column) -> Column:
+    return F.xxhash64(neighbourhood, block.cast("long"))
+
+
 def _links_within_homes(candidates: DataFrame, hasher: MinHasher) -> DataFrame:
-    present = candidates.select(
-        F.explode("visits").alias("visited"), "id", F.col("id").alias("component"), "signature", "text"
+    present = candidates.withColumn("component", F.col("id")).select(
+        F.explode("visits").alias("visited"), *_COMPARED
     )
     return present.groupBy("visited").applyInArrow(
         lambda tile: _confirmed_links(tile, np.arange(len(tile)), hasher), "id long, other long"
@@ -173,9 +177,7 @@ def _links_between_homes(candidates: DataFrame, hasher: MinHasher, block_size: i
     meetings = (
         Lookup(promising, _TEXT_KEY)
         .attach(candidates, "inner")
-        .select(
-            tiles_with(F.col("home"), F.col("homes")), "id", "home", "component", "signature", "text"
-        )
+        .select(tiles_with(F.col("home"), F.col("homes")), "home", *_COMPARED)
     )
     return meetings.groupBy(*TILE).applyInArrow(
         lambda tile: _confirmed_links(tile, tile["home"].to_numpy(), hasher), "id long, other long"

@@ -5,11 +5,13 @@ from __future__ import annotations
 import itertools
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyhouse.llm import text_dedup
 from tallyhouse.llm.minhash import MinHasher
 from tallyhouse.llm.queries import near_duplicate_documents
 from tallyhouse.llm.text_dedup import drop_near_duplicates, near_duplicate_groups
@@ -66,6 +68,18 @@ def test_tangled_groups_equal_brute_force(request, tangled_rows, session, length
     assert_rows(found, brute_force(tangled_rows, length, percent))
 
 
+def test_close_copies_among_strangers_are_connected_before_any_tile_is_compared(spark):
+    rng = random.Random(6)
+    base = random_words(rng, 200)
+    texts = [edited(rng, base, edits) for edits in [1] * 300 + [9] * 300]
+    docs = table(spark, enumerate(map(" ".join, texts)))
+    spy = mock.Mock(wraps=text_dedup._unsettled_tiles)
+    with mock.patch.object(text_dedup, "_unsettled_tiles", spy):
+        assert near_duplicate_groups(docs, block_documents=20).where("kept").count() == 301
+    candidates, _ = spy.call_args.args
+    assert candidates.where("component = 0").count() >= 280
+
+
 def test_odd_rows_and_the_exact_threshold(spark):
     rng = random.Random(4)
     words, long = random_words(rng, 22), random_words(rng, 60_000)
