@@ -58,8 +58,8 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """An element, what its markup says it is, and the blocks ``first`` up to ``end`` inside it.
 
-    ``role`` is ``article``, ``main`` or empty. ``path`` stands for the tags and classes from the root
-    down to it, and ``container`` numbers the element whose paragraphs its children count as.
+    ``role`` is ``article``, ``main`` or empty. ``path`` stands for the tags and classes from the
+    root down to it, and ``container`` numbers the element whose paragraphs its children count as.
     """
 
     tag: str

@@ -152,7 +152,7 @@ def _keyed_rows(embeddings: DataFrame, label: Column | str) -> DataFrame:
 
 
 def _links_by_tile(points: DataFrame, hasher: SignHasher, block_vectors: int) -> DataFrame:
-    """For each point and tile, its number of ``neighbours`` there and an ``other`` that it reaches."""
+    """For each point and tile, its ``neighbours`` there and an ``other`` that it reaches."""
 
     @F.arrow_udf("signature binary, buckets array<long>")
     def sketch(vectors: pa.Array) -> pa.Array:

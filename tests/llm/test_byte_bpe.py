@@ -15,14 +15,15 @@ from tallyhouse.llm.byte_bpe import ByteBpe, merge_bytes, read_ranks
 from tallyhouse.llm.queries import token_round_trip, vocabulary_file
 from tallyhouse.llm.tasks import SLICE_BYTES
 from tallyhouse.llm.word_cache import SPLIT_PATTERN, WordCache, pack_ids
+from tests.comparison import assert_rows
 from tests.llm.support import AWKWARD_TEXTS, table, with_clashing_columns
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_encoder(ranks):
-    encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return encoding.encode_ordinary
+    codec = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return codec.encode_ordinary
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +103,7 @@ def test_a_vocabulary_must_have_every_byte(spark):
 def test_the_query_digests_what_the_library_gives(spark, medium_data, documents, encode):
     def expected(doc):
         ids = encode(doc["text"])
-        digests = [hashlib.sha256(data).hexdigest() for data in (pack_ids(ids), doc["text"].encode())]
-        return doc["doc_id"], len(ids), *digests
+        contents = pack_ids(ids), doc["text"].encode()
+        return doc["doc_id"], len(ids), *(hashlib.sha256(data).hexdigest() for data in contents)
 
-    assert sorted(token_round_trip(spark, medium_data).collect()) == sorted(map(expected, documents))
+    assert_rows(token_round_trip(spark, medium_data), map(expected, documents))
