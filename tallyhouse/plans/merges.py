@@ -8,6 +8,9 @@ Batches may therefore be merged twice, in any order, or again after a stop.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,10 @@ LEDGER = "sales_ledger"
 _LEDGER_COLUMNS = ("record_id", "order_id", "date", "customer_id", "revenue", "year_month")
 _HISTORY = "history"
 
+# New orders are looked for in about this many ranges of ids at most, cut by prefixes up to so long.
+_ID_RANGES = 32
+_LONGEST_PREFIX = 24
+
 # What the customer table keeps of each customer. All of it can be combined with newer figures.
 _CUSTOMER_MEASURES = ("total_revenue", "revenue_rows", "order_count", "first_day", "last_day")
 
@@ -185,9 +192,7 @@ def _added_totals(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """What ``new`` adds to each customer. An order that has ``earlier`` lines is not counted."""
     order = ["customer_id", "order_id"]
     orders = Lookup(new.select(*order).distinct(), order)
-    # Where order ids grow with time, this range lets the reader skip nearly all earlier sales.
-    lowest, highest = orders.table.agg(F.min("order_id"), F.max("order_id")).first()
-    candidates = earlier.where(F.col("order_id").between(lowest, highest))
+    candidates = earlier.where(_within_id_ranges(orders.table))
     known = orders.attach(candidates, "left_semi").groupBy("customer_id")
     return (
         summaries.summarize(new, ["customer_id"], _CUSTOMER_MEASURES)
@@ -196,6 +201,22 @@ def _added_totals(new: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
+def _within_id_ranges(orders: DataFrame) -> Column:
+    """A condition that holds for all these orders: a few tight ranges of ids, one per prefix.
+
+    Where ids grow with time it lets the reader skip nearly all earlier sales. A late line of an
+    old order gets a range of its own instead of widening the others.
+    """
+    lengths = F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_PREFIX))).alias("length")
+    prefixes = orders.select("order_id", lengths).groupBy("length")
+    counted = prefixes.agg(F.approx_count_distinct(F.left("order_id", "length")).alias("prefixes"))
+    (length,) = counted.where(F.col("prefixes") <= _ID_RANGES).agg(F.max("length")).first()
+    prefix = F.left("order_id", F.lit(length or 0))
+    ranges = orders.groupBy(prefix).agg(F.min("order_id"), F.max("order_id")).collect()
+    conditions = (F.col("order_id").between(lowest, highest) for _, lowest, highest in ranges)
+    return functools.reduce(operator.or_, conditions, F.lit(False))
+
+
 def _customer_rows(totals: DataFrame, status: Column) -> DataFrame:
     """Stored rows: the lifetime value columns, the count behind their mean, and the status."""
     averaged = totals.withColumn("avg_order_value", F.try_divide("total_revenue", "revenue_rows"))
