@@ -41,7 +41,9 @@ class ArticleFinder:
         self._is_prose = is_text & [tag in _PROSE_TAGS for tag in tags]
         is_heading = np.array([tag == "h1" for tag in tags])
         self._is_content = ~self._furniture(self._words * is_text, is_heading)
-        self._is_title = is_heading & self._is_content & ~is_template
+        # A heading in a header is the title if the host's other pages have another one there.
+        is_own = self._is_content | (~is_shared & is_template.any())
+        self._is_title = is_heading & is_own & ~is_template
         self._is_unique = self._is_content & is_text & ~is_shared
         weights = self._words * np.where(is_shared, _SHARED_WEIGHT, 1)
         self._weights = weights * (self._is_content & is_text & ~is_template)
@@ -54,18 +56,19 @@ class ArticleFinder:
             inside = self._main_run(inside)
         is_usual = _of_heaviest(self._paths, self._words * (inside & self._is_content))
         own = inside & self._is_content & (self._is_unique | self._is_prose | is_usual)
-        return own & ~self._standing_text(own) | self._is_title
+        return (own & ~self._standing_text(own)) | self._is_title
 
     def _furniture(self, words: np.ndarray, is_heading: np.ndarray) -> np.ndarray:
         """Which blocks the markup sets apart as menus, adverts, comments and the like.
 
         A marked element with the heading and most of the words is only a wrapper, such as a form
-        around the whole page or a layout called "with-sidebar".
+        around the whole page, a layout called "with-sidebar" or an article that "has-comments".
         """
         is_furniture, half = np.zeros(len(words), bool), words.sum() / 2
-        for inside in (element.blocks for element in self._marked if element.is_furniture):
-            if not (is_heading[inside].any() and words[inside].sum() > half):
-                is_furniture[inside] = True
+        for element in self._marked:
+            inside = element.blocks
+            if not is_heading[inside].any() or not (element.role or words[inside].sum() > half):
+                is_furniture[inside] |= element.is_furniture
         return is_furniture
 
     def _declared_element(self) -> Element | None:

@@ -50,7 +50,9 @@ _FURNITURE_WORDS = frozenset(
 # A numeric character reference can have more digits than Python will convert. Eight say it all.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The words of "top-ad2" or "inlineAd", but no letters from the middle of a hash such as "c3ad7f".
+_NAME_WORD = re.compile(r"((?<![A-Za-z\d])[a-z]+|[A-Z][a-z]+|[A-Z]+)\d*(?![a-z\d])")
+
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -114,11 +116,12 @@ class _PageReader(HTMLParser):
         self._unseen_depth = self._article_depth = 0
         self._texts: list[str] = []
         self._link_chars = 0
-        self._in_link = self._has_break = False
+        self._has_break = False
+        self._link_parent: Element | None = None
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._link_parent = self._open[-1] if "href" in dict(attrs) else None
         if tag in _VOID_TAGS:
             if tag not in _INLINE_TAGS:
                 self.handle_data(" ")
@@ -138,7 +141,7 @@ class _PageReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self._in_link = False
+            self._link_parent = None
         if self._open_tags.get(tag):
             while self._pop().tag != tag:
                 pass
@@ -148,7 +151,7 @@ class _PageReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unseen_depth:
             self._texts.append(data)
-            self._link_chars += len(data) if self._in_link else 0
+            self._link_chars += len(data) if self._link_parent else 0
 
     def parse_marked_section(self, i: int, report: bool = True) -> int:
         """Skip ``<![...>`` as browsers do. The inherited method fails on unknown keywords."""
@@ -159,7 +162,6 @@ class _PageReader(HTMLParser):
         while len(self._open) > 1:
             self._pop()
         self._end_block()
-        self._open[0].end = len(self.page.blocks)
 
     def _push(self, element: Element) -> None:
         parent, is_grouping = self._open[-1], element.tag in _GROUPING_TAGS
@@ -178,6 +180,8 @@ class _PageReader(HTMLParser):
             self.page.tokens.append(f"</ {element.tag}")
         element.end = len(self.page.blocks)
         self._count(element, -1)
+        if element is self._link_parent:
+            self._link_parent = None
         return self._open.pop()
 
     def _count(self, element: Element, change: int) -> None:
@@ -216,7 +220,7 @@ def _element(tag: str, attrs: dict[str, str | None], in_article: bool) -> Elemen
     role = "article" if attrs.get("itemprop") == "articleBody" else attrs.get("role") or tag
     element.role = role if role in ("article", "main") else ""
     marks = {tag} & _FURNITURE_TAGS
-    if attrs:
+    if attrs and tag not in ("html", "body"):
         names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
         marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
         if "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or ""):

@@ -88,6 +88,7 @@ def test_republished_articles_and_quoted_passages_stay():
         ("<p>un<b>brok</b>en<br>line<p>next</i></div><ul><li>a<li>b", "unbroken line next a b"),
         ("<title>T</title><style>p{}</style><script>x='</p>'</script><!-- c --><p>seen", "seen"),
         ("<p>a<span hidden>x<span>y</span>z</span>b<button>Go</button></p>", "ab"),
+        ("<body class=with-menu><nav><a href=/>Unclosed</nav><p class=c3ad7f>Story", "Story"),
         ("<nav>Home</nav><article><h1></h1></article><footer>Ours</footer>", ""),
         (
             "<header>Site</header><div>Unmarked</div><article><header><h1>Title</h1></header>"
