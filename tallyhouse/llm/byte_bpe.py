@@ -12,7 +12,6 @@ from collections.abc import Mapping
 from pathlib import Path
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -61,11 +60,13 @@ class ByteBpe:
         """
         tokens = self._tokens
 
+        def spell(ids: pa.ListScalar) -> bytes | None:
+            spelled = tokens.get().take(ids.values) if ids.is_valid else pa.nulls(1)
+            return None if spelled.null_count else binary_contents(spelled)[0].tobytes()
+
         @F.arrow_udf("binary")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            spelled = tokens.get().take(lists.values)
-            joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, spelled), b"")
-            return pc.if_else(lists.is_valid(), joined, None)
+            return pa.array(map(spell, lists), pa.binary())
 
         return decode_ids(ids)
 
