@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -95,9 +96,10 @@ class ValueLookup:
         """Add the value column ``name``, null where the key is null or unknown."""
         if self._joined:
             return self._joined.attach(facts).select(*facts.columns, f"_values.{name}")
-        entries = {row[0]: row[name] for row in self._rows if None not in (row[0], row[name])}
-        literal = F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
-        literal = literal.cast(f"map<{self._types[self._key]}, {self._types[name]}>")
+        # As JSON the entries reach the JVM in one call instead of several for each.
+        entries = [{"key": row[0], "value": row[name]} for row in self._rows if row[0] is not None]
+        kind = f"array<struct<key: {self._types[self._key]}, value: {self._types[name]}>>"
+        literal = F.map_from_entries(F.from_json(F.lit(json.dumps(entries)), kind))
         return facts.withColumn(name, F.try_element_at(literal, self._key))
 
 
