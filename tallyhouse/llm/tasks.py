@@ -50,12 +50,18 @@ class PerWorker(Generic[Model]):
         return slot["model"]
 
 
+def prefer_small_batches(spark: SparkSession) -> list[str]:
+    """Give the session batch sizes for whole texts where it has none. Returns the settings made."""
+    unset = [key for key in _WIDE_ROW_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _WIDE_ROW_SETTINGS[key])
+    return unset
+
+
 @contextlib.contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Have the jobs of the block move rows in small batches, unless the session sets the sizes."""
-    lent = [key for key in _WIDE_ROW_SETTINGS if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, _WIDE_ROW_SETTINGS[key])
+    """`prefer_small_batches` for the jobs of the block only."""
+    lent = prefer_small_batches(spark)
     try:
         yield
     finally:
