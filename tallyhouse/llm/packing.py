@@ -29,7 +29,7 @@ from tallyhouse.llm.word_cache import ID_BYTES, WordCache, pack_ids
 from tallyhouse.workspace import materialize
 
 # One task merges the leftover windows of this many partitions.
-_MERGED_PARTITIONS = 64
+_MERGED_PARTITIONS = 8
 
 # How many words or texts the tokenizer gets at once. Its answers take far more memory than ids.
 _TOKENIZER_BATCH = 1000
@@ -60,7 +60,7 @@ def pack_documents(
     ``start`` on of a document of ``doc_tokens`` ids, and lies at ``offset`` in the sequence.
 
     A document is cut if it is longer than a sequence, or to fill a window that would otherwise
-    leave with more than the share ``max_padding`` unused. One sequence in 64 partitions can be
+    leave with more than the share ``max_padding`` unused. One sequence in eight partitions can be
     emptier. With ``max_padding=1`` no document that fits into a sequence is ever cut.
 
     Null text is empty text and gives ``end_id`` alone. Every row is packed, also one with a null
