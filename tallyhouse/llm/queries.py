@@ -33,6 +33,7 @@ from tallyhouse.llm.vectors import quantize
 PSEUDONYM_KEY_SETTING = "spark.tallyhouse.pseudonymSecret"
 _TRIAL_KEY = "a public key for trial runs"
 
+# The token that follows each document in a packed sequence.
 _DOCUMENT_END_ID = 1
 
 _log = logging.getLogger(__name__)

@@ -1,4 +1,4 @@
-"""Small tables and plain reference computations for the training-data tests."""
+"""Small tables and plain computations for the training-data tests."""
 
 from __future__ import annotations
 

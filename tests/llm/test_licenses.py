@@ -83,7 +83,7 @@ def test_edits_and_cuts_lower_the_coverage_by_their_size(index):
         "Released under the Acme License.",
         "Licensed under CC BY-XY 4.0.",
         "All rights of way are reserved for buses.",
-        "The driver was licensed under the laws of the state.",
+        "The pharmacy was licensed under the laws of the state.",
     ],
 )
 def test_similar_wordings_are_not_matches(index, text):
