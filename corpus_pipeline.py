@@ -2,6 +2,9 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. It gets all that the stage before it kept,
 and all but the last return the columns of ``documents``.
+
+A stage's result is computed after it returns, so a stage that is called by itself leaves small
+batch sizes in the session, where that has none. `run` takes them back at its end.
 """
 
 from __future__ import annotations
@@ -13,22 +16,26 @@ from tallyhouse.llm.language import fit_language_model
 from tallyhouse.llm.minhash import MinHasher
 from tallyhouse.llm.pseudonyms import pseudonymize
 from tallyhouse.llm.queries import pseudonym_key, read_table, training_pieces
+from tallyhouse.llm.tasks import prefer_small_batches, small_batches
 from tallyhouse.llm.text_dedup import drop_near_duplicates
 from tallyhouse.workspace import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter or are far from every language of the corpus."""
+    prefer_small_batches(spark)
     return docs.where(~fit_language_model(docs).identify(spark, "text")["rejected"])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing 80% of their five-word shingles, keep the smallest id."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, MinHasher(shingle_words=5, percent=80))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms into the texts, and bring their lengths up to date."""
+    prefer_small_batches(spark)
     rewritten = pseudonymize(docs.select("text", F.struct("*").alias("row")), pseudonym_key(spark))
     rows = rewritten.select(F.col("row").withField("text", F.col("text")).alias("row"))
     return rows.select("row.*").withColumn("n_chars", F.length("text").cast("long"))
@@ -36,6 +43,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
+    prefer_small_batches(spark)
     return training_pieces(docs)
 
 
@@ -50,6 +58,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
