@@ -58,18 +58,18 @@ class ByteBpe:
         They are bytes because a run of ids can end inside a character. An id beyond the
         vocabulary is an error.
         """
-        tokens = self._tokens
-
-        def spell(ids: pa.ListScalar) -> bytes | None:
-            spelled = tokens.get().take(ids.values) if ids.is_valid else pa.nulls(1)
-            return None if spelled.null_count else binary_contents(spelled)[0].tobytes()
 
         @F.arrow_udf("binary")
         def decode_ids(lists: pa.Array) -> pa.Array:
-            return pa.array(map(spell, lists), pa.binary())
+            return pa.array(map(self.spell, lists), pa.binary())
 
         return decode_ids(ids)
 
+    def spell(self, ids: pa.ListScalar) -> bytes | None:
+        """What `decode` gives for one row, for use inside a task."""
+        spelled = self._tokens.get().take(ids.values) if ids.is_valid else pa.nulls(1)
+        return None if spelled.null_count else binary_contents(spelled)[0].tobytes()
+
 
 def merge_bytes(piece: bytes, ranks: Ranks, unranked: int) -> list[int]:
     """The ids of one piece. ``unranked`` is any number above all ranks.

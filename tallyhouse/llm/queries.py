@@ -15,7 +15,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm.byte_bpe import ByteBpe, read_ranks
 from tallyhouse.llm.language import fit_language_model
@@ -36,6 +36,10 @@ _TRIAL_KEY = "a public key for trial runs"
 # The token that follows each document in a packed sequence.
 _DOCUMENT_END_ID = 1
 
+_TOKEN_DIGESTS = pa.struct(
+    {"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()}
+)
+
 _log = logging.getLogger(__name__)
 
 
@@ -97,13 +101,19 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     codec = ByteBpe(spark, read_ranks(vocabulary_file("byte_bpe_50k.tiktoken")))
+
+    def digests(ids: pa.ListScalar) -> tuple:
+        contents = ids.values.to_numpy().astype("<u4"), codec.spell(ids)
+        return len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
+
+    # Spark would encode the text anew for each column function that is given the ids.
+    @F.arrow_udf(from_arrow_type(_TOKEN_DIGESTS))
+    def all_digests(lists: pa.Array) -> pa.Array:
+        return pa.array(map(digests, lists), _TOKEN_DIGESTS)
+
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    digested = docs.select("doc_id", all_digests(codec.encode("text")).alias("digests"))
+    return digested.select("doc_id", "digests.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +150,3 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "verdict.score",
         "verdict.rejected",
     )
-
-
-@F.arrow_udf(StringType())
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
