@@ -15,6 +15,10 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.ranking import running_totals
+from tallyhouse.workspace import materialize, materialize_and_measure
+
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
 ASSISTANT = "assistant"
@@ -39,6 +43,8 @@ def expand_replies(
     to ``loss_end`` that are trainable.
     Part p has the turns numbered from ``p * turns_per_part`` on, so an example is usually one row.
     A longer one is the texts of its parts in order; those before the reply have an empty range.
+    No part has over twice ``turns_per_part`` turns: a conversation whose repeated or null numbers
+    would crowd more into one is first numbered anew, in the same order.
 
     Turns after the last reply are in no example. With ``keep_unanswered`` such a conversation
     gets a final example that has all its turns and nothing trainable. With ``train_turn_end`` the
@@ -51,15 +57,14 @@ def expand_replies(
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")
     number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
-    part = F.call_function("div", number, F.lit(turns_per_part))
     turns = turns.select(
         "conv_id",
-        part.alias("part"),
         number.alias("turn"),
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    parts = _rendered_parts(turns, _outline(turns, keep_unanswered))
+    turns, tallies = _in_bounded_parts(turns, turns_per_part)
+    parts = _rendered_parts(turns, _outline(tallies, keep_unanswered))
     examples = parts.where("first_example < n_examples").withColumn(
         "example", F.explode(F.sequence("first_example", F.col("n_examples") - 1))
     )
@@ -116,6 +121,42 @@ def _replace(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
 
 
+def _in_bounded_parts(turns: DataFrame, turns_per_part: int) -> tuple[DataFrame, DataFrame]:
+    """The turns with their ``part``, and the `_tallies` of those parts."""
+    part, most_turns = F.call_function("div", "turn", F.lit(turns_per_part)), 2 * turns_per_part
+    parted = turns.withColumn("part", part)
+    tallies, measured = materialize_and_measure(_tallies(parted), largest=F.max("size"))
+    if (measured["largest"] or 0) <= most_turns:
+        return parted, tallies
+    parted = _renumbered(turns, tallies.where(F.col("size") > most_turns)).withColumn("part", part)
+    return parted, _tallies(parted)
+
+
+def _tallies(turns: DataFrame) -> DataFrame:
+    """Each part's ``size``, its number of ``replies``, and whether it ``ends_unanswered``."""
+    is_reply = F.col("role") == ASSISTANT
+    return turns.groupBy(*_PART).agg(
+        F.count("*").alias("size"),
+        F.count_if(is_reply).alias("replies"),
+        F.max_by(~is_reply, F.struct("turn", "role")).alias("ends_unanswered"),
+    )
+
+
+def _renumbered(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """All turns, with those of some conversations numbered 0, 1, 2 ... by a distributed sort."""
+    # Unlike the id itself, its hash also finds the null conversation.
+    key = F.xxhash64("conv_id").alias("key")
+    chosen, keyed = Lookup(conversations.select(key).distinct(), ["key"]), turns.select("*", key)
+    # A stored serial number lets the sort split even identical rows, alike on every retry.
+    extras = {"serial": F.monotonically_increasing_id(), "one": F.lit(1)}
+    crowded = materialize(chosen.attach(keyed, "left_semi").withColumns(extras))
+    ranked = running_totals(crowded, ["conv_id", "turn", "role", "text", "serial"], "one")
+    firsts = Lookup(ranked.groupBy("key").agg(F.min("rank").alias("first")), ["key"])
+    renumbered = firsts.attach(ranked).withColumn("turn", F.col("rank") - F.col("first"))
+    others = chosen.attach(keyed, "left_anti")
+    return materialize(renumbered.select(*turns.columns)).union(others.select(*turns.columns))
+
+
 def _rendered_parts(turns: DataFrame, outline: DataFrame) -> DataFrame:
     """Each part's outline, its formatted ``turns``, and the positions from 1 of the ``replies``."""
 
@@ -139,17 +180,12 @@ def _rendered_parts(turns: DataFrame, outline: DataFrame) -> DataFrame:
     )
 
 
-def _outline(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
+def _outline(tallies: DataFrame, keep_unanswered: bool) -> DataFrame:
     """For each part, the first example that it is in, and the size of its conversation."""
-    is_reply = F.col("role") == ASSISTANT
-    parts = turns.groupBy(*_PART).agg(
-        F.count_if(is_reply).alias("replies"),
-        F.max_by(~is_reply, F.struct("turn", "role")).alias("ends_unanswered"),
-    )
     in_order = Window.partitionBy("conv_id").orderBy("part")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     extra = (F.last("ends_unanswered").over(whole) & F.lit(keep_unanswered)).cast("int")
-    return parts.select(
+    return tallies.select(
         *_PART,
         F.count("*").over(whole).alias("n_parts"),
         (F.sum("replies").over(in_order) - F.col("replies")).alias("first_example"),
