@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import days_between
-from tallyhouse.functions.money import from_cents, money_sum, sum_or_zero, to_cents
+from tallyhouse.functions.dates import days_between, parse_date
+from tallyhouse.functions.money import from_cents, money_sum, sum_cents, sum_or_zero, to_cents
 from tallyhouse.operators.columns import all_present, nan_to_null
 from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.profiling import harmonize_labels
 from tallyhouse.schema import PRODUCT_KEY
 
+_HOLDING = ("customer_id", *PRODUCT_KEY)
+
 
 def discount_audit(raw: DataFrame) -> DataFrame:
     """How often and how deeply each salesperson bills less than quantity times price.
@@ -44,12 +47,11 @@ def match_returns(sales: DataFrame) -> DataFrame:
     This is an as-of join done as a window: purchases and returns are first added up per day, so
     the calendar bounds the rows of any one customer and product.
     """
-    holding = ["customer_id", *PRODUCT_KEY]
     quantity = F.col("quantity")
-    with_returns = Lookup(sales.where(quantity < 0).select(*holding).distinct(), holding)
+    with_returns = Lookup(sales.where(quantity < 0).select(*_HOLDING).distinct(), _HOLDING)
     days = (
         with_returns.attach(sales, "left_semi")
-        .groupBy(*holding, "date")
+        .groupBy(*_HOLDING, "date")
         .agg(
             F.sum(quantity).alias("net_units"),
             F.bool_or(quantity > 0).alias("bought"),
@@ -57,7 +59,7 @@ def match_returns(sales: DataFrame) -> DataFrame:
             money_sum(F.when(quantity < 0, -F.col("revenue"))).alias("refund"),
         )
     )
-    so_far = Window.partitionBy(*holding).orderBy("date")
+    so_far = Window.partitionBy(*_HOLDING).orderBy("date")
     purchased_on = F.max(F.when(F.col("bought"), F.col("date"))).over(so_far)
     status = (
         F.when(F.isnull("purchased_on"), "no_purchase")
@@ -68,7 +70,7 @@ def match_returns(sales: DataFrame) -> DataFrame:
         days.withColumns({"purchased_on": purchased_on, "held": F.sum("net_units").over(so_far)})
         .where(all_present("returned_units"))
         .select(
-            *holding,
+            *_HOLDING,
             F.col("date").alias("returned_on"),
             "returned_units",
             "refund",
@@ -77,3 +79,70 @@ def match_returns(sales: DataFrame) -> DataFrame:
             status.alias("status"),
         )
     )
+
+
+def match_return_slips(sales: DataFrame, slips: DataFrame) -> DataFrame:
+    """Match each slip of the returns desk, which names no order, to its customer's purchases.
+
+    ``purchased_on`` is the latest purchase of the product, in any spelling, up to the slip's day.
+    ``status`` is ``unusable`` if the slip lacks a value or returns nothing, ``no_purchase``,
+    ``over_returned`` if that day's returns exceed what the customer still had, or ``matched``.
+    Only a matched slip has a ``refund``, at the mean price billed on the day of that purchase.
+
+    The sales' own returns use up purchases too. Units that the customer did not have are not held
+    against later purchases. A redelivered slip counts once.
+    """
+    dated = slips.withColumn("date", parse_date("date"))
+    unique = dated.select("return_id", *_HOLDING, "date", "quantity").distinct()
+    lines = sales.select(*_HOLDING, "date", "quantity", "revenue")
+    movements = harmonize_labels(unique.unionByName(lines, allowMissingColumns=True), PRODUCT_KEY)
+
+    is_slip = all_present("return_id")
+    is_usable = is_slip & all_present(*_HOLDING, "date", "quantity") & (F.col("quantity") < 0)
+    with_slips = Lookup(movements.where(is_usable).select(*_HOLDING).distinct(), _HOLDING)
+    days = _slip_days(with_slips.attach(movements.where(is_usable | ~is_slip), "left_semi"))
+
+    purchased_on = F.when(is_usable, F.col("purchase.date"))
+    status = (
+        F.when(~is_usable, "unusable")
+        .when(F.isnull("purchase"), "no_purchase")
+        .when(F.col("exceeds_holding"), "over_returned")
+        .otherwise("matched")
+    )
+    refund = F.rint(F.try_divide(-F.col("quantity") * F.col("purchase.cents"), "purchase.units"))
+    matched = Lookup(days, [*_HOLDING, "date"]).attach(movements.where(is_slip))
+    return matched.select(
+        "return_id",
+        *_HOLDING,
+        F.col("date").alias("returned_on"),
+        (-F.col("quantity")).alias("returned_units"),
+        purchased_on.alias("purchased_on"),
+        days_between(purchased_on, "date").alias("days_to_return"),
+        F.when(status == "matched", from_cents(refund)).alias("refund"),
+        status.alias("status"),
+    )
+
+
+def _slip_days(movements: DataFrame) -> DataFrame:
+    """Each holding's days with slips, the latest ``purchase`` and whether too much came back.
+
+    Movements are added up per day first, so the calendar bounds the rows of any one window.
+    """
+    is_purchase = F.col("quantity") > 0
+    days = movements.groupBy(*_HOLDING, "date").agg(
+        F.count("return_id").alias("slips"),
+        sum_or_zero("quantity").alias("net_units"),
+        F.sum(F.when(is_purchase, F.col("quantity"))).alias("units"),
+        sum_cents(F.when(is_purchase, F.col("revenue"))).alias("cents"),
+    )
+    so_far = Window.partitionBy(*_HOLDING).orderBy("date")
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    purchase = F.when(all_present("units"), F.struct("date", "units", "cents"))
+    # A stock that cannot fall below zero runs short just when the plain balance sets a new low.
+    is_new_low = F.col("balance") < F.least(F.lit(0), F.min("balance").over(before))
+    return (
+        days.withColumn("balance", F.sum("net_units").over(so_far))
+        .withColumns({"purchase": F.max(purchase).over(so_far), "exceeds_holding": is_new_low})
+        .where("slips > 0")
+        .select(*_HOLDING, "date", "purchase", "exceeds_holding")
+    )

@@ -63,6 +63,12 @@ def matched_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return leakage.match_returns(clean_sales(read_sales(spark, data_dir)))
 
 
+def returns_desk_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every slip of the returns desk with its purchase and refund, or why it has none."""
+    slips = read_input(spark, data_dir, "sales_returns")
+    return leakage.match_return_slips(clean_sales(read_sales(spark, data_dir)), slips)
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the sound months and quarantine the others; returns each month's faults and verdict."""
     return gates.gate_months(read_sales(spark, data_dir), TableStore.temporary(spark))

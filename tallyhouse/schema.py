@@ -57,6 +57,15 @@ ORDER_CORRECTIONS = StructType(
     ]
 )
 
+SALES_RETURNS = _schema(
+    return_id=LongType(),
+    date=StringType(),
+    customer_id=StringType(),
+    product_category=StringType(),
+    product_name=StringType(),
+    quantity=LongType(),
+)
+
 CSV_LINES = _schema(file_name=StringType(), line_no=LongType(), line_text=StringType())
 
 PRODUCT_CATALOG = _schema(

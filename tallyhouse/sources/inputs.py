@@ -13,6 +13,7 @@ INPUT_TABLES = {
     "sales_csv": schema.CSV_LINES,
     "sales_feed": schema.SALES_FEED,
     "order_corrections": schema.ORDER_CORRECTIONS,
+    "sales_returns": schema.SALES_RETURNS,
     "product_catalog": schema.PRODUCT_CATALOG,
     "rep_roster": schema.REP_ROSTER,
 }

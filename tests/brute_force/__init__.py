@@ -22,6 +22,7 @@ class Tables:
 
     def __init__(self, tables: dict[str, list]) -> None:
         self.catalog, self.roster = tables["product_catalog"], tables["rep_roster"]
+        self.slips = set(tables["sales_returns"])
         self.raw = [Sale(*(v if v == v else None for v in row)) for row in tables["sales_raw"]]
         self.medians, self.names = {}, {}
         for category, rows in grouped(self.raw, "product_category").items():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import unicodedata
 from collections import Counter, defaultdict
 
@@ -11,6 +12,10 @@ from tests.samples import Sale
 _LABELS = ("product_category", "product_name", "region", "salesperson")
 
 
+def _folded(label):
+    return unicodedata.normalize("NFC", label.strip(" ")).lower()
+
+
 def null_profile(tables):
     for column in Sale._fields:
         yield column, len(tables.raw) - len(present(tables.raw, column)), len(tables.raw)
@@ -31,7 +36,7 @@ def preview_rows(tables):
 def label_variants(tables):
     families = defaultdict(dict)
     for column, label, count in distinct_values(tables):
-        families[column, unicodedata.normalize("NFC", label.strip(" ")).lower()][label] = count
+        families[column, _folded(label)][label] = count
     for (column, _), counts in families.items():
         if len(counts) > 1:
             yield from ((column, *variant, commonest(counts)) for variant in counts.items())
@@ -114,3 +119,43 @@ def matched_returns(tables):
             status = "no_purchase" if not bought else "over_returned" if held < 0 else "matched"
             amounts = -sum(present(returns, "quantity")), -total(returns)
             yield *key, day, *amounts, bought, bought and (day - bought).days, status
+
+
+def returns_desk_matching(tables):
+    spellings = defaultdict(Counter)
+    for row in [*tables.sales, *tables.slips]:
+        for place in (3, 4):
+            if row[place] is not None:
+                spellings[place, _folded(row[place])][row[place]] += 1
+
+    def holding(row):
+        return row[2], *(row[at] and commonest(spellings[at, _folded(row[at])]) for at in (4, 3))
+
+    def is_usable(slip):
+        return None not in slip and slip[5] < 0
+
+    changes, short = defaultdict(Counter), set()
+    for row in [*tables.sales, *filter(is_usable, tables.slips)]:
+        changes[holding(row)][row[1]] += row[5] or 0
+    for key, by_date in changes.items():
+        held = 0
+        for date, change in sorted(by_date.items()):
+            if held + change < 0:
+                short.add((key, date))
+            held = max(held + change, 0)
+
+    for slip in tables.slips:
+        return_id, date, *_, quantity = slip
+        key, day = holding(slip), date and datetime.date.fromisoformat(date)
+        known = return_id, *key, day, quantity and -quantity
+        own = [row for row in tables.sales if (row.quantity or 0) > 0 and holding(row) == key]
+        if not is_usable(slip):
+            yield *known, None, None, None, "unusable"
+        elif not (bought := max((row.day for row in own if row.day <= day), default=None)):
+            yield *known, None, None, None, "no_purchase"
+        elif (key, date) in short:
+            yield *known, bought, (day - bought).days, None, "over_returned"
+        else:
+            lines = grouped(own, "day")[bought]
+            cents = -quantity * round(total(lines) * 100) / sum(present(lines, "quantity"))
+            yield *known, bought, (day - bought).days, round(cents) / 100, "matched"

@@ -156,6 +156,11 @@ def awkward_tables() -> dict[str, list]:
         correction(8, "2024-05-04", "replace", "O-unknown", "2019-01-01", [line]),
     ]
 
+    slips = [
+        (number, [sale.date, "2024-01-02", "2021-06-01"][number % 3], *sale[2:5], units)
+        for number, (sale, units) in enumerate(zip(raw, [-1, -1, -1, -2, -5, 0, 1, None] * 40))
+    ]
+
     branch = random_sales(90, 4, months)
     # The faults in these lines are deliberate.
     faulty = [
@@ -178,6 +183,7 @@ def awkward_tables() -> dict[str, list]:
         "sales_raw": raw,
         "sales_feed": feed + rng.choices(feed, k=30),
         "order_corrections": corrections + corrections[:2],
+        "sales_returns": slips + slips[:9],
         "sales_csv": [*numbered_lines(files), ("headless.csv", 2, csv_line(Sale()))],
         "product_catalog": [
             ("Saw", "Tools", 2.675, 10.0),
