@@ -1,32 +1,42 @@
 """Extracting the article from web pages by what the pages of a host have in common.
 
-The tags and words of a host's pages are joined into one stream, and its suffix array shows how
-many different pages share a long passage around each word. A block that such passages cover is
-boilerplate and goes; the unique runs stay. `article_blocks` checks that verdict against the
-structure of the page.
+The tags and words of a shard of pages are joined into one stream, and its suffix array shows how
+many different pages have each long passage. Those counts are summed over the whole host. A block
+that shared passages cover is boilerplate and goes; the unique runs stay. `article_blocks` checks
+that verdict against the structure of the page.
 """
 
 from __future__ import annotations
 
-from itertools import chain, compress
+from collections.abc import Iterator
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.llm.article_blocks import ArticleFinder
 from tallyhouse.llm.html_pages import Page, read_page
-from tallyhouse.llm.suffix_array import sharing_streams
+from tallyhouse.llm.page_shards import Shard
+from tallyhouse.llm.shard_counts import each_row, pack, read_totals, unpack, with_totals
+from tallyhouse.llm.suffix_array import most_around
+from tallyhouse.llm.tasks import small_batches
 from tallyhouse.operators.lookup import Lookup
+from tallyhouse.workspace import materialize_and_measure
 
 _HOST_PATTERN = r"^\s*(?:[a-z][a-z\d+.-]*:)?(?://)?(?:[^/?#@]*@)?(\[[^]]*]|[^/?#:]*)"
 
 # A block is covered if this share of its words lie in shared passages. The rest may be a date.
 _COVERED_SHARE = 0.8
 
-# A passage is shared, or part of the host's template, on at least (so many, this share of) pages.
-_SHARED = (2, 0.02)
+# A passage is shared on at least so many pages of a host.
+_SHARED_PAGES = 2
+
+# A passage is part of the host's template on at least (so many, this share of) pages.
 _TEMPLATE = (4, 2 / 3)
 
 
@@ -41,54 +51,102 @@ def extract_main_text(
     Character references are decoded, and all words of the kept blocks are joined by single spaces
     in the order of the page. A shared passage has at least ``passage_tokens`` tags and words.
 
-    A host is dealt at random into shards of about ``shard_pages`` pages and ``shard_bytes`` at
-    most, each with its own suffix array. Passages are judged by their share of a shard's pages,
-    so a host of any size is treated alike. Every page is read whole.
+    The pages are parsed once, into a scratch table of shards of ``shard_pages`` pages and about
+    ``shard_bytes`` at most. Shards are only units of work: every passage is counted over all pages
+    of its host, so no text depends on how they are divided. Every page is read whole.
 
     Null or empty HTML gives empty text, and broken markup is read as far as it goes. Pages without
     a host are compared with each other. A host's only page is judged by its structure alone.
     Repeated rows each get a result. Other columns are ignored, and an empty table gives no rows.
     """
-    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST_PATTERN, 1)
-    pages = pages.select(
-        "page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host")
-    )
-    fill = F.greatest(F.count("*") / shard_pages, F.sum(F.octet_length("html")) / shard_bytes)
-    large_hosts = pages.groupBy("host").agg(F.ceil(fill).alias("shards")).where("shards > 1")
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-
-    def extract_shard(rows: pa.Table) -> pa.Table:
-        texts = main_texts([read_page(html.as_py()) for html in rows["html"]], passage_tokens)
-        return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
-
-    return (
-        Lookup(large_hosts, ["host"])
-        .attach(pages)
-        .withColumn("shard", shard)
-        .groupBy("host", "shard")
-        .applyInArrow(extract_shard, pages["page_id", "url"].schema.add("text", "string"))
-    )
+
+    def count_passages(row: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+        return _shard(row).passage_counts()
+
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            shard = _shard(row)
+            keys, places = shard.passage_places()
+            totals = read_totals(row["on_host"], len(keys))
+            texts = _texts(shard, [totals[own] for own in places], row["host_pages"].as_py())
+            names = pa.RecordBatch.from_struct_array(row["names"].values)
+            yield names.append_column("text", pa.array(texts, pa.string()))
+
+    with small_batches(pages.sparkSession):
+        shards, tokens = _parsed_shards(pages, passage_tokens, shard_pages, shard_bytes)
+        shards = with_totals(shards, "on_host", count_passages, tokens)
+    return shards.mapInArrow(extract, pages["page_id", "url"].schema.add("text", "string"))
 
 
 def main_texts(pages: list[Page], passage_tokens: int) -> list[str]:
-    """The article of each of some pages of one host."""
-    tokens = pa.array(list(chain.from_iterable(page.tokens for page in pages)), pa.large_string())
-    ends = np.cumsum([len(page.tokens) for page in pages])
-    streams = np.split(tokens.dictionary_encode().indices.to_numpy(), ends[:-1])
-    levels = [max(fewest, share * len(pages)) for fewest, share in (_SHARED, _TEMPLATE)]
+    """The article of each page of a host that fits in memory."""
+    shard = Shard.of(pages, [""] * len(pages), passage_tokens)
+    (_, totals), (_, places) = shard.passage_counts(), shard.passage_places()
+    return _texts(shard, [totals[own] for own in places], [len(pages)] * len(pages))
+
+
+def _parsed_shards(
+    pages: DataFrame, passage_tokens: int, shard_pages: int, shard_bytes: int
+) -> tuple[DataFrame, int]:
+    """A scratch table with a row for each shard, and the number of tokens in all."""
+    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST_PATTERN, 1)
+    pages = pages.select(
+        F.struct("page_id", "url").alias("name"),
+        F.coalesce("html", F.lit("")).alias("html"),
+        host.alias("host"),
+    )
+    pages = Lookup(pages.groupBy("host").count(), ["host"]).attach(pages)
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = chain.from_iterable(_slices(batch, shard_pages, shard_bytes) for batch in batches)
+        for number, rows in enumerate(parts, TaskContext.get().partitionId() << 32):
+            parsed = [read_page(html.as_py()) for html in rows["html"]]
+            shard = Shard.of(parsed, rows["host"].to_pylist(), passage_tokens)
+            yield pa.record_batch(
+                {
+                    "shard": [number],
+                    "tokens": [sum(len(page.tokens) for page in parsed)],
+                    "pages": [pack(tuple(shard))],
+                    "host_pages": [rows["count"].to_pylist()],
+                    "names": pa.ListArray.from_arrays([0, len(rows)], rows["name"]),
+                }
+            )
+
+    schema = StructType.fromDDL("shard long, tokens long, pages binary, host_pages array<long>")
+    schema.add("names", ArrayType(pages.schema["name"].dataType))
+    shards, size = materialize_and_measure(pages.mapInArrow(parse, schema), tokens=F.sum("tokens"))
+    return shards, size["tokens"] or 0
+
+
+def _slices(rows: pa.RecordBatch, most_pages: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    sizes = pc.binary_length(rows["html"]).to_numpy()
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // most_bytes, prepend=-1))
+    for start, end in pairwise([*starts, len(rows)]):
+        for first in range(start, end, most_pages):
+            yield rows[first : min(first + most_pages, end)]
+
+
+def _shard(row: pa.StructScalar) -> Shard:
+    return Shard(*unpack(row["pages"].as_py()))
+
+
+def _texts(shard: Shard, counts: list[np.ndarray], host_pages: list[int]) -> list[str]:
     return [
-        _main_text(page, sharing, *levels) if page.blocks else ""
-        for page, sharing in zip(pages, sharing_streams(streams, passage_tokens))
+        _main_text(page, shard.tokens(number), most_around(own, shard.passage_tokens), size)
+        if page.blocks
+        else ""
+        for number, (page, own, size) in enumerate(zip(shard.outlines(), counts, host_pages))
     ]
 
 
-def _main_text(page: Page, sharing: np.ndarray, shared_on: float, template_on: float) -> str:
+def _main_text(page: Page, tokens: list[str], sharing: np.ndarray, host_pages: int) -> str:
     starts, ends = np.array([block[:2] for block in page.blocks]).T
 
     def is_covered(fewest_pages: float) -> np.ndarray:
         covered_before = np.concatenate([[0], np.cumsum(sharing >= fewest_pages)])
         return covered_before[ends] - covered_before[starts] >= _COVERED_SHARE * (ends - starts)
 
-    is_kept = ArticleFinder(page, is_covered(shared_on), is_covered(template_on)).kept_blocks()
-    kept = (page.tokens[block.start : block.end] for block in compress(page.blocks, is_kept))
+    template_on = max(_TEMPLATE[0], _TEMPLATE[1] * host_pages)
+    is_kept = ArticleFinder(page, is_covered(_SHARED_PAGES), is_covered(template_on)).kept_blocks()
+    kept = (tokens[block.start : block.end] for block in compress(page.blocks, is_kept))
     return " ".join(chain.from_iterable(kept))

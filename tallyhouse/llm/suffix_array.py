@@ -31,25 +31,44 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         keys[order] = runs
 
 
-def sharing_streams(streams: Sequence[np.ndarray], length: int) -> list[np.ndarray]:
-    """For each token, the most streams that share one passage of ``length`` tokens around it.
+def distinct_passages(
+    streams: Sequence[np.ndarray], length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages of ``length`` tokens in the streams, joined with a separator after each.
 
-    Any longer shared passage is made of such passages. Repeats within one stream count once, so a
-    token in no shared passage has 1.
+    It returns where each distinct passage first starts, how many streams have it, and for each
+    place the number of the passage that starts there. Repeats within one stream count once.
     """
     sizes = np.array([len(stream) + 1 for stream in streams])
-    ends = np.cumsum(sizes)
     # Each stream ends with a separator of its own, so no shared passage crosses into the next.
     joined = np.concatenate(
         [np.append(stream + len(streams), separator) for separator, stream in enumerate(streams)]
     )
     order, runs = sort_suffixes(joined, length)
     owners = np.repeat(np.arange(len(streams)), sizes)[order]
-    is_new_owner = (np.diff(runs, prepend=-1) != 0) | (np.diff(owners, prepend=-1) != 0)
-    from_start = np.empty(len(joined), np.int32)
-    from_start[order] = np.bincount(runs[is_new_owner])[runs]
-
-    sharing = from_start.copy()
-    for back in range(1, length):
-        np.maximum(sharing[back:], from_start[:-back], out=sharing[back:])
-    return [sharing[end - size : end - 1] for end, size in zip(ends, sizes)]
+    is_new_run = np.diff(runs, prepend=-1) != 0
+    is_new_owner = is_new_run | (np.diff(owners, prepend=-1) != 0)
+    numbers = np.empty_like(runs)
+    numbers[order] = runs
+    return order[is_new_run], np.bincount(runs[is_new_owner]), numbers
+
+
+def most_around(counts: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the largest of the counts of the consecutive passages that it lies in."""
+    most = np.zeros(len(counts) + length - 1, counts.dtype)
+    for back in range(length):
+        window = most[back : back + len(counts)]
+        np.maximum(window, counts, out=window)
+    return most
+
+
+def sharing_streams(streams: Sequence[np.ndarray], length: int) -> list[np.ndarray]:
+    """For each token, the most streams that share one passage of ``length`` tokens around it.
+
+    Any longer shared passage is made of such passages. Repeats within one stream count once, so a
+    token in no shared passage has 1.
+    """
+    _, counts, numbers = distinct_passages(streams, length)
+    sharing = most_around(counts[numbers], length)
+    ends = np.cumsum([len(stream) + 1 for stream in streams]) - 1
+    return [sharing[end - len(stream) : end] for end, stream in zip(ends, streams)]

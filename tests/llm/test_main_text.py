@@ -165,6 +165,21 @@ def test_a_sharded_host_and_odd_rows(spark):
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize(("session", "shard_pages"), [("spark", 500), ("unbroadcast", 7)])
+def test_repeats_are_counted_over_the_whole_host_and_no_further(request, session, shard_pages):
+    rng, rows, expected = random.Random(6), [], []
+    (notice,) = sentences(rng, 1)
+    for number in range(301):
+        first, last = sentences(rng, 2)
+        between = f"<div>{notice}</div>" if number in (0, 299, 300) else ""
+        url = f"https://{'other' if number == 300 else 'big'}.example/{number}"
+        rows.append((number, url, f"<article><p>{first}</p>{between}<p>{last}</p></article>"))
+        kept = [first, notice, last] if number == 300 else [first, last]
+        expected.append((number, url, " ".join(kept)))
+    pages = table(request.getfixturevalue(session), rows, PAGES)
+    assert_rows(extract_main_text(pages, shard_pages=shard_pages), expected)
+
+
 def test_the_query_returns_each_article_element_whole(spark, medium_data):
     def expected(page):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
