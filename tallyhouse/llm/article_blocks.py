@@ -4,7 +4,7 @@ Shared blocks are boilerplate and the unique runs are the article. Repetition al
 things, which a check against the page's structure corrects. Reader comments and rotating adverts
 are unique, so unique runs go too if they are marked as furniture or lie apart from the main run.
 And articles get quoted and republished, so the main run's own prose goes only if it is on most
-pages of the host, like a standing plea to subscribe.
+pages of its layout, like a standing plea to subscribe.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ _TITLE_BONUS = 4
 # More template words than this, making up most of an article, are a republished article.
 _LONGEST_STANDING_TEXT = 100
 
+# Fewer unique words than this may be a byline or a date rather than an article.
+_SHORTEST_RUN = 12
+
 # The elements in which running text is written.
 _PROSE_TAGS = frozenset(
     "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split()
@@ -30,7 +33,7 @@ _PROSE_TAGS = frozenset(
 class ArticleFinder:
     """What is known of each block of a page that has some, as arrays.
 
-    A block ``is_shared`` if several pages have it, and ``is_template`` if most of the host's do.
+    A block ``is_shared`` if several pages have it, and ``is_template`` if most of a layout do.
     """
 
     def __init__(self, page: Page, is_shared: np.ndarray, is_template: np.ndarray) -> None:
@@ -40,13 +43,14 @@ class ArticleFinder:
         self._words, is_text = np.subtract(ends, starts), ~np.array(links)
         self._is_prose = is_text & [tag in _PROSE_TAGS for tag in tags]
         is_heading = np.array([tag == "h1" for tag in tags])
-        self._is_content = ~self._furniture(self._words * is_text, is_heading)
+        self.is_content = ~self._furniture(self._words * is_text, is_heading)
         # A heading in a header is the title if the host's other pages have another one there.
-        is_own = self._is_content | (~is_shared & is_template.any())
+        is_own = self.is_content | (~is_shared & is_template.any())
         self._is_title = is_heading & is_own & ~is_template
-        self._is_unique = self._is_content & is_text & ~is_shared
+        self._is_unique = self.is_content & is_text & ~is_shared
         weights = self._words * np.where(is_shared, _SHARED_WEIGHT, 1)
-        self._weights = weights * (self._is_content & is_text & ~is_template)
+        self._has_own_title = (self._is_title & ~is_shared).any()
+        self._weights = weights * (self.is_content & is_text & ~is_template)
 
     def kept_blocks(self) -> np.ndarray:
         """Which blocks make up the article."""
@@ -54,10 +58,26 @@ class ArticleFinder:
         inside = self._within(declared.blocks if declared else slice(None))
         if not declared or declared.role == "main":
             inside = self._main_run(inside)
-        is_usual = _of_heaviest(self._paths, self._words * (inside & self._is_content))
-        own = inside & self._is_content & (self._is_unique | self._is_prose | is_usual)
+        is_telling = self._is_unique if self._is_original(inside) else self.is_content
+        is_usual = _of_heaviest(self._paths, self._words * (inside & is_telling))
+        own = inside & self.is_content & (self._is_unique | self._is_prose | is_usual)
         return (own & ~self._standing_text(own)) | self._is_title
 
+    def is_copied(self, article: np.ndarray, is_common: np.ndarray, is_few: bool) -> bool:
+        """Whether the pages that have these blocks in common are copies rather than a layout."""
+        common, total = self._words[article & is_common].sum(), self._words[article].sum()
+        has_title = self._is_title.any() and is_common[self._is_title].all()
+        is_most = 2 * common > total and not self._is_original(article)
+        if is_few:
+            return has_title or is_most
+        is_all = is_common[article & ~self._is_title].all()
+        return is_all or is_most and (has_title or common > _LONGEST_STANDING_TEXT)
+
+    def _is_original(self, blocks: np.ndarray) -> bool:
+        """Whether the page's title is unique, and these blocks have unique text to go with it."""
+        words = self._words[blocks & self._is_unique & ~self._is_title].sum()
+        return self._has_own_title and words >= _SHORTEST_RUN
+
     def _furniture(self, words: np.ndarray, is_heading: np.ndarray) -> np.ndarray:
         """Which blocks the markup sets apart as menus, adverts, comments and the like.
 
@@ -87,8 +107,13 @@ class ArticleFinder:
         is_by_title = np.isin(self._containers, self._containers[titles])
         weights = self._weights * scope * np.where(is_by_title, _TITLE_BONUS, 1)
         weights[titles] = 0
-        is_core = _of_heaviest(self._containers, weights)
-        is_alike = _of_heaviest(self._paths, weights * is_core)
+        # Shared text, however long, does not compete with a unique run beside the title.
+        after_title = weights * self._within(slice(titles.min(initial=len(weights)), None))
+        beside = self._containers[np.flatnonzero(after_title)[:1]]
+        is_beside = (after_title > 0) & (is_by_title | np.isin(self._containers, beside))
+        rivals = weights * self._is_unique if self._is_original(is_beside) else weights
+        is_core = _of_heaviest(self._containers, rivals)
+        is_alike = _of_heaviest(self._paths, rivals * is_core)
         is_original = (is_core & self._is_unique).any()
         continues = is_alike & (self._is_unique if is_original else is_core)
         found = np.flatnonzero((is_core & (self._is_prose | is_alike) | continues) & (weights > 0))
@@ -98,9 +123,10 @@ class ArticleFinder:
         return self._within(slice(found[0] if first < 0 else first, found[-1] + 1))
 
     def _standing_text(self, own: np.ndarray) -> np.ndarray:
-        """The template blocks of an article, unless most pages of the host are its copies."""
+        """The template blocks of an article, unless most pages of its layout are its copies."""
         standing, total = self._words[own & self._is_template].sum(), self._words[own].sum()
-        is_copy = standing == total or standing > max(total / 2, _LONGEST_STANDING_TEXT)
+        is_long = standing > max(total / 2, _LONGEST_STANDING_TEXT)
+        is_copy = standing == total or is_long and not self._is_original(own)
         return self._is_template & (not is_copy)
 
     def _within(self, blocks: slice) -> np.ndarray:

@@ -7,6 +7,8 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from xxhash import xxh3_64_intdigest
+
 # Elements whose content a reader does not see as text of the page.
 _UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
@@ -60,8 +62,9 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 class Element:
     """An element, what its markup says it is, and the blocks ``first`` up to ``end`` inside it.
 
-    ``role`` is ``article``, ``main`` or empty. ``path`` stands for the tags and classes from the
-    root down to it, and ``container`` numbers the element whose paragraphs its children count as.
+    ``role`` is ``article``, ``main`` or empty. ``path`` stands for the tags, classes and
+    language from the root down to it, and is the same in every process. ``container`` numbers the
+    element whose paragraphs its children count as.
     """
 
     tag: str
@@ -216,7 +219,9 @@ def _interrupts_text(element: Element) -> bool:
 
 
 def _element(tag: str, attrs: dict[str, str | None], in_article: bool) -> Element:
-    element = Element(tag, is_unseen=tag in _UNSEEN_TAGS, path=hash((tag, attrs.get("class"))))
+    # Only the page's language tells layouts apart. A paragraph in another one is like the rest.
+    step = f"{tag} {attrs.get('class')} {attrs.get('lang') if tag == 'html' else ''}"
+    element = Element(tag, is_unseen=tag in _UNSEEN_TAGS, path=xxh3_64_intdigest(step.encode()))
     role = "article" if attrs.get("itemprop") == "articleBody" else attrs.get("role") or tag
     element.role = role if role in ("article", "main") else ""
     marks = {tag} & _FURNITURE_TAGS

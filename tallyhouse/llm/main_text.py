@@ -3,12 +3,12 @@
 The tags and words of a shard of pages are joined into one stream, and its suffix array shows how
 many different pages have each long passage. Those counts are summed over the whole host. A block
 that shared passages cover is boilerplate and goes; the unique runs stay. `article_blocks` checks
-that verdict against the structure of the page.
+that verdict against the structure of the page, and `layouts` finds the notices within articles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, compress, pairwise
 
 import numpy as np
@@ -19,25 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tallyhouse.llm.article_blocks import ArticleFinder
 from tallyhouse.llm.html_pages import Page, read_page
-from tallyhouse.llm.page_shards import Shard
+from tallyhouse.llm.layouts import Draft, judge_on_host
+from tallyhouse.llm.page_shards import Places, Shard
 from tallyhouse.llm.shard_counts import each_row, pack, read_totals, unpack, with_totals
-from tallyhouse.llm.suffix_array import most_around
 from tallyhouse.llm.tasks import small_batches
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.workspace import materialize_and_measure
 
 _HOST_PATTERN = r"^\s*(?:[a-z][a-z\d+.-]*:)?(?://)?(?:[^/?#@]*@)?(\[[^]]*]|[^/?#:]*)"
+_FOLDER_PATTERN = _HOST_PATTERN + r"[^/?#]*((?:/[^?#]*(?=/))?)"
 
-# A block is covered if this share of its words lie in shared passages. The rest may be a date.
-_COVERED_SHARE = 0.8
-
-# A passage is shared on at least so many pages of a host.
-_SHARED_PAGES = 2
-
-# A passage is part of the host's template on at least (so many, this share of) pages.
-_TEMPLATE = (4, 2 / 3)
+# The spans of tokens that a page keeps, and the fields of its `Draft` if it has one.
+_Verdict = tuple[list[tuple[int, int]], tuple | None]
 
 
 def extract_main_text(
@@ -60,59 +54,75 @@ def extract_main_text(
     Repeated rows each get a result. Other columns are ignored, and an empty table gives no rows.
     """
 
-    def count_passages(row: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
-        return _shard(row).passage_counts()
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in each_row(batches):
+            shard = _shard(row)
+            keys, places = shard.places()
+            verdicts = _verdicts(shard, places, keys, read_totals(row["on_host"], len(keys)))
+            drafts = [Draft(*draft) for _, draft in verdicts if draft]
+            pairs = sum(len(draft.traits) * len(draft.passages) for draft in drafts)
+            yield pa.record_batch(
+                {"shard": [row["shard"]], "pairs": [pairs], "verdicts": [[pack(verdicts)]]}
+            )
+
+    def count_pairs(row: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+        return _pair_counts(unpack(row["verdicts"][0].as_py()))[:2]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in each_row(batches):
-            shard = _shard(row)
-            keys, places = shard.passage_places()
-            totals = read_totals(row["on_host"], len(keys))
-            texts = _texts(shard, [totals[own] for own in places], row["host_pages"].as_py())
+            verdicts = unpack(row["verdicts"][0].as_py())
+            keys, _, places = _pair_counts(verdicts)
+            texts = _texts(_shard(row), verdicts, places, read_totals(row["in_layout"], len(keys)))
             names = pa.RecordBatch.from_struct_array(row["names"].values)
             yield names.append_column("text", pa.array(texts, pa.string()))
 
     with small_batches(pages.sparkSession):
         shards, tokens = _parsed_shards(pages, passage_tokens, shard_pages, shard_bytes)
-        shards = with_totals(shards, "on_host", count_passages, tokens)
+        counted = with_totals(shards, "on_host", lambda row: _shard(row).counts(), tokens)
+        judged, size = materialize_and_measure(
+            counted.mapInArrow(judge, "shard long, pairs long, verdicts array<binary>"),
+            pairs=F.sum("pairs"),
+        )
+        judged = with_totals(judged, "in_layout", count_pairs, size["pairs"] or 0)
+        shards = Lookup(judged, ["shard"]).attach(shards)
     return shards.mapInArrow(extract, pages["page_id", "url"].schema.add("text", "string"))
 
 
 def main_texts(pages: list[Page], passage_tokens: int) -> list[str]:
-    """The article of each page of a host that fits in memory."""
+    """The article of each page of a host that has one folder and fits in memory."""
     shard = Shard.of(pages, [""] * len(pages), passage_tokens)
-    (_, totals), (_, places) = shard.passage_counts(), shard.passage_places()
-    return _texts(shard, [totals[own] for own in places], [len(pages)] * len(pages))
+    verdicts = _verdicts(shard, shard.places()[1], *shard.counts())
+    _, totals, places = _pair_counts(verdicts)
+    return _texts(shard, verdicts, places, totals)
 
 
 def _parsed_shards(
     pages: DataFrame, passage_tokens: int, shard_pages: int, shard_bytes: int
 ) -> tuple[DataFrame, int]:
     """A scratch table with a row for each shard, and the number of tokens in all."""
-    host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), _HOST_PATTERN, 1)
+    address = F.lower(F.coalesce("url", F.lit("")))
+    host, path = (F.regexp_extract(address, _FOLDER_PATTERN, part) for part in (1, 2))
     pages = pages.select(
         F.struct("page_id", "url").alias("name"),
         F.coalesce("html", F.lit("")).alias("html"),
-        host.alias("host"),
+        F.concat(host, path).alias("folder"),
     )
-    pages = Lookup(pages.groupBy("host").count(), ["host"]).attach(pages)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = chain.from_iterable(_slices(batch, shard_pages, shard_bytes) for batch in batches)
         for number, rows in enumerate(parts, TaskContext.get().partitionId() << 32):
             parsed = [read_page(html.as_py()) for html in rows["html"]]
-            shard = Shard.of(parsed, rows["host"].to_pylist(), passage_tokens)
+            shard = Shard.of(parsed, rows["folder"].to_pylist(), passage_tokens)
             yield pa.record_batch(
                 {
                     "shard": [number],
                     "tokens": [sum(len(page.tokens) for page in parsed)],
                     "pages": [pack(tuple(shard))],
-                    "host_pages": [rows["count"].to_pylist()],
                     "names": pa.ListArray.from_arrays([0, len(rows)], rows["name"]),
                 }
             )
 
-    schema = StructType.fromDDL("shard long, tokens long, pages binary, host_pages array<long>")
+    schema = StructType.fromDDL("shard long, tokens long, pages binary")
     schema.add("names", ArrayType(pages.schema["name"].dataType))
     shards, size = materialize_and_measure(pages.mapInArrow(parse, schema), tokens=F.sum("tokens"))
     return shards, size["tokens"] or 0
@@ -130,23 +140,36 @@ def _shard(row: pa.StructScalar) -> Shard:
     return Shard(*unpack(row["pages"].as_py()))
 
 
-def _texts(shard: Shard, counts: list[np.ndarray], host_pages: list[int]) -> list[str]:
-    return [
-        _main_text(page, shard.tokens(number), most_around(own, shard.passage_tokens), size)
-        if page.blocks
-        else ""
-        for number, (page, own, size) in enumerate(zip(shard.outlines(), counts, host_pages))
-    ]
+def _verdicts(
+    shard: Shard, places: list[Places], keys: np.ndarray, totals: np.ndarray
+) -> list[_Verdict]:
+    verdicts = []
+    for page, own in zip(shard.outlines(), places):
+        is_kept, draft = (), None
+        if page.blocks:
+            is_kept, draft = judge_on_host(page, own, keys, totals, shard.passage_tokens)
+        verdicts.append((_spans(page, is_kept), draft and tuple(draft)))
+    return verdicts
+
+
+def _pair_counts(verdicts: list[_Verdict]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The ascending keys of all pairs, how many pages have each, and each page's places there."""
+    pairs = [Draft(*draft).pairs()[0] if draft else np.empty(0, np.uint64) for _, draft in verdicts]
+    keys, counts = np.unique(np.concatenate([*map(np.unique, pairs)]), return_counts=True)
+    return keys, counts, [keys.searchsorted(own) for own in pairs]
 
 
-def _main_text(page: Page, tokens: list[str], sharing: np.ndarray, host_pages: int) -> str:
-    starts, ends = np.array([block[:2] for block in page.blocks]).T
+def _texts(
+    shard: Shard, verdicts: list[_Verdict], places: list[np.ndarray], totals: np.ndarray
+) -> list[str]:
+    texts = []
+    for number, (page, (spans, draft)) in enumerate(zip(shard.outlines(), verdicts)):
+        if draft:
+            spans = _spans(page, Draft(*draft).settle(page, totals[places[number]]))
+        tokens = shard.tokens(number)
+        texts.append(" ".join(chain.from_iterable(tokens[start:end] for start, end in spans)))
+    return texts
 
-    def is_covered(fewest_pages: float) -> np.ndarray:
-        covered_before = np.concatenate([[0], np.cumsum(sharing >= fewest_pages)])
-        return covered_before[ends] - covered_before[starts] >= _COVERED_SHARE * (ends - starts)
 
-    template_on = max(_TEMPLATE[0], _TEMPLATE[1] * host_pages)
-    is_kept = ArticleFinder(page, is_covered(_SHARED_PAGES), is_covered(template_on)).kept_blocks()
-    kept = (tokens[block.start : block.end] for block in compress(page.blocks, is_kept))
-    return " ".join(chain.from_iterable(kept))
+def _spans(page: Page, is_kept: Iterable[bool]) -> list[tuple[int, int]]:
+    return [block[:2] for block in compress(page.blocks, is_kept)]

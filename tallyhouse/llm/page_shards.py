@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import fields
-from itertools import starmap
+from itertools import accumulate, starmap
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -19,6 +19,18 @@ from tallyhouse.llm.shard_counts import pack, unpack
 from tallyhouse.llm.suffix_array import distinct_passages
 
 
+class Places(NamedTuple):
+    """Where a page's keys are among those of its shard.
+
+    It has one for each passage in order, for each folder from the host down, and for each block's
+    path.
+    """
+
+    passages: np.ndarray
+    folders: np.ndarray
+    paths: np.ndarray
+
+
 class Shard(NamedTuple):
     """Pages of any hosts. A passage's key is a 64-bit hash of its host and its tokens."""
 
@@ -27,16 +39,26 @@ class Shard(NamedTuple):
     texts: list[bytes]
     sizes: np.ndarray
     structure: bytes
+    traits: np.ndarray
+    trait_sizes: np.ndarray
 
     @classmethod
-    def of(cls, pages: Sequence[Page], hosts: Sequence[str], passage_tokens: int) -> Shard:
-        """The shard of these pages, each on its host."""
+    def of(cls, pages: Sequence[Page], folders: Sequence[str], passage_tokens: int) -> Shard:
+        """The shard of these pages, each in its folder, such as ``example.org/en/news``."""
         # No token is empty or has a line break, so an empty one can close each page.
         texts = ["\n".join([*page.tokens, ""]).encode() for page in pages]
         sizes = np.array([len(page.tokens) + 1 for page in pages])
         values = attrgetter(*(field.name for field in fields(Element)))
         structure = [([*map(tuple, page.blocks)], [*map(values, page.marked)]) for page in pages]
-        return cls(passage_tokens, text_hashes(hosts), texts, sizes, pack(structure))
+        hosts, traits, trait_sizes = [], [], []
+        for page, folder in zip(pages, folders):
+            _, *folder_keys = accumulate(folder.split("/"), _key_within, initial=0)
+            hosts.append(folder_keys[0])
+            traits += folder_keys + [(block.path + hosts[-1]) % 2**64 for block in page.blocks]
+            trait_sizes.append((len(folder_keys), len(page.blocks)))
+        own = np.array(hosts, np.uint64), texts, sizes, pack(structure)
+        keys = scramble(np.array(traits, np.uint64))
+        return cls(passage_tokens, *own, keys, np.array(trait_sizes))
 
     def outlines(self) -> Iterator[Page]:
         """The pages without their tokens."""
@@ -47,20 +69,24 @@ class Shard(NamedTuple):
         """The tokens of one page."""
         return self.texts[number].decode().split("\n")[:-1]
 
-    def passage_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of all passages in ascending order, and how many of these pages have each."""
+    def counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending keys of all passages, folders and paths, and how many pages have each."""
         numbers, keys, is_whole = self._encoded()
         starts, counts, _ = distinct_passages(self._by_page(numbers), self.passage_tokens)
         starts, counts = starts[is_whole[starts]], counts[is_whole[starts]]
-        distinct, places = np.unique(keys[starts], return_inverse=True)
-        return distinct, np.bincount(places, counts).astype(np.int64)
-
-    def passage_places(self) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The same keys, and for each page where each of its passages is among them."""
+        by_page = _split(self.traits, self.trait_sizes.sum(axis=1))
+        traits = np.array([key for own in by_page for key in set(own.tolist())], np.uint64)
+        distinct, places = np.unique(np.append(keys[starts], traits), return_inverse=True)
+        counts = np.bincount(places, np.append(counts, np.ones(len(traits))))
+        return distinct, counts.astype(np.int64)
+
+    def places(self) -> tuple[np.ndarray, list[Places]]:
+        """The same keys, and where those of each page are among them."""
         _, keys, is_whole = self._encoded()
-        distinct, places = np.unique(keys[is_whole], return_inverse=True)
-        passages = np.maximum(self.sizes - self.passage_tokens, 0)
-        return distinct, np.split(places, np.cumsum(passages)[:-1])
+        distinct, places = np.unique(np.append(self.traits, keys[is_whole]), return_inverse=True)
+        traits = _split(places[: len(self.traits)], self.trait_sizes.ravel())
+        passages = _split(places[len(self.traits) :], (self.sizes - self.passage_tokens).clip(0))
+        return distinct, [*map(Places, passages, traits[::2], traits[1::2])]
 
     def _encoded(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each token's number, the key of the passage from it, and whether that fits its page."""
@@ -76,9 +102,13 @@ class Shard(NamedTuple):
         return numbers + np.repeat(offsets, self.sizes), keys, left > self.passage_tokens
 
     def _by_page(self, values: np.ndarray) -> list[np.ndarray]:
-        return [part[:-1] for part in np.split(values, np.cumsum(self.sizes)[:-1])]
+        return [part[:-1] for part in _split(values, self.sizes)]
+
+
+def _split(values: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
+    """Consecutive parts of these sizes."""
+    return [values[end - size : end] for end, size in zip(accumulate(sizes), sizes)]
 
 
-def text_hashes(texts: Sequence[str]) -> np.ndarray:
-    """A 64-bit hash of each text that is the same in every process."""
-    return np.array([xxh3_64_intdigest(text.encode()) for text in texts], np.uint64)
+def _key_within(parent: int, name: str) -> int:
+    return xxh3_64_intdigest(name.encode(), parent)

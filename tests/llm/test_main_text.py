@@ -145,6 +145,78 @@ def test_unique_comments_links_and_adverts_go_without_any_telling_name(layout):
     assert extract(pages) == expected
 
 
+@pytest.mark.parametrize("tag", ["p", "li", "td"])
+@pytest.mark.parametrize(
+    "frame", ["<div>{banner}</div>", "<body class={name}>", "<html lang={name}>"]
+)
+def test_each_template_of_a_host_loses_its_own_notice(frame, tag):
+    rng, pages, expected = random.Random(7), [], []
+    quote, *adverts = sentences(rng, 4)
+    for name, size, words in [("de", 12, 20), ("en", 9, 200), ("fr", 6, 20)]:
+        banner, notice = sentences(rng, 2, words)
+        for number in range(size):
+            title, first, last = sentences(rng, 3)
+            last = quote if number < 2 else last
+            pages.append(
+                f"{frame.format(banner=banner, name=name)}<div>{adverts[number % 3]}</div><article>"
+                f"<h1>{title}</h1><p>{first}</p><{tag}>{notice}</{tag}><p>{last}</p></article>"
+            )
+            expected.append(f"{title} {first} {last}")
+    assert extract(pages) == expected
+
+
+@pytest.mark.parametrize("size", [2, 3])
+def test_a_tiny_host_loses_its_notice_but_not_its_copies(size):
+    rng = random.Random(8)
+    notice, *texts = sentences(rng, size + 1)
+    assert extract([f"<article><p>{text}<p>{notice}</article>" for text in texts]) == texts
+    assert extract([f"<div><p>{notice}</div>"] * size) == [notice] * size
+    copies = [f"<article><p>{notice}<p>Update {number}</article>" for number in range(size)]
+    assert extract(copies) == [f"{notice} Update {number}" for number in range(size)]
+
+
+def test_a_long_shared_block_does_not_displace_the_run_beside_the_title():
+    rng, pages, expected = random.Random(9), [], []
+    (notice,) = sentences(rng, 1, words=200)
+    for number in range(10):
+        title, text = sentences(rng, 2)
+        fields = dict(menu="", comments="", advert="", notice=notice if number < 3 else "")
+        pages.append(LAYOUTS["columns"].format(title=title, paragraphs=f"<p>{text}", **fields))
+        expected.append(f"{title} {text}")
+    assert extract(pages) == expected
+
+
+def test_a_frequent_quote_does_not_go_by_the_luck_of_an_advert():
+    rng, pages, expected = random.Random(10), [], []
+    quote, *adverts = sentences(rng, 41)
+    for number in range(200):
+        texts = sentences(rng, 2) + [quote] * (number % 2)
+        pages.append(f"<div>{rng.choice(adverts)}</div><article><p>{'<p>'.join(texts)}</article>")
+        expected.append(" ".join(texts))
+    assert extract(pages) == expected
+
+
+def test_a_refrain_counts_once_on_its_page():
+    rng, pages, expected = random.Random(12), [], []
+    refrain, *banners = sentences(rng, 3)
+    for number in range(200):
+        texts = sentences(rng, 9) + [refrain] * (5 if number < 70 else 0)
+        banner = banners[number % 2]
+        pages.append(f"<div>{banner}</div><article><p>{'<p>'.join(texts)}</article>")
+        expected.append(" ".join(texts))
+    assert extract(pages) == expected
+
+
+def test_the_notices_of_folders_are_counted_across_shards(spark):
+    rng, rows, expected = random.Random(11), [], []
+    notices = sentences(rng, 3)
+    for number, text in enumerate(sentences(rng, 30, words=40)):
+        url = f"https://mixed.example/en/section{number % 3}/{number}?from=/{number}/"
+        rows.append((number, url, f"<article><p>{text}<p>{notices[number % 3]}</article>"))
+        expected.append((number, url, text))
+    assert_rows(extract_main_text(table(spark, rows, PAGES), shard_pages=2), expected)
+
+
 def test_no_jumble_of_markup_raises_an_error():
     rng = random.Random(3)
     bits = "< > </ <! <![ <!-- --> <? &# &#x ; p a div nav article svg script h1 li x ' = hidden"
