@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -55,6 +57,17 @@ _COMMONS_LICENSES = (
 )
 _COMMONS_VERSIONS = ("3.0", "4.0")
 
+# The licenses in the folder ``license_texts``, with the titles that tell them from their relatives.
+_LONG_LICENSES = (
+    ("Apache-2.0", "Apache License Version 2.0"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+)
+
 # The published texts and file headers of common licenses.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -100,11 +113,23 @@ DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
 IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
-_UNLICENSE = """
+_UNLICENSE_OPENING = """
 This is free and unencumbered software released into the [public domain]. Anyone is free to copy,
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as
 a compiled binary, for any purpose, commercial or non-commercial, and by any means.
 """
+_UNLICENSE_TERMS = """
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,
+EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A
+PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM,
+DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+For more information, please refer to https://unlicense.org/
+"""
 _APACHE_HEADER = """
 Licensed under the [Apache] License, Version 2.0 (the "License"); you may not use this file except
 in compliance with the License. You may obtain a copy of the License at
@@ -133,7 +158,8 @@ def common_templates() -> list[Template]:
         Template("ISC", "text", _ISC),
         Template("BSD-2-Clause", "text", _BSD_CONDITIONS + _BSD_DISCLAIMER),
         Template("BSD-3-Clause", "text", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
-        Template("Unlicense", "text", _UNLICENSE),
+        Template("Unlicense", "text", _UNLICENSE_OPENING + _UNLICENSE_TERMS),
+        Template("Unlicense", "header", _UNLICENSE_OPENING),
         Template("Apache-2.0", "header", _APACHE_HEADER),
         Template("MPL-2.0", "header", _MOZILLA_HEADER),
         Template("All-Rights-Reserved", "notice", "[All rights reserved]"),
@@ -151,4 +177,11 @@ def common_templates() -> list[Template]:
     for identifier, name in names:
         for opening in _NOTICE_OPENINGS:
             templates.append(Template(identifier, "notice", f"{opening} {name}"))
-    return templates
+    return templates + [_long_template(*names) for names in _LONG_LICENSES]
+
+
+def _long_template(identifier: str, title: str) -> Template:
+    published = (files(__package__) / "license_texts" / f"{identifier}.txt").read_text("utf-8")
+    # A license's own square brackets mark blanks to fill in, not words that a match must have.
+    text = " ".join(re.sub(r"[][]", " ", published).split()).rstrip(".!>")
+    return Template(identifier, "text", text.replace(title, f"[{title}]", 1))

@@ -31,6 +31,9 @@ _WINNOWING_WINDOW = 4
 # A band reaches this many words beyond the offsets of its hits, or a third of a short template.
 _BAND_MARGIN = 16
 
+# Beyond so many words, a template is indexed by the fingerprints that it has only once.
+_LONG_TEMPLATE_WORDS = 500
+
 # Trigrams are first tested against a table of the fingerprints' highest bits.
 _FILTER_BITS = 20
 
@@ -137,6 +140,11 @@ class LicenseIndex:
         if not len(grams):
             raise ValueError(f"A template of {template.license} has under {_GRAM_WORDS} words")
         places = winnow(grams, int(np.clip(len(grams) // 8, 1, _WINNOWING_WINDOW)))
+        # The phrases that a long text repeats would hit at far offsets and only widen the band.
+        _, numbers, counts = np.unique(grams, return_inverse=True, return_counts=True)
+        is_single = counts[numbers[places]] == 1
+        if len(words) > _LONG_TEMPLATE_WORDS and is_single.mean() > 0.5:
+            places = places[is_single]
         for place in places.tolist():
             self._postings.setdefault(int(grams[place]), []).append((len(self._entries), place))
         self._filter[_filter_slots(grams[places])] = True

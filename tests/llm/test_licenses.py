@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import textwrap
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -33,6 +34,10 @@ def full_text(name):
     return wording(next(template for template in common_templates() if template.license == name))
 
 
+def published(name):
+    return (files("tallyhouse.llm") / "license_texts" / f"{name}.txt").read_text("utf-8")
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(WORDS, WORDS, st.integers(-15, 15), st.integers(0, 12))
 def test_the_banded_alignment_equals_the_whole_matrix_within_the_band(template, text, low, extra):
@@ -60,6 +65,32 @@ def test_every_template_is_found_whole_and_told_from_all_others(index):
         assert found == [(template.license, template.form, 1.0, 19, 19 + len(text))]
 
 
+def test_the_unlicense_is_spanned_whole_and_its_opening_is_only_a_header(index):
+    text = full_text("Unlicense")
+    assert "our heirs and successors" in text and "WITHOUT WARRANTY OF ANY KIND" in text
+    assert index.scan(text) == [("Unlicense", "text", 1.0, 0, len(text))]
+    (match,) = index.scan(text[: text.index("In jurisdictions")])
+    assert match[:3] == ("Unlicense", "header", 1.0)
+
+
+@pytest.mark.parametrize(
+    "name", ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+)
+def test_the_body_of_a_long_license_gets_its_coverage_and_span(index, name):
+    text = published(name)
+    words = list(re.finditer(r"\w+", text))
+    assert index.scan(text) == [(name, "text", 1.0, words[0].start(), words[-1].end())]
+    altered = ["zzz" if place % 20 == 19 else word[0] for place, word in enumerate(words)]
+    altered[300:300] = random_words(random.Random(2), 60)
+    (match,) = index.scan(" ".join(altered))
+    assert match[:3] == (name, "text", pytest.approx(0.95, abs=0.01))
+
+
+def test_a_relative_of_a_long_license_is_not_taken_for_it(index):
+    text = published("GPL-3.0").replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    assert "text" not in [match.form for match in index.scan(text)]
+
+
 def test_case_comment_marks_and_spelling_do_not_matter(index):
     lines = textwrap.wrap(full_text("Apache-2.0").upper().replace("LICENSE ", "LICENCE "), 50)
     (match,) = index.scan("\n".join(f" * {line}" for line in lines))
