@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.schema import SALES_FEED
-from tallyhouse.session import is_local
+from tallyhouse.session import is_local, lent_settings, many_files
 from tallyhouse.sources.store import TableStore
 from tallyhouse.workspace import materialize, scratch_scope
 
@@ -70,7 +70,8 @@ class StreamJob:
 
     def catch_up(self) -> None:
         """Process the input that is there now. If none has ever come, write empty tables."""
-        self.start().awaitTermination()
+        with many_files(self.stream.sparkSession):
+            self.start().awaitTermination()
         if not self.store.exists(self.name):
             self._process(self.store.spark.createDataFrame([], self.stream.schema), 0)
 
@@ -81,21 +82,13 @@ class StreamJob:
             self.write_batch(materialize(self.prepare(batch), reader=self.store.spark), number)
 
 
-@contextlib.contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> contextlib.AbstractContextManager[None]:
     """Lend the session the settings it has no value for. A stream copies them as it starts."""
     settings = dict(_STATE_SETTINGS)
     if is_local(spark):
         # State partitions are never coalesced, and the default 200 would swamp one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    lent = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)
+    return lent_settings(spark, settings)
 
 
 def file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
