@@ -66,9 +66,13 @@ def _first_sightings(sales: DataFrame, column: str, name: str) -> DataFrame:
         names = [_DIMENSIONS[letter] for letter in order]
         window = Window.partitionBy(column).orderBy(*names)
         rows = rows.withColumn(f"before_{order}", F.lag(F.struct(*names)).over(window))
+        # Only the verdicts go on into the next sort, since they are much smaller than the labels.
+        served = [grouping for grouping, own in _groupings().items() if own == order]
+        rows = rows.withColumns({grouping: _opens_cell(grouping, order) for grouping in served})
+        rows = rows.drop(f"before_{order}")
     return (
         rows.groupBy(*_DIMENSIONS.values())
-        .agg(*(F.count_if(_opens_cell(*item)).alias(item[0]) for item in _groupings().items()))
+        .agg(*(F.count_if(grouping).alias(grouping) for grouping in _groupings()))
         .unpivot(list(_DIMENSIONS.values()), list(_groupings()), "grouped_by", name)
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators import affinity, cube, distributions, summaries, trends
 from tallyhouse.operators.cleaning import clean_sales, priced_sales
 from tallyhouse.operators.ranking import by_revenue, numbered
+from tallyhouse.session import bounded_tasks
 from tallyhouse.sources.inputs import read_sales
 from tallyhouse.sources.store import TableStore
 
@@ -117,5 +118,6 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the summary by every combination of month, region and category, and read it back."""
     store = TableStore.temporary(spark)
-    store.write("sales_cube", cube.sales_cube(_priced(spark, data_dir)))
+    with bounded_tasks(read_sales(spark, data_dir)):
+        store.write("sales_cube", cube.sales_cube(_priced(spark, data_dir)))
     return store.read("sales_cube")
