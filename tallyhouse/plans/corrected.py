@@ -15,8 +15,8 @@ from tallyhouse.operators.cleaning import dated_sales, priced_sales
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.plans import history
 from tallyhouse.plans.fill_values import StoredFillValues
-from tallyhouse.plans.recounts import Backlog, recounted_months
-from tallyhouse.session import run_together
+from tallyhouse.plans.recounts import Backlog, recounted_customers, recounted_months
+from tallyhouse.session import bounded_tasks, run_together
 from tallyhouse.sources.keyed_table import KeyedTable
 from tallyhouse.sources.store import TableStore
 from tallyhouse.workspace import materialize, scratch_scope
@@ -31,7 +31,7 @@ _KEYS = ("customer_id", "year_month")
 
 def correct_summaries(raw: DataFrame, corrections: DataFrame, store: TableStore) -> None:
     """The whole job: start history and summaries from ``raw`` if need be, and correct all three."""
-    with scratch_scope(store.spark):
+    with scratch_scope(store.spark), bounded_tasks(raw):
         fills = StoredFillValues(raw, store, MONTHS)
         if not store.exists(MONTHS):
             history.store_history(raw, store)
@@ -45,7 +45,7 @@ def correct_summaries(raw: DataFrame, corrections: DataFrame, store: TableStore)
 
         sales = priced_sales(history.read_history(store), fills)
         customers = backlog.keys("customer_id")
-        recounted = summaries.customer_lifetime_value(customers.attach(sales, "left_semi"))
+        recounted = recounted_customers(sales, customers)
         _customer_table(store).replace(customers, materialize(recounted))
         store.write(MONTHS, recounted_months(store.read(MONTHS), sales, backlog.months()))
         backlog.clear()
