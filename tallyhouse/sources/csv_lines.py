@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import ColumnOrName, as_column
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.schema import SALES_COLUMNS
 from tallyhouse.sources.csv_fields import convert_fields, header_layouts, split_fields
@@ -24,10 +25,11 @@ def locate_lines(text: DataFrame, file_name: Column) -> DataFrame:
     )
 
 
-def number_lines(located: DataFrame) -> DataFrame:
+def number_lines(located: DataFrame, new_name: ColumnOrName = "file_name") -> DataFrame:
     """Give each line its ``line_no`` in its file, although a large file is read in splits.
 
     Within a split, row ids follow the lines. The splits before it say where it starts.
+    ``new_name`` can be an expression of ``file_name``, which is worked out once for each split.
     """
     split = ["file_name", "split_start"]
     # A second reading might split the files differently, so the ids are written down once.
@@ -37,9 +39,11 @@ def number_lines(located: DataFrame) -> DataFrame:
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
         .select(*split, (through - F.col("last_id")).alias("offset"))
+        .withColumn("new_name", as_column(new_name))
     )
     line_no = (F.col("row_id") + F.col("offset")).alias("line_no")
-    return Lookup(offsets, split).attach(lines).select("file_name", line_no, "line_text")
+    file_name = F.col("new_name").alias("file_name")
+    return Lookup(offsets, split).attach(lines).select(file_name, line_no, "line_text")
 
 
 def file_layouts(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,9 @@ HIDDEN_TABLE = "landed_hidden"
 # The hidden names that writers of files leave as markers, checksums and work in progress.
 _BOOKKEEPING = re.compile(r"(^|/)(_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc)(/|$)")
 
+# A search for hidden files walks the whole folder, so the next one waits this many times as long.
+_SEARCH_PAUSE = 50
+
 log = logging.getLogger(__name__)
 
 
@@ -30,21 +34,28 @@ def csv_ingest(
 
     A file must be complete when it appears. Its ``file_name`` is its path within the folder.
     Spark cannot read a file or folder whose name begins with ``_`` or ``.``. Those are logged and
-    listed in `HIDDEN_TABLE` at the start and after each batch, and are loaded once renamed.
+    listed in `HIDDEN_TABLE`, and are loaded once renamed. They are looked for at the start, and
+    after as many batches as keeps the search to a fiftieth of the stream's time.
     """
     text = file_reader(store.spark, files_per_batch).text(folder, recursiveFileLookup=True)
-    lines = csv_lines.locate_lines(text, _path_within(store.spark, folder))
+    lines = csv_lines.locate_lines(text, F.col("_metadata.file_path"))
+    file_name, next_search = _path_within(store.spark, folder), 0.0
 
     def parse(batch: DataFrame) -> DataFrame:
-        return csv_lines.parse_lines(csv_lines.number_lines(batch))
+        parsed = csv_lines.parse_lines(csv_lines.number_lines(batch, file_name))
+        return parsed.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
 
     def write_batch(parsed: DataFrame, number: int) -> None:
         store.write_part(QUARANTINE_TABLE, number, csv_lines.rejected_lines(parsed))
         store.write_part(ACCEPTED_TABLE, number, csv_lines.accepted_rows(parsed))
-        report_hidden()
+        if time.monotonic() >= next_search:
+            report_hidden()
 
     def report_hidden() -> None:
+        nonlocal next_search
+        started = time.monotonic()
         names = SharedPath(store.spark, folder).find("{_,.}*")
+        next_search = started + _SEARCH_PAUSE * (time.monotonic() - started)
         hidden = [name for name in names if not _BOOKKEEPING.search(name)]
         if hidden:
             log.warning("Not loaded from %s until renamed: %s", folder, ", ".join(hidden))
@@ -75,7 +86,7 @@ def landed_files(store: TableStore, by: Column | str = "file_name") -> DataFrame
 
 
 def _path_within(spark: SparkSession, folder: str) -> Column:
-    """The row's file URI without its scheme, host and ``folder``, and without URI escapes."""
+    """The URI in ``file_name`` without its scheme, host and ``folder``, and without escapes."""
     prefix = rf"^[^/]*(//[^/]*)?(/[^/]+){{{SharedPath(spark, folder).depth()}}}/"
-    escaped = F.regexp_replace("_metadata.file_path", prefix, "")
+    escaped = F.regexp_replace("file_name", prefix, "")
     return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
