@@ -14,7 +14,7 @@ from tallyhouse.functions.dates import month_key
 from tallyhouse.functions.money import from_cents, sum_cents, sum_or_zero
 from tallyhouse.operators import cleaning
 from tallyhouse.operators.columns import all_present, nan_to_null
-from tallyhouse.operators.lookup import Lookup
+from tallyhouse.operators.lookup import KeySet, Lookup
 from tallyhouse.schema import PRODUCT_KEY, SALES_COLUMNS
 from tallyhouse.workspace import materialize_and_measure
 
@@ -42,6 +42,14 @@ def _distinct_rows(raw: DataFrame) -> DataFrame:
     return cleaning.checked_sales(raw).groupBy(*SALES_COLUMNS).agg(F.count("*").alias("copies"))
 
 
+def _repeats(rows: DataFrame) -> DataFrame:
+    """The ``date`` and ``repeats`` of repeated rows. Only rows that share a hash are compared."""
+    hashed = rows.select(*SALES_COLUMNS, F.xxhash64(*SALES_COLUMNS).alias("row_hash"))
+    shared = hashed.groupBy("row_hash").count().where("count > 1").select("row_hash")
+    compared = _distinct_rows(KeySet(shared, ["row_hash"]).candidates(hashed))
+    return compared.select("date", (F.col("copies") - 1).alias("repeats"))
+
+
 def monthly_quality(raw: DataFrame, limit_pct: float = FAULT_LIMIT_PCT) -> DataFrame:
     """Count five kinds of fault in each month of uncleaned sales, and say which months pass."""
     computed = F.col("quantity") * F.col("unit_price")
@@ -51,16 +59,15 @@ def monthly_quality(raw: DataFrame, limit_pct: float = FAULT_LIMIT_PCT) -> DataF
         "bad_quantities": F.zeroifnull("quantity") == 0,
         "mismatches": F.abs(F.col("revenue") - computed) > 0.01,
     }
+    rows = cleaning.checked_sales(raw)
     months = (
-        _distinct_rows(raw)
+        rows.select("date", *(found.alias(name) for name, found in faults.items()))
+        .unionByName(_repeats(rows), allowMissingColumns=True)
         .groupBy(raw_month().alias("year_month"))
         .agg(
-            F.sum("copies").alias("row_count"),
-            *(
-                sum_or_zero(F.when(found, F.col("copies"))).alias(name)
-                for name, found in faults.items()
-            ),
-            F.sum(F.col("copies") - 1).alias("repeats"),
+            F.count_if(F.isnull("repeats")).alias("row_count"),
+            *(F.count_if(name).alias(name) for name in faults),
+            sum_or_zero("repeats").alias("repeats"),
         )
     )
     sound = within_fault_limit([*faults, "repeats"], "row_count", limit_pct)

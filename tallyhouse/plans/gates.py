@@ -12,7 +12,7 @@ from tallyhouse.operators import audits
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.operators.lookup import Lookup
 from tallyhouse.schema import SALES, require_schema
-from tallyhouse.session import run_together
+from tallyhouse.session import bounded_tasks, run_together
 from tallyhouse.sources import csv_lines
 from tallyhouse.sources.store import TableStore
 from tallyhouse.workspace import materialize
@@ -25,15 +25,16 @@ def gate_months(
 
     The rows are written unchanged. Returns each month's fault counts and verdict.
     """
-    months = materialize(audits.monthly_quality(require_schema(raw, SALES), limit_pct))
-    passing = Lookup(months.where("passed").select("year_month"), ["year_month"])
-    rows = raw.withColumn("year_month", audits.raw_month())
+    with bounded_tasks(require_schema(raw, SALES)):
+        months = materialize(audits.monthly_quality(raw, limit_pct))
+        passing = Lookup(months.where("passed").select("year_month"), ["year_month"])
+        rows = raw.withColumn("year_month", audits.raw_month())
 
-    def write(name: str, how: str) -> None:
-        store.write(name, passing.attach(rows, how).select(*raw.columns))
+        def write(name: str, how: str) -> None:
+            store.write(name, passing.attach(rows, how).select(*raw.columns))
 
-    sides = {"sales_staged": "left_semi", "sales_quarantine": "left_anti"}
-    run_together(store.spark, [functools.partial(write, *side) for side in sides.items()])
+        sides = {"sales_staged": "left_semi", "sales_quarantine": "left_anti"}
+        run_together(store.spark, [functools.partial(write, *side) for side in sides.items()])
     return months
 
 
