@@ -23,10 +23,12 @@ def sort_suffixes(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
             sorted_depth = min(sorted_depth + span, depth)
             shift = min(sorted_depth - span, len(ranks))
             keys, capacity = keys * base + np.pad(ranks[shift:], (0, shift)), capacity * base
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         runs = np.cumsum(np.diff(keys[order], prepend=-1) != 0) - 1
         if sorted_depth >= depth:
-            return order, runs
+            # Ordering the runs' starts once at the end is much faster than sorting stably.
+            offsets = runs * len(order)
+            return np.sort(offsets + order) - offsets, runs
         keys = np.empty_like(runs)
         keys[order] = runs
 
